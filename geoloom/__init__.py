@@ -13,3 +13,15 @@ Python touches row data only for HTTP and Unicode normalisation.
 """
 
 __all__ = ["functions", "operators", "sources", "sinks", "plans", "streaming"]
+
+
+def _ship_by_value() -> None:
+    """Pickle this package's functions by value, so Python workers need no install of it."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()
