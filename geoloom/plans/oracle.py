@@ -1,0 +1,484 @@
+"""Reference SQL (DuckDB dialect) stating what many of the jobs return.
+
+Each constant is a standalone query over the feed's tables, registered as
+views under their own names. The tests run the Spark job and the SQL on the
+same tables and compare the results as multisets. Jobs whose answer is
+approximate, learned or streaming-order dependent have no SQL here; their
+tests use properties, brute force or held-out accuracy instead.
+"""
+
+from __future__ import annotations
+
+import re
+
+# DATE named by a run-date string: YYYY-M-D with a real calendar date, else NULL.
+_RUN_DAY = ("(CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}') "
+            "THEN try_strptime({c}, '%Y-%m-%d')::DATE END)")
+
+
+def run_day(col: str) -> str:
+    return _RUN_DAY.format(c=col)
+
+
+def _parts_day(y: str, m: str, d: str) -> str:
+    ok = " AND ".join(f"regexp_full_match({p}, '[0-9]{{1,9}}')" for p in (y, m, d))
+    return (f"(CASE WHEN {ok} THEN try_strptime(lpad(CAST(CAST({y} AS INT) AS VARCHAR),4,'0') || '-' || "
+            f"lpad(CAST(CAST({m} AS INT) AS VARCHAR),2,'0') || '-' || lpad(CAST(CAST({d} AS INT) AS VARCHAR),2,'0'), "
+            f"'%Y-%m-%d')::DATE END)")
+
+
+# Flat, clean columns of a municipality record, in feed order.
+FLAT_RECORD = """
+  id, nome,
+  microrregiao.id AS microrregiao_id, microrregiao.nome AS microrregiao_nome,
+  microrregiao.mesorregiao.id AS microrregiao_mesorregiao_id,
+  microrregiao.mesorregiao.nome AS microrregiao_mesorregiao_nome,
+  microrregiao.mesorregiao.uf.id AS microrregiao_mesorregiao_uf_id,
+  microrregiao.mesorregiao.uf.sigla AS microrregiao_mesorregiao_uf_sigla,
+  microrregiao.mesorregiao.uf.nome AS microrregiao_mesorregiao_uf_nome,
+  microrregiao.mesorregiao.uf.regiao.id AS microrregiao_mesorregiao_uf_regiao_id,
+  microrregiao.mesorregiao.uf.regiao.sigla AS microrregiao_mesorregiao_uf_regiao_sigla,
+  microrregiao.mesorregiao.uf.regiao.nome AS microrregiao_mesorregiao_uf_regiao_nome,
+  regiao_imediata.id AS regiao_imediata_id, regiao_imediata.nome AS regiao_imediata_nome,
+  regiao_imediata.regiao_intermediaria.id AS regiao_imediata_regiao_intermediaria_id,
+  regiao_imediata.regiao_intermediaria.nome AS regiao_imediata_regiao_intermediaria_nome,
+  regiao_imediata.regiao_intermediaria.uf.id AS regiao_imediata_regiao_intermediaria_uf_id,
+  regiao_imediata.regiao_intermediaria.uf.sigla AS regiao_imediata_regiao_intermediaria_uf_sigla,
+  regiao_imediata.regiao_intermediaria.uf.nome AS regiao_imediata_regiao_intermediaria_uf_nome,
+  regiao_imediata.regiao_intermediaria.uf.regiao.id AS regiao_imediata_regiao_intermediaria_uf_regiao_id,
+  regiao_imediata.regiao_intermediaria.uf.regiao.sigla AS regiao_imediata_regiao_intermediaria_uf_regiao_sigla,
+  regiao_imediata.regiao_intermediaria.uf.regiao.nome AS regiao_imediata_regiao_intermediaria_uf_regiao_nome,
+  populacao, area_km2, nomes_anteriores"""
+
+FLAT_NAMES = ["id", "nome"] + re.findall(r"AS (\w+)", FLAT_RECORD) + [
+    "populacao", "area_km2", "nomes_anteriores"]
+
+_TIE_ORDER = ", ".join(f"{c} ASC NULLS LAST" for c in FLAT_NAMES if c != "id")
+
+ENDPOINT_TARGETS_SQL = r"""
+SELECT endpoint_id,
+       regexp_replace(base_url, '/+$', '') || '/' || regexp_replace(path, '^/+', '') AS url,
+       NULLIF(regexp_extract(regexp_replace(regexp_replace(path, '\?.*$', ''), '/+$', ''), '([^/]*)$', 1), '') AS table_name,
+       coalesce(regexp_full_match(NULLIF(regexp_extract(regexp_replace(regexp_replace(path, '\?.*$', ''), '/+$', ''), '([^/]*)$', 1), ''), '[A-Za-z0-9_À-ÿ]+'), false) AS valid
+FROM endpoints
+"""
+
+RUN_DATE_VALIDATION_SQL = f"""
+WITH s AS (SELECT run_date FROM fetches UNION SELECT run_date FROM municipality_records)
+SELECT run_date, {run_day('run_date')} IS NOT NULL AS valid, {run_day('run_date')} AS run_day,
+       strftime({run_day('run_date')}, '%Y-%m-%d') AS canonical
+FROM s
+"""
+
+# runs of the fetch log: attempt 1 starts a run
+_RUNS = """
+WITH o AS (
+  SELECT *, SUM(CASE WHEN attempt = 1 THEN 1 ELSE 0 END) OVER (
+             PARTITION BY endpoint_id, run_date ORDER BY requested_at, fetch_id
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS rn0
+  FROM fetches),
+r AS (
+  SELECT *, CAST(greatest(rn0, 1) AS INT) AS run_no FROM o),
+i AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY endpoint_id, run_date, run_no ORDER BY requested_at, fetch_id) AS idx
+  FROM r)
+"""
+
+ENDPOINT_RELIABILITY_SQL = _RUNS + """,
+runs AS (
+  SELECT endpoint_id, run_date, run_no,
+         bool_or(idx <= 4 AND status_code = 200) AS ok, count(*) AS n,
+         bool_or(attempt = 1 AND status_code = 200) AS first_ok,
+         sum(CASE WHEN status_code IS NULL THEN 1 ELSE 0 END) AS ce
+  FROM i GROUP BY ALL)
+SELECT endpoint_id, count(*) AS runs, sum(CASE WHEN ok THEN 1 ELSE 0 END)::BIGINT AS ok_runs,
+       sum(CASE WHEN n > 1 THEN 1 ELSE 0 END)::BIGINT AS retried_runs, sum(n)::BIGINT AS attempts,
+       sum(ce)::BIGINT AS connection_errors,
+       avg(CASE WHEN coalesce(first_ok, false) THEN 1.0 ELSE 0.0 END)::DOUBLE AS first_try_rate
+FROM runs GROUP BY endpoint_id
+"""
+
+DAILY_FETCH_HEALTH_SQL = _RUNS + f""",
+v AS (SELECT *, {run_day('run_date')} AS day FROM i),
+runs AS (
+  SELECT endpoint_id, day, run_date, run_no, bool_or(idx <= 4 AND status_code = 200) AS ok
+  FROM v WHERE day IS NOT NULL GROUP BY ALL),
+ep AS (SELECT day, endpoint_id, bool_or(ok) AS ok FROM runs GROUP BY ALL),
+e AS (SELECT day, sum(CASE WHEN ok THEN 1 ELSE 0 END)::BIGINT AS endpoints_ok,
+             sum(CASE WHEN ok THEN 0 ELSE 1 END)::BIGINT AS endpoints_failed FROM ep GROUP BY day),
+a AS (SELECT day, count(*) AS attempts,
+             sum(CASE WHEN status_code = 429 THEN 1 ELSE 0 END)::BIGINT AS throttled,
+             sum(CASE WHEN status_code BETWEEN 500 AND 599 THEN 1 ELSE 0 END)::BIGINT AS server_errors,
+             sum(CASE WHEN status_code IS NULL THEN 1 ELSE 0 END)::BIGINT AS connection_errors,
+             sum(CASE WHEN CAST(requested_at AS DATE) > day THEN 1 ELSE 0 END)::BIGINT AS late_attempts
+      FROM v WHERE day IS NOT NULL GROUP BY day)
+SELECT e.day AS run_date, endpoints_ok, endpoints_failed, attempts, throttled, server_errors,
+       connection_errors, late_attempts
+FROM e JOIN a USING (day)
+"""
+
+REST_SCAN_SQL = _RUNS + """,
+s AS (
+  SELECT *, min(CASE WHEN NOT (status_code IS NULL OR status_code IN (429,500,502,503,504)) THEN idx END)
+              OVER (PARTITION BY endpoint_id, run_date, run_no) AS stop_at,
+            count(*) OVER (PARTITION BY endpoint_id, run_date, run_no) AS logged
+  FROM i),
+f AS (SELECT * FROM s WHERE idx = least(coalesce(stop_at, logged), 4))
+SELECT f.endpoint_id, f.run_date, f.run_no,
+       regexp_replace(e.base_url, '/+$', '') || '/' || regexp_replace(e.path, '^/+', '') AS url,
+       CAST(f.idx AS INT) AS attempts, f.status_code AS final_status,
+       coalesce(f.status_code = 200, false) AS ok,
+       CASE WHEN f.status_code = 200 THEN f.body END AS body
+FROM f LEFT JOIN endpoints e USING (endpoint_id)
+"""
+
+BODY_CHANGES_SQL = f"""
+WITH v AS (SELECT *, {run_day('run_date')} AS day FROM fetches WHERE status_code = 200),
+d AS (SELECT endpoint_id, day, arg_max(body, (requested_at, fetch_id)) AS body
+      FROM v WHERE day IS NOT NULL GROUP BY ALL),
+l AS (SELECT *, lag(day) OVER w AS prev_date, lag(body) OVER w AS prev_body
+      FROM d WINDOW w AS (PARTITION BY endpoint_id ORDER BY day))
+SELECT endpoint_id, day AS run_date, prev_date, octet_length(encode(body))::BIGINT AS body_bytes,
+       octet_length(encode(prev_body))::BIGINT AS prev_bytes
+FROM l WHERE prev_date IS NOT NULL AND body IS DISTINCT FROM prev_body
+"""
+
+LATE_DELIVERIES_SQL = f"""
+WITH v AS (SELECT *, {run_day('run_date')} AS run_day FROM municipality_records)
+SELECT delivery_file, run_day, min(landed_at) AS first_landed,
+       CAST(date_diff('day', run_day, CAST(min(landed_at) AS DATE)) AS INT) AS days_late,
+       count(*) AS rows
+FROM v WHERE run_day IS NOT NULL GROUP BY delivery_file, run_day
+HAVING bool_or(CAST(landed_at AS DATE) > run_day)
+"""
+
+DELIVERY_DUPLICATION_SQL = f"""
+WITH v AS (SELECT *, {run_day('run_date')} AS run_day FROM municipality_records),
+x AS (SELECT run_day, count(*) AS rows FROM v WHERE run_day IS NOT NULL GROUP BY run_day),
+d AS (SELECT run_day, count(*) AS distinct_rows FROM (
+        SELECT DISTINCT run_day, id, nome, microrregiao, regiao_imediata, populacao, area_km2,
+               nomes_anteriores, run_date, delivery_file, landed_at FROM v WHERE run_day IS NOT NULL) GROUP BY run_day),
+r AS (SELECT run_day, count(*) AS record_versions,
+             sum(CASE WHEN files >= 2 THEN 1 ELSE 0 END)::BIGINT AS redelivered FROM (
+        SELECT run_day, id, nome, microrregiao, regiao_imediata, populacao, area_km2, nomes_anteriores,
+               run_date, count(DISTINCT delivery_file) AS files
+        FROM v WHERE run_day IS NOT NULL GROUP BY ALL) GROUP BY run_day)
+SELECT run_day AS run_date, rows, distinct_rows, rows - distinct_rows AS exact_repeats,
+       record_versions, redelivered
+FROM x JOIN d USING (run_day) JOIN r USING (run_day)
+"""
+
+DAILY_COMPLETENESS_SQL = f"""
+WITH p AS (SELECT DISTINCT id, {run_day('run_date')} AS day FROM municipality_records
+           WHERE {run_day('run_date')} IS NOT NULL),
+days AS (SELECT day, lag(day) OVER (ORDER BY day) AS prev FROM (SELECT DISTINCT day FROM p)),
+c AS (SELECT day, count(*) AS municipalities FROM p GROUP BY day),
+firsts AS (SELECT day, count(*) AS n FROM (SELECT id, min(day) AS day FROM p GROUP BY id) GROUP BY day)
+SELECT d.day AS run_date, c.municipalities,
+  coalesce((SELECT count(*) FROM p a WHERE a.day = d.prev
+            AND NOT EXISTS (SELECT 1 FROM p b WHERE b.id = a.id AND b.day = d.day)), 0) AS missing,
+  CASE WHEN d.prev IS NULL THEN 0 ELSE
+  (SELECT count(*) FROM p a WHERE a.day = d.day
+            AND NOT EXISTS (SELECT 1 FROM p b WHERE b.id = a.id AND b.day = d.prev)) END AS new_ids,
+  (SELECT sum(n) FROM firsts f WHERE f.day <= d.day)::BIGINT AS ever_seen
+FROM days d JOIN c USING (day)
+"""
+
+MUNICIPALITIES_PER_STATE_DAILY_SQL = f"""
+SELECT {run_day('run_date')} AS run_date,
+       coalesce(microrregiao.mesorregiao.uf.id, regiao_imediata.regiao_intermediaria.uf.id) AS uf_id,
+       count(DISTINCT id) AS municipalities, count(*) AS rows
+FROM municipality_records WHERE {run_day('run_date')} IS NOT NULL GROUP BY ALL
+"""
+
+_ON_1115 = "run_date IN ('2025-11-15')"
+
+HIERARCHY_NODES_SQL = f"""
+WITH r AS (SELECT * FROM municipality_records WHERE {_ON_1115}),
+n AS (
+  SELECT 'municipio' AS level, id, nome AS name, 'microrregiao' AS parent_level, microrregiao.id AS parent_id
+    FROM r WHERE microrregiao IS NOT NULL
+  UNION ALL SELECT 'municipio', id, nome, 'regiao_imediata', regiao_imediata.id FROM r WHERE regiao_imediata IS NOT NULL
+  UNION ALL SELECT 'municipio', id, nome, NULL, NULL FROM r WHERE microrregiao IS NULL AND regiao_imediata IS NULL
+  UNION ALL SELECT 'microrregiao', microrregiao.id, microrregiao.nome,
+      CASE WHEN microrregiao.mesorregiao.id IS NOT NULL THEN 'mesorregiao' END, microrregiao.mesorregiao.id
+    FROM r WHERE microrregiao IS NOT NULL
+  UNION ALL SELECT 'mesorregiao', microrregiao.mesorregiao.id, microrregiao.mesorregiao.nome,
+      CASE WHEN microrregiao.mesorregiao.uf.id IS NOT NULL THEN 'uf' END, microrregiao.mesorregiao.uf.id
+    FROM r WHERE microrregiao.mesorregiao IS NOT NULL
+  UNION ALL SELECT 'uf', microrregiao.mesorregiao.uf.id, microrregiao.mesorregiao.uf.nome,
+      CASE WHEN microrregiao.mesorregiao.uf.regiao.id IS NOT NULL THEN 'regiao' END, microrregiao.mesorregiao.uf.regiao.id
+    FROM r WHERE microrregiao.mesorregiao.uf IS NOT NULL
+  UNION ALL SELECT 'regiao', microrregiao.mesorregiao.uf.regiao.id, microrregiao.mesorregiao.uf.regiao.nome, NULL, NULL
+    FROM r WHERE microrregiao.mesorregiao.uf.regiao IS NOT NULL
+  UNION ALL SELECT 'regiao_imediata', regiao_imediata.id, regiao_imediata.nome,
+      CASE WHEN regiao_imediata.regiao_intermediaria.id IS NOT NULL THEN 'regiao_intermediaria' END,
+      regiao_imediata.regiao_intermediaria.id
+    FROM r WHERE regiao_imediata IS NOT NULL
+  UNION ALL SELECT 'regiao_intermediaria', regiao_imediata.regiao_intermediaria.id, regiao_imediata.regiao_intermediaria.nome,
+      CASE WHEN regiao_imediata.regiao_intermediaria.uf.id IS NOT NULL THEN 'uf' END, regiao_imediata.regiao_intermediaria.uf.id
+    FROM r WHERE regiao_imediata.regiao_intermediaria IS NOT NULL
+  UNION ALL SELECT 'uf', regiao_imediata.regiao_intermediaria.uf.id, regiao_imediata.regiao_intermediaria.uf.nome,
+      CASE WHEN regiao_imediata.regiao_intermediaria.uf.regiao.id IS NOT NULL THEN 'regiao' END,
+      regiao_imediata.regiao_intermediaria.uf.regiao.id
+    FROM r WHERE regiao_imediata.regiao_intermediaria.uf IS NOT NULL
+  UNION ALL SELECT 'regiao', regiao_imediata.regiao_intermediaria.uf.regiao.id,
+      regiao_imediata.regiao_intermediaria.uf.regiao.nome, NULL, NULL
+    FROM r WHERE regiao_imediata.regiao_intermediaria.uf.regiao IS NOT NULL)
+SELECT DISTINCT level, id, name, parent_level, parent_id FROM n
+"""
+
+HIERARCHY_ROLLUP_SQL = f"""
+WITH r AS (SELECT id, microrregiao IS NOT NULL AS has_micro,
+                  microrregiao.mesorregiao.uf.regiao.id AS g, microrregiao.mesorregiao.uf.id AS u,
+                  microrregiao.mesorregiao.id AS me, microrregiao.id AS mi
+           FROM municipality_records WHERE {_ON_1115})
+SELECT 'microrregiao' AS level, g AS regiao_id, u AS uf_id, me AS mesorregiao_id, mi AS microrregiao_id,
+       count(DISTINCT id) AS municipalities FROM r WHERE has_micro GROUP BY ALL
+UNION ALL SELECT 'mesorregiao', g, u, me, NULL, count(DISTINCT id) FROM r WHERE has_micro GROUP BY g, u, me
+UNION ALL SELECT 'uf', g, u, NULL, NULL, count(DISTINCT id) FROM r WHERE has_micro GROUP BY g, u
+UNION ALL SELECT 'regiao', g, NULL, NULL, NULL, count(DISTINCT id) FROM r WHERE has_micro GROUP BY g
+UNION ALL SELECT 'total', NULL, NULL, NULL, NULL, count(DISTINCT id) FROM r
+"""
+
+HIERARCHY_CONSISTENCY_SQL = f"""
+WITH r AS (SELECT id, microrregiao.mesorregiao.uf.id AS uf_micro,
+                  regiao_imediata.regiao_intermediaria.uf.id AS uf_imediata
+           FROM municipality_records WHERE {_ON_1115}),
+c AS (SELECT *, CASE WHEN uf_micro IS NOT NULL AND uf_imediata IS NOT NULL AND uf_micro <> uf_imediata THEN 'mismatch'
+                     WHEN uf_micro IS NULL AND uf_imediata IS NOT NULL THEN 'missing_micro'
+                     WHEN uf_micro IS NOT NULL AND uf_imediata IS NULL THEN 'missing_imediata'
+                     WHEN uf_micro IS NULL AND uf_imediata IS NULL THEN 'missing_both' END AS issue FROM r)
+SELECT DISTINCT id, uf_micro, uf_imediata, issue FROM c WHERE issue IS NOT NULL
+"""
+
+ORPHAN_STATE_REFERENCES_SQL = f"""
+WITH m AS (SELECT row_number() OVER () AS rid, {run_day('run_date')} AS run_day,
+                  microrregiao.mesorregiao.uf.id AS a, regiao_imediata.regiao_intermediaria.uf.id AS b
+           FROM municipality_records WHERE {run_day('run_date')} IS NOT NULL),
+refs AS (SELECT DISTINCT rid, run_day, uf_id FROM (
+           SELECT rid, run_day, a AS uf_id FROM m UNION ALL SELECT rid, run_day, b FROM m) WHERE uf_id IS NOT NULL),
+s AS (SELECT DISTINCT {run_day('run_date')} AS run_day, id FROM state_records WHERE {run_day('run_date')} IS NOT NULL)
+SELECT run_day AS run_date, uf_id, count(*) AS rows FROM refs
+WHERE NOT EXISTS (SELECT 1 FROM s WHERE s.run_day = refs.run_day AND s.id = refs.uf_id)
+GROUP BY ALL
+"""
+
+_FLAT_VALID = f"""
+SELECT {FLAT_RECORD}, {run_day('run_date')} AS run_day, landed_at, delivery_file
+FROM municipality_records WHERE {run_day('run_date')} IS NOT NULL
+"""
+
+LATEST_RECORD_PER_ID_SQL = f"""
+WITH f AS ({_FLAT_VALID}),
+o AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY run_day DESC, landed_at DESC, delivery_file DESC,
+        {_TIE_ORDER}) AS rk FROM f)
+SELECT {", ".join(["id", "nome"])}, * EXCLUDE (id, nome, rk, delivery_file, run_day, landed_at), run_day, landed_at
+FROM o WHERE rk = 1
+"""
+
+FLATTEN_SQL = f"SELECT {FLAT_RECORD}, run_date, delivery_file, landed_at FROM municipality_records"
+
+DISTINCT_ROWS_SQL = "SELECT DISTINCT * FROM municipality_records"
+
+STAMP_INGESTION_DATE_SQL = "SELECT *, DATE '2025-10-15' AS ingestion_date FROM state_records"
+
+BULK_DUMP_TO_BRONZE_SQL = f"""
+SELECT DISTINCT {FLAT_RECORD}, DATE '2025-10-15' AS ingestion_date
+FROM municipality_records WHERE run_date IN ('2025-10-15')
+"""
+
+BRONZE_HISTORY_SQL = f"""
+SELECT DISTINCT {FLAT_RECORD}, {run_day('run_date')} AS ingestion_date
+FROM municipality_records WHERE {run_day('run_date')} IS NOT NULL
+"""
+
+LAND_PARQUET_SQL = f"""
+SELECT CAST(year({run_day('run_date')}) AS INT) AS year, CAST(month({run_day('run_date')}) AS INT) AS month,
+       CAST(day({run_day('run_date')}) AS INT) AS day, count(*) AS rows
+FROM municipality_records WHERE {run_day('run_date')} IS NOT NULL GROUP BY ALL
+"""
+
+RAW_DAY_TABLE_SQL = f"""
+SELECT {FLAT_RECORD} FROM municipality_records WHERE run_date IN ('2025-11-05', '2025-11-5')
+UNION ALL
+SELECT {FLAT_RECORD} FROM municipality_records WHERE run_date IN ('2025-11-05', '2025-11-5')
+"""
+
+COMPACT_LANDING_DAY_SQL = f"""
+SELECT {FLAT_RECORD} FROM municipality_records WHERE run_date IN ('2025-10-20')
+"""
+
+_LISTING = f"""
+WITH lf AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY file_id) AS k FROM landing_files) WHERE k = 1),
+l AS (SELECT * EXCLUDE (k), {_parts_day('year', 'month', 'day')} AS landing_date FROM lf)
+"""
+
+LANDING_PATH_AUDIT_SQL = _LISTING + r"""
+SELECT file_id, 'unpadded' AS issue FROM l
+  WHERE NOT (regexp_full_match(year, '[0-9]{4}') AND regexp_full_match(month, '[0-9]{2}') AND regexp_full_match(day, '[0-9]{2}'))
+UNION ALL SELECT file_id, 'invalid_date' FROM l WHERE landing_date IS NULL
+UNION ALL SELECT file_id, 'empty_table_name' FROM l WHERE trim(table_name) = ''
+UNION ALL SELECT file_id, 'bad_table_name' FROM l WHERE trim(table_name) <> '' AND NOT regexp_full_match(table_name, '[A-Za-z0-9_À-ÿ]+')
+"""
+
+LANDING_DAY_INVENTORY_SQL = _LISTING + """
+SELECT table_name, landing_date, count(DISTINCT file_id) AS files, sum(row_count)::BIGINT AS rows,
+       coalesce(sum(size_bytes), 0)::BIGINT AS bytes,
+       sum(CASE WHEN size_bytes IS NULL THEN 1 ELSE 0 END)::BIGINT AS unsized_files,
+       count(DISTINCT (year, month, day)) AS directories, count(DISTINCT endpoint_id) AS endpoints
+FROM l WHERE landing_date IS NOT NULL GROUP BY ALL
+"""
+
+REPEATED_LANDINGS_SQL = _LISTING + """
+SELECT endpoint_id, landing_date, count(DISTINCT file_id) AS files, sum(row_count)::BIGINT AS rows,
+       min(written_at) AS first_written, max(written_at) AS last_written
+FROM l WHERE landing_date IS NOT NULL AND endpoint_id IS NOT NULL GROUP BY ALL HAVING count(DISTINCT file_id) >= 2
+"""
+
+LATE_LANDINGS_SQL = _LISTING + """
+SELECT file_id, table_name, landing_date, written_at,
+       CAST(date_diff('day', landing_date, CAST(written_at AS DATE)) AS INT) AS days_late
+FROM l WHERE landing_date IS NOT NULL AND CAST(written_at AS DATE) > landing_date
+"""
+
+_FILE_COLUMNS = """,
+fc AS (SELECT l.*, unnest(column_names) AS "column", unnest(column_types) AS col_type FROM l)
+"""
+
+MERGED_DAY_SCHEMA_SQL = _LISTING + _FILE_COLUMNS + """,
+t AS (SELECT table_name, year, month, day, count(DISTINCT file_id) AS total_files FROM l GROUP BY ALL)
+SELECT table_name, year, month, day, "column",
+       CASE WHEN count(DISTINCT col_type) = 1 THEN min(col_type)
+            WHEN list_sort(list(DISTINCT col_type)) = ['bigint', 'double'] THEN 'double' ELSE 'string' END AS data_type,
+       count(DISTINCT file_id) AS files, any_value(total_files) AS total_files
+FROM fc JOIN t USING (table_name, year, month, day) GROUP BY table_name, year, month, day, "column"
+"""
+
+TYPE_CONFLICTS_SQL = _LISTING + _FILE_COLUMNS + """,
+pt AS (SELECT table_name, "column", col_type, count(DISTINCT file_id) AS n, min(written_at) AS first
+       FROM fc GROUP BY ALL),
+rk AS (SELECT *, row_number() OVER (PARTITION BY table_name, "column" ORDER BY n DESC, col_type ASC) AS r FROM pt),
+g AS (SELECT table_name, "column", list_sort(list(col_type)) AS types,
+             min(CASE WHEN r > 1 THEN first END) AS first_seen FROM rk GROUP BY ALL),
+f AS (SELECT table_name, "column", count(DISTINCT file_id) AS files FROM fc GROUP BY ALL)
+SELECT table_name, "column", types, files, first_seen FROM g JOIN f USING (table_name, "column")
+WHERE len(types) >= 2
+"""
+
+_INSTANCES = """
+WITH t AS (SELECT * FROM task_runs),
+f AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY ds, task_id
+        ORDER BY try_number DESC, started_at DESC, run_id DESC) AS rk FROM t) WHERE rk = 1),
+g AS (SELECT ds, task_id, count(*) AS tries, min(started_at) AS first_started,
+             CASE WHEN bool_or(ended_at IS NULL) THEN NULL ELSE max(ended_at) END AS last_ended,
+             max(ended_at) AS max_end,
+             coalesce(sum(date_diff('microsecond', started_at, ended_at)) / 1e6, 0.0)::DOUBLE AS busy_seconds
+      FROM t GROUP BY ds, task_id)
+"""
+
+TASK_INSTANCE_SUMMARY_SQL = _INSTANCES + """
+SELECT g.ds, g.task_id, CAST(g.tries AS INT) AS tries, f.state AS final_state, g.first_started, g.last_ended,
+       g.busy_seconds, g.tries > 1 AS retried
+FROM g JOIN f USING (ds, task_id)
+"""
+
+INSTANCES_TO_RERUN_SQL = _INSTANCES + """,
+le AS (SELECT ds, task_id, arg_max(error, (try_number, started_at, run_id)) AS e FROM t
+       WHERE error IS NOT NULL GROUP BY ALL)
+SELECT f.ds, f.task_id, f.state AS final_state, CAST(g.tries AS INT) AS tries, f.endpoint_id,
+       regexp_extract(coalesce(f.error, le.e), '^([^\\r\\n]*)', 1) AS last_error
+FROM f JOIN g USING (ds, task_id) LEFT JOIN le USING (ds, task_id)
+WHERE f.state <> 'success'
+"""
+
+DAILY_RUN_STATUS_SQL = _INSTANCES + """
+SELECT ds, count(*) AS instances,
+       sum(CASE WHEN f.state = 'success' THEN 1 ELSE 0 END)::BIGINT AS succeeded,
+       sum(CASE WHEN f.state = 'failed' THEN 1 ELSE 0 END)::BIGINT AS failed,
+       sum(CASE WHEN f.state = 'upstream_failed' THEN 1 ELSE 0 END)::BIGINT AS upstream_failed,
+       sum(CASE WHEN f.state = 'running' THEN 1 ELSE 0 END)::BIGINT AS running,
+       min(g.first_started) AS first_started, max(g.max_end) AS last_ended,
+       bool_and(f.state = 'success') AS complete
+FROM f JOIN g USING (ds, task_id) GROUP BY ds
+"""
+
+ERROR_CLASSES_SQL = r"""
+WITH e AS (SELECT *, regexp_extract(error, '^([^\r\n]*)', 1) AS line FROM task_runs WHERE error IS NOT NULL)
+SELECT trim(CASE WHEN strpos(line, ':') > 0 THEN split_part(line, ':', 1) ELSE line END) AS error_class,
+       count(*) AS failures, count(DISTINCT (ds, task_id)) AS instances, count(DISTINCT endpoint_id) AS endpoints,
+       min(started_at) AS first_seen, max(started_at) AS last_seen
+FROM e GROUP BY 1
+"""
+
+FETCH_VS_TASK_RECONCILIATION_SQL = _RUNS + """,
+s AS (
+  SELECT *, min(CASE WHEN NOT (status_code IS NULL OR status_code IN (429,500,502,503,504)) THEN idx END)
+              OVER (PARTITION BY endpoint_id, run_date, run_no) AS stop_at,
+            count(*) OVER (PARTITION BY endpoint_id, run_date, run_no) AS logged
+  FROM i),
+fr AS (SELECT endpoint_id, run_date AS ds, bool_or(coalesce(status_code = 200, false)) AS fetch_ok
+       FROM s WHERE idx = least(coalesce(stop_at, logged), 4) GROUP BY ALL),
+tf AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY ds, task_id
+        ORDER BY try_number DESC, started_at DESC, run_id DESC) AS rk FROM task_runs) WHERE rk = 1),
+ta AS (SELECT endpoint_id, ds, bool_or(state = 'success') AS task_ok FROM tf WHERE endpoint_id IS NOT NULL GROUP BY ALL)
+SELECT coalesce(ta.endpoint_id, fr.endpoint_id) AS endpoint_id, coalesce(ta.ds, fr.ds) AS ds, task_ok, fetch_ok
+FROM ta FULL OUTER JOIN fr ON ta.endpoint_id = fr.endpoint_id AND ta.ds = fr.ds
+WHERE task_ok IS NULL OR fetch_ok IS NULL OR task_ok <> fetch_ok
+"""
+
+MERGE_INTO_CURRENT_SQL = f"""
+WITH f AS ({_FLAT_VALID}),
+o AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY run_day DESC, landed_at DESC, delivery_file DESC,
+        {_TIE_ORDER}) AS rk FROM f),
+s AS (SELECT id, min(run_day) AS first_seen, max(run_day) AS last_seen FROM f GROUP BY id)
+SELECT o.* EXCLUDE (rk, delivery_file, run_day, landed_at), s.first_seen, s.last_seen,
+       s.last_seen < (SELECT max(run_day) FROM f) AS is_deleted
+FROM o JOIN s USING (id) WHERE rk = 1
+"""
+
+
+def reference_sql() -> dict[str, str]:
+    """Query name -> DuckDB SQL for every job that has one."""
+    return {
+        "endpoint_targets": ENDPOINT_TARGETS_SQL,
+        "run_date_validation": RUN_DATE_VALIDATION_SQL,
+        "endpoint_reliability": ENDPOINT_RELIABILITY_SQL,
+        "daily_fetch_health": DAILY_FETCH_HEALTH_SQL,
+        "rest_scan": REST_SCAN_SQL,
+        "body_changes": BODY_CHANGES_SQL,
+        "late_deliveries": LATE_DELIVERIES_SQL,
+        "delivery_duplication": DELIVERY_DUPLICATION_SQL,
+        "daily_completeness": DAILY_COMPLETENESS_SQL,
+        "municipalities_per_state_daily": MUNICIPALITIES_PER_STATE_DAILY_SQL,
+        "hierarchy_nodes": HIERARCHY_NODES_SQL,
+        "hierarchy_rollup": HIERARCHY_ROLLUP_SQL,
+        "hierarchy_consistency": HIERARCHY_CONSISTENCY_SQL,
+        "orphan_state_references": ORPHAN_STATE_REFERENCES_SQL,
+        "latest_record_per_id": LATEST_RECORD_PER_ID_SQL,
+        "stream_current_by_id": LATEST_RECORD_PER_ID_SQL,
+        "flatten": FLATTEN_SQL,
+        "clean_columns": FLATTEN_SQL,
+        "distinct_rows": DISTINCT_ROWS_SQL,
+        "stream_dedupe_dump": DISTINCT_ROWS_SQL,
+        "stamp_ingestion_date": STAMP_INGESTION_DATE_SQL,
+        "bulk_dump_to_bronze": BULK_DUMP_TO_BRONZE_SQL,
+        "replace_snapshot": BULK_DUMP_TO_BRONZE_SQL,
+        "bronze_history": BRONZE_HISTORY_SQL,
+        "land_parquet": LAND_PARQUET_SQL,
+        "stream_dump_to_landing": LAND_PARQUET_SQL,
+        "raw_day_table": RAW_DAY_TABLE_SQL,
+        "compact_landing_day": COMPACT_LANDING_DAY_SQL,
+        "landing_path_audit": LANDING_PATH_AUDIT_SQL,
+        "landing_day_inventory": LANDING_DAY_INVENTORY_SQL,
+        "repeated_landings": REPEATED_LANDINGS_SQL,
+        "late_landings": LATE_LANDINGS_SQL,
+        "merged_day_schema": MERGED_DAY_SCHEMA_SQL,
+        "type_conflicts": TYPE_CONFLICTS_SQL,
+        "task_instance_summary": TASK_INSTANCE_SUMMARY_SQL,
+        "instances_to_rerun": INSTANCES_TO_RERUN_SQL,
+        "daily_run_status": DAILY_RUN_STATUS_SQL,
+        "error_classes": ERROR_CLASSES_SQL,
+        "fetch_vs_task_reconciliation": FETCH_VS_TASK_RECONCILIATION_SQL,
+        "merge_into_current": MERGE_INTO_CURRENT_SQL,
+    }

@@ -190,7 +190,7 @@ def daily_counts_with_watermark(spark: SparkSession, data_dir: str, root: str,
     src = src.withColumn("landed_ts", F.col("landed_at").cast("timestamp"))
     agg = (src.withWatermark("landed_ts", delay)
            .groupBy(F.col("run_day").alias("run_date"), F.window("landed_ts", "1 day").alias("w"))
-           .agg(F.count(F.lit(1)).alias("rows"), F.approx_count_distinct("id").alias("municipalities")))
+           .agg(F.count(F.lit(1)).alias("rows"), F.approx_count_distinct("id", 0.01).alias("municipalities")))
     out = f"{root}/daily_counts"
     q = (agg.select("run_date", F.col("w.start").alias("landed_day"), "rows", "municipalities")
          .writeStream.outputMode("append").format("parquet").option("path", out)
