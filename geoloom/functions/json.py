@@ -176,3 +176,35 @@ def explode_leaves(records: DataFrame, depth: int, record_col: str = "record") -
         cur = cur.select(*keep, F.col("_e.path").alias("path"), F.col("_e.value").alias("value"))
     # a record that is itself not an object has no leaves
     return cur.where(F.size("path") > 0)
+
+
+def object_depth_col(record: Column) -> Column:
+    """Per-record object nesting depth, computed in the JVM from ``schema_of_variant``.
+
+    Quoted keys are dropped, type brackets are reduced to ``{`` (object),
+    ``[`` (array) and ``>`` (close), and a fold over the characters keeps a
+    stack of open brackets; the depth counts open objects outside any array.
+    Taking ``max`` of it over records sizes :func:`explode_leaves` even when a
+    key is an object in some records and a scalar in others, where the
+    union schema would show only ``VARIANT``.
+    """
+    s = F.schema_of_variant(record)
+    s = F.regexp_replace(s, r"`(?:[^`]|``)*`", "")
+    s = F.regexp_replace(s, "OBJECT<", "{")
+    s = F.regexp_replace(s, "ARRAY<", "[")
+    s = F.regexp_replace(s, "[^{\\[>]", "")
+    chars = F.split(s, "")
+    init = F.struct(F.lit("").alias("st"), F.lit(0).alias("best"))
+
+    def step(acc, c):
+        opened = F.concat(acc["st"], F.lit("o"))
+        return (F.when(c == "{", F.struct(
+                    opened.alias("st"),
+                    F.when(F.instr(opened, "a") == 0, F.greatest(acc["best"], F.length(opened)))
+                    .otherwise(acc["best"]).alias("best")))
+                .when(c == "[", F.struct(F.concat(acc["st"], F.lit("a")).alias("st"), acc["best"].alias("best")))
+                .when(c == ">", F.struct(F.regexp_replace(acc["st"], ".$", "").alias("st"),
+                                         acc["best"].alias("best")))
+                .otherwise(acc))
+
+    return F.aggregate(chars, init, step, lambda acc: acc["best"])

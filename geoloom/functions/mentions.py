@@ -12,6 +12,7 @@ import re
 
 import pandas as pd
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from geoloom.functions.names import name_key_text
 
@@ -52,7 +53,7 @@ def letters_key(key: str | None) -> str | None:
     return "".join(sorted(key.replace(" ", "")))
 
 
-@F.pandas_udf("struct<name_key:string,state:string,letters:string>")
+@F.pandas_udf(StructType([StructField(n, StringType()) for n in ("name_key", "state", "letters")]))
 def parse_mention(texts: pd.Series, hints: pd.Series) -> pd.DataFrame:
     """Vectorised :func:`split_mention` plus :func:`letters_key`."""
     parts = [split_mention(t if isinstance(t, str) else None, h if isinstance(h, str) else None)
@@ -62,7 +63,7 @@ def parse_mention(texts: pd.Series, hints: pd.Series) -> pd.DataFrame:
                          "letters": [letters_key(k) for k in keys]})
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def letters_of(keys: pd.Series) -> pd.Series:
     """Vectorised :func:`letters_key`."""
     return keys.map(letters_key, na_action="ignore")

@@ -15,6 +15,7 @@ import unicodedata
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 MAX_NAME_LENGTH = 300
 # Characters that survive cleaning: Unicode letters, decimal digits and underscore.
@@ -79,13 +80,13 @@ def nfc_text(text: str | None) -> str | None:
     return " ".join(unicodedata.normalize("NFC", text).split())
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def name_key(texts):  # pandas Series -> Series, Arrow-batched
     """Vectorised :func:`name_key_text` over a column."""
     return texts.map(name_key_text, na_action="ignore")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def nfc_name(texts):
     """Vectorised :func:`nfc_text` over a column."""
     return texts.map(nfc_text, na_action="ignore")

@@ -20,7 +20,7 @@ from geoloom.functions.json import (
     explode_leaves,
     json_path,
     leaf_kind,
-    object_depth,
+    object_depth_col,
     parse_body,
     records_array,
 )
@@ -43,9 +43,9 @@ def batch_records(parsed: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def leaf_depth(records: DataFrame) -> int:
-    """Deepest object nesting among the records (one aggregation job)."""
-    schema = records.agg(F.schema_of_variant_agg("record")).first()[0]
-    return max(object_depth(schema), 1)
+    """Deepest object nesting among the records (one combining aggregation job)."""
+    depth = records.agg(F.max(object_depth_col(F.col("record")))).first()[0]
+    return max(depth or 0, 1)
 
 
 def record_leaves(records: DataFrame, keys: list[str], depth: int) -> DataFrame:

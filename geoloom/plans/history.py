@@ -22,8 +22,16 @@ from geoloom.operators.history import (
 from geoloom.plans.records import DELIVERY_COLUMNS, dated, flat_clean, valid_dated
 from geoloom.sources.tables import fetches, municipality_records
 
-UF_MICRO = F.col("microrregiao.mesorregiao.uf.id")
-UF_IMEDIATA = F.col("regiao_imediata.regiao_intermediaria.uf.id")
+
+
+def uf_micro():
+    """State id reached through microrregiao."""
+    return F.col("microrregiao.mesorregiao.uf.id")
+
+
+def uf_imediata():
+    """State id reached through regiao_imediata."""
+    return F.col("regiao_imediata.regiao_intermediaria.uf.id")
 
 
 def _flat_valid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,7 +218,7 @@ def null_profile_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def state_of(df: DataFrame) -> DataFrame:
     """Add ``uf_id``: the state via microrregiao, else via regiao_imediata."""
-    return df.withColumn("uf_id", F.coalesce(UF_MICRO, UF_IMEDIATA))
+    return df.withColumn("uf_id", F.coalesce(uf_micro(), uf_imediata()))
 
 
 def municipalities_per_state_daily_query(spark: SparkSession, data_dir: str) -> DataFrame:

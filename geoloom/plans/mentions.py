@@ -17,7 +17,11 @@ from geoloom.functions.names import name_key, nfc_name
 from geoloom.operators.graph import connected_components
 from geoloom.sources.tables import municipality_records, place_mentions
 
-UF_SIGLA = F.col("microrregiao.mesorregiao.uf.sigla")
+
+
+def uf_sigla():
+    """State abbreviation reached through microrregiao."""
+    return F.col("microrregiao.mesorregiao.uf.sigla")
 
 
 def candidates(spark: SparkSession, data_dir: str, former_names: bool = False) -> DataFrame:
@@ -26,10 +30,10 @@ def candidates(spark: SparkSession, data_dir: str, former_names: bool = False) -
     With ``former_names`` the names in ``nomes_anteriores`` are added as keys too.
     """
     r = municipality_records(spark, data_dir)
-    names = r.select("id", "nome", UF_SIGLA.alias("sigla"))
+    names = r.select("id", "nome", uf_sigla().alias("sigla"))
     if former_names:
         names = names.unionByName(r.select("id", F.explode("nomes_anteriores").alias("nome"),
-                                           UF_SIGLA.alias("sigla")))
+                                           uf_sigla().alias("sigla")))
     names = names.where(F.col("nome").isNotNull()).distinct()
     return names.select("id", name_key(F.col("nome")).alias("name_key"), "sigla").distinct()
 

@@ -133,7 +133,7 @@ FROM f LEFT JOIN endpoints e USING (endpoint_id)
 """
 
 BODY_CHANGES_SQL = f"""
-WITH v AS (SELECT *, {run_day('run_date')} AS day FROM fetches WHERE status_code = 200),
+WITH v AS (SELECT *, {run_day('run_date')} AS day FROM fetches WHERE status_code = 200 AND body IS NOT NULL),
 d AS (SELECT endpoint_id, day, arg_max(body, (requested_at, fetch_id)) AS body
       FROM v WHERE day IS NOT NULL GROUP BY ALL),
 l AS (SELECT *, lag(day) OVER w AS prev_date, lag(body) OVER w AS prev_body

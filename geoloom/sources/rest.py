@@ -160,6 +160,7 @@ def fetch_live(requests: DataFrame, transport_factory: Callable[[], Transport] |
     once, so each GET happens once.
     """
     factory = transport_factory or urllib3_transport()
+    cols = list(requests.columns)
     out_schema = (requests.schema.simpleString()[len("struct<"):-1]
                   + ",attempts:int,final_status:int,ok:boolean,body:string")
 
@@ -172,7 +173,7 @@ def fetch_live(requests: DataFrame, transport_factory: Callable[[], Transport] |
             pdf["attempts"] = pd.array([r[2] for r in res], dtype="Int32")
             pdf["ok"] = pdf["final_status"].eq(200).fillna(False).astype(bool)
             pdf["body"] = [r[1] if r[0] == 200 else None for r in res]
-            yield pdf[list(requests.columns) + ["attempts", "final_status", "ok", "body"]]
+            yield pdf[cols + ["attempts", "final_status", "ok", "body"]]
 
     spread = requests.repartition(max_concurrency)
     return spread.mapInPandas(run, schema="struct<" + out_schema + ">")
