@@ -31,8 +31,37 @@ def _is_object(v: Column) -> Column:
     return F.schema_of_variant(v).startswith("OBJECT<")
 
 
-def body_shape(v: Column) -> Column:
-    """Shape of a parsed body (see module docstring). ``v`` comes from :func:`parse_body`."""
+def body_shape(v: Column, body: Column | None = None) -> Column:
+    """Shape of a parsed body (see module docstring). ``v`` comes from :func:`parse_body`.
+
+    Only the top level is probed: the first non-blank character of the text
+    tells array, object, string or other scalar apart (the text is valid JSON
+    whenever ``v`` is not null), and array elements are tested for being
+    objects by a shallow conversion, so nested content is never walked here.
+    """
+    if body is None:
+        return _body_shape_from_schema(v)
+    text = F.regexp_replace(body, r"^[ \t\n\r]+", "")
+    first = F.substring(text, 1, 1)
+    elements = F.try_variant_get(v, "$", "array<variant>")
+    non_object = F.exists(elements, lambda x: F.try_variant_get(x, "$", "map<string,variant>").isNull())
+    return (
+        F.when(v.isNull(), F.lit("invalid_json"))
+        .when(F.is_variant_null(v), F.lit("empty"))
+        .when(first == "{", F.when(text.rlike(r"^\{[ \t\n\r]*\}[ \t\n\r]*$"), F.lit("empty"))
+              .otherwise(F.lit("object")))
+        .when(first == "[", F.when(F.size(elements) == 0, F.lit("empty"))
+              .when(non_object, F.lit("mixed_array")).otherwise(F.lit("array")))
+        .when(first == '"', F.when(F.try_variant_get(v, "$", "string") == "", F.lit("empty"))
+              .otherwise(F.lit("scalar")))
+        .when(first == "f", F.lit("empty"))
+        .when(first.isin("-", "0", "1", "2", "3", "4", "5", "6", "7", "8", "9")
+              & (F.try_variant_get(v, "$", "double") == 0), F.lit("empty"))
+        .otherwise(F.lit("scalar"))
+    )
+
+
+def _body_shape_from_schema(v: Column) -> Column:
     t = F.schema_of_variant(v)
     elements = F.try_variant_get(v, "$", "array<variant>")
     numeric = t.isin("BIGINT", "DOUBLE", "FLOAT") | t.startswith("DECIMAL")
@@ -69,7 +98,7 @@ def explode_records(df: DataFrame, body_col: str = "body") -> DataFrame:
     no rows. Other columns of ``df`` are kept; ``body`` itself is dropped.
     """
     v = parse_body(F.col(body_col))
-    parsed = df.withColumn("_v", v).withColumn("_shape", body_shape(F.col("_v")))
+    parsed = df.withColumn("_v", v).withColumn("_shape", body_shape(F.col("_v"), F.col(body_col)))
     keep = [c for c in df.columns if c != body_col]
     return parsed.select(
         *keep,
@@ -178,18 +207,15 @@ def explode_leaves(records: DataFrame, depth: int, record_col: str = "record") -
     return cur.where(F.size("path") > 0)
 
 
-def object_depth_col(record: Column) -> Column:
-    """Per-record object nesting depth, computed in the JVM from ``schema_of_variant``.
+def schema_depth(schema: Column) -> Column:
+    """Object nesting depth of a ``schema_of_variant`` type string, computed in the JVM.
 
     Quoted keys are dropped, type brackets are reduced to ``{`` (object),
-    ``[`` (array) and ``>`` (close), and a fold over the characters keeps a
-    stack of open brackets; the depth counts open objects outside any array.
-    Taking ``max`` of it over records sizes :func:`explode_leaves` even when a
-    key is an object in some records and a scalar in others, where the
-    union schema would show only ``VARIANT``.
+    ``[`` (array) and ``>`` (close), and a fold over those few characters
+    keeps a stack of open brackets; the depth counts open objects outside any
+    array.
     """
-    s = F.schema_of_variant(record)
-    s = F.regexp_replace(s, r"`(?:[^`]|``)*`", "")
+    s = F.regexp_replace(schema, r"`(?:[^`]|``)*`", "")
     s = F.regexp_replace(s, "OBJECT<", "{")
     s = F.regexp_replace(s, "ARRAY<", "[")
     s = F.regexp_replace(s, "[^{\\[>]", "")
@@ -208,3 +234,44 @@ def object_depth_col(record: Column) -> Column:
                 .otherwise(acc))
 
     return F.aggregate(chars, init, step, lambda acc: acc["best"])
+
+
+def object_depth_col(record: Column) -> Column:
+    """Per-record object nesting depth (see :func:`schema_depth`)."""
+    return schema_depth(F.schema_of_variant(record))
+
+
+def explode_leaves_until_flat(records: DataFrame, record_col: str = "record",
+                              max_levels: int = 256) -> DataFrame:
+    """Long form of records (like :func:`explode_leaves`) without knowing the depth beforehand.
+
+    Each round explodes only the values that are still objects (the
+    frontier); children that are not objects are leaves and are set aside.
+    Rounds stop when the frontier is empty, so the work is one pass per level
+    over the objects at that level, and each round's children are persisted
+    so no level is recomputed.
+    """
+    from pyspark import StorageLevel
+
+    keep = [c for c in records.columns if c != record_col]
+    frontier = records.select(*keep, F.array().cast("array<string>").alias("path"),
+                              F.col(record_col).alias("value"))
+    parts = []
+    for _ in range(max_levels):
+        children = frontier.select(*keep, F.explode(F.transform(
+            F.map_entries(top_level_keys(F.col("value"))),
+            lambda e: F.struct(F.concat(F.col("path"), F.array(e["key"])).alias("path"),
+                               e["value"].alias("value")))).alias("_e"))
+        children = children.select(*keep, F.col("_e.path").alias("path"), F.col("_e.value").alias("value"),
+                                   top_level_keys(F.col("_e.value")).isNotNull().alias("_obj"))
+        children = children.persist(StorageLevel.MEMORY_AND_DISK)
+        parts.append(children.where(~F.col("_obj")).drop("_obj"))
+        frontier = children.where(F.col("_obj")).drop("_obj")
+        if frontier.isEmpty():
+            break
+    else:
+        raise ValueError(f"objects nested deeper than {max_levels} levels")
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

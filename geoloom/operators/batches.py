@@ -18,9 +18,11 @@ from pyspark.sql import functions as F
 from geoloom.functions.json import (
     body_shape,
     explode_leaves,
+    explode_leaves_until_flat,
     json_path,
     leaf_kind,
     object_depth_col,
+    schema_depth,
     parse_body,
     records_array,
 )
@@ -31,7 +33,8 @@ MALFORMED_SHAPES = ("invalid_json", "scalar", "mixed_array")
 
 def parse_bodies(df: DataFrame, body_col: str = "body") -> DataFrame:
     """Add ``_v`` (variant body) and ``shape``."""
-    return df.withColumn("_v", parse_body(F.col(body_col))).withColumn("shape", body_shape(F.col("_v")))
+    return (df.withColumn("_v", parse_body(F.col(body_col)))
+            .withColumn("shape", body_shape(F.col("_v"), F.col(body_col))))
 
 
 def batch_records(parsed: DataFrame, keys: list[str]) -> DataFrame:
@@ -42,15 +45,37 @@ def batch_records(parsed: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def leaf_depth(records: DataFrame) -> int:
-    """Deepest object nesting among the records (one combining aggregation job)."""
-    depth = records.agg(F.max(object_depth_col(F.col("record")))).first()[0]
-    return max(depth or 0, 1)
+def leaf_depth(records: DataFrame, keys: list[str]) -> int:
+    """Deepest object nesting among the records.
 
-
-def record_leaves(records: DataFrame, keys: list[str], depth: int) -> DataFrame:
-    """(keys..., record_index, path, value, column, kind) for every leaf of every record."""
-    leaves = explode_leaves(records.select(*keys, "record_index", "record"), depth)
+    Each batch's records are merged into one union schema (a combining
+    aggregation), whose depth is read in the JVM. A key that is an object in
+    some records and a scalar in others shows as ``VARIANT`` in a union
+    schema and could hide deeper objects, so the records of batches with a
+    ``VARIANT`` are measured one by one as well.
+    """
+    per = records.groupBy(*keys).agg(F.schema_of_variant_agg("record").alias("_s"))
+    per = per.select(*keys, schema_depth(F.col("_s")).alias("_d"),
+                     F.col("_s").contains("VARIANT").alias("_mixed")).persist()
+    agg = per.agg(F.max("_d").alias("d"), F.max("_mixed").alias("mixed")).first()
+    depth = agg["d"] or 0
+    if agg["mixed"]:
+        mixed = per.where("_mixed").select(*keys)
+        d2 = (records.join(mixed, keys, "left_semi")
+              .agg(F.max(object_depth_col(F.col("record")))).first()[0])
+        depth = max(depth, d2 or 0)
+    per.unpersist()
+    return max(depth, 1)
+
+
+def record_leaves(records: DataFrame, keys: list[str], depth: int | None = None) -> DataFrame:
+    """(keys..., record_index, path, value, column, kind) for every leaf of every record.
+
+    Without ``depth`` the records are exploded level by level until no
+    object is left (:func:`explode_leaves_until_flat`).
+    """
+    base = records.select(*keys, "record_index", "record")
+    leaves = explode_leaves(base, depth) if depth else explode_leaves_until_flat(base)
     return leaves.select(
         *keys, "record_index", "path", "value",
         clean_name_col(F.concat_ws("_", "path")).alias("column"),

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,9 +23,9 @@ from geoloom.operators.batches import (
     batch_records,
     batch_verdicts,
     collisions,
+    leaf_depth,
     column_types,
     landing_columns,
-    leaf_depth,
     parse_bodies,
     record_leaves,
 )
@@ -40,6 +41,18 @@ KEYS = ["fetch_id"]
 
 # --- bodies of single fetches -------------------------------------------------
 
+def spread(df: DataFrame, per_core: int = 3) -> DataFrame:
+    """Spread bodies evenly over the cluster's cores before the CPU-heavy JSON work.
+
+    A fetch log is often a few large files whose row groups are far fewer than
+    the cores; parsing and flattening then run in a handful of tasks.
+    Round-robin repartitioning to a few partitions per core balances the work
+    whatever the body sizes; its explicit count is kept by adaptive execution.
+    """
+    n = max(df.sparkSession.sparkContext.defaultParallelism * per_core, 1)
+    return df.repartition(n)
+
+
 def ok_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fetch with status 200: fetch_id, endpoint_id, run_date, body."""
     return (fetches(spark, data_dir).where(F.col("status_code") == 200)
@@ -52,9 +65,11 @@ class Batches:
     def __init__(self, bodies: DataFrame, extra: list[str] | None = None):
         self.keys = KEYS
         self.extra = extra or []
-        self.parsed = parse_bodies(bodies)
+        # the body text is cached; parsing it again is cheaper than caching variants
+        self.bodies = spread(bodies).persist(StorageLevel.MEMORY_AND_DISK)
+        self.parsed = parse_bodies(self.bodies)
         self.records = batch_records(self.parsed, self.keys + self.extra)
-        self.depth = leaf_depth(self.records)
+        self.depth = leaf_depth(self.records, self.keys)
         self.leaves = record_leaves(self.records, self.keys + self.extra, self.depth)
 
     def verdicts(self) -> DataFrame:

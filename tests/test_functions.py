@@ -74,7 +74,9 @@ SHAPES = {
 
 def test_shapes(spark):
     df = spark.createDataFrame([(k,) for k in SHAPES], "body string")
-    got = {r.body: r.s for r in df.select("body", body_shape(parse_body(F.col("body"))).alias("s")).collect()}
+    got = {r.body: r.s for r in df.select("body", body_shape(parse_body(F.col("body")), F.col("body")).alias("s")).collect()}
+    slow = {r.body: r.s for r in df.select("body", body_shape(parse_body(F.col("body"))).alias("s")).collect()}
+    assert slow == SHAPES
     assert got == SHAPES
 
 
