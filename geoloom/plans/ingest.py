@@ -208,7 +208,7 @@ def ingest(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     """Fetch, parse, flatten, clean, validate and land every endpoint run.
 
     Rejected batches write nothing; one failing endpoint never stops the
-    others, since every run is judged on its own. Returns one row per run.
+    others, since every run is checked on its own. Returns one row per run.
     """
     runs = endpoint_runs(spark, data_dir)
     outcomes, b = run_outcomes(runs)
