@@ -192,16 +192,17 @@ def explode_leaves(records: DataFrame, depth: int, record_col: str = "record") -
         F.col(record_col).alias("value"),
     )
     for _ in range(max(depth, 1)):
-        m = top_level_keys(F.col("value"))
+        # the object test is computed once per row and level, then reused
+        cur = cur.select(*keep, "path", "value", top_level_keys(F.col("value")).alias("_m"))
         children = F.transform(
-            F.map_entries(m),
+            F.map_entries(F.col("_m")),
             lambda e: F.struct(
                 F.concat(F.col("path"), F.array(e["key"])).alias("path"),
                 e["value"].alias("value"),
             ),
         )
         same = F.array(F.struct(F.col("path").alias("path"), F.col("value").alias("value")))
-        cur = cur.select(*keep, F.explode(F.when(m.isNotNull(), children).otherwise(same)).alias("_e"))
+        cur = cur.select(*keep, F.explode(F.when(F.col("_m").isNotNull(), children).otherwise(same)).alias("_e"))
         cur = cur.select(*keep, F.col("_e.path").alias("path"), F.col("_e.value").alias("value"))
     # a record that is itself not an object has no leaves
     return cur.where(F.size("path") > 0)

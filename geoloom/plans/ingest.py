@@ -71,10 +71,13 @@ class Batches:
         self.records = batch_records(self.parsed, self.keys + self.extra)
         self.depth = leaf_depth(self.records, self.keys)
         self.leaves = record_leaves(self.records, self.keys + self.extra, self.depth)
+        # leaf metadata without the variant values caches cheaply and feeds
+        # both the verdicts and the landing schemas
+        self.leaf_meta = self.leaves.drop("value").persist(StorageLevel.MEMORY_AND_DISK)
 
     def verdicts(self) -> DataFrame:
         return batch_verdicts(self.parsed, self.records.drop(*self.extra),
-                              self.leaves.drop(*self.extra), self.keys)
+                              self.leaf_meta.drop(*self.extra), self.keys)
 
 
 def json_records_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +104,7 @@ def validate_batch_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def column_name_collisions_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records whose key paths collide after flattening and cleaning."""
     b = Batches(ok_bodies(spark, data_dir))
-    c = collisions(b.leaves, b.keys)
+    c = collisions(b.leaf_meta, b.keys)
     return c.select("fetch_id", F.col("record_index").cast("int"), "column", "key_paths")
 
 
@@ -114,8 +117,8 @@ def _with_tables(spark: SparkSession, data_dir: str, df: DataFrame) -> DataFrame
 def infer_records_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Union schema of every landing table over all fetched records: type and fill per column."""
     b = Batches(_with_tables(spark, data_dir, ok_bodies(spark, data_dir)), extra=["table_name"])
-    bad = collisions(b.leaves.drop("table_name"), b.keys).select(*b.keys, "record_index").distinct()
-    leaves = b.leaves.join(bad, b.keys + ["record_index"], "left_anti")
+    bad = collisions(b.leaf_meta.drop("table_name"), b.keys).select(*b.keys, "record_index").distinct()
+    leaves = b.leaf_meta.join(bad, b.keys + ["record_index"], "left_anti")
     t = column_types(leaves, ["table_name"])
     return t.select("table_name", "column", "data_type", "non_null")
 
@@ -192,7 +195,7 @@ def land_accepted(b: Batches, outcomes: DataFrame, root: str,
     landed = outcomes.where(F.col("outcome") == "landed").select("fetch_id")
     if days is not None:
         landed = landed.join(outcomes.where(F.col("run_day").isin(days)).select("fetch_id"), "fetch_id")
-    leaves = b.leaves.join(landed, "fetch_id", "left_semi")
+    leaves = b.leaf_meta.join(landed, "fetch_id", "left_semi")
     schemas = landing_columns(column_types(leaves, ["table_name"]))
     records = b.records.join(landed, "fetch_id", "left_semi")
     for table, cols in schemas.items():

@@ -481,4 +481,208 @@ def reference_sql() -> dict[str, str]:
         "error_classes": ERROR_CLASSES_SQL,
         "fetch_vs_task_reconciliation": FETCH_VS_TASK_RECONCILIATION_SQL,
         "merge_into_current": MERGE_INTO_CURRENT_SQL,
+        **MORE_SQL,
     }
+
+
+# --- version sets, intervals and profiles ----------------------------------------
+
+_VALUE_JSON = "to_json({" + ", ".join(f"'{c}': {c}" for c in FLAT_NAMES if c != "id") + "})"
+
+_VERSION_SETS = f"""
+WITH f AS ({_FLAT_VALID}),
+v AS (SELECT id, run_day, list_sort(list(DISTINCT {_VALUE_JSON})) AS vs FROM f GROUP BY id, run_day),
+d AS (SELECT DISTINCT run_day FROM f),
+seq AS (SELECT run_day, lag(run_day) OVER (ORDER BY run_day) AS prev,
+               lead(run_day) OVER (ORDER BY run_day) AS nxt,
+               row_number() OVER (ORDER BY run_day) AS idx FROM d)
+"""
+
+SNAPSHOT_DIFF_SQL = _VERSION_SETS + """
+SELECT s.run_day AS run_date, v.id, 'added' AS change, s.prev AS prev_date
+FROM v JOIN seq s USING (run_day)
+WHERE s.prev IS NOT NULL AND NOT EXISTS (SELECT 1 FROM v w WHERE w.id = v.id AND w.run_day = s.prev)
+UNION ALL
+SELECT s.nxt, v.id, 'removed', v.run_day
+FROM v JOIN seq s USING (run_day)
+WHERE s.nxt IS NOT NULL AND NOT EXISTS (SELECT 1 FROM v w WHERE w.id = v.id AND w.run_day = s.nxt)
+UNION ALL
+SELECT s.run_day, v.id, 'changed', s.prev
+FROM v JOIN seq s USING (run_day) JOIN v w ON w.id = v.id AND w.run_day = s.prev
+WHERE v.vs IS DISTINCT FROM w.vs
+"""
+
+CHANGE_HISTORY_INTERVALS_SQL = _VERSION_SETS + """,
+x AS (SELECT v.id, v.run_day, s.idx, v.vs,
+             lag(s.idx) OVER w AS pidx, lag(v.vs) OVER w AS pvs
+      FROM v JOIN seq s USING (run_day) WINDOW w AS (PARTITION BY v.id ORDER BY v.run_day)),
+g AS (SELECT *, sum(CASE WHEN pidx IS NULL OR pidx <> idx - 1 OR pvs IS DISTINCT FROM vs THEN 1 ELSE 0 END)
+               OVER (PARTITION BY id ORDER BY run_day) AS grp FROM x)
+SELECT id, min(run_day) AS valid_from, max(run_day) AS valid_to, CAST(any_value(len(vs)) AS INT) AS versions,
+       max(run_day) = (SELECT max(run_day) FROM d) AS is_current
+FROM g GROUP BY id, grp
+"""
+
+_DIFFERING = "list_sort(list_filter([" + ", ".join(
+    f"CASE WHEN count(DISTINCT to_json({{'v': {c}}})) > 1 THEN '{c}' END" for c in FLAT_NAMES if c != "id"
+) + "], lambda x: x IS NOT NULL))"
+
+CONFLICTING_VERSIONS_SAME_DAY_SQL = f"""
+WITH f AS ({_FLAT_VALID}),
+dv AS (SELECT DISTINCT run_day, {", ".join(FLAT_NAMES)} FROM f)
+SELECT run_day AS run_date, id, CAST(count(*) AS INT) AS versions, {_DIFFERING} AS differing_columns
+FROM dv GROUP BY run_day, id HAVING count(*) >= 2
+"""
+
+NULL_PROFILE_SQL = f"WITH f AS ({_FLAT_VALID})\n" + "\nUNION ALL\n".join(
+    f"SELECT run_day AS run_date, '{c}' AS \"column\", count(*) AS rows, count(*) - count({c}) AS nulls "
+    f"FROM f GROUP BY run_day" for c in FLAT_NAMES)
+
+STATE_HISTORY_SQL = f"""
+WITH s AS (SELECT id, {run_day('run_date')} AS day, sigla, nome, regiao.id AS regiao_id,
+                  regiao.sigla AS regiao_sigla, regiao.nome AS regiao_nome
+           FROM state_records WHERE {run_day('run_date')} IS NOT NULL),
+dv AS (SELECT DISTINCT * FROM s),
+v AS (SELECT id, day, list_sort(list(to_json({{'sigla': sigla, 'nome': nome, 'regiao_id': regiao_id,
+        'regiao_sigla': regiao_sigla, 'regiao_nome': regiao_nome}}))) AS vs FROM dv GROUP BY id, day),
+d AS (SELECT DISTINCT day FROM s),
+seq AS (SELECT day, row_number() OVER (ORDER BY day) AS idx FROM d),
+x AS (SELECT v.id, v.day, s.idx, v.vs, lag(s.idx) OVER w AS pidx, lag(v.vs) OVER w AS pvs
+      FROM v JOIN seq s USING (day) WINDOW w AS (PARTITION BY v.id ORDER BY v.day)),
+g AS (SELECT *, sum(CASE WHEN pidx IS NULL OR pidx <> idx - 1 OR pvs IS DISTINCT FROM vs THEN 1 ELSE 0 END)
+               OVER (PARTITION BY id ORDER BY day) AS grp FROM x),
+iv AS (SELECT id, grp, min(day) AS valid_from, max(day) AS valid_to FROM g GROUP BY id, grp)
+SELECT DISTINCT iv.id, iv.valid_from, iv.valid_to, dv.sigla, dv.nome, dv.regiao_id, dv.regiao_sigla, dv.regiao_nome
+FROM iv JOIN dv ON dv.id = iv.id AND dv.day = iv.valid_from
+"""
+
+# Place-name key: NFC, trimmed, single spaces, lower case, accents removed.
+_NAME_KEY = ("strip_accents(lower(regexp_replace(regexp_replace(nfc_normalize({c}), '^\\s+|\\s+$', '', 'g'), "
+             "'\\s+', ' ', 'g')))")
+
+
+def name_key(col: str) -> str:
+    return _NAME_KEY.format(c=col)
+
+
+HOMONYM_MUNICIPALITIES_SQL = f"""
+WITH r AS (SELECT DISTINCT microrregiao.mesorregiao.uf.id AS uf_id, id, {name_key('nome')} AS name_key
+           FROM municipality_records
+           WHERE {_ON_1115} AND microrregiao.mesorregiao.uf.id IS NOT NULL AND nome IS NOT NULL)
+SELECT uf_id, name_key, list_sort(list(id)) AS ids, CAST(count(*) AS INT) AS n
+FROM r GROUP BY uf_id, name_key HAVING count(*) >= 2
+"""
+
+_MENTION_PARTS = r"""
+m0 AS (SELECT mention_id, raw_text, state_hint,
+         CASE WHEN regexp_matches(raw_text, '^(?s:.*) - [A-Za-z]{2}\s*$')
+                THEN regexp_extract(raw_text, '^((?s:.*)) - ([A-Za-z]{2})\s*$', 1)
+              WHEN regexp_matches(raw_text, '^(?s:.*)/[A-Za-z]{2}\s*$')
+                THEN regexp_extract(raw_text, '^((?s:.*))/([A-Za-z]{2})\s*$', 1)
+              ELSE raw_text END AS body,
+         upper(CASE WHEN regexp_matches(raw_text, '^(?s:.*) - [A-Za-z]{2}\s*$')
+                THEN regexp_extract(raw_text, '^((?s:.*)) - ([A-Za-z]{2})\s*$', 2)
+              WHEN regexp_matches(raw_text, '^(?s:.*)/[A-Za-z]{2}\s*$')
+                THEN regexp_extract(raw_text, '^((?s:.*))/([A-Za-z]{2})\s*$', 2) END) AS suffix
+       FROM place_mentions),
+m1 AS (SELECT *, regexp_replace(body, '^\s+', '') AS b FROM m0),
+m2 AS (SELECT mention_id, coalesce(suffix, upper(state_hint)) AS state,
+         CASE WHEN starts_with(lower(b), 'sta. ') THEN 'santa ' || substr(b, 6)
+              WHEN starts_with(lower(b), 's. ') THEN 'sao ' || substr(b, 4)
+              WHEN starts_with(lower(b), 'n. ') THEN 'nova ' || substr(b, 4)
+              ELSE b END AS t
+       FROM m1)
+"""
+
+PLACE_MENTION_EXACT_MATCH_SQL = f"""
+WITH {_MENTION_PARTS.strip()},
+m AS (SELECT mention_id, state, {name_key('t')} AS k FROM m2),
+c AS (SELECT DISTINCT id, {name_key('nome')} AS k, microrregiao.mesorregiao.uf.sigla AS sigla
+      FROM municipality_records WHERE nome IS NOT NULL),
+j AS (SELECT m.mention_id, count(DISTINCT c.id) AS n, min(c.id) AS any_id
+      FROM m LEFT JOIN c ON c.k = m.k AND (m.state IS NULL OR c.sigla = m.state) GROUP BY m.mention_id)
+SELECT mention_id, CASE WHEN n = 1 THEN any_id END AS municipio_id,
+       CASE WHEN n = 1 THEN 'matched' WHEN n > 1 THEN 'ambiguous' ELSE 'unmatched' END AS status
+FROM j
+"""
+
+SCHEMA_DRIFT_REPORT_SQL = _LISTING + _FILE_COLUMNS + """,
+ct AS (SELECT table_name, landing_date, "column",
+              CASE WHEN count(DISTINCT col_type) = 1 THEN min(col_type)
+                   WHEN list_sort(list(DISTINCT col_type)) = ['bigint', 'double'] THEN 'double' ELSE 'string' END AS t
+       FROM fc WHERE landing_date IS NOT NULL GROUP BY ALL),
+days AS (SELECT table_name, landing_date, lag(landing_date) OVER (PARTITION BY table_name ORDER BY landing_date) AS prev
+         FROM (SELECT DISTINCT table_name, landing_date FROM ct)),
+a AS (SELECT d.table_name, d.landing_date,
+        coalesce(list_sort(list(c."column") FILTER (WHERE p."column" IS NULL)), []) AS added,
+        coalesce(list_sort(list(c."column") FILTER (WHERE p."column" IS NOT NULL AND p.t <> c.t)), []) AS retyped
+      FROM days d JOIN ct c ON c.table_name = d.table_name AND c.landing_date = d.landing_date
+      LEFT JOIN ct p ON p.table_name = d.table_name AND p.landing_date = d.prev AND p."column" = c."column"
+      GROUP BY d.table_name, d.landing_date),
+r AS (SELECT d.table_name, d.landing_date,
+        coalesce(list_sort(list(p."column") FILTER (WHERE p."column" IS NOT NULL AND c."column" IS NULL)), [])
+          AS removed
+      FROM days d LEFT JOIN ct p ON p.table_name = d.table_name AND p.landing_date = d.prev
+      LEFT JOIN ct c ON c.table_name = d.table_name AND c.landing_date = d.landing_date AND c."column" = p."column"
+      GROUP BY d.table_name, d.landing_date)
+SELECT a.table_name, a.landing_date, a.added, r.removed, a.retyped
+FROM a JOIN r USING (table_name, landing_date) JOIN days d USING (table_name, landing_date)
+WHERE d.prev IS NULL OR len(a.added) > 0 OR len(r.removed) > 0 OR len(a.retyped) > 0
+"""
+
+HIERARCHY_ANCESTORS_SQL = """
+WITH RECURSIVE nodes AS (""" + HIERARCHY_NODES_SQL + """),
+links AS (SELECT DISTINCT level, id, parent_level, parent_id FROM nodes WHERE parent_id IS NOT NULL),
+paths(level, id, ancestor_level, ancestor_id, depth) AS (
+  SELECT level, id, parent_level, parent_id, 1 FROM links
+  UNION
+  SELECT p.level, p.id, l.parent_level, l.parent_id, p.depth + 1
+  FROM paths p JOIN links l ON p.ancestor_level = l.level AND p.ancestor_id = l.id WHERE p.depth < 32)
+SELECT level, id, ancestor_level, ancestor_id, CAST(min(depth) AS INT) AS depth FROM paths GROUP BY ALL
+"""
+
+STREAM_FETCH_FAILURE_WINDOWS_SQL = """
+SELECT endpoint_id, time_bucket(INTERVAL '1 hour', requested_at) AS window_start, count(*) AS attempts,
+       sum(CASE WHEN status_code IS NULL OR status_code <> 200 THEN 1 ELSE 0 END)::BIGINT AS failures,
+       sum(CASE WHEN status_code = 429 THEN 1 ELSE 0 END)::BIGINT AS throttled
+FROM fetches GROUP BY ALL
+"""
+
+PAYLOAD_SHAPE_CENSUS_SQL = r"""
+WITH b AS (
+  SELECT f.body, NULLIF(regexp_extract(regexp_replace(regexp_replace(e.path, '\?.*$', ''), '/+$', ''), '([^/]*)$', 1), '')
+           AS table_name
+  FROM fetches f LEFT JOIN endpoints e USING (endpoint_id) WHERE f.status_code = 200),
+v AS (SELECT *, coalesce(json_valid(body), false) AS ok FROM b),
+t AS (SELECT *, CASE WHEN ok THEN json_type(body::JSON) END AS jt FROM v),
+s AS (SELECT table_name, body,
+        CASE WHEN NOT ok THEN 'invalid_json'
+             WHEN jt = 'NULL' THEN 'empty'
+             WHEN jt = 'ARRAY' AND json_array_length(body::JSON) = 0 THEN 'empty'
+             WHEN jt = 'OBJECT' AND len(json_keys(body::JSON)) = 0 THEN 'empty'
+             WHEN jt = 'VARCHAR' AND json_extract_string(body::JSON, '$') = '' THEN 'empty'
+             WHEN jt IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND CAST(json_extract_string(body::JSON, '$') AS DOUBLE) = 0 THEN 'empty'
+             WHEN jt = 'BOOLEAN' AND NOT CAST(json_extract_string(body::JSON, '$') AS BOOLEAN) THEN 'empty'
+             WHEN jt = 'ARRAY' AND list_bool_or(list_transform(json_extract(body::JSON, '$[*]'),
+                                                lambda x: json_type(x) <> 'OBJECT')) THEN 'mixed_array'
+             WHEN jt = 'ARRAY' THEN 'array'
+             WHEN jt = 'OBJECT' THEN 'object'
+             ELSE 'scalar' END AS shape
+      FROM t)
+SELECT table_name, shape, count(*) AS bodies, coalesce(sum(octet_length(encode(body))), 0)::BIGINT AS bytes
+FROM s GROUP BY ALL
+"""
+
+MORE_SQL = {
+    "snapshot_diff": SNAPSHOT_DIFF_SQL,
+    "change_history_intervals": CHANGE_HISTORY_INTERVALS_SQL,
+    "conflicting_versions_same_day": CONFLICTING_VERSIONS_SAME_DAY_SQL,
+    "null_profile": NULL_PROFILE_SQL,
+    "state_history": STATE_HISTORY_SQL,
+    "homonym_municipalities": HOMONYM_MUNICIPALITIES_SQL,
+    "place_mention_exact_match": PLACE_MENTION_EXACT_MATCH_SQL,
+    "schema_drift_report": SCHEMA_DRIFT_REPORT_SQL,
+    "hierarchy_ancestors": HIERARCHY_ANCESTORS_SQL,
+    "stream_fetch_failure_windows": STREAM_FETCH_FAILURE_WINDOWS_SQL,
+    "payload_shape_census": PAYLOAD_SHAPE_CENSUS_SQL,
+}

@@ -152,8 +152,8 @@ def fetch_failure_windows(spark: SparkSession, data_dir: str, root: str) -> str:
     src = stream_table(spark, data_dir, "fetches")
     agg = src.groupBy("endpoint_id", F.window("requested_at", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("attempts"),
-        F.sum((F.col("status_code").isNull() | (F.col("status_code") != 200)).cast("long")).alias("failures"),
-        F.sum((F.col("status_code") == 429).cast("long")).alias("throttled"))
+        F.count_if(F.col("status_code").isNull() | (F.col("status_code") != 200)).alias("failures"),
+        F.count_if(F.col("status_code") == 429).alias("throttled"))
     out = f"{root}/fetch_failure_windows"
 
     def write(df: DataFrame, batch_id: int) -> None:
