@@ -686,3 +686,100 @@ MORE_SQL = {
     "stream_fetch_failure_windows": STREAM_FETCH_FAILURE_WINDOWS_SQL,
     "payload_shape_census": PAYLOAD_SHAPE_CENSUS_SQL,
 }
+
+
+# --- JSON bodies: records and recursive flattening ----------------------------------
+
+_RECORDS = r"""
+b AS (SELECT f.fetch_id, f.body,
+             NULLIF(regexp_extract(regexp_replace(regexp_replace(e.path, '\?.*$', ''), '/+$', ''), '([^/]*)$', 1), '')
+               AS table_name
+      FROM fetches f LEFT JOIN endpoints e USING (endpoint_id) WHERE f.status_code = 200),
+v AS (SELECT *, coalesce(json_valid(body), false) AS ok FROM b),
+t AS (SELECT *, CASE WHEN ok THEN body::JSON END AS j, CASE WHEN ok THEN json_type(body::JSON) END AS jt FROM v),
+arr AS (SELECT fetch_id, table_name, json_extract(j, '$[*]') AS els FROM t WHERE jt = 'ARRAY'),
+good_arr AS (SELECT * FROM arr WHERE len(els) > 0
+             AND NOT list_bool_or(list_transform(els, lambda x: json_type(x) <> 'OBJECT'))),
+recs AS (SELECT fetch_id, table_name, CAST(i AS INT) AS record_index, els[i + 1] AS r
+         FROM (SELECT fetch_id, table_name, els, unnest(range(len(els))) AS i FROM good_arr)
+         UNION ALL
+         SELECT fetch_id, table_name, 0, j FROM t WHERE jt = 'OBJECT' AND len(json_keys(j)) > 0),
+shape AS (SELECT fetch_id, table_name,
+            CASE WHEN NOT ok THEN 'malformed'
+                 WHEN jt = 'ARRAY' AND json_array_length(j) > 0
+                      AND list_bool_or(list_transform(json_extract(j, '$[*]'), lambda x: json_type(x) <> 'OBJECT'))
+                   THEN 'malformed'
+                 WHEN jt IN ('ARRAY', 'OBJECT', 'NULL') THEN 'ok'
+                 WHEN jt = 'VARCHAR' AND json_extract_string(j, '$') = '' THEN 'ok'
+                 WHEN jt IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND CAST(json_extract_string(j, '$') AS DOUBLE) = 0 THEN 'ok'
+                 WHEN jt = 'BOOLEAN' AND NOT CAST(json_extract_string(j, '$') AS BOOLEAN) THEN 'ok'
+                 ELSE 'malformed' END AS s
+          FROM t)
+"""
+
+_LEAVES = r"""
+walk(fetch_id, table_name, record_index, path, val) AS (
+  SELECT fetch_id, table_name, record_index, [k], r -> k
+  FROM (SELECT *, unnest(json_keys(r)) AS k FROM recs)
+  UNION ALL
+  SELECT fetch_id, table_name, record_index, path || [k], val -> k
+  FROM (SELECT *, unnest(json_keys(val)) AS k FROM walk WHERE json_type(val) = 'OBJECT')),
+leaves AS (SELECT fetch_id, table_name, record_index, array_to_string(path, '.') AS key_path,
+             left(regexp_replace(lower(array_to_string(path, '_')), '[^\p{L}\p{Nd}_]', '', 'g'), 300) AS "column",
+             json_type(val) AS kind
+           FROM walk WHERE json_type(val) <> 'OBJECT'),
+coll AS (SELECT fetch_id, record_index, "column", list_sort(list(DISTINCT key_path)) AS key_paths
+         FROM leaves GROUP BY ALL HAVING count(DISTINCT key_path) > 1)
+"""
+
+JSON_RECORDS_SQL = "WITH " + _RECORDS.strip() + r"""
+SELECT fetch_id, record_index,
+       CASE WHEN json_type(r -> 'id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(r, '$.id') AS BIGINT) END
+         AS record_id,
+       CAST(len(json_keys(r)) AS INT) AS n_keys
+FROM recs
+"""
+
+COLUMN_NAME_COLLISIONS_SQL = "WITH RECURSIVE " + _RECORDS.strip() + ",\n" + _LEAVES.strip() + """
+SELECT fetch_id, record_index, "column", key_paths FROM coll
+"""
+
+VALIDATE_BATCH_SQL = "WITH RECURSIVE " + _RECORDS.strip() + ",\n" + _LEAVES.strip() + """,
+nr AS (SELECT fetch_id, count(*) AS n FROM recs GROUP BY fetch_id),
+nc AS (SELECT fetch_id, count(DISTINCT "column") AS n, bool_or(contains("column", '.')) AS dotted FROM leaves GROUP BY fetch_id),
+cb AS (SELECT DISTINCT fetch_id FROM coll)
+SELECT s.fetch_id,
+       CASE WHEN s.s = 'malformed' THEN 'rejected_malformed'
+            WHEN coalesce(nr.n, 0) = 0 OR coalesce(nc.n, 0) = 0 THEN 'rejected_empty'
+            WHEN cb.fetch_id IS NOT NULL THEN 'rejected_collision'
+            WHEN nc.dotted THEN 'rejected_dotted'
+            ELSE 'accepted' END AS verdict,
+       CASE WHEN s.s = 'malformed' THEN 0 ELSE coalesce(nr.n, 0) END::BIGINT AS n_rows,
+       CAST(CASE WHEN s.s = 'malformed' THEN 0 ELSE coalesce(nc.n, 0) END AS INT) AS n_columns
+FROM shape s LEFT JOIN nr USING (fetch_id) LEFT JOIN nc USING (fetch_id) LEFT JOIN cb USING (fetch_id)
+"""
+
+INFER_RECORDS_SQL = "WITH RECURSIVE " + _RECORDS.strip() + ",\n" + _LEAVES.strip() + """,
+ok AS (SELECT l.* FROM leaves l WHERE NOT EXISTS (
+         SELECT 1 FROM coll c WHERE c.fetch_id = l.fetch_id AND c.record_index = l.record_index)),
+g AS (SELECT table_name, "column",
+        count(*) FILTER (WHERE kind <> 'NULL') AS non_null,
+        bool_or(kind IN ('BIGINT', 'UBIGINT')) AS i, bool_or(kind = 'DOUBLE') AS f,
+        bool_or(kind = 'BOOLEAN') AS bo, bool_or(kind = 'ARRAY') AS a, bool_or(kind = 'VARCHAR') AS s
+      FROM ok GROUP BY ALL)
+SELECT table_name, "column",
+       CASE WHEN non_null = 0 THEN 'string'
+            WHEN (i OR f) AND NOT (bo OR a OR s) THEN CASE WHEN f THEN 'double' ELSE 'bigint' END
+            WHEN bo AND NOT (i OR f OR a OR s) THEN 'boolean'
+            WHEN a AND NOT (i OR f OR bo OR s) THEN 'array'
+            ELSE 'string' END AS data_type,
+       non_null
+FROM g
+"""
+
+MORE_SQL.update({
+    "json_records": JSON_RECORDS_SQL,
+    "column_name_collisions": COLUMN_NAME_COLLISIONS_SQL,
+    "validate_batch": VALIDATE_BATCH_SQL,
+    "infer_records": INFER_RECORDS_SQL,
+})
