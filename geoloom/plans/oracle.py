@@ -783,3 +783,44 @@ MORE_SQL.update({
     "validate_batch": VALIDATE_BATCH_SQL,
     "infer_records": INFER_RECORDS_SQL,
 })
+
+
+INGEST_ENDPOINTS_SQL = "WITH RECURSIVE " + _RECORDS.strip() + ",\n" + _LEAVES.strip() + """,
+nr AS (SELECT fetch_id, count(*) AS n FROM recs GROUP BY fetch_id),
+nc AS (SELECT fetch_id, count(DISTINCT "column") AS n FROM leaves GROUP BY fetch_id),
+cb AS (SELECT DISTINCT fetch_id FROM coll),
+verdict AS (
+  SELECT s.fetch_id,
+         CASE WHEN s.s = 'malformed' THEN 'malformed'
+              WHEN coalesce(nr.n, 0) = 0 OR coalesce(nc.n, 0) = 0 THEN 'empty'
+              WHEN cb.fetch_id IS NOT NULL THEN 'name_collision'
+              ELSE 'landed' END AS outcome,
+         coalesce(nr.n, 0) AS n_rows
+  FROM shape s LEFT JOIN nr USING (fetch_id) LEFT JOIN nc USING (fetch_id) LEFT JOIN cb USING (fetch_id)),
+o AS (
+  SELECT *, SUM(CASE WHEN attempt = 1 THEN 1 ELSE 0 END) OVER (
+             PARTITION BY endpoint_id, run_date ORDER BY requested_at, fetch_id
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS rn0
+  FROM fetches),
+r AS (SELECT *, CAST(greatest(rn0, 1) AS INT) AS run_no FROM o),
+i AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY endpoint_id, run_date, run_no ORDER BY requested_at, fetch_id) AS idx
+      FROM r),
+st AS (
+  SELECT *, min(CASE WHEN NOT (status_code IS NULL OR status_code IN (429,500,502,503,504)) THEN idx END)
+              OVER (PARTITION BY endpoint_id, run_date, run_no) AS stop_at,
+            count(*) OVER (PARTITION BY endpoint_id, run_date, run_no) AS logged
+  FROM i),
+fin AS (SELECT * FROM st WHERE idx = least(coalesce(stop_at, logged), 4))
+SELECT fin.endpoint_id, fin.run_date, fin.run_no,
+       NULLIF(regexp_extract(regexp_replace(regexp_replace(e.path, '\\?.*$', ''), '/+$', ''), '([^/]*)$', 1), '')
+         AS table_name,
+       CASE WHEN """ + run_day("fin.run_date") + """ IS NULL THEN 'invalid_run_date'
+            WHEN coalesce(fin.status_code = 200, false) = false THEN 'http_error'
+            ELSE verdict.outcome END AS outcome,
+       CAST(fin.idx AS INT) AS attempts,
+       CASE WHEN """ + run_day("fin.run_date") + """ IS NOT NULL AND fin.status_code = 200
+                 AND verdict.outcome = 'landed' THEN verdict.n_rows ELSE 0 END::BIGINT AS rows_landed
+FROM fin LEFT JOIN endpoints e USING (endpoint_id) LEFT JOIN verdict USING (fetch_id)
+"""
+
+MORE_SQL["ingest_endpoints"] = INGEST_ENDPOINTS_SQL
