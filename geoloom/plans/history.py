@@ -264,3 +264,20 @@ def approx_heavy_states_query(spark: SparkSession, data_dir: str,
     return (counts.crossJoin(F.broadcast(total))
             .where(F.col("approx_rows") >= F.col("_n") * min_share)
             .select("uf_id", "approx_rows"))
+
+
+def chosen_per_day(flat: DataFrame) -> DataFrame:
+    """Each date's chosen row per id (latest landed_at, then delivery_file, then columns)."""
+    cols = _record_cols(flat)
+    keyed = flat.withColumn("_key", F.struct("id", "run_day"))
+    best = latest_per_key(keyed, "_key", ["landed_at", "delivery_file"],
+                          [c for c in cols])
+    return best.select(*cols, F.col("_key.run_day").alias("run_day"))
+
+
+def merge_into_current_incremental(spark: SparkSession, data_dir: str, table_dir: str,
+                                   days=None) -> DataFrame:
+    """Fold run dates one at a time into a keyed current table (see :mod:`geoloom.operators.merge`)."""
+    from geoloom.operators.merge import merge_days
+
+    return merge_days(spark, table_dir, chosen_per_day(_flat_valid(spark, data_dir)), days=days)
