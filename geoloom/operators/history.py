@@ -80,6 +80,7 @@ def validity_intervals(sets: DataFrame, key: str, day: str, days: DataFrame) ->
     """
     seq = days.select(F.col(day).alias("_d"), "day_index")
     last_index = days.agg(F.max("day_index").alias("_last"))
+    # one row per present day: bounded by the calendar, not by the data
     s = sets.join(F.broadcast(seq), sets[day] == seq["_d"]).drop("_d")
     w = Window.partitionBy(key).orderBy("day_index")
     s = s.withColumn(
@@ -95,7 +96,7 @@ def validity_intervals(sets: DataFrame, key: str, day: str, days: DataFrame) ->
         F.first("versions").alias("versions"),
     )
     return (
-        out.crossJoin(F.broadcast(last_index))
+        out.crossJoin(F.broadcast(last_index))  # one row
         .withColumn("is_current", F.col("_to_index") == F.col("_last"))
         .select(key, "valid_from", "valid_to", "versions", "is_current")
     )
@@ -108,6 +109,7 @@ def changes_between_days(sets: DataFrame, key: str, day: str, days: DataFrame) -
     'changed'; unchanged keys and the first day give no row.
     """
     seq = days.select(F.col(day).alias("_d"), "prev_day", "next_day")
+    # one row per present day: bounded by the calendar, not by the data
     cur = sets.join(F.broadcast(seq), sets[day] == seq["_d"]).drop("_d")
     # each day's sets, shifted forward to the next present day for comparison
     prev = cur.where(F.col("next_day").isNotNull()).select(

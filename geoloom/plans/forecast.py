@@ -43,6 +43,7 @@ def fetch_failure_forecast_query(spark: SparkSession, data_dir: str) -> DataFram
         F.col("_rank") <= TARGET_DATES).drop("_rank")
     p0 = F.coalesce(F.col("g_fail") / F.col("g_runs"), F.lit(0.5))
     p = (F.col("e_fail") + PRIOR_RUNS * p0) / (F.col("e_days") + F.lit(PRIOR_RUNS))
+    # both sides hold one row per calendar day
     return (hist.join(F.broadcast(last), "day").join(F.broadcast(prior), "day")
             .select("endpoint_id", F.col("day").alias("run_date"),
                     F.least(F.greatest(p, F.lit(0.0)), F.lit(1.0)).alias("p_fail")))

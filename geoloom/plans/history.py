@@ -131,7 +131,7 @@ def merge_into_current_frame(flat: DataFrame) -> DataFrame:
     last_day = flat.agg(F.max("run_day").alias("_last"))
     cols = [c for c in current.columns if c not in ("run_day", "landed_at")]
     return (current.join(seen, "id")
-            .crossJoin(F.broadcast(last_day))
+            .crossJoin(F.broadcast(last_day))  # one row
             .select(*cols, "first_seen", "last_seen",
                     (F.col("last_seen") < F.col("_last")).alias("is_deleted")))
 
@@ -261,7 +261,7 @@ def approx_heavy_states_query(spark: SparkSession, data_dir: str,
     df = state_of(municipality_records(spark, data_dir)).where(F.col("uf_id").isNotNull())
     counts = df.groupBy("uf_id").agg(F.count(F.lit(1)).alias("approx_rows"))
     total = counts.agg(F.sum("approx_rows").alias("_n"))
-    return (counts.crossJoin(F.broadcast(total))
+    return (counts.crossJoin(F.broadcast(total))  # one row
             .where(F.col("approx_rows") >= F.col("_n") * min_share)
             .select("uf_id", "approx_rows"))
 

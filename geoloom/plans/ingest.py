@@ -45,12 +45,19 @@ def spread(df: DataFrame, per_core: int = 3) -> DataFrame:
     """Spread bodies evenly over the cluster's cores before the CPU-heavy JSON work.
 
     A fetch log is often a few large files whose row groups are far fewer than
-    the cores; parsing and flattening then run in a handful of tasks.
-    Round-robin repartitioning to a few partitions per core balances the work
-    whatever the body sizes; its explicit count is kept by adaptive execution.
+    the cores; parsing and flattening would then run in a handful of tasks.
+    When the scan yields fewer partitions than ``per_core`` times the cores,
+    rows are repartitioned round-robin to that many partitions, or to
+    ``spark.sql.shuffle.partitions`` if larger; an explicit count is kept by
+    adaptive execution. A scan that is already wide is left as it is, so large
+    logs are not shuffled for nothing.
     """
-    n = max(df.sparkSession.sparkContext.defaultParallelism * per_core, 1)
-    return df.repartition(n)
+    spark = df.sparkSession
+    want = max(spark.sparkContext.defaultParallelism * per_core,
+               int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)
 
 
 def ok_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +118,7 @@ def column_name_collisions_query(spark: SparkSession, data_dir: str) -> DataFram
 def _with_tables(spark: SparkSession, data_dir: str, df: DataFrame) -> DataFrame:
     tables = endpoints(spark, data_dir).select(
         "endpoint_id", table_name_of(F.col("path")).alias("table_name"))
-    return df.join(F.broadcast(tables), "endpoint_id", "left")
+    return df.join(tables, "endpoint_id", "left")
 
 
 def infer_records_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -125,7 +125,7 @@ def place_mention_matcher(spark: SparkSession, data_dir: str,
     prec = (j.where(F.col("_train") & F.col("_rule").isNotNull())
             .groupBy("_rule").agg(F.avg((F.col("_pred") == F.col("label_municipio_id")).cast("double"))
                                   .alias("_prec")))
-    out = j.join(F.broadcast(prec), "_rule", "left")
+    out = j.join(F.broadcast(prec), "_rule", "left")  # one row per rule
     usable = F.coalesce(F.col("_prec"), F.lit(0.0)) >= MIN_RULE_PRECISION
     return out.select("mention_id",
                       F.when(usable, F.col("_pred")).alias("municipio_id"),
