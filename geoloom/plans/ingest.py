@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,15 +71,15 @@ class Batches:
     def __init__(self, bodies: DataFrame, extra: list[str] | None = None):
         self.keys = KEYS
         self.extra = extra or []
-        # the body text is cached; parsing it again is cheaper than caching variants
-        self.bodies = spread(bodies).persist(StorageLevel.MEMORY_AND_DISK)
+        # nothing is cached: parsing again is cheaper than caching variants, and
+        # branches of one plan share the spread exchange
+        self.bodies = spread(bodies)
         self.parsed = parse_bodies(self.bodies)
         self.records = batch_records(self.parsed, self.keys + self.extra)
         self.depth = leaf_depth(self.records, self.keys)
         self.leaves = record_leaves(self.records, self.keys + self.extra, self.depth)
-        # leaf metadata without the variant values caches cheaply and feeds
-        # both the verdicts and the landing schemas
-        self.leaf_meta = self.leaves.drop("value").persist(StorageLevel.MEMORY_AND_DISK)
+        # leaf metadata without the variant values feeds verdicts and landing schemas
+        self.leaf_meta = self.leaves.drop("value")
 
     def verdicts(self) -> DataFrame:
         return batch_verdicts(self.parsed, self.records.drop(*self.extra),

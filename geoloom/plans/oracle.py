@@ -785,7 +785,7 @@ MORE_SQL.update({
 })
 
 
-INGEST_ENDPOINTS_SQL = "WITH RECURSIVE " + _RECORDS.strip() + ",\n" + _LEAVES.strip() + """,
+_INGEST_CTES = "WITH RECURSIVE " + _RECORDS.strip() + ",\n" + _LEAVES.strip() + """,
 nr AS (SELECT fetch_id, count(*) AS n FROM recs GROUP BY fetch_id),
 nc AS (SELECT fetch_id, count(DISTINCT "column") AS n FROM leaves GROUP BY fetch_id),
 cb AS (SELECT DISTINCT fetch_id FROM coll),
@@ -811,7 +811,10 @@ st AS (
             count(*) OVER (PARTITION BY endpoint_id, run_date, run_no) AS logged
   FROM i),
 fin AS (SELECT * FROM st WHERE idx = least(coalesce(stop_at, logged), 4))
-SELECT fin.endpoint_id, fin.run_date, fin.run_no,
+"""
+
+_INGEST_FINAL = """
+SELECT fin.endpoint_id, fin.run_date, fin.run_no, fin.fetch_id,
        NULLIF(regexp_extract(regexp_replace(regexp_replace(e.path, '\\?.*$', ''), '/+$', ''), '([^/]*)$', 1), '')
          AS table_name,
        CASE WHEN """ + run_day("fin.run_date") + """ IS NULL THEN 'invalid_run_date'
@@ -823,4 +826,67 @@ SELECT fin.endpoint_id, fin.run_date, fin.run_no,
 FROM fin LEFT JOIN endpoints e USING (endpoint_id) LEFT JOIN verdict USING (fetch_id)
 """
 
+
+INGEST_ENDPOINTS_SQL = _INGEST_CTES + """,
+ing AS (""" + _INGEST_FINAL.replace('"""', "") + """)
+SELECT endpoint_id, run_date, run_no, table_name, outcome, attempts, rows_landed FROM ing
+"""
+
 MORE_SQL["ingest_endpoints"] = INGEST_ENDPOINTS_SQL
+
+
+# --- refresh: raw and bronze counts of landed batches ------------------------------
+
+_LANDED = _INGEST_CTES + """,
+ing AS (""" + _INGEST_FINAL.replace('"""', "") + """),
+landed AS (SELECT fetch_id, table_name, """ + run_day("run_date") + """ AS run_day FROM ing WHERE outcome = 'landed'),
+lrec AS (SELECT r.fetch_id, r.record_index, l.table_name, l.run_day FROM recs r JOIN landed l USING (fetch_id)),
+sig AS (SELECT fetch_id, record_index,
+               list_sort(list([("column"), CAST(json_extract(walk_val, '$') AS VARCHAR)])) AS s
+        FROM (SELECT w.fetch_id, w.record_index,
+                     left(regexp_replace(lower(array_to_string(w.path, '_')), '[^\\p{L}\\p{Nd}_]', '', 'g'), 300)
+                       AS "column", w.val AS walk_val
+              FROM walk w WHERE json_type(w.val) NOT IN ('OBJECT', 'NULL'))
+        GROUP BY fetch_id, record_index),
+cols AS (SELECT DISTINCT l.table_name, l.run_day,
+                left(regexp_replace(lower(array_to_string(w.path, '_')), '[^\\p{L}\\p{Nd}_]', '', 'g'), 300) AS c
+         FROM walk w JOIN lrec l USING (fetch_id, record_index) WHERE json_type(w.val) NOT IN ('OBJECT', 'NULL')),
+per AS (SELECT l.table_name, l.run_day, count(*) AS raw_rows, count(DISTINCT coalesce(s.s, [])) AS bronze_rows,
+               count(DISTINCT l.fetch_id) AS landed_batches
+        FROM lrec l LEFT JOIN sig s USING (fetch_id, record_index) GROUP BY ALL)
+"""
+
+REFRESH_TABLES_SQL = _LANDED + """
+SELECT p.table_name, p.run_day AS ingestion_date, p.landed_batches, p.raw_rows, p.bronze_rows,
+       list_sort(list_concat((SELECT list(c) FROM cols c WHERE c.table_name = p.table_name AND c.run_day = p.run_day),
+                             ['ingestion_date'])) AS bronze_columns
+FROM per p WHERE p.run_day = DATE '2025-10-15'
+"""
+
+DAILY_REFRESH_ALL_DATES_SQL = _LANDED + """
+SELECT table_name, run_day AS run_date, landed_batches, raw_rows, bronze_rows FROM per
+"""
+
+RESUME_INTERRUPTED_REFRESH_SQL = _LANDED + """
+SELECT p.table_name, 2 * p.raw_rows AS raw_rows, p.bronze_rows,
+       list_sort(list_concat((SELECT list(c) FROM cols c WHERE c.table_name = p.table_name AND c.run_day = p.run_day),
+                             ['ingestion_date'])) AS bronze_columns
+FROM per p WHERE p.run_day = DATE '2025-10-15'
+"""
+
+STATES_BRONZE_SNAPSHOT_SQL = _LANDED + """
+SELECT DISTINCT TRY_CAST(json_extract_string(r.r, '$.id') AS BIGINT) AS id,
+       json_extract_string(r.r, '$.sigla') AS sigla, json_extract_string(r.r, '$.nome') AS nome,
+       TRY_CAST(json_extract_string(r.r, '$.regiao.id') AS BIGINT) AS regiao_id,
+       json_extract_string(r.r, '$.regiao.sigla') AS regiao_sigla,
+       json_extract_string(r.r, '$.regiao.nome') AS regiao_nome, DATE '2025-10-15' AS ingestion_date
+FROM recs r JOIN landed l USING (fetch_id)
+WHERE l.table_name = 'estados' AND l.run_day = DATE '2025-10-15'
+"""
+
+MORE_SQL.update({
+    "refresh_tables": REFRESH_TABLES_SQL,
+    "daily_refresh_all_dates": DAILY_REFRESH_ALL_DATES_SQL,
+    "resume_interrupted_refresh": RESUME_INTERRUPTED_REFRESH_SQL,
+    "states_bronze_snapshot": STATES_BRONZE_SNAPSHOT_SQL,
+})
