@@ -890,3 +890,20 @@ MORE_SQL.update({
     "resume_interrupted_refresh": RESUME_INTERRUPTED_REFRESH_SQL,
     "states_bronze_snapshot": STATES_BRONZE_SNAPSHOT_SQL,
 })
+
+
+MENTION_CLUSTERS_SQL = "WITH RECURSIVE " + _MENTION_PARTS.strip() + """,
+keys AS (SELECT m2.mention_id, 'k:' || coalesce(""" + name_key("m2.t") + """, '') || chr(1) || coalesce(m2.state, chr(2)) AS g
+         FROM m2),
+labels AS (SELECT mention_id, 'l:' || CAST(label_municipio_id AS VARCHAR) AS g FROM place_mentions
+           WHERE label_municipio_id IS NOT NULL),
+edges AS (SELECT * FROM keys UNION ALL SELECT * FROM labels),
+reach(item, other) AS (
+  SELECT mention_id, mention_id FROM place_mentions
+  UNION
+  SELECT r.item, e2.mention_id FROM reach r JOIN edges e1 ON e1.mention_id = r.other JOIN edges e2 ON e2.g = e1.g),
+comp AS (SELECT item AS mention_id, min(other) AS cluster_id FROM reach GROUP BY item)
+SELECT mention_id, cluster_id, count(*) OVER (PARTITION BY cluster_id) AS cluster_size FROM comp
+"""
+
+MORE_SQL["mention_clusters"] = MENTION_CLUSTERS_SQL
