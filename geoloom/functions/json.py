@@ -163,9 +163,13 @@ def object_depth(schema: str | None) -> int:
     return best
 
 
-def leaf_kind(value: Column) -> Column:
-    """Kind of a leaf value: null, int, frac, bool, str, array or other."""
-    t = F.schema_of_variant(value)
+def leaf_kind(value: Column, t: Column | None = None) -> Column:
+    """Kind of a leaf value: null, int, frac, bool, str, array or other.
+
+    ``t`` may carry ``schema_of_variant(value)`` computed once beforehand, so
+    the branches below do not each rebuild it.
+    """
+    t = F.schema_of_variant(value) if t is None else t
     return (
         F.when(value.isNull() | F.is_variant_null(value), F.lit("null"))
         .when(t == "BIGINT", F.lit("int"))

@@ -76,10 +76,12 @@ def record_leaves(records: DataFrame, keys: list[str], depth: int | None = None)
     """
     base = records.select(*keys, "record_index", "record")
     leaves = explode_leaves(base, depth) if depth else explode_leaves_until_flat(base)
-    return leaves.select(
+    typed = leaves.select(*keys, "record_index", "path", "value",
+                          F.schema_of_variant("value").alias("_t"))
+    return typed.select(
         *keys, "record_index", "path", "value",
         clean_name_col(F.concat_ws("_", "path")).alias("column"),
-        leaf_kind(F.col("value")).alias("kind"),
+        leaf_kind(F.col("value"), F.col("_t")).alias("kind"),
     )
 
 

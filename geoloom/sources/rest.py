@@ -155,9 +155,12 @@ def fetch_live(requests: DataFrame, transport_factory: Callable[[], Transport] |
 
     ``requests`` needs a ``url`` column; its other columns are kept. Adds
     ``attempts``, ``final_status``, ``ok`` and ``body`` (the 200 body exactly as
-    received). At most ``max_concurrency`` tasks run requests at once. The
-    result is lazy: write it out (or checkpoint it) before reading it more than
-    once, so each GET happens once.
+    received). Requests to one host are spread over at most
+    ``max_concurrency`` slots and each task works through its requests one at
+    a time, so no host sees more than that many requests at once, while
+    different hosts are fetched in parallel. The result is lazy: use
+    :func:`fetch_and_store` so each GET happens once however often the
+    responses are read.
     """
     factory = transport_factory or urllib3_transport()
     cols = list(requests.columns)
@@ -175,5 +178,22 @@ def fetch_live(requests: DataFrame, transport_factory: Callable[[], Transport] |
             pdf["body"] = [r[1] if r[0] == 200 else None for r in res]
             yield pdf[cols + ["attempts", "final_status", "ok", "body"]]
 
-    spread = requests.repartition(max_concurrency)
+    slots = requests.select(
+        "*", F.coalesce(F.expr("parse_url(url, 'HOST')"), F.lit("")).alias("_host"),
+        F.pmod(F.xxhash64("url"), F.lit(max_concurrency)).alias("_slot"))
+    spread = slots.repartition("_host", "_slot").drop("_host", "_slot")
     return spread.mapInPandas(run, schema="struct<" + out_schema + ">")
+
+
+def fetch_and_store(requests: DataFrame, path: str,
+                    transport_factory: Callable[[], Transport] | None = None,
+                    policy: RetryPolicy = DEFAULT_POLICY, max_concurrency: int = 4) -> DataFrame:
+    """Fetch every request once, write the responses to ``path`` and read them back.
+
+    Later steps (inference, validation, landing) read the stored responses,
+    so a GET is never repeated when results are read again; a task retried
+    after a lost executor refetches only its own requests.
+    """
+    fetch_live(requests, transport_factory, policy, max_concurrency) \
+        .write.mode("errorifexists").parquet(path)
+    return requests.sparkSession.read.parquet(path)

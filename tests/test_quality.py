@@ -103,3 +103,24 @@ def test_fetch_live_with_scripted_transport(spark):
     out = {r.endpoint_id: (r.final_status, r.ok, r.attempts, r.body)
            for r in fetch_live(reqs, factory, RetryPolicy(), max_concurrency=2).collect()}
     assert out == {1: (200, True, 3, '[{"id":1}]'), 2: (404, False, 1, None)}
+
+
+def test_fetch_and_store_requests_once(spark, tmp_path):
+    # scripted server responses standing in for HTTP; no network is used
+    calls = tmp_path / "calls"
+    calls.mkdir()
+
+    def factory():
+        def get(url, policy):
+            import uuid
+            (calls / uuid.uuid4().hex).write_text(url)
+            return 200, '{"id":1}', 1
+        return get
+
+    urls = [(i, f"https://h{i % 2}.example.test/v1/x/{i}") for i in range(10)]
+    reqs = spark.createDataFrame(urls, "endpoint_id long, url string")
+    from geoloom.sources.rest import fetch_and_store
+    stored = fetch_and_store(reqs, str(tmp_path / "responses"), factory, max_concurrency=2)
+    assert stored.count() == 10 and stored.where("ok").count() == 10
+    assert stored.count() == 10
+    assert len(list(calls.iterdir())) == 10
