@@ -40,23 +40,23 @@ KEYS = ["fetch_id"]
 
 # --- bodies of single fetches -------------------------------------------------
 
-def spread(df: DataFrame, per_core: int = 3) -> DataFrame:
-    """Spread bodies evenly over the cluster's cores before the CPU-heavy JSON work.
-
-    A fetch log is often a few large files whose row groups are far fewer than
-    the cores; parsing and flattening would then run in a handful of tasks.
-    When the scan yields fewer partitions than ``per_core`` times the cores,
-    rows are repartitioned round-robin to that many partitions, or to
-    ``spark.sql.shuffle.partitions`` if larger; an explicit count is kept by
-    adaptive execution. A scan that is already wide is left as it is, so large
-    logs are not shuffled for nothing.
+def spread(df: DataFrame, key: str = "fetch_id", per_core: int = 3) -> DataFrame:
+    """Hash-partition bodies by their batch key before the CPU-heavy JSON work.
+
+    Every later step groups or joins by the batch key (records per batch,
+    columns per batch, verdicts), and exploding records and leaves keeps the
+    partitioning, so this one shuffle of the bodies replaces a shuffle of the
+    much larger leaf table at each of those steps. The partition count is at
+    least ``per_core`` tasks per core, the configured shuffle partitions and
+    the scan's own partitions, so a log stored in a few large files is still
+    parsed by all cores. A batch is one body, so no key can hold more than one
+    response.
     """
     spark = df.sparkSession
-    want = max(spark.sparkContext.defaultParallelism * per_core,
-               int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
-    if df.rdd.getNumPartitions() >= want:
-        return df
-    return df.repartition(want)
+    n = max(spark.sparkContext.defaultParallelism * per_core,
+            int(spark.conf.get("spark.sql.shuffle.partitions", "200")),
+            df.rdd.getNumPartitions())
+    return df.repartition(n, key)
 
 
 def ok_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,10 +76,20 @@ class Batches:
         self.bodies = spread(bodies)
         self.parsed = parse_bodies(self.bodies)
         self.records = batch_records(self.parsed, self.keys + self.extra)
-        self.depth = leaf_depth(self.records, self.keys)
-        self.leaves = record_leaves(self.records, self.keys + self.extra, self.depth)
-        # leaf metadata without the variant values feeds verdicts and landing schemas
-        self.leaf_meta = self.leaves.drop("value")
+        self._leaves: DataFrame | None = None
+
+    @property
+    def leaves(self) -> DataFrame:
+        """Leaves of every record; sizing their depth runs one job, on first use only."""
+        if self._leaves is None:
+            depth = leaf_depth(self.records, self.keys)
+            self._leaves = record_leaves(self.records, self.keys + self.extra, depth)
+        return self._leaves
+
+    @property
+    def leaf_meta(self) -> DataFrame:
+        """Leaf metadata without the variant values: feeds verdicts and landing schemas."""
+        return self.leaves.drop("value")
 
     def verdicts(self) -> DataFrame:
         return batch_verdicts(self.parsed, self.records.drop(*self.extra),
