@@ -112,3 +112,19 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     shuffle and no single key concentrates the work.
     """
     return df.distinct()
+
+
+def check_batch(df: DataFrame, check_rows: bool = True) -> DataFrame:
+    """Reject a batch before it is written: no columns, dotted column names, or no rows.
+
+    Raises ``ValueError`` naming the offending columns; returns ``df`` unchanged
+    when it passes. The row check runs one small job (``isEmpty``).
+    """
+    if not df.columns:
+        raise ValueError("batch has no columns")
+    dotted = [c for c in df.columns if "." in c]
+    if dotted:
+        raise ValueError(f"column names contain '.': {dotted}")
+    if check_rows and df.isEmpty():
+        raise ValueError("batch has no rows")
+    return df

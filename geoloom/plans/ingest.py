@@ -97,7 +97,14 @@ class Batches:
 
 
 def json_records_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per record of every ok body: its index, integer id and key count."""
+    """One row per record of every ok body: its index, integer id and key count.
+
+    Bodies that are not records (invalid JSON, a top-level scalar, an array
+    with a non-object element) give no rows; they are reported with their
+    fetch_id and reason under the run's ``rejected`` folder.
+    """
+    root = new_run_root(spark, "records")
+    rejected_bodies(spark, data_dir).write.mode("errorifexists").parquet(f"{root}/rejected")
     b = Batches(ok_bodies(spark, data_dir))
     return b.records.select(
         "fetch_id", F.col("record_index").cast("int"),
@@ -157,8 +164,9 @@ def quarantine_bad_payloads(spark: SparkSession, data_dir: str, root: str) -> Da
 
 
 def quarantine_bad_payloads_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Route unusable bodies to a quarantine folder and list them with their reason."""
+    """Route unusable bodies to a quarantine folder, land the accepted ones, list the rejects."""
     root = new_run_root(spark, "quarantine")
+    ingest(spark, data_dir, root)
     return quarantine_bad_payloads(spark, data_dir, root)
 
 

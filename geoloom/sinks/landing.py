@@ -58,11 +58,10 @@ def land_batch(df: DataFrame, root: str, system: str, table: str,
     The run date must name a real date and the batch must have rows and
     columns; otherwise nothing is written and ``ValueError`` is raised.
     """
+    from geoloom.operators.columns import check_batch
+
     day = to_run_date(run_date)
-    if not df.columns:
-        raise ValueError("batch has no columns")
-    if df.isEmpty():
-        raise ValueError("batch has no rows")
+    check_batch(df)
     _check_no_part_columns(df)
     directory = day_directory(root, system, table, day)
     df.write.mode("append").option("compression", "snappy").parquet(directory)

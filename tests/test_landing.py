@@ -85,3 +85,18 @@ def test_compaction_keeps_rows(spark, root):
     assert n == 1
     assert sorted(r.id for r in spark.read.parquet(d).collect()) == before
     assert len(spark.read.parquet(d).inputFiles()) == 1
+
+
+def test_dotted_names_rejected_and_named(spark, root):
+    df = spark.createDataFrame([(1, 2)], "id bigint, `a.b` bigint")
+    with pytest.raises(ValueError, match="a.b"):
+        landing.land_batch(df, root, "geo", "dots", "2025-01-05")
+
+
+def test_raw_table_sees_appends_after_refresh(spark, root):
+    d = landing.land_batch(spark.createDataFrame([(1,)], "id bigint"), root, "geo", "r", "2025-04-01")
+    raw = landing.register_raw_table(spark, d, "r")
+    assert raw.count() == 1
+    landing.land_batch(spark.createDataFrame([(2,)], "id bigint"), root, "geo", "r", "2025-04-01")
+    spark.catalog.refreshTable("raw.r")
+    assert spark.table("raw.r").count() == 2
