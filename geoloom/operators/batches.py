@@ -113,6 +113,10 @@ def batch_verdicts(parsed: DataFrame, records: DataFrame, leaves: DataFrame,
         F.max(F.col("_max_paths") > 1).alias("collision"),
         F.max(F.col("column").contains(".")).alias("dotted"),
     )
+    return _verdicts(parsed, n_rows, cols, keys)
+
+
+def _verdicts(parsed: DataFrame, n_rows: DataFrame, cols: DataFrame, keys: list[str]) -> DataFrame:
     base = parsed.drop("_v")
     out = base.join(n_rows, keys, "left").join(cols, keys, "left")
     malformed = F.col("shape").isin(*MALFORMED_SHAPES)
@@ -132,6 +136,53 @@ def batch_verdicts(parsed: DataFrame, records: DataFrame, leaves: DataFrame,
                       verdict.alias("verdict"))
 
 
+def column_stats(leaves: DataFrame, keys: list[str]) -> DataFrame:
+    """Per batch and column: leaf counts, value kinds and key paths (two combining aggregations).
+
+    ``max_paths`` above 1 means some record has two key paths cleaning to the
+    column. The result is small (batches x columns) and feeds both
+    :func:`verdicts_from_stats` and :func:`types_from_stats`, so the leaves
+    are exploded once.
+    """
+    per_record = leaves.groupBy(*keys, "record_index", "column").agg(
+        F.count(F.lit(1)).alias("_paths"),
+        F.sum((F.col("kind") != "null").cast("long")).alias("_non_null"),
+        *[F.max(F.col("kind") == k).alias(f"_{k}") for k in ("int", "frac", "bool", "array")],
+        F.max(F.col("kind").isin("str", "other")).alias("_str"),
+        F.collect_set(F.col("path")).alias("_pathset"),
+    )
+    return per_record.groupBy(*keys, "column").agg(
+        F.max("_paths").alias("max_paths"),
+        F.sum("_paths").alias("n_leaves"),
+        F.sum("_non_null").alias("non_null"),
+        *[F.max(f"_{k}").alias(f"_{k}") for k in ("int", "frac", "bool", "array", "str")],
+        F.array_distinct(F.flatten(F.collect_set("_pathset"))).alias("_paths_all"),
+    )
+
+
+def verdicts_from_stats(parsed: DataFrame, records: DataFrame, stats: DataFrame,
+                        keys: list[str]) -> DataFrame:
+    """Batch verdicts (see :func:`batch_verdicts`) from :func:`column_stats` output."""
+    n_rows = records.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows"))
+    cols = stats.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n_columns"),
+        F.sum("n_leaves").alias("n_leaves"),
+        F.max(F.col("max_paths") > 1).alias("collision"),
+        F.max(F.col("column").contains(".")).alias("dotted"),
+    )
+    return _verdicts(parsed, n_rows, cols, keys)
+
+
+def types_from_stats(stats: DataFrame, group: list[str]) -> DataFrame:
+    """Widened column types (see :func:`column_types`) from :func:`column_stats` output."""
+    g = stats.groupBy(*group, "column").agg(
+        F.sum("non_null").alias("non_null"),
+        *[F.max(f"_{k}").alias(f"_{k}") for k in ("int", "frac", "bool", "array", "str")],
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("_paths_all")))).alias("paths"),
+    )
+    return _typed(g, group)
+
+
 def column_types(leaves: DataFrame, group: list[str]) -> DataFrame:
     """Widened type and fill count of every column per group.
 
@@ -148,6 +199,10 @@ def column_types(leaves: DataFrame, group: list[str]) -> DataFrame:
         F.max(F.col("kind").isin("str", "other")).alias("_str"),
         F.array_sort(F.collect_set(F.col("path"))).alias("paths"),
     )
+    return _typed(g, group)
+
+
+def _typed(g: DataFrame, group: list[str]) -> DataFrame:
     numeric = (F.col("_int") | F.col("_frac")) & ~F.col("_bool") & ~F.col("_array") & ~F.col("_str")
     data_type = (
         F.when(F.col("non_null") == 0, F.lit("string"))
@@ -164,11 +219,17 @@ def column_types(leaves: DataFrame, group: list[str]) -> DataFrame:
 
 @dataclass(frozen=True)
 class LandingColumn:
-    """One landed column: its clean name, Spark type and the key paths feeding it."""
+    """One landed column: its clean name, Spark type and the key paths feeding it.
+
+    ``sometimes_object`` marks a key that is an object in some records (other
+    columns come from paths below it); only then must the extraction skip
+    records where the value is an object.
+    """
 
     name: str
     data_type: str
     paths: tuple[tuple[str, ...], ...]
+    sometimes_object: bool = False
 
     @property
     def spark_type(self) -> str:
@@ -179,11 +240,13 @@ class LandingColumn:
         """Value of this column for a record: the first of its key paths that is present."""
         vals = []
         for p in self.paths:
-            raw = F.try_variant_get(F.col(record), json_path(list(p)), "variant")
-            v = F.try_variant_get(raw, "$", self.spark_type)
-            if self.spark_type in ("string", "array<string>"):
+            if self.sometimes_object:
+                raw = F.try_variant_get(F.col(record), json_path(list(p)), "variant")
                 # a key that is an object in this record feeds its leaves, not this column
-                v = F.when(~F.schema_of_variant(raw).startswith("OBJECT<"), v)
+                v = F.when(~F.schema_of_variant(raw).startswith("OBJECT<"),
+                           F.try_variant_get(raw, "$", self.spark_type))
+            else:
+                v = F.try_variant_get(F.col(record), json_path(list(p)), self.spark_type)
             vals.append(v)
         return (vals[0] if len(vals) == 1 else F.coalesce(*vals)).alias(self.name)
 
@@ -195,10 +258,16 @@ def landing_columns(types: DataFrame, keep_all_null: bool = False) -> dict[str,
     Columns null in every record are dropped unless ``keep_all_null``.
     """
     rows = types.select("table_name", "column", "data_type", "non_null", "paths").collect()
+    all_paths: dict[str, set[tuple[str, ...]]] = {}
+    for r in rows:
+        all_paths.setdefault(r["table_name"], set()).update(tuple(p) for p in r["paths"])
     out: dict[str, list[LandingColumn]] = {}
     for r in sorted(rows, key=lambda r: (r["table_name"] or "", r["column"])):
         if r["non_null"] == 0 and not keep_all_null:
             continue
+        paths = tuple(tuple(p) for p in r["paths"])
+        deeper = any(len(q) > len(p) and q[:len(p)] == p
+                     for p in paths for q in all_paths[r["table_name"]])
         out.setdefault(r["table_name"], []).append(
-            LandingColumn(r["column"], r["data_type"], tuple(tuple(p) for p in r["paths"])))
+            LandingColumn(r["column"], r["data_type"], paths, deeper))
     return out

@@ -23,10 +23,13 @@ from geoloom.operators.batches import (
     batch_verdicts,
     collisions,
     leaf_depth,
+    column_stats,
     column_types,
     landing_columns,
     parse_bodies,
     record_leaves,
+    types_from_stats,
+    verdicts_from_stats,
 )
 from geoloom.operators.columns import distinct_rows
 from geoloom.session import new_run_root
@@ -77,6 +80,7 @@ class Batches:
         self.parsed = parse_bodies(self.bodies)
         self.records = batch_records(self.parsed, self.keys + self.extra)
         self._leaves: DataFrame | None = None
+        self._stats: DataFrame | None = None
 
     @property
     def leaves(self) -> DataFrame:
@@ -88,9 +92,19 @@ class Batches:
 
     @property
     def leaf_meta(self) -> DataFrame:
-        """Leaf metadata without the variant values: feeds verdicts and landing schemas."""
+        """Leaf metadata without the variant values."""
         return self.leaves.drop("value")
 
+    @property
+    def stats(self) -> DataFrame:
+        """Per batch and column statistics, checkpointed once; feeds verdicts and landing schemas."""
+        if self._stats is None:
+            self._stats = column_stats(self.leaf_meta, self.keys + self.extra).checkpoint(eager=True)
+        return self._stats
+
+    def verdicts_via_stats(self) -> DataFrame:
+        return verdicts_from_stats(self.parsed, self.records.drop(*self.extra), self.stats, self.keys)
+
     def verdicts(self) -> DataFrame:
         return batch_verdicts(self.parsed, self.records.drop(*self.extra),
                               self.leaf_meta.drop(*self.extra), self.keys)
@@ -189,7 +203,7 @@ def run_outcomes(runs: DataFrame) -> tuple[DataFrame, Batches]:
     ok = runs.where(F.col("ok") & F.col("run_day").isNotNull()).select(
         "fetch_id", "endpoint_id", "run_date", "run_no", "table_name", "run_day", "body")
     b = Batches(ok, extra=["table_name", "run_day"])
-    v = b.verdicts().select("fetch_id", "shape", "n_rows", "n_leaves", "verdict")
+    v = b.verdicts_via_stats().select("fetch_id", "shape", "n_rows", "n_leaves", "verdict")
     j = runs.join(v, "fetch_id", "left")
     outcome = (
         F.when(F.col("run_day").isNull(), F.lit("invalid_run_date"))
@@ -219,8 +233,8 @@ def land_accepted(b: Batches, outcomes: DataFrame, root: str,
     landed = outcomes.where(F.col("outcome") == "landed").select("fetch_id")
     if days is not None:
         landed = landed.join(outcomes.where(F.col("run_day").isin(days)).select("fetch_id"), "fetch_id")
-    leaves = b.leaf_meta.join(landed, "fetch_id", "left_semi")
-    schemas = landing_columns(column_types(leaves, ["table_name"]))
+    stats = b.stats.join(landed, "fetch_id", "left_semi")
+    schemas = landing_columns(types_from_stats(stats, ["table_name"]))
     records = b.records.join(landed, "fetch_id", "left_semi")
     for table, cols in schemas.items():
         if table is None:
