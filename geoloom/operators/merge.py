@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 def merged_dates(spark: SparkSession, table_dir: str) -> DataFrame | None:
     try:
         return spark.read.parquet(f"{table_dir}/_merged")
-    except Exception:  # noqa: BLE001 - nothing merged yet
+    except Exception:
         return None
 
 

@@ -292,7 +292,8 @@ def refresh_day(spark: SparkSession, runs: DataFrame, outcomes: DataFrame, b: Ba
                 bronze = spark.read.parquet(version)
             rows.append((table, d, int(batches.get(table, 0)), raw.count(), bronze.count(),
                          sorted(bronze.columns)))
-        except Exception as exc:  # noqa: BLE001 - a failed table is reported, others go on
+        except Exception as exc:
+            # a failed table is reported and the other tables go on
             rows.append((table, d, int(batches.get(table, 0)), None, None, [f"error: {exc}"[:200]]))
     schema = ("table_name string, ingestion_date date, landed_batches bigint, raw_rows bigint, "
               "bronze_rows bigint, bronze_columns array<string>")
@@ -350,7 +351,8 @@ def catch_up(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     try:
         done = spark.read.parquet(progress)
         pending = landed.join(done, landed["run_day"] == done["day"], "left_anti")
-    except Exception:  # noqa: BLE001 - no progress yet
+    except Exception:
+        # no progress log yet: every landed date is pending
         pending = landed
     for ns in ("raw", "bronze"):
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {ns}")

@@ -137,7 +137,7 @@ def read_drifting(spark: SparkSession, directory: str) -> DataFrame:
         df = spark.read.option("mergeSchema", "true").parquet(directory)
         df.schema  # forces schema resolution
         return df
-    except Exception as exc:  # noqa: BLE001 - fall back only on merge conflicts
+    except Exception as exc:
         if "MERGE" not in str(exc).upper():
             raise
     files = spark.read.parquet(directory).inputFiles()
@@ -185,7 +185,7 @@ def register_raw_table(spark: SparkSession, directory: str, table: str,
         spark.catalog.createTable(f"{database}.{table}", path=directory, source="parquet",
                                   schema=schema, mergeSchema="true")
         return spark.table(name)
-    except Exception as exc:  # noqa: BLE001 - only type conflicts take the view path
+    except Exception as exc:
         if "MERGE" not in str(exc).upper():
             raise
     files = spark.read.parquet(directory).inputFiles()

@@ -83,7 +83,7 @@ def upsert_current(batch: DataFrame, batch_id: int, table_dir: str) -> None:
     try:
         prev_all = spark.read.parquet(table_dir)
         prev_v = prev_all.where(F.col("v") < batch_id).agg(F.max("v")).first()[0]
-    except Exception:  # noqa: BLE001 - first batch: no table yet
+    except Exception:
         prev_v = None
     if prev_v is not None:
         prev = spark.read.parquet(f"{table_dir}/v={prev_v}").select(*cols, *order)
