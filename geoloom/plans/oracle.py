@@ -907,3 +907,25 @@ SELECT mention_id, cluster_id, count(*) OVER (PARTITION BY cluster_id) AS cluste
 """
 
 MORE_SQL["mention_clusters"] = MENTION_CLUSTERS_SQL
+
+
+LANDING_VS_FETCH_RECONCILIATION_SQL = _RUNS + """,
+s AS (
+  SELECT *, min(CASE WHEN NOT (status_code IS NULL OR status_code IN (429,500,502,503,504)) THEN idx END)
+              OVER (PARTITION BY endpoint_id, run_date, run_no) AS stop_at,
+            count(*) OVER (PARTITION BY endpoint_id, run_date, run_no) AS logged
+  FROM i),
+fr AS (SELECT endpoint_id, """ + run_day("run_date") + """ AS day, bool_or(coalesce(status_code = 200, false)) AS fetch_ok
+       FROM s WHERE idx = least(coalesce(stop_at, logged), 4) AND """ + run_day("run_date") + """ IS NOT NULL
+       GROUP BY ALL),
+lf AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY file_id) AS k FROM landing_files) WHERE k = 1),
+ld AS (SELECT endpoint_id, """ + _parts_day("year", "month", "day") + """ AS day, count(DISTINCT file_id) AS files
+       FROM lf WHERE endpoint_id IS NOT NULL GROUP BY ALL),
+ldv AS (SELECT * FROM ld WHERE day IS NOT NULL)
+SELECT coalesce(fr.endpoint_id, ldv.endpoint_id) AS endpoint_id, coalesce(fr.day, ldv.day) AS day,
+       fr.fetch_ok, coalesce(ldv.files, 0)::BIGINT AS files
+FROM fr FULL OUTER JOIN ldv ON fr.endpoint_id = ldv.endpoint_id AND fr.day = ldv.day
+WHERE (fr.fetch_ok AND coalesce(ldv.files, 0) = 0) OR (coalesce(ldv.files, 0) > 0 AND NOT coalesce(fr.fetch_ok, false))
+"""
+
+MORE_SQL["landing_vs_fetch_reconciliation"] = LANDING_VS_FETCH_RECONCILIATION_SQL
