@@ -80,10 +80,8 @@ def _versions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]
 def snapshot_diff_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids added, removed or changed between each present run date and the previous one."""
     sets, days = _versions(spark, data_dir)
-    out = changes_between_days(sets.withColumnRenamed("run_day", "day"), "id", "day",
-                               days)
-    return out.select(F.col("day").alias("run_date"), "id", "change", "prev_date"
-                      if "prev_date" in out.columns else F.col("prev_day").alias("prev_date"))
+    out = changes_between_days(sets.withColumnRenamed("run_day", "day"), "id", "day", days)
+    return out.select(F.col("day").alias("run_date"), "id", "change", F.col("prev_day").alias("prev_date"))
 
 
 def change_history_intervals_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,6 @@ import datetime as dt
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from geoloom.operators.columns import clean_columns, flatten, stamp_ingestion_date
 from geoloom.operators.graph import connected_components, transitive_closure
