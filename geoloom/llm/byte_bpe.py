@@ -10,6 +10,7 @@ matrix. The ids equal those of the usual one-by-one algorithm.
 from __future__ import annotations
 
 import base64
+import hashlib
 import heapq
 from collections.abc import Iterator
 
@@ -19,7 +20,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoloom.llm.sources import tokenizer_folder
+from geoloom.llm.sources import kept_in_worker, tokenizer_folder
 from geoloom.sources.tables import read_table
 
 #: Contractions, words, numbers and other signs, each with the space before it, and white space.
@@ -187,10 +188,11 @@ class Encoder:
 def encode_texts(df: DataFrame, lines: list[bytes], text: str = "text", out: str = "ids") -> DataFrame:
     """Add the token ids of every text under the ranks in ``lines``; a null text has none."""
     shared = df.sparkSession.sparkContext.broadcast(lines)
+    key = f"byte_bpe {hashlib.sha1(b' '.join(lines)).hexdigest()}"
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(shared.value)
+        encoder = kept_in_worker(key, lambda: Encoder(shared.value))
         for texts in batches:
             ids = list(encoder.encode(texts.to_pylist()))
             ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)

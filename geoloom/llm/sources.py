@@ -1,8 +1,12 @@
-"""Where vocabulary files of public tokenizers lie."""
+"""Where vocabulary files of public tokenizers lie, and what workers keep of them."""
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from typing import Any, TypeVar
+
+T = TypeVar("T")
 
 
 def tokenizer_folder(folder: str | None = None) -> str:
@@ -11,3 +15,14 @@ def tokenizer_folder(folder: str | None = None) -> str:
     if not found:
         raise RuntimeError("name the folder of tokenizer files, or set TOKENIZER_DIR")
     return found
+
+
+_KEPT: dict[str, Any] = {}
+
+
+def kept_in_worker(key: str, make: Callable[[], T]) -> T:
+    """What ``make`` returns, kept for later tasks of the same Python worker; one thing at a time."""
+    if key not in _KEPT:
+        _KEPT.clear()
+        _KEPT[key] = make()
+    return _KEPT[key]
