@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(memberships: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(memberships: DataFrame) -> DataFrame:
     """Components of a bipartite graph of items and groups.
 
     ``memberships`` has columns ``item`` (bigint) and ``group`` (string): an
@@ -20,32 +20,30 @@ def connected_components(memberships: DataFrame, max_rounds: int = 100) -> DataF
     transitively. Returns (item, component) where component is the smallest
     item id of the component. Items with no group form their own component.
 
-    Each round propagates the smallest label from items to groups and back,
-    with combining ``min`` aggregations, so a group holding a third of all
-    items is reduced map-side rather than in one task. No pairs of items are
-    ever emitted.
+    In each round every group takes the smallest label of its items and offers
+    it to them and to the items that their old labels name; then each item takes
+    its label's own label. Labels thus travel twice as far each round, so even a
+    long chain needs few. Aggregations combine before the shuffle, and no pairs
+    of items are ever emitted.
     """
     m = memberships.select(F.col("item").cast("long"), F.col("group")).distinct().checkpoint()
     labels = m.select("item").distinct().withColumn("label", F.col("item")).checkpoint()
-    for _ in range(max_rounds):
-        group_min = (m.join(labels, "item")
-                     .groupBy("group").agg(F.min("label").alias("glabel")))
-        item_min = (m.join(group_min, "group")
-                    .groupBy("item").agg(F.min("glabel").alias("new")))
-        nxt = (labels.join(item_min, "item", "left")
-               .select("item", F.least("label", F.coalesce("new", "label")).alias("label"))
-               .checkpoint())
-        changed = nxt.join(labels.withColumnRenamed("label", "old"), "item") \
-            .where(F.col("label") != F.col("old")).limit(1).count()
-        labels = nxt
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
+    changed = True
+    while changed:
+        known = m.join(labels, "item")
+        smallest = known.groupBy("group").agg(F.min("label").alias("new"))
+        offers = known.join(smallest, "group").where(F.col("new") < F.col("label")).select(
+            F.explode(F.array("item", "label")).alias("item"), "new")
+        nearest = labels.join(offers.groupBy("item").agg(F.min("new").alias("new")), "item", "left").select(
+            "item", F.col("label").alias("old"), F.least("label", "new").alias("label")).checkpoint()
+        further = nearest.select(F.col("item").alias("label"), F.col("label").alias("next"))
+        labels = nearest.join(further, "label").select("item", "old", F.col("next").alias("label")).checkpoint()
+        changed = not labels.where("label <> old").isEmpty()
+        labels = labels.drop("old")
     return labels.withColumnRenamed("label", "component")
 
 
-def transitive_closure(links: DataFrame, max_rounds: int = 64) -> DataFrame:
+def transitive_closure(links: DataFrame) -> DataFrame:
     """All (node, ancestor, depth) pairs reachable over ``links`` (node -> parent).
 
     ``links`` has struct-free columns ``node`` and ``parent`` (any comparable
@@ -57,16 +55,12 @@ def transitive_closure(links: DataFrame, max_rounds: int = 64) -> DataFrame:
     e = links.select("node", "parent").distinct().checkpoint()
     known = e.select("node", F.col("parent").alias("ancestor"), F.lit(1).alias("depth")).checkpoint()
     frontier = known
-    for _ in range(max_rounds):
+    while not frontier.isEmpty():
         hop = e.select(F.col("node").alias("_via"), F.col("parent").alias("_up"))
         step = (frontier.join(hop, F.col("ancestor") == F.col("_via"))
                 .select("node", F.col("_up").alias("ancestor"), (F.col("depth") + 1).alias("depth")))
         step = step.groupBy("node", "ancestor").agg(F.min("depth").alias("depth"))
         new = step.join(known, ["node", "ancestor"], "left_anti").checkpoint()
-        if new.limit(1).count() == 0:
-            break
         known = known.unionByName(new).checkpoint()
         frontier = new
-    else:
-        raise RuntimeError("transitive closure did not converge")
     return known
