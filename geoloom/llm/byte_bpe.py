@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoloom.llm.sources import kept_in_worker, tokenizer_folder
+from geoloom.llm.sources import kept_in_worker, small_slices, tokenizer_folder
 from geoloom.sources.tables import read_table
 
 #: Contractions, words, numbers and other signs, each with the space before it, and white space.
@@ -28,8 +28,8 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 NO_RANK = np.int32(2**31 - 1)
 #: Longer pieces are merged one by one with a heap, as a row's rounds grow with its length.
 LONGEST_ROW = 256
-#: Pieces and words remembered between batches, and characters taken on at once.
-REMEMBERED, AT_ONCE = 800_000, 4_000_000
+#: Pieces and words, of each, remembered between batches, which takes about 100 MB.
+REMEMBERED = 300_000
 
 
 class PairTable:
@@ -161,28 +161,22 @@ class Encoder:
         spaces are split and remembered on their own. Only texts in which a space touches
         other white space are split as a whole.
         """
-        at = 0
-        while at < len(texts):
-            size, some = 0, []
-            while at < len(texts) and size < AT_ONCE:
-                some.append(texts[at] or "")
-                size += len(some[-1])
-                at += 1
-            for memory in (self.known, self.words):
-                if len(memory) > REMEMBERED:
-                    memory.clear()
-            words = [text.split(" ") for text in some]
-            new = {w: self.split(" " + w) for w in set().union(*words).difference(self.words) if w and w == w.strip()}
-            first = [self.split(own.pop(0)) for own in words]
-            self.learn(set().union(*new.values(), *first).difference(self.known))
-            self.words.update((w, self.recall(pieces)) for w, pieces in new.items())
-            for text, start, own in zip(some, first, words, strict=True):
-                found = list(map(self.words.get, own))
-                if None in found or text[:1].isspace() or text.partition(" ")[0][-1:].isspace():
-                    pieces = self.split(text)
-                    self.learn(set(pieces).difference(self.known))
-                    found, start = [], pieces
-                yield np.frombuffer(self.recall(start) + b"".join(found), np.int32)
+        for memory in (self.known, self.words):
+            if len(memory) > REMEMBERED:
+                memory.clear()
+        texts = [text or "" for text in texts]
+        words = [text.split(" ") for text in texts]
+        new = {w: self.split(" " + w) for w in set().union(*words).difference(self.words) if w and w == w.strip()}
+        first = [self.split(own.pop(0)) for own in words]
+        self.learn(set().union(*new.values(), *first).difference(self.known))
+        self.words.update((w, self.recall(pieces)) for w, pieces in new.items())
+        for text, start, own in zip(texts, first, words, strict=True):
+            found = list(map(self.words.get, own))
+            if None in found or text[:1].isspace() or text.partition(" ")[0][-1:].isspace():
+                pieces = self.split(text)
+                self.learn(set(pieces).difference(self.known))
+                found, start = [], pieces
+            yield np.frombuffer(self.recall(start) + b"".join(found), np.int32)
 
 
 def encode_texts(df: DataFrame, lines: list[bytes], text: str = "text", out: str = "ids") -> DataFrame:
@@ -193,7 +187,7 @@ def encode_texts(df: DataFrame, lines: list[bytes], text: str = "text", out: str
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = kept_in_worker(key, lambda: Encoder(shared.value))
-        for texts in batches:
+        for texts in (part for batch in batches for part in small_slices(batch)):
             ids = list(encoder.encode(texts.to_pylist()))
             ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
             yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*ids, np.zeros(0, np.int32)])))
@@ -208,10 +202,10 @@ def decode_ids(df: DataFrame, lines: list[bytes], ids: str = "ids", out: str = "
     @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         token = {int(r): base64.b64decode(t) for t, r in (line.split() for line in shared.value if line.strip())}
-        for rows in batches:
+        for rows in (part for batch in batches for part in small_slices(batch)):
             # A null row spans no values, so it decodes to no bytes.
-            values, ends = rows.values.to_numpy(zero_copy_only=False), rows.offsets.to_pylist()
-            yield pa.array([b"".join(map(token.__getitem__, values[a:b].tolist()))
+            values, ends = rows.values, rows.offsets.to_pylist()
+            yield pa.array([b"".join(map(token.__getitem__, values[a:b].to_numpy(zero_copy_only=False).tolist()))
                             for a, b in zip(ends, ends[1:], strict=False)], pa.binary())
 
     return df.withColumn(out, decode(F.col(ids)))

@@ -72,8 +72,8 @@ def sketch(found: np.ndarray) -> np.ndarray:
     return (_mix(least) >> np.uint64(33)).astype(np.int32)
 
 
-@F.arrow_udf("struct<set_key: binary, sketch: array<int>>")
 def _described(texts: pa.Array) -> pa.Array:
+    """Key and sketch of each text's shingle set."""
     keys, sketches = [], []
     for text in texts.cast(pa.binary()).to_pylist():
         found = shingles(text or b"")
@@ -86,8 +86,8 @@ def _described(texts: pa.Array) -> pa.Array:
         ["set_key", "sketch"])
 
 
-@F.arrow_udf("array<long>")
 def _shingled(texts: pa.Array) -> pa.Array:
+    """Shingle set of each text."""
     sets = [shingles(t or b"").view(np.int64) for t in texts.cast(pa.binary()).to_pylist()]
     ends = np.cumsum([0, *map(len, sets)], dtype=np.int32)
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*sets, np.zeros(0, np.int64)])))
@@ -231,7 +231,8 @@ def similar_groups(df: DataFrame, key: str = "doc_id", text: str = "text", *, th
     spark = df.sparkSession
     root = new_run_root(spark, "similar")
     value = F.coalesce(F.col(text), F.lit(""))
-    described = df.select(F.col(key).alias("key"), F.xxhash64(value).alias("text_hash"), _described(value).alias("d"))
+    describe = F.arrow_udf(_described, "struct<set_key: binary, sketch: array<int>>")
+    described = df.select(F.col(key).alias("key"), F.xxhash64(value).alias("text_hash"), describe(value).alias("d"))
     described.select(F.monotonically_increasing_id().alias("row"), "key", "text_hash", "d.*").write.parquet(f"{root}/rows")
     rows = spark.read.parquet(f"{root}/rows")
 
@@ -253,7 +254,7 @@ def similar_groups(df: DataFrame, key: str = "doc_id", text: str = "text", *, th
     wanted = texts.join(chosen.withColumnRenamed("key", "own_key"), "text_hash").where(
         F.col("key").eqNullSafe(F.col("own_key"))).dropDuplicates(["item"])
     block = F.pmod(F.xxhash64("item"), F.col("blocks"))
-    spread = wanted.select("item", "copies", "component", "blocks", block.alias("block"), _shingled("text").alias("shingles"))
+    spread = wanted.select("item", "copies", "component", "blocks", block.alias("block"), F.arrow_udf(_shingled, "array<long>")("text").alias("shingles"))
     spread = spread.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).withColumn(
         "first", F.least("block", "other")).withColumn("second", F.greatest("block", "other")).drop("other")
     cell = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("component"), F.lit(cells))).otherwise(

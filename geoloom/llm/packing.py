@@ -21,13 +21,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from geoloom.llm.sources import kept_in_worker, tokenizer_folder
+from geoloom.llm.sources import kept_in_worker, small_slices, tokenizer_folder
 from geoloom.session import new_run_root
 from geoloom.sources.tables import read_table
 
 #: A word of Latin-1 letters with full stops or commas after it: it makes two pieces of its own.
 PLAIN_WORD = re.compile("([A-Za-zªµºÀ-ÖØ-öø-ÿ]+)([.,]*)").fullmatch
-REMEMBERED = 1_000_000
+#: Words remembered between batches, which takes about 150 MB.
+REMEMBERED = 600_000
 
 
 def _byte_letters() -> dict[int, int]:
@@ -86,7 +87,7 @@ def cut_documents(df: DataFrame, definition: str, text: str = "text", *, end: in
     def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         words = kept_in_worker(f"words {hash(shared.value)}", lambda: WordIds(shared.value))
         last, size = end.to_bytes(4, "little"), 4 * capacity
-        for texts in batches:
+        for texts in (part for batch in batches for part in small_slices(batch)):
             pieces = []
             for value in texts.cast(pa.binary()).to_pylist():
                 ids = words.encode(value or b"") + last
