@@ -22,18 +22,21 @@ from geoloom.sources.tables import read_table
 LEAST_QUALITY = 0.3
 
 
+def whole_rows(docs: DataFrame) -> DataFrame:
+    """Each document as one column beside its text, so that its columns cannot clash with an operator's."""
+    return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), "text")
+
+
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language that the labelled ones teach; unclear ones and those without letters go."""
-    if docs.where("text is not null and lang is not null").isEmpty():
-        return docs.limit(0)
-    found = identify_language(docs.select(F.struct(*docs.columns).alias("doc"), "text"), train_language_model(docs))
+    found = identify_language(whole_rows(docs), train_language_model(docs))
     return found.where("accepted").select("doc.*")
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality network, taught by the labelled ones, doesn't reject."""
     net = fit_on_labels(docs, read_table(spark, sf_dir, "labels"))
-    found = score_quality(docs.select(F.struct(*docs.columns).alias("doc"), "text"), net)
+    found = score_quality(whole_rows(docs), net)
     return found.where(F.col("score") >= LEAST_QUALITY).select("doc.*")
 
 

@@ -289,13 +289,12 @@ def drop_similar(df: DataFrame, key: str = "doc_id", text: str = "text", **optio
     similar_groups(df, key, text, **options).groupBy(F.col(key).alias("own_key"), F.col("text_hash").alias("own_hash")).agg(
         F.max("first").alias("first"), F.count("*").alias("rows")).where("first").drop("first").write.parquet(stored)
     chosen = df.sparkSession.read.parquet(stored)
-    same = df[key].eqNullSafe(chosen["own_key"]) & (F.xxhash64(F.coalesce(df[text], F.lit(""))) == chosen["own_hash"])
-
-    def kept(wanted: DataFrame) -> DataFrame:
-        return df.join(wanted, same)
-
-    found = kept(chosen.where("rows = 1"))
+    # Whole rows travel as one column, so their names cannot clash with those used here.
+    rows = df.select(F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("row"), F.col(key).alias("key"),
+                     F.xxhash64(F.coalesce(F.col(text), F.lit(""))).alias("hash"))
+    same = F.col("key").eqNullSafe(F.col("own_key")) & (F.col("hash") == F.col("own_hash"))
+    found = rows.join(chosen.where("rows = 1"), same).select("row")
     if not (repeated := chosen.where("rows > 1")).isEmpty():
         # The same row several times: any one of them stays.
-        found = found.unionByName(kept(repeated).dropDuplicates(["own_key", "own_hash"]))
-    return found.select(*[F.col(f"`{c}`") for c in df.columns])
+        found = found.unionByName(rows.join(repeated, same).dropDuplicates(["own_key", "own_hash"]).select("row"))
+    return found.select("row.*")

@@ -79,7 +79,7 @@ class LanguageModel:
 
     def predict(self, text: bytes | None) -> tuple[str, float, bool]:
         """Language, its probability, and whether that is high enough to accept it."""
-        if text is None or not has_letter(text):
+        if text is None or not self.languages or not has_letter(text):
             return UNKNOWN, 0.0, False
         p = _softmax(self.logits(text))
         best = int(p.argmax())
@@ -115,12 +115,12 @@ def train_language_model(labelled: DataFrame, text: str = "text", lang: str = "l
 
     A fifth of the sample is held back for calibration: ``reject_share`` is the
     share of correctly recognised texts that the rejection may cost. Without any
-    labelled row, the model knows no language and raises ``ValueError``.
+    labelled row, the model knows no language and accepts no text.
     """
     rows = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull()).select(text, lang)
     sample = bounded_sample(rows, max_rows).select(F.col(lang).alias("lang"), _counted(bits)(F.col(text)).alias("x")).collect()
     if not sample:
-        raise ValueError("no labelled text to learn languages from")
+        return LanguageModel((), np.zeros((0, 0)), np.zeros(0), 1.0, 1.0, bits)
     rng = np.random.default_rng(seed)
     languages = tuple(sorted({r["lang"] for r in sample}))
     labels = np.array([languages.index(r["lang"]) for r in sample])

@@ -101,20 +101,18 @@ def train_quality_net(labelled: DataFrame, text: str = "text", label: str = "lab
                       hidden: int = 16, epochs: int = 14, batch: int = 24, rate: float = 0.004, seed: int = 3) -> QualityNet:
     """Fit on at most ``max_rows`` rows with a 0/1 label and a text of at most ``max_bytes`` bytes.
 
-    Both bounds limit what the driver holds; scoring has none. Raises
-    ``ValueError`` when no row has a text and a label.
+    Both bounds limit what the driver holds; scoring has none. If no row has a
+    text and a label, the network gives every text a probability of one half.
     """
     rows = labelled.where(F.col(label).isin(0, 1) & (F.octet_length(text) <= max_bytes))
     sample = bounded_sample(rows.select(F.col(text).cast("binary").alias("text"), F.col(label).alias("label")), max_rows).collect()
-    if not sample:
-        raise ValueError("no labelled text to learn quality from")
     rng = np.random.default_rng(seed)
     normal = lambda *shape, scale: rng.normal(0, scale, shape).astype(np.float32)
     labels = np.array([r["label"] for r in sample], np.float32)
-    share = np.clip(labels.mean(), 0.01, 0.99)
+    share = np.clip(labels.mean(), 0.01, 0.99) if sample else 0.5
     weights = [normal(256, dim, scale=0.5), normal(2 * CELL * dim, filters, scale=(CELL * dim) ** -0.5),
                np.zeros(filters, np.float32), normal(filters + 1, hidden, scale=filters ** -0.5),
-               np.zeros(hidden, np.float32), normal(hidden, 1, scale=hidden ** -0.5),
+               np.zeros(hidden, np.float32), normal(hidden, 1, scale=hidden ** -0.5 if sample else 0),
                np.array([np.log(share / (1 - share))], np.float32)]
     net = QualityNet(*weights)
     texts = [chunks(bytes(r["text"]), 0, chunk_count(bytes(r["text"]))) for r in sample]
