@@ -14,7 +14,7 @@ import datetime as _dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-RUN_DATE_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$"
+RUN_DATE_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
 
 def date_from_parts(year: Column, month: Column, day: Column) -> Column:
@@ -36,18 +36,14 @@ def date_from_parts(year: Column, month: Column, day: Column) -> Column:
 def parse_run_date(col: Column | str) -> Column:
     """DATE named by a run-date string, or null if the spelling is not valid."""
     c = F.col(col) if isinstance(col, str) else col
-    y = F.regexp_extract(c, RUN_DATE_PATTERN, 1)
-    m = F.regexp_extract(c, RUN_DATE_PATTERN, 2)
-    d = F.regexp_extract(c, RUN_DATE_PATTERN, 3)
-    matched = c.rlike(RUN_DATE_PATTERN)
-    return F.when(matched, date_from_parts(y.try_cast("int"), m.try_cast("int"), d.try_cast("int")))
+    return F.when(c.rlike(RUN_DATE_PATTERN), F.try_to_date(c, "yyyy-M-d"))
 
 
 def parse_date_parts(year: Column | str, month: Column | str, day: Column | str) -> Column:
     """DATE named by three directory parts read as integers (``day=5`` equals ``day=05``)."""
     def as_int(c):
         c = F.col(c) if isinstance(c, str) else c
-        return F.when(c.rlike(r"^[0-9]{1,9}$"), c.try_cast("int"))
+        return F.when(c.rlike(r"\A[0-9]{1,9}\z"), c.try_cast("int"))
     return date_from_parts(as_int(year), as_int(month), as_int(day))
 
 

@@ -1,8 +1,9 @@
 """JSON payloads as Spark variants.
 
 Bodies are parsed with ``try_parse_json`` (strict JSON: single quotes, bare
-``NaN`` and truncated documents are invalid) into ``VARIANT`` values, so
-parsing, shape checks and the walk over nested objects all run in the JVM.
+``NaN``, truncated documents and text after the document are invalid) into
+``VARIANT`` values, so parsing, shape checks and the walk over nested objects
+all run in the JVM.
 
 Shapes of a body, first match wins:
 
@@ -16,15 +17,27 @@ Shapes of a body, first match wins:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SHAPES = ("invalid_json", "empty", "scalar", "mixed_array", "object", "array")
 
 
 def parse_body(body: Column) -> Column:
-    """Strictly parsed body as a variant; SQL null when the text is not JSON."""
-    return F.try_parse_json(body)
+    """Strictly parsed body as a variant; SQL null when the text is not one JSON document.
+
+    The parser ignores what follows a document, so the body is parsed as the
+    only element of an array and as the only value of an object: text that
+    closes one of them early cannot close the other.
+    """
+    in_array = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"b":'), body, F.lit("}")))
+    return F.when(in_object.isNotNull(), F.try_variant_get(in_array, "$[0]", "variant"))
+
+
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Parse objects with a repeated key, which are valid JSON; the last value counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def _is_object(v: Column) -> Column:
@@ -164,7 +177,10 @@ def object_depth(schema: str | None) -> int:
 
 
 def leaf_kind(value: Column, t: Column | None = None) -> Column:
-    """Kind of a leaf value: null, int, frac, bool, str, array or other.
+    """Kind of a leaf value: null, int, big, frac, bool, str, array or other.
+
+    ``big`` is an integer beyond 64 bits. A shorter decimal without a fraction
+    was written with one, such as 1.0.
 
     ``t`` may carry ``schema_of_variant(value)`` computed once beforehand, so
     the branches below do not each rebuild it.
@@ -173,7 +189,7 @@ def leaf_kind(value: Column, t: Column | None = None) -> Column:
     return (
         F.when(value.isNull() | F.is_variant_null(value), F.lit("null"))
         .when(t == "BIGINT", F.lit("int"))
-        .when(t.rlike(r"^DECIMAL\([0-9]+,0\)$"), F.lit("int"))
+        .when(t.rlike(r"^DECIMAL\((19|[23][0-9]),0\)$"), F.lit("big"))
         .when(t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT"), F.lit("frac"))
         .when(t == "BOOLEAN", F.lit("bool"))
         .when(t == "STRING", F.lit("str"))
@@ -246,8 +262,7 @@ def object_depth_col(record: Column) -> Column:
     return schema_depth(F.schema_of_variant(record))
 
 
-def explode_leaves_until_flat(records: DataFrame, record_col: str = "record",
-                              max_levels: int = 256) -> DataFrame:
+def explode_leaves_until_flat(records: DataFrame, record_col: str = "record") -> DataFrame:
     """Long form of records (like :func:`explode_leaves`) without knowing the depth beforehand.
 
     Each round explodes only the values that are still objects (the
@@ -262,7 +277,7 @@ def explode_leaves_until_flat(records: DataFrame, record_col: str = "record",
     frontier = records.select(*keep, F.array().cast("array<string>").alias("path"),
                               F.col(record_col).alias("value"))
     parts = []
-    for _ in range(max_levels):
+    while True:
         children = frontier.select(*keep, F.explode(F.transform(
             F.map_entries(top_level_keys(F.col("value"))),
             lambda e: F.struct(F.concat(F.col("path"), F.array(e["key"])).alias("path"),
@@ -274,8 +289,6 @@ def explode_leaves_until_flat(records: DataFrame, record_col: str = "record",
         frontier = children.where(F.col("_obj")).drop("_obj")
         if frontier.isEmpty():
             break
-    else:
-        raise ValueError(f"objects nested deeper than {max_levels} levels")
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geoloom.functions.json import (
+    allow_repeated_keys,
     body_shape,
     explode_leaves,
     explode_leaves_until_flat,
@@ -33,6 +34,7 @@ MALFORMED_SHAPES = ("invalid_json", "scalar", "mixed_array")
 
 def parse_bodies(df: DataFrame, body_col: str = "body") -> DataFrame:
     """Add ``_v`` (variant body) and ``shape``."""
+    allow_repeated_keys(df.sparkSession)
     return (df.withColumn("_v", parse_body(F.col(body_col)))
             .withColumn("shape", body_shape(F.col("_v"), F.col(body_col))))
 
@@ -147,7 +149,7 @@ def column_stats(leaves: DataFrame, keys: list[str]) -> DataFrame:
     per_record = leaves.groupBy(*keys, "record_index", "column").agg(
         F.count(F.lit(1)).alias("_paths"),
         F.sum((F.col("kind") != "null").cast("long")).alias("_non_null"),
-        *[F.max(F.col("kind") == k).alias(f"_{k}") for k in ("int", "frac", "bool", "array")],
+        *[F.max(F.col("kind") == k).alias(f"_{k}") for k in ("int", "big", "frac", "bool", "array")],
         F.max(F.col("kind").isin("str", "other")).alias("_str"),
         F.collect_set(F.col("path")).alias("_pathset"),
     )
@@ -155,7 +157,7 @@ def column_stats(leaves: DataFrame, keys: list[str]) -> DataFrame:
         F.max("_paths").alias("max_paths"),
         F.sum("_paths").alias("n_leaves"),
         F.sum("_non_null").alias("non_null"),
-        *[F.max(f"_{k}").alias(f"_{k}") for k in ("int", "frac", "bool", "array", "str")],
+        *[F.max(f"_{k}").alias(f"_{k}") for k in ("int", "big", "frac", "bool", "array", "str")],
         F.array_distinct(F.flatten(F.collect_set("_pathset"))).alias("_paths_all"),
     )
 
@@ -177,8 +179,8 @@ def types_from_stats(stats: DataFrame, group: list[str]) -> DataFrame:
     """Widened column types (see :func:`column_types`) from :func:`column_stats` output."""
     g = stats.groupBy(*group, "column").agg(
         F.sum("non_null").alias("non_null"),
-        *[F.max(f"_{k}").alias(f"_{k}") for k in ("int", "frac", "bool", "array", "str")],
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("_paths_all")))).alias("paths"),
+        *[F.max(f"_{k}").alias(f"_{k}") for k in ("int", "big", "frac", "bool", "array", "str")],
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("_paths_all")))).alias("paths"),
     )
     return _typed(g, group)
 
@@ -193,6 +195,7 @@ def column_types(leaves: DataFrame, group: list[str]) -> DataFrame:
     g = leaves.groupBy(*group, "column").agg(
         F.sum((F.col("kind") != "null").cast("long")).alias("non_null"),
         F.max(F.col("kind") == "int").alias("_int"),
+        F.max(F.col("kind") == "big").alias("_big"),
         F.max(F.col("kind") == "frac").alias("_frac"),
         F.max(F.col("kind") == "bool").alias("_bool"),
         F.max(F.col("kind") == "array").alias("_array"),
@@ -203,18 +206,20 @@ def column_types(leaves: DataFrame, group: list[str]) -> DataFrame:
 
 
 def _typed(g: DataFrame, group: list[str]) -> DataFrame:
-    numeric = (F.col("_int") | F.col("_frac")) & ~F.col("_bool") & ~F.col("_array") & ~F.col("_str")
+    number = F.col("_int") | F.col("_big") | F.col("_frac")
+    numeric = number & ~F.col("_bool") & ~F.col("_array") & ~F.col("_str")
     data_type = (
         F.when(F.col("non_null") == 0, F.lit("string"))
         .when(numeric & ~F.col("_frac"), F.lit("bigint"))
         .when(numeric, F.lit("double"))
-        .when(F.col("_bool") & ~F.col("_int") & ~F.col("_frac") & ~F.col("_array") & ~F.col("_str"),
+        .when(F.col("_bool") & ~number & ~F.col("_array") & ~F.col("_str"),
               F.lit("boolean"))
-        .when(F.col("_array") & ~F.col("_int") & ~F.col("_frac") & ~F.col("_bool") & ~F.col("_str"),
+        .when(F.col("_array") & ~number & ~F.col("_bool") & ~F.col("_str"),
               F.lit("array"))
         .otherwise(F.lit("string"))
     )
-    return g.select(*group, "column", data_type.alias("data_type"), "non_null", "paths")
+    return g.select(*group, "column", data_type.alias("data_type"), "non_null", "paths",
+                    F.col("_big").alias("beyond_bigint"))
 
 
 @dataclass(frozen=True)
@@ -223,17 +228,19 @@ class LandingColumn:
 
     ``sometimes_object`` marks a key that is an object in some records (other
     columns come from paths below it); only then must the extraction skip
-    records where the value is an object.
+    records where the value is an object. ``beyond_bigint`` marks integers that
+    need more than 64 bits.
     """
 
     name: str
     data_type: str
     paths: tuple[tuple[str, ...], ...]
     sometimes_object: bool = False
+    beyond_bigint: bool = False
 
     @property
     def spark_type(self) -> str:
-        return {"bigint": "bigint", "double": "double", "boolean": "boolean",
+        return {"bigint": "decimal(38,0)" if self.beyond_bigint else "bigint", "double": "double", "boolean": "boolean",
                 "array": "array<string>"}.get(self.data_type, "string")
 
     def expr(self, record: str = "record"):
@@ -257,7 +264,7 @@ def landing_columns(types: DataFrame, keep_all_null: bool = False) -> dict[str,
     This is schema metadata, one row per (table, column), never row data.
     Columns null in every record are dropped unless ``keep_all_null``.
     """
-    rows = types.select("table_name", "column", "data_type", "non_null", "paths").collect()
+    rows = types.select("table_name", "column", "data_type", "non_null", "paths", "beyond_bigint").collect()
     all_paths: dict[str, set[tuple[str, ...]]] = {}
     for r in rows:
         all_paths.setdefault(r["table_name"], set()).update(tuple(p) for p in r["paths"])
@@ -269,5 +276,5 @@ def landing_columns(types: DataFrame, keep_all_null: bool = False) -> dict[str,
         deeper = any(len(q) > len(p) and q[:len(p)] == p
                      for p in paths for q in all_paths[r["table_name"]])
         out.setdefault(r["table_name"], []).append(
-            LandingColumn(r["column"], r["data_type"], paths, deeper))
+            LandingColumn(r["column"], r["data_type"], paths, deeper, r["beyond_bigint"]))
     return out

@@ -22,12 +22,12 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geoloom.session import path_exists
+
 
 def merged_dates(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(f"{table_dir}/_merged")
-    except Exception:
-        return None
+    log = f"{table_dir}/_merged"
+    return spark.read.parquet(log) if path_exists(spark, log) else None
 
 
 def current_version(spark: SparkSession, table_dir: str) -> DataFrame | None:

@@ -10,15 +10,15 @@ landing table; raw tables and bronze snapshots are built per day from there.
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoloom.functions.dates import parse_run_date, to_run_date
+from geoloom.functions.dates import parse_run_date, spellings, to_run_date
 from geoloom.functions.json import integer_field, top_level_keys
 from geoloom.operators.batches import (
     MALFORMED_SHAPES,
-    LandingColumn,
     batch_records,
     batch_verdicts,
     collisions,
@@ -37,7 +37,11 @@ from geoloom.sinks import landing
 from geoloom.sources.rest import replay_runs, table_name_of
 from geoloom.sources.tables import endpoints, fetches
 
+log = logging.getLogger(__name__)
+
 SYSTEM = "geo"
+#: Name of the day column beside a record's own columns, which clean names never equal.
+LANDING_DAY = "run day"
 KEYS = ["fetch_id"]
 
 
@@ -186,13 +190,18 @@ def quarantine_bad_payloads_query(spark: SparkSession, data_dir: str) -> DataFra
 
 # --- endpoint runs --------------------------------------------------------------
 
-def endpoint_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every endpoint run with its table name, run day and final body.
+def endpoint_runs(spark: SparkSession, data_dir: str, *days: str | _dt.date) -> DataFrame:
+    """Every endpoint run, or those of some days, with its table name, run day and final body.
+
+    Runs never cross run dates, so the choice of days reaches the scan.
 
     The replayed runs are checkpointed to the shared folder: they stand for the
     responses of the GETs, which are made once however often they are read.
     """
-    runs = replay_runs(fetches(spark, data_dir))
+    attempts = fetches(spark, data_dir)
+    if days:
+        attempts = attempts.where(F.col("run_date").isin([s for d in days for s in spellings(to_run_date(d))]))
+    runs = replay_runs(attempts)
     runs = _with_tables(spark, data_dir, runs).withColumn("run_day", parse_run_date(F.col("run_date")))
     return runs.checkpoint(eager=True)
 
@@ -222,27 +231,36 @@ def run_outcomes(runs: DataFrame) -> tuple[DataFrame, Batches]:
     return out, b
 
 
-def land_accepted(b: Batches, outcomes: DataFrame, root: str,
-                  days: list[_dt.date] | None = None) -> dict[str, list[LandingColumn]]:
+def land_accepted(b: Batches, outcomes: DataFrame, root: str) -> dict[str, Exception | None]:
     """Land the records of every landed run, one append job per landing table.
 
     Each table's columns are the union of its landed leaves, typed by the
-    widening rules; a column null in every record is not written. Returns the
-    per-table landing schemas.
+    widening rules; a column null in every record is not written. A table that
+    fails does not stop the others. Returns each table with its error, if any.
     """
     landed = outcomes.where(F.col("outcome") == "landed").select("fetch_id")
-    if days is not None:
-        landed = landed.join(outcomes.where(F.col("run_day").isin(days)).select("fetch_id"), "fetch_id")
     stats = b.stats.join(landed, "fetch_id", "left_semi")
     schemas = landing_columns(types_from_stats(stats, ["table_name"]))
     records = b.records.join(landed, "fetch_id", "left_semi")
+    done: dict[str, Exception | None] = {}
     for table, cols in schemas.items():
         if table is None:
             continue
-        rows = records.where(F.col("table_name") == table).select(
-            *[c.expr() for c in cols], F.col("run_day"))
-        landing.land_by_day(rows, "run_day", root, SYSTEM, table)
-    return schemas
+        try:
+            rows = records.where(F.col("table_name") == table).select(
+                *[c.expr() for c in cols], F.col("run_day").alias(LANDING_DAY))
+            landing.land_by_day(rows, LANDING_DAY, root, SYSTEM, table)
+            done[table] = None
+        except Exception as error:
+            log.exception("landing %s failed", table)
+            done[table] = error
+    return done
+
+
+def raise_failures(done: dict[str, Exception | None]) -> None:
+    """Raise the errors of all failed tables together, once the others are done."""
+    if errors := [error for error in done.values() if error]:
+        raise ExceptionGroup("some tables were not landed", errors)
 
 
 def ingest(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
@@ -254,7 +272,7 @@ def ingest(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     runs = endpoint_runs(spark, data_dir)
     outcomes, b = run_outcomes(runs)
     outcomes = outcomes.checkpoint(eager=True)
-    land_accepted(b, outcomes, root)
+    raise_failures(land_accepted(b, outcomes, root))
     return outcomes
 
 
@@ -274,15 +292,18 @@ def refresh_day(spark: SparkSession, runs: DataFrame, outcomes: DataFrame, b: Ba
 
     Returns table_name, ingestion_date, landed_batches, raw_rows, bronze_rows
     and bronze_columns. Each table is refreshed on its own, so one table's
-    failure does not stop the others.
+    failure does not stop the others: it is logged, and its counts are null.
     """
     d = to_run_date(day)
     day_out = outcomes.where((F.col("outcome") == "landed") & (F.col("run_day") == F.lit(d)))
-    schemas = land_accepted(b, day_out, root, None)
+    done = land_accepted(b, day_out, root)
     batches = {r["table_name"]: r["n"] for r in
                day_out.groupBy("table_name").agg(F.count(F.lit(1)).alias("n")).collect()}
     rows = []
-    for table in sorted(t for t in schemas if t is not None):
+    for table in sorted(done):
+        if done[table]:
+            rows.append((table, d, int(batches.get(table, 0)), None, None, None))
+            continue
         try:
             directory = landing.day_directory(root, SYSTEM, table, d)
             raw = landing.register_raw_table(spark, directory, table)
@@ -292,9 +313,9 @@ def refresh_day(spark: SparkSession, runs: DataFrame, outcomes: DataFrame, b: Ba
                 bronze = spark.read.parquet(version)
             rows.append((table, d, int(batches.get(table, 0)), raw.count(), bronze.count(),
                          sorted(bronze.columns)))
-        except Exception as exc:
-            # a failed table is reported and the other tables go on
-            rows.append((table, d, int(batches.get(table, 0)), None, None, [f"error: {exc}"[:200]]))
+        except Exception:
+            log.exception("refreshing %s failed", table)
+            rows.append((table, d, int(batches.get(table, 0)), None, None, None))
     schema = ("table_name string, ingestion_date date, landed_batches bigint, raw_rows bigint, "
               "bronze_rows bigint, bronze_columns array<string>")
     return spark.createDataFrame(rows, schema)
@@ -302,7 +323,7 @@ def refresh_day(spark: SparkSession, runs: DataFrame, outcomes: DataFrame, b: Ba
 
 def refresh_tables(spark: SparkSession, data_dir: str, root: str,
                    day: str | _dt.date = "2025-10-15") -> DataFrame:
-    runs = endpoint_runs(spark, data_dir)
+    runs = endpoint_runs(spark, data_dir, day)
     outcomes, b = run_outcomes(runs)
     outcomes = outcomes.checkpoint(eager=True)
     for ns in ("raw", "bronze"):
@@ -336,42 +357,39 @@ def states_bronze_frame(spark: SparkSession) -> DataFrame:
 def catch_up(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     """Refresh every valid run date, oldest first; bronze keeps only each table's last date.
 
-    All pending dates of a table land in one append job (one day directory
-    each), so a date is either wholly landed or not at all. A progress log
-    under ``root`` records landed dates: a rerun after a stop lands only the
-    dates not yet finished. Per-date counts are computed for every date in
-    one aggregation over the landing root and never depend on other dates.
-    Returns table_name, run_date, landed_batches, raw_rows, bronze_rows.
+    All pending dates of a table land in one append job, one day directory
+    each. A table's existing day directories are its finished dates, so a rerun
+    after a stop lands only the others, publishes bronze and reports every date.
+    Per-date counts come from one aggregation over the landing root and never
+    depend on other dates. Returns table_name, run_date, landed_batches,
+    raw_rows, bronze_rows.
     """
-    progress = f"{root}/_progress"
     runs = endpoint_runs(spark, data_dir)
     outcomes, b = run_outcomes(runs)
     outcomes = outcomes.checkpoint(eager=True)
     landed = outcomes.where(F.col("outcome") == "landed")
-    try:
-        done = spark.read.parquet(progress)
-        pending = landed.join(done, landed["run_day"] == done["day"], "left_anti")
-    except Exception:
-        # no progress log yet: every landed date is pending
-        pending = landed
+    tables = sorted(r[0] for r in landed.where("table_name is not null").select("table_name").distinct().collect())
+    finished = [(t, d) for t in tables for d in landing.landed_days(spark, root, SYSTEM, t)]
+    pending = landed.join(spark.createDataFrame(finished, "table_name string, run_day date"), ["table_name", "run_day"], "left_anti")
     for ns in ("raw", "bronze"):
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {ns}")
-    schemas = land_accepted(b, pending, root)
-    pending.select(F.col("run_day").alias("day")).distinct().write.mode("append").parquet(progress)
+    failed = land_accepted(b, pending, root)
 
     batches = landed.groupBy("table_name", "run_day").agg(F.count(F.lit(1)).alias("landed_batches"))
     stats = []
-    for table in sorted(t for t in schemas if t is not None):
-        base = landing.table_root(root, SYSTEM, table)
-        rows = landing.read_drifting(spark, base).withColumn(
-            "run_date", F.make_date("year", "month", "day")).drop("year", "month", "day")
-        raw = rows.groupBy("run_date").agg(F.count(F.lit(1)).alias("raw_rows"))
-        bronze = distinct_rows(rows).groupBy("run_date").agg(F.count(F.lit(1)).alias("bronze_rows"))
+    for table in tables:
+        if not (days := landing.landed_days(spark, root, SYSTEM, table)):
+            continue
+        rows = landing.read_drifting(spark, landing.table_root(root, SYSTEM, table), LANDING_DAY)
+        day = F.col(f"`{LANDING_DAY}`").alias("run_date")
+        raw = rows.groupBy(day).agg(F.count(F.lit(1)).alias("raw_rows"))
+        bronze = distinct_rows(rows).groupBy(day).agg(F.count(F.lit(1)).alias("bronze_rows"))
         stats.append(raw.join(bronze, "run_date").withColumn("table_name", F.lit(table)))
-        last = rows.agg(F.max("run_date")).first()[0]
+        last = days[-1]
         last_dir = landing.day_directory(root, SYSTEM, table, last)
         raw_last = landing.register_raw_table(spark, last_dir, table)
         landing.replace_snapshot(landing.bronze_snapshot(raw_last, last), root, table)
+    raise_failures(failed)
     if not stats:
         return spark.createDataFrame([], "table_name string, run_date date, landed_batches bigint, "
                                          "raw_rows bigint, bronze_rows bigint")

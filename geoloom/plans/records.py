@@ -37,14 +37,3 @@ def on_day(df: DataFrame, day: str | _dt.date, col: str = "run_date") -> DataFra
 def flat_clean(df: DataFrame) -> DataFrame:
     """Flatten nested structs to ``parent_child`` columns and clean every name."""
     return clean_columns(flatten(df))
-
-
-def record_columns(spark: SparkSession, data_dir: str) -> list[str]:
-    """The flat, clean record columns of the dump (delivery columns excluded)."""
-    cols = flat_clean(municipality_records(spark, data_dir)).columns
-    return [c for c in cols if c not in DELIVERY_COLUMNS]
-
-
-def flat_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every dump row, flattened and cleaned, delivery columns kept."""
-    return flat_clean(municipality_records(spark, data_dir))

@@ -30,6 +30,12 @@ def new_run_root(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/geoloom/{label}-{stamp}-{uuid.uuid4().hex[:10]}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists; errors of the storage are raised, not taken for an absence."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
+
+
 def builder(app_name: str = "geoloom", master: str | None = None) -> SparkSession.Builder:
     """A session builder with the settings the jobs are tuned for.
 

@@ -18,6 +18,7 @@ write leaves the old snapshot readable.
 from __future__ import annotations
 
 import datetime as _dt
+import re
 import time
 import uuid
 from functools import reduce
@@ -45,10 +46,11 @@ def table_root(root: str, system: str, table: str) -> str:
     return f"{root.rstrip('/')}/{system}/{table}"
 
 
-def _check_no_part_columns(df: DataFrame) -> None:
-    clash = [c for c in df.columns if c.lower() in PARTS]
-    if clash:
-        raise ValueError(f"payload columns clash with landing directory names: {clash}")
+def landed_days(spark: SparkSession, root: str, system: str, table: str) -> list[_dt.date]:
+    """Days that have a landing directory, from a listing of the directories alone."""
+    fs, pattern = _fs(spark, f"{table_root(root, system, table)}/year=*/month=*/day=*")
+    found = [re.findall(r"=(\d+)", status.getPath().toString())[-3:] for status in fs.globStatus(pattern) or []]
+    return sorted(_dt.date(*map(int, parts)) for parts in found)
 
 
 def land_batch(df: DataFrame, root: str, system: str, table: str,
@@ -62,7 +64,6 @@ def land_batch(df: DataFrame, root: str, system: str, table: str,
 
     day = to_run_date(run_date)
     check_batch(df)
-    _check_no_part_columns(df)
     directory = day_directory(root, system, table, day)
     df.write.mode("append").option("compression", "snappy").parquet(directory)
     return directory
@@ -73,26 +74,28 @@ def land_by_day(df: DataFrame, day_col: str, root: str, system: str, table: str)
 
     Rows whose day is null (no real run date) are rejected and not written.
     Each day lands in its own zero-padded ``year=/month=/day=`` directory via
-    ``partitionBy``; the day column itself is not stored in the files.
-    Returns the (day, directory) pairs that were written.
+    ``partitionBy``; the day column itself is not stored in the files. Payload
+    columns of the same names would be lost that way, so their days are written
+    one after another. Returns the (day, directory) pairs that are landed.
     """
     payload = [c for c in df.columns if c != day_col]
-    _check_no_part_columns(df.select(*payload))
     valid = df.where(F.col(day_col).isNotNull())
-    out = valid.select(
-        *[F.col(_ident(c)) for c in payload],
-        F.date_format(day_col, "yyyy").alias("year"),
-        F.date_format(day_col, "MM").alias("month"),
-        F.date_format(day_col, "dd").alias("day"),
-    )
     base = table_root(root, system, table)
-    out.write.mode("append").option("compression", "snappy").partitionBy(*PARTS).parquet(base)
     spark = df.sparkSession
-    days = spark.read.parquet(base).select(*PARTS).distinct()
-    return days.select(
-        F.make_date("year", "month", "day").alias("day"),
-        F.format_string(f"{base}/year=%04d/month=%02d/day=%02d", "year", "month", "day").alias("directory"),
-    )
+    if {c.lower() for c in payload} & {*PARTS}:
+        for (day,) in valid.select(day_col).distinct().collect():
+            rows = valid.where(F.col(day_col) == F.lit(day)).drop(day_col)
+            rows.write.mode("append").option("compression", "snappy").parquet(day_directory(root, system, table, day))
+    else:
+        out = valid.select(
+            *[F.col(_ident(c)) for c in payload],
+            F.date_format(day_col, "yyyy").alias("year"),
+            F.date_format(day_col, "MM").alias("month"),
+            F.date_format(day_col, "dd").alias("day"),
+        )
+        out.write.mode("append").option("compression", "snappy").partitionBy(*PARTS).parquet(base)
+    days = [(d, day_directory(root, system, table, d)) for d in landed_days(spark, root, system, table)]
+    return spark.createDataFrame(days, "day date, directory string")
 
 
 # --- reading landed days with schema drift ---------------------------------
@@ -101,7 +104,10 @@ _NUMERIC_RANK = {T.IntegerType: 1, T.LongType: 2, T.FloatType: 3, T.DoubleType:
 
 
 def widen(a: T.DataType, b: T.DataType) -> T.DataType:
-    """Common type of two landed column types: numbers widen to double, else string."""
+    """Common type of two landed column types.
+
+    Integers widen to the longer one, other numbers to double, and all else to string.
+    """
     if a == b:
         return a
     ra, rb = _NUMERIC_RANK.get(type(a)), _NUMERIC_RANK.get(type(b))
@@ -109,6 +115,8 @@ def widen(a: T.DataType, b: T.DataType) -> T.DataType:
         if max(ra, rb) <= 2:
             return T.LongType()
         return T.DoubleType()
+    if isinstance(a, T.DecimalType) and rb or isinstance(b, T.DecimalType) and ra:
+        return T.DoubleType() if max(ra or 0, rb or 0) > 2 else T.DecimalType(38, 0)
     if isinstance(a, T.NullType):
         return b
     if isinstance(b, T.NullType):
@@ -124,23 +132,33 @@ def _merged(schemas: list[T.StructType]) -> T.StructType:
     return T.StructType([T.StructField(n, t, True) for n, t in fields.items()])
 
 
-def read_drifting(spark: SparkSession, directory: str) -> DataFrame:
+def _day_of_file() -> Column:
+    """The day that a landed file's directory names."""
+    part = lambda name: F.regexp_extract("_metadata.file_path", rf"/{name}=(\d+)/", 1).cast("int")
+    return F.make_date(*map(part, PARTS))
+
+
+def read_drifting(spark: SparkSession, directory: str, day_col: str | None = None) -> DataFrame:
     """All rows of all Parquet files in a directory, read by column name.
 
+    ``day_col`` names a column for the day of each row's landing directory,
+    which takes the place of the directory's own year, month and day.
+
     Files may differ in columns: absent columns read as null, and a column that
     is bigint in one file and double in another reads as double. The fast path
     is Spark's ``mergeSchema``; when types conflict, files are grouped by
     schema, each group is read with its own schema, cast to the widened
     schema and unioned, so every file is still read by executors.
     """
+    day = [_day_of_file().alias(day_col)] if day_col else []
+    options = {"recursiveFileLookup": str(day_col is not None).lower()}
     try:
-        df = spark.read.option("mergeSchema", "true").parquet(directory)
-        df.schema  # forces schema resolution
-        return df
+        df = spark.read.options(mergeSchema="true", **options).parquet(directory)
+        return df.select("*", *day) if day else df
     except Exception as exc:
         if "MERGE" not in str(exc).upper():
             raise
-    files = spark.read.parquet(directory).inputFiles()
+    files = spark.read.options(**options).parquet(directory).inputFiles()
     groups: dict[str, tuple[T.StructType, list[str]]] = {}
     for f in files:
         s = spark.read.parquet(f).schema
@@ -153,7 +171,7 @@ def read_drifting(spark: SparkSession, directory: str) -> DataFrame:
             (F.col(_ident(f.name)) if f.name in s.fieldNames() else F.lit(None))
             .cast(f.dataType).alias(f.name)
             for f in target.fields
-        ]))
+        ], *day))
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
@@ -179,9 +197,9 @@ def register_raw_table(spark: SparkSession, directory: str, table: str,
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_ident(database)}")
     name = f"{_ident(database)}.{_ident(table)}"
-    _drop_any(spark, database, table)
     try:
         schema = spark.read.option("mergeSchema", "true").parquet(directory).schema
+        _drop_any(spark, database, table)
         spark.catalog.createTable(f"{database}.{table}", path=directory, source="parquet",
                                   schema=schema, mergeSchema="true")
         return spark.table(name)
@@ -199,6 +217,7 @@ def register_raw_table(spark: SparkSession, directory: str, table: str,
             for t in target.fields
         )
         selects.append(f"SELECT {cols} FROM parquet.`{f}`")
+    _drop_any(spark, database, table)
     spark.sql(f"CREATE VIEW {name} AS " + " UNION ALL ".join(selects))
     return spark.table(name)
 
@@ -289,13 +308,3 @@ def compact_directory(spark: SparkSession, directory: str, work_root: str,
         fs.rename(jvm.org.apache.hadoop.fs.Path(aside), path)
         raise RuntimeError(f"could not move compacted files into {directory}")
     return files
-
-
-def with_landing_parts(df: DataFrame, day: Column) -> DataFrame:
-    """Add zero-padded ``year``, ``month`` and ``day`` strings for a DATE column."""
-    return df.select(
-        "*",
-        F.date_format(day, "yyyy").alias("year"),
-        F.date_format(day, "MM").alias("month"),
-        F.date_format(day, "dd").alias("day"),
-    )

@@ -8,19 +8,22 @@ from pyspark.sql import functions as F
 from geoloom.operators.history import latest_per_key
 from geoloom.plans.dump import SYSTEM, TABLE, read_landing_counts
 from geoloom.plans.records import DELIVERY_COLUMNS, dated, flat_clean
-from geoloom.session import new_run_root
+from geoloom.session import new_run_root, path_exists
 from geoloom.sinks.landing import PARTS, table_root
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """``<data_dir>/<name>.parquet`` read as a stream (new files are picked up as they arrive)."""
+    """``<data_dir>/<name>.parquet``, a file or a folder of files, read as a stream.
+
+    Files that are added to the folder are picked up as they arrive.
+    """
     path = f"{data_dir.rstrip('/')}/{name}.parquet"
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    # A stream may only name a single file by a pattern, here one that matches nothing else.
+    return reader.parquet(f"{path[:-1]}[t]")
 
 
 def _run(query) -> None:
@@ -80,11 +83,9 @@ def upsert_current(batch: DataFrame, batch_id: int, table_dir: str) -> None:
     spark = batch.sparkSession
     order, cols = _ordering(batch)
     rows = batch.select(*cols, *order)
-    try:
-        prev_all = spark.read.parquet(table_dir)
-        prev_v = prev_all.where(F.col("v") < batch_id).agg(F.max("v")).first()[0]
-    except Exception:
-        prev_v = None
+    prev_v = None
+    if path_exists(spark, table_dir):
+        prev_v = spark.read.parquet(table_dir).where(F.col("v") < batch_id).agg(F.max("v")).first()[0]
     if prev_v is not None:
         prev = spark.read.parquet(f"{table_dir}/v={prev_v}").select(*cols, *order)
         rows = rows.unionByName(prev)

@@ -1,7 +1,9 @@
 """The REST ingestion path on the sf0.01 tables: outcomes, landing and refresh."""
 
+import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from geoloom.plans import ingest
@@ -30,3 +32,39 @@ def test_refresh_counts_and_catch_up_agree(spark):
            for r in allr.where(F.col("run_date") == "2025-10-15").collect()}
     assert one == day
     assert spark.table("bronze.estados").select("ingestion_date").distinct().count() == 1
+
+
+@pytest.fixture
+def small_log(spark, tmp_path):
+    """A made-up fetch log: odd payloads, two days, one table."""
+    def write(*bodies, first=0):
+        rows = [(first + i, 1, day, dt.datetime(2025, 1, 1, 0, i), 1, 200, body) for i, (day, body) in enumerate(bodies)]
+        spark.createDataFrame(rows, "fetch_id long, endpoint_id long, run_date string, requested_at timestamp, attempt int, "
+                              "status_code int, body string").write.mode("append").parquet(str(tmp_path / "fetches.parquet"))
+        if not first:
+            spark.createDataFrame([(1, "/v1/small_places")], "endpoint_id long, path string").write.parquet(
+                str(tmp_path / "endpoints.parquet"))
+        return str(tmp_path)
+    return write
+
+
+def test_payload_columns_named_like_the_day_directories_are_landed(spark, small_log):
+    d = small_log(("2025-01-01", '[{"id": 12345678901234567890, "year": 7}]'), ("2025-01-02", '[{"id": 2, "day": "x"}]'))
+    root = new_run_root(spark, "t-parts")
+    assert {r.outcome for r in ingest.ingest(spark, d, root).collect()} == {"landed"}
+    first = spark.read.parquet(f"{root}/geo/small_places/year=2025/month=01/day=01").first()
+    assert (int(first["id"]), first["year"]) == (12345678901234567890, 7)
+    second = ingest.catch_up(spark, d, new_run_root(spark, "t-parts"))
+    assert {(str(r.run_date), r.raw_rows, r.bronze_rows) for r in second.collect()} == {("2025-01-01", 1, 1), ("2025-01-02", 1, 1)}
+
+
+def test_catch_up_again_reports_all_dates_and_lands_only_new_ones(spark, small_log):
+    d = small_log(("2025-01-01", '[{"id": 1}, {"id": 1}]'), ("2025-01-02", '{"id": 2.5}'))
+    root = new_run_root(spark, "t-again")
+    report = lambda: sorted((str(r.run_date), r.landed_batches, r.raw_rows, r.bronze_rows) for r in ingest.catch_up(spark, d, root).collect())
+    first = report()
+    assert first == [("2025-01-01", 1, 2, 1), ("2025-01-02", 1, 1, 1)]
+    assert report() == first
+    small_log(("2025-1-3", '{"id": "text"}'), first=10)
+    assert report() == [*first, ("2025-01-03", 1, 1, 1)]
+    assert str(spark.table("bronze.small_places").first()["ingestion_date"]) == "2025-01-03"

@@ -64,3 +64,16 @@ def test_canonical_names_are_spellings(spark):
             spellings.setdefault(r.id, set()).add(nfc_text(r.nome))
     for r in c.collect():
         assert r.canonical_name in spellings[r.id]
+
+
+def test_table_of_several_files_in_several_batches(spark, tmp_path):
+    whole = municipality_records(spark, data("odd"))
+    whole.repartition(3).write.parquet(str(tmp_path / "municipality_records.parquet"))
+    d, root = str(tmp_path), new_run_root(spark, "t-files")
+    assert rows(spark.read.parquet(jobs.dedupe_dump(spark, d, root))) == rows(whole.distinct())
+    seen = []
+    query = (jobs.stream_table(spark, d, "municipality_records", max_files_per_trigger=1).writeStream
+             .foreachBatch(lambda df, number: seen.append(df.count())).option("checkpointLocation", f"{root}/batches")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert len(seen) == 3 and sum(seen) == whole.count()
