@@ -117,6 +117,9 @@ def replay_runs(log: DataFrame, policy: RetryPolicy = DEFAULT_POLICY) -> DataFra
 
 # --- live fetching ---------------------------------------------------------------
 
+#: Responses that a task holds before it passes them on.
+HELD = 32
+
 Transport = Callable[[str, RetryPolicy], tuple[int | None, str | None, int]]
 
 
@@ -169,9 +172,8 @@ def fetch_live(requests: DataFrame, transport_factory: Callable[[], Transport] |
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         get = factory()
-        for pdf in batches:
+        for pdf in (batch.iloc[at:at + HELD].copy() for batch in batches for at in range(0, len(batch), HELD)):
             res = [get(u, policy) for u in pdf["url"]]
-            pdf = pdf.copy()
             pdf["final_status"] = pd.array([r[0] for r in res], dtype="Int32")
             pdf["attempts"] = pd.array([r[2] for r in res], dtype="Int32")
             pdf["ok"] = pdf["final_status"].eq(200).fillna(False).astype(bool)
