@@ -234,17 +234,17 @@ def municipalities_per_state_daily_query(spark: SparkSession, data_dir: str) ->
 
 
 def approx_distinct_ids_per_day_query(spark: SparkSession, data_dir: str,
-                                      rsd: float = 0.005) -> DataFrame:
-    """Exact rows and a HyperLogLog++ estimate of distinct ids per run date.
+                                      size_bits: int = 16) -> DataFrame:
+    """Exact rows and a HyperLogLog estimate of distinct ids per run date.
 
-    The sketch is a fixed-size buffer per date, merged map-side, so memory does
-    not grow with the number of ids. ``rsd`` 0.5% keeps estimates well inside
-    a 2% error.
+    The sketch holds at most ``2 ** size_bits`` small counters per date and is
+    merged map-side, so memory does not grow with the number of ids. 16 bits
+    keep estimates well inside a 2% error.
     """
     df = valid_dated(municipality_records(spark, data_dir))
     return df.groupBy("run_day").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct("id", rsd).alias("approx_ids"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("id", F.lit(size_bits))), F.lit(0)).alias("approx_ids"),
     ).withColumnRenamed("run_day", "run_date")
 
 

@@ -46,12 +46,17 @@ def parsed_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _resolve(mentions: DataFrame, cands: DataFrame, key: str) -> DataFrame:
-    """(mention_id, n_ids, any_id) for candidates equal on ``key`` and the state when known."""
-    c = cands.select(F.col("id").alias("_cid"), F.col(key).alias("_ck"), F.col("sigla").alias("_cs"))
-    j = mentions.join(c, (mentions[key] == c["_ck"])
-                      & (mentions["state"].isNull() | (mentions["state"] == c["_cs"])), "left")
-    return j.groupBy("mention_id").agg(F.count_distinct("_cid").alias("n_ids"),
-                                       F.min("_cid").alias("any_id"))
+    """(mention_id, n_ids, any_id) for candidates equal on ``key`` and the state when known.
+
+    Candidates are first reduced to one row per name and state, and one per name
+    for mentions without a state, so a common name multiplies no mention.
+    """
+    named = cands.select("id", F.col(key).alias("_ck"), F.col("sigla").alias("_cs"))
+    found = [F.count_distinct("id").alias("n"), F.min("id").alias("least")]
+    c = named.where("_cs is not null").groupBy("_ck", "_cs").agg(*found).unionByName(
+        named.groupBy("_ck").agg(*found).withColumn("_cs", F.lit(None).cast("string")))
+    j = mentions.join(c, (mentions[key] == c["_ck"]) & mentions["state"].eqNullSafe(c["_cs"]), "left")
+    return j.groupBy("mention_id").agg(F.coalesce(F.max("n"), F.lit(0)).alias("n_ids"), F.min("least").alias("any_id"))
 
 
 def place_mention_exact_match_query(spark: SparkSession, data_dir: str) -> DataFrame:
