@@ -28,12 +28,16 @@ def ascending_nulls_last(cols: list[str]) -> Column:
 def latest_per_key(df: DataFrame, key: str, order_desc: list[str], tie_cols: list[str]) -> DataFrame:
     """One row per ``key``: greatest ``order_desc`` tuple, then smallest ``tie_cols`` (nulls last).
 
-    Two hash aggregations replace a window: the first collapses each
-    (key, order tuple) to its first row by ``tie_cols``; the second keeps the
-    greatest order tuple per key. Both combine map-side, so a hot key is
-    reduced before it is shuffled. Output columns: ``key``, ``order_desc`` and
-    ``tie_cols`` (without duplicates), in that order.
+    A hash aggregation over two columns finds each key's greatest first order
+    column, and only rows that reach it go on, so older wide rows are neither
+    sorted nor aggregated. Two combining aggregations then settle the ties: the
+    first keeps each (key, order tuple)'s first row by ``tie_cols``, the second
+    the greatest order tuple per key. Output columns: ``key``, ``order_desc``
+    and ``tie_cols`` (without duplicates), in that order.
     """
+    top = df.groupBy(F.col(key).alias("_top_key")).agg(F.max(order_desc[0]).alias("_top"))
+    df = df.join(top, F.col(key).eqNullSafe(F.col("_top_key"))
+                 & F.col(order_desc[0]).eqNullSafe(F.col("_top")), "left_semi")
     tie = [c for c in tie_cols if c != key and c not in order_desc]
     step1 = df.groupBy(key, *order_desc).agg(F.min(ascending_nulls_last(tie)).alias("_tie"))
     best = step1.groupBy(key).agg(
@@ -106,27 +110,27 @@ def changes_between_days(sets: DataFrame, key: str, day: str, days: DataFrame) -
     """Compare each present day's version sets with the previous present day's.
 
     Returns (day, key, change, prev_day) with change 'added', 'removed' or
-    'changed'; unchanged keys and the first day give no row.
+    'changed'; unchanged keys and the first day give no row. One shuffle by key
+    serves all three: a key's neighbouring rows show whether it was there on the
+    day before and stays on the next one.
     """
     seq = days.select(F.col(day).alias("_d"), "prev_day", "next_day")
     # one row per present day: bounded by the calendar, not by the data
-    cur = sets.join(F.broadcast(seq), sets[day] == seq["_d"]).drop("_d")
-    # each day's sets, shifted forward to the next present day for comparison
-    prev = cur.where(F.col("next_day").isNotNull()).select(
-        F.col(key).alias("_k"), F.col("next_day").alias("_at"),
-        F.col(day).alias("_was"), F.col("versions").alias("_prev_versions"),
-    )
-    cur_sel = cur.where(F.col("prev_day").isNotNull()).select(key, day, "prev_day", "versions")
-    j = cur_sel.join(
-        prev, (cur_sel[key] == prev["_k"]) & (cur_sel[day] == prev["_at"]), "full_outer"
-    )
-    out = j.select(
-        F.coalesce(F.col(day), F.col("_at")).alias(day),
-        F.coalesce(F.col(key), F.col("_k")).alias(key),
-        F.when(F.col("_k").isNull(), F.lit("added"))
-        .when(F.col(key).isNull(), F.lit("removed"))
-        .when(F.col("versions") != F.col("_prev_versions"), F.lit("changed"))
-        .alias("change"),
-        F.coalesce(F.col("prev_day"), F.col("_was")).alias("prev_day"),
-    )
-    return out.where(F.col("change").isNotNull())
+    s = sets.join(F.broadcast(seq), sets[day] == seq["_d"]).drop("_d")
+    w = Window.partitionBy(key).orderBy(day)
+    was_there = F.lag(day).over(w).eqNullSafe(F.col("prev_day"))
+    stays = F.lead(day).over(w).eqNullSafe(F.col("next_day"))
+    s = s.select(key, day, "prev_day", "next_day", stays.alias("_stays"),
+                 F.when(~was_there, F.lit("added"))
+                 .when(F.lag("versions").over(w) != F.col("versions"), F.lit("changed")).alias("_change"))
+
+    def event(at: str, change: Column, before: str) -> Column:
+        return F.struct(F.col(at).alias("at"), change.alias("change"), F.col(before).alias("before"))
+
+    events = F.array_compact(F.array(
+        F.when(F.col("prev_day").isNotNull() & F.col("_change").isNotNull(),
+               event(day, F.col("_change"), "prev_day")),
+        F.when(F.col("next_day").isNotNull() & ~F.col("_stays"),
+               event("next_day", F.lit("removed"), day))))
+    return s.select(key, F.explode(events).alias("_e")).select(
+        F.col("_e.at").alias(day), key, F.col("_e.change").alias("change"), F.col("_e.before").alias("prev_day"))

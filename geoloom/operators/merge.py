@@ -12,7 +12,9 @@ holds the state after merging the first ``n`` dates, and a commit log
 
 A date already in the log is skipped, so merging twice changes nothing, and a
 stopped run resumes at the first date not in the log. Each merge is a full
-outer join of the previous state with one date's rows on ``id``.
+outer join of the previous state with one date's rows on ``id``. A table's
+first load may come from :func:`start_table`, which stores a state computed
+from many dates at once.
 """
 
 from __future__ import annotations
@@ -39,6 +41,20 @@ def current_version(spark: SparkSession, table_dir: str) -> DataFrame | None:
     return spark.read.parquet(f"{table_dir}/v={v}")
 
 
+def _commit(spark: SparkSession, table_dir: str, days: list[_dt.date], version: int) -> None:
+    """Log dates as merged, all in one file, so that either all of them count or none."""
+    spark.createDataFrame([(day, version) for day in days], "day date, version int").coalesce(1) \
+        .write.mode("append").parquet(f"{table_dir}/_merged")
+
+
+def start_table(spark: SparkSession, table_dir: str, state: DataFrame, days: list[_dt.date]) -> None:
+    """Store the state after ``days`` as the first version of a table that has none."""
+    if merged_dates(spark, table_dir) is not None:
+        raise ValueError(f"{table_dir} already holds a current table")
+    state.write.mode("overwrite").parquet(f"{table_dir}/v=1")
+    _commit(spark, table_dir, days, 1)
+
+
 def merge_day(spark: SparkSession, table_dir: str, day: _dt.date, chosen: DataFrame) -> bool:
     """Merge one date's chosen rows (one per id, record columns) into the current table.
 
@@ -65,8 +81,7 @@ def merge_day(spark: SparkSession, table_dir: str, day: _dt.date, chosen: DataFr
             (~present).alias("is_deleted"),
         )
     state.write.mode("overwrite").parquet(f"{table_dir}/v={version}")
-    spark.createDataFrame([(day, version)], "day date, version int") \
-        .write.mode("append").parquet(f"{table_dir}/_merged")
+    _commit(spark, table_dir, [day], version)
     return True
 
 
@@ -79,7 +94,9 @@ def merge_days(spark: SparkSession, table_dir: str, days_rows: DataFrame, day_co
     """
     if days is None:
         days = sorted(r[0] for r in days_rows.select(day_col).distinct().collect())
-    for day in days:
+    log = merged_dates(spark, table_dir)
+    merged = set() if log is None else {r.day for r in log.select("day").collect()}
+    for day in (d for d in days if d not in merged):
         merge_day(spark, table_dir, day,
                   days_rows.where(F.col(day_col) == F.lit(day)).drop(day_col))
     return current_version(spark, table_dir)

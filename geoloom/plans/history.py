@@ -19,11 +19,11 @@ from geoloom.operators.history import (
     validity_intervals,
     version_sets,
 )
+from geoloom.operators.merge import current_version, merge_days, merged_dates, start_table
 from geoloom.plans.records import DELIVERY_COLUMNS, dated, flat_clean, valid_dated
+from geoloom.session import new_run_root
 from geoloom.sources.tables import fetches, municipality_records
 
-
-
 def uf_micro():
     """State id reached through microrregiao."""
     return F.col("microrregiao.mesorregiao.uf.id")
@@ -134,9 +134,24 @@ def merge_into_current_frame(flat: DataFrame) -> DataFrame:
                     (F.col("last_seen") < F.col("_last")).alias("is_deleted")))
 
 
+def update_current_table(spark: SparkSession, data_dir: str, table_dir: str) -> DataFrame:
+    """Bring the current table stored in ``table_dir`` up to date with the dump; returns its rows.
+
+    The first load stores the state after all present dates, computed in one
+    pass. Later calls merge each date that the table lacks, oldest first, and
+    leave merged dates alone.
+    """
+    flat = _flat_valid(spark, data_dir)
+    if merged_dates(spark, table_dir) is None:
+        days = sorted(r[0] for r in flat.select("run_day").distinct().collect())
+        start_table(spark, table_dir, merge_into_current_frame(flat), days)
+        return current_version(spark, table_dir)
+    return merge_days(spark, table_dir, chosen_per_day(flat))
+
+
 def merge_into_current_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current table keyed by id after upserting every run date; vanished ids are marked deleted."""
-    return merge_into_current_frame(_flat_valid(spark, data_dir))
+    return update_current_table(spark, data_dir, new_run_root(spark, "current"))
 
 
 def late_deliveries_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -271,11 +286,3 @@ def chosen_per_day(flat: DataFrame) -> DataFrame:
     best = latest_per_key(keyed, "_key", ["landed_at", "delivery_file"],
                           [c for c in cols])
     return best.select(*cols, F.col("_key.run_day").alias("run_day"))
-
-
-def merge_into_current_incremental(spark: SparkSession, data_dir: str, table_dir: str,
-                                   days=None) -> DataFrame:
-    """Fold run dates one at a time into a keyed current table (see :mod:`geoloom.operators.merge`)."""
-    from geoloom.operators.merge import merge_days
-
-    return merge_days(spark, table_dir, chosen_per_day(_flat_valid(spark, data_dir)), days=days)

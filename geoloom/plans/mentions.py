@@ -9,7 +9,7 @@ execution only when its measured size is small.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoloom.functions.mentions import letters_of, parse_mention
@@ -87,6 +87,17 @@ def mention_clusters_query(spark: SparkSession, data_dir: str) -> DataFrame:
 MIN_RULE_PRECISION = 0.9
 
 
+def _half() -> Column:
+    """Which half of the mentions one belongs to, 0 or 1."""
+    return F.pmod(F.xxhash64("mention_id"), F.lit(2))
+
+
+def _only_label(chosen: Column) -> Column:
+    """The label that all chosen mentions of a group share, else null."""
+    label = F.when(chosen, F.col("label_municipio_id"))
+    return F.when(F.min(label) == F.max(label), F.min(label))
+
+
 def place_mention_matcher(spark: SparkSession, data_dir: str,
                           is_training=None) -> DataFrame:
     """Map messy mentions to municipality ids, learning rule confidences from labelled mentions.
@@ -94,7 +105,8 @@ def place_mention_matcher(spark: SparkSession, data_dir: str,
     Rules, in order: exact name key (with state), order-free letters key
     (swapped letters, shifted spaces; with state, then without), and an alias
     table of normalised texts learned from training labels. Each rule's score
-    is its precision on the training mentions; a mention takes the first rule
+    is its precision on the training mentions, where aliases are learned from one
+    half and judged on the other; a mention takes the first rule
     that gives it exactly one id, and abstains (null id) otherwise or when the
     rule's precision is below ``MIN_RULE_PRECISION``.
     ``is_training`` selects the training mentions (default: labelled ones
@@ -113,23 +125,26 @@ def place_mention_matcher(spark: SparkSession, data_dir: str,
                                             F.col("any_id").alias("id2"))
     loose = _resolve(m.withColumn("state", F.lit(None).cast("string")), c, "letters").select(
         "mention_id", F.col("n_ids").alias("n3"), F.col("any_id").alias("id3"))
-    train = m.where("_train")
-    alias = (train.groupBy("name_key", "label_municipio_id").agg(F.count(F.lit(1)).alias("_n"))
-             .groupBy("name_key").agg(F.count(F.lit(1)).alias("n4"),
-                                      F.min("label_municipio_id").alias("id4")))
+    # labels outside the records can't be predicted
+    known = c.select(F.col("id").alias("label_municipio_id")).distinct()
+    train = m.where("_train").join(known, "label_municipio_id", "left_semi")
+    alias = train.groupBy("name_key").agg(
+        _only_label(F.lit(True)).alias("id4"),
+        *[_only_label(_half() == half).alias(f"_from_{half}") for half in (0, 1)])
     j = (m.join(exact, "mention_id", "left").join(fuzzy, "mention_id", "left")
          .join(loose, "mention_id", "left").join(alias, "name_key", "left"))
     rule = (F.when(F.col("n1") == 1, F.lit("exact"))
             .when(F.col("n2") == 1, F.lit("letters"))
             .when(F.col("n3") == 1, F.lit("letters_any_state"))
-            .when(F.col("n4") == 1, F.lit("alias")))
+            .when(F.col("id4").isNotNull(), F.lit("alias")))
     pred = (F.when(F.col("n1") == 1, F.col("id1")).when(F.col("n2") == 1, F.col("id2"))
-            .when(F.col("n3") == 1, F.col("id3")).when(F.col("n4") == 1, F.col("id4")))
+            .when(F.col("n3") == 1, F.col("id3")).otherwise(F.col("id4")))
     j = j.withColumn("_rule", rule).withColumn("_pred", pred)
-    # rule precision measured on training mentions only
+    # A mention's own label must not vouch for it: aliases are judged by those that the other half teaches.
+    judged = F.when(F.col("_rule") != "alias", F.col("_pred")).otherwise(
+        F.when(_half() == 0, F.col("_from_1")).otherwise(F.col("_from_0")))
     prec = (j.where(F.col("_train") & F.col("_rule").isNotNull())
-            .groupBy("_rule").agg(F.avg((F.col("_pred") == F.col("label_municipio_id")).cast("double"))
-                                  .alias("_prec")))
+            .groupBy("_rule").agg(F.avg((judged == F.col("label_municipio_id")).cast("double")).alias("_prec")))
     out = j.join(F.broadcast(prec), "_rule", "left")  # one row per rule
     usable = F.coalesce(F.col("_prec"), F.lit(0.0)) >= MIN_RULE_PRECISION
     return out.select("mention_id",

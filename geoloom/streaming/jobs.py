@@ -11,6 +11,9 @@ from geoloom.plans.records import DELIVERY_COLUMNS, dated, flat_clean
 from geoloom.session import new_run_root, path_exists
 from geoloom.sinks.landing import PARTS, table_root
 
+#: Size of the sketches of distinct ids: 2 ** 14 counters err by about 1%.
+ID_SKETCH_BITS = 14
+
 
 def stream_table(spark: SparkSession, data_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
@@ -178,22 +181,24 @@ def stream_fetch_failure_windows_query(spark: SparkSession, data_dir: str) -> Da
 
 
 def daily_counts_with_watermark(spark: SparkSession, data_dir: str, root: str,
-                                delay: str = "2 days") -> str:
-    """Per-run-date municipality counts, emitted once the landed_at watermark passes.
+                                delay: str = "2 days", max_files_per_trigger: int | None = None) -> str:
+    """Stream run-date counts that are final once the landed_at watermark passes; returns the sink folder.
 
     Rows are grouped by run date and the landing day (a one-day window of
     ``landed_at``); a group is emitted in append mode when the watermark,
     ``delay`` behind the latest ``landed_at`` seen, passes the end of its
-    landing day. Rows arriving later than that are dropped by design.
+    landing day. Rows arriving later than that are dropped by design. Each
+    group carries a sketch of its ids, so that :func:`read_daily_counts` can
+    add up a run date's landing days without counting an id twice.
     """
-    src = dated(stream_table(spark, data_dir, "municipality_records")).where(F.col("run_day").isNotNull())
+    src = dated(stream_table(spark, data_dir, "municipality_records", max_files_per_trigger))
     # watermarks need a time-zone-aware timestamp; the session time zone interprets landed_at
-    src = src.withColumn("landed_ts", F.col("landed_at").cast("timestamp"))
+    src = src.where(F.col("run_day").isNotNull()).withColumn("landed_ts", F.col("landed_at").cast("timestamp"))
     agg = (src.withWatermark("landed_ts", delay)
            .groupBy(F.col("run_day").alias("run_date"), F.window("landed_ts", "1 day").alias("w"))
-           .agg(F.count(F.lit(1)).alias("rows"), F.approx_count_distinct("id", 0.01).alias("municipalities")))
+           .agg(F.count(F.lit(1)).alias("rows"), F.hll_sketch_agg("id", F.lit(ID_SKETCH_BITS)).alias("ids")))
     out = f"{root}/daily_counts"
-    q = (agg.select("run_date", F.col("w.start").alias("landed_day"), "rows", "municipalities")
+    q = (agg.select("run_date", F.col("w.start").alias("landed_day"), "rows", "ids")
          .writeStream.outputMode("append").format("parquet").option("path", out)
          .option("checkpointLocation", f"{root}/_checkpoints/daily_counts")
          .trigger(availableNow=True).start())
@@ -201,7 +206,15 @@ def daily_counts_with_watermark(spark: SparkSession, data_dir: str, root: str,
     return out
 
 
+def read_daily_counts(spark: SparkSession, counts_dir: str) -> DataFrame:
+    """One row per run date: final rows, estimated municipalities and the last landing day counted."""
+    return spark.read.parquet(counts_dir).groupBy("run_date").agg(
+        F.sum("rows").alias("rows"),
+        F.hll_sketch_estimate(F.hll_union_agg("ids")).alias("municipalities"),
+        F.max("landed_day").alias("last_landed_day"))
+
+
 def stream_daily_counts_with_watermark_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run-date counts finalised by a watermark on landed_at."""
     root = new_run_root(spark, "stream-counts")
-    return spark.read.parquet(daily_counts_with_watermark(spark, data_dir, root))
+    return read_daily_counts(spark, daily_counts_with_watermark(spark, data_dir, root))

@@ -1,5 +1,6 @@
 """Streaming jobs: results equal the batch jobs and a restart neither loses nor repeats rows."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -77,3 +78,23 @@ def test_table_of_several_files_in_several_batches(spark, tmp_path):
              .trigger(availableNow=True).start())
     query.awaitTermination()
     assert len(seen) == 3 and sum(seen) == whole.count()
+
+
+def test_daily_counts_drop_rows_later_than_the_watermark(spark, tmp_path):
+    table = str(tmp_path / "municipality_records.parquet")
+    columns = "id bigint, run_date string, landed_at timestamp_ntz"
+
+    def deliver(*delivered):
+        made = [(i, run_date, dt.datetime.fromisoformat(at)) for i, run_date, at in delivered]
+        spark.createDataFrame(made, columns).coalesce(1).write.mode("append").parquet(table)
+        jobs.daily_counts_with_watermark(spark, str(tmp_path), root)
+
+    root = new_run_root(spark, "t-counts")
+    # municipality 1 lands on two days: two rows, one municipality
+    deliver((1, "2025-10-01", "2025-10-01T05:00:00"), (2, "2025-10-01", "2025-10-01T05:00:00"),
+            (1, "2025-10-1", "2025-10-02T05:00:00"), (3, "2025-13-45", "2025-10-02T05:00:00"))
+    deliver((1, "2025-10-09", "2025-10-09T05:00:00"))
+    deliver((4, "2025-10-01", "2025-10-01T06:00:00"), (1, "2025-10-20", "2025-10-20T05:00:00"))
+    got = {r.run_date: (r.rows, r.municipalities)
+           for r in jobs.read_daily_counts(spark, f"{root}/daily_counts").collect()}
+    assert got == {dt.date(2025, 10, 1): (2 + 1, 2), dt.date(2025, 10, 9): (1, 1)}
