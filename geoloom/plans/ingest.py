@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import datetime as _dt
 import logging
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,9 +34,17 @@ from geoloom.operators.batches import (
     verdicts_from_stats,
 )
 from geoloom.operators.columns import distinct_rows
-from geoloom.session import new_run_root
+from geoloom.session import new_run_root, shared_dir
 from geoloom.sinks import landing
-from geoloom.sources.rest import replay_runs, table_name_of
+from geoloom.sources.rest import (
+    DEFAULT_POLICY,
+    RetryPolicy,
+    Transport,
+    fetch_and_store,
+    replay_runs,
+    request_url,
+    table_name_of,
+)
 from geoloom.sources.tables import endpoints, fetches
 
 log = logging.getLogger(__name__)
@@ -195,15 +205,18 @@ def endpoint_runs(spark: SparkSession, data_dir: str, *days: str | _dt.date) ->
 
     Runs never cross run dates, so the choice of days reaches the scan.
 
-    The replayed runs are checkpointed to the shared folder: they stand for the
-    responses of the GETs, which are made once however often they are read.
+    The replayed runs are stored in the shared folder, one directory per landing
+    table: they stand for the responses of the GETs, which are made once however
+    often they are read, and landing a table reads its own responses only.
     """
     attempts = fetches(spark, data_dir)
     if days:
         attempts = attempts.where(F.col("run_date").isin([s for d in days for s in spellings(to_run_date(d))]))
     runs = replay_runs(attempts)
     runs = _with_tables(spark, data_dir, runs).withColumn("run_day", parse_run_date(F.col("run_date")))
-    return runs.checkpoint(eager=True)
+    stored = new_run_root(spark, "responses")
+    runs.write.partitionBy("table_name").parquet(stored)
+    return spark.read.schema(runs.schema).parquet(stored)
 
 
 def run_outcomes(runs: DataFrame) -> tuple[DataFrame, Batches]:
@@ -269,13 +282,44 @@ def ingest(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     Rejected batches write nothing; one failing endpoint never stops the
     others, since every run is checked on its own. Returns one row per run.
     """
-    runs = endpoint_runs(spark, data_dir)
+    return land_runs(endpoint_runs(spark, data_dir), root)
+
+
+def land_runs(runs: DataFrame, root: str) -> DataFrame:
+    """Land the accepted bodies of endpoint runs; one row per run with its outcome."""
     outcomes, b = run_outcomes(runs)
     outcomes = outcomes.checkpoint(eager=True)
     raise_failures(land_accepted(b, outcomes, root))
     return outcomes
 
 
+def ingest_live(targets: DataFrame, run_date: str | _dt.date, root: str,
+                transport_factory: Callable[[], Transport] | None = None,
+                policy: RetryPolicy = DEFAULT_POLICY, max_concurrency: int = 4) -> DataFrame:
+    """GET endpoints now, land their records under ``run_date`` and say where they went.
+
+    ``targets`` holds one row per endpoint: endpoint_id, base_url and path. Each
+    is requested once and its response kept under ``<root>/responses``; bodies
+    then pass the same checks as logged ones. Returns endpoint_id, url,
+    table_name, outcome, attempts, rows_landed and directory, which is null
+    unless the endpoint's records landed. A run date that names no real date
+    raises ``ValueError`` before any request.
+    """
+    spark, day = targets.sparkSession, to_run_date(run_date)
+    shared_dir(spark)
+    requests = targets.select("endpoint_id", request_url(F.col("base_url"), F.col("path")).alias("url"),
+                              table_name_of(F.col("path")).alias("table_name"))
+    responses = fetch_and_store(requests, f"{root}/responses/{uuid.uuid4().hex}", transport_factory, policy,
+                                max_concurrency)
+    runs = responses.select("*", F.col("endpoint_id").alias("fetch_id"), F.lit(day.isoformat()).alias("run_date"),
+                            F.lit(1).alias("run_no"), F.lit(day).alias("run_day"))
+    directory = F.format_string(landing.day_directory(root.replace("%", "%%"), SYSTEM, "%s", day), "table_name")
+    landed = (F.col("outcome") == "landed") & F.col("table_name").isNotNull()
+    return land_runs(runs, root).join(responses.select("endpoint_id", "url"), "endpoint_id").select(
+        "endpoint_id", "url", "table_name", "outcome", "attempts", "rows_landed",
+        F.when(landed, directory).alias("directory"))
+
+
 def ingest_endpoints_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outcome, attempts and landed rows of every endpoint run, landing accepted batches."""
     root = new_run_root(spark, "ingest")

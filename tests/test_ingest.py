@@ -68,3 +68,32 @@ def test_catch_up_again_reports_all_dates_and_lands_only_new_ones(spark, small_l
     small_log(("2025-1-3", '{"id": "text"}'), first=10)
     assert report() == [*first, ("2025-01-03", 1, 1, 1)]
     assert str(spark.table("bronze.small_places").first()["ingestion_date"]) == "2025-01-03"
+
+
+def test_live_responses_are_landed(spark, tmp_path):
+    # scripted server responses standing in for HTTP; no network is used
+    script = {"https://h.test/v1/places": (200, '[{"id": 1, "in": {"id": 7}}, {"id": 2}]', 2),
+              "https://h.test/v1/broken?view=flat": (200, '[{"id": 1', 1),
+              "https://h.test/v1/gone": (404, None, 1)}
+    targets = spark.createDataFrame([(1, "https://h.test/v1/", "/places"), (2, "https://h.test/v1", "broken?view=flat"),
+                                     (3, "https://h.test/v1", "gone")], "endpoint_id long, base_url string, path string")
+    root = str(tmp_path)
+    with pytest.raises(ValueError):
+        ingest.ingest_live(targets, "2025-13-45", root)
+    out = {r.endpoint_id: r for r in ingest.ingest_live(
+        targets, "2025-01-05", root, lambda: lambda url, policy: script[url]).collect()}
+    assert {i: (r.outcome, r.attempts, r.rows_landed) for i, r in out.items()} == {
+        1: ("landed", 2, 2), 2: ("malformed", 1, 0), 3: ("http_error", 1, 0)}
+    assert out[1].directory == f"{root}/geo/places/year=2025/month=01/day=05"
+    assert out[2].directory is None and out[3].directory is None
+    assert sorted(tuple(r) for r in spark.read.parquet(out[1].directory).select("id", "in_id").collect()) == [(1, 7), (2, None)]
+
+
+def test_quarantined_bodies_are_kept_byte_for_byte(spark, small_log):
+    good, broken, empty = '[{"id": 1}]', '[{"id": 1}] é\ttrailing \n', "  [ ] "
+    d = small_log(("2025-01-01", good), ("2025-01-01", broken), ("2025-01-02", empty))
+    root = new_run_root(spark, "t-quarantine")
+    listed = {r.fetch_id: (r.reason, r.body_bytes) for r in ingest.quarantine_bad_payloads(spark, d, root).collect()}
+    assert listed == {1: ("malformed", len(broken.encode())), 2: ("empty", len(empty.encode()))}
+    kept = {r.fetch_id: r.body for r in spark.read.parquet(f"{root}/quarantine").collect()}
+    assert kept == {1: broken, 2: empty}

@@ -1,13 +1,15 @@
 """Jobs without exact SQL: error bounds, held-out accuracy, forecast skill, live fetch."""
 
+import bisect
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from geoloom.plans import fetch_log, forecast, history, mentions
+from geoloom.plans import fetch_log, forecast, history, mentions, tasks
 from geoloom.sources.rest import RetryPolicy, fetch_live
-from geoloom.sources.tables import municipality_records, place_mentions
+from geoloom.sources.tables import fetches, municipality_records, place_mentions, task_runs
 
 
 def sf(name):
@@ -123,3 +125,31 @@ def test_fetch_and_store_requests_once(spark, tmp_path):
     assert stored.count() == 10 and stored.where("ok").count() == 10
     assert stored.count() == 10
     assert len(list(calls.iterdir())) == 10
+
+
+def assert_quantiles(got, groups, shares):
+    """Each reported value occurs in its group, at a rank within 1% of the exact quantile's."""
+    assert {key: n for key, (n, _) in got.items()} == {key: len(values) for key, values in groups.items()}
+    for key, (n, quantiles) in got.items():
+        values = sorted(groups[key])
+        for share, value in zip(shares, quantiles):
+            first, after = bisect.bisect_left(values, value), bisect.bisect_right(values, value)
+            assert first < after and first - 0.01 * n - 1 <= share * n <= after + 0.01 * n + 1
+
+
+def test_latency_quantiles_rank_error(spark):
+    d, groups = sf("sf0.01"), {}
+    tables = fetch_log.endpoint_tables(spark, d)
+    for r in fetches(spark, d).where("elapsed_ms is not null").join(tables, "endpoint_id", "left").collect():
+        groups.setdefault((r.table_name, r.status_code), []).append(r.elapsed_ms)
+    got = {(r.table_name, r.status_code): (r.requests, (r.p50, r.p95, r.p99))
+           for r in fetch_log.latency_quantiles_query(spark, d).collect()}
+    assert_quantiles(got, groups, (0.5, 0.95, 0.99))
+
+
+def test_task_duration_quantiles_rank_error(spark):
+    d, groups = sf("sf0.01"), {}
+    for r in task_runs(spark, d).where("ended_at is not null").select("task_id", "started_at", "ended_at").collect():
+        groups.setdefault(re.sub(r"_[0-9]+$", "", r.task_id), []).append((r.ended_at - r.started_at).total_seconds())
+    got = {r.family: (r.tries, (r.p50, r.p90, r.p99)) for r in tasks.task_duration_quantiles_query(spark, d).collect()}
+    assert_quantiles(got, groups, (0.5, 0.9, 0.99))
