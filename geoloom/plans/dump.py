@@ -135,7 +135,7 @@ def bronze_history_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(directory)
 
 
-def compact_landing_day(spark: SparkSession, directory: str, work_root: str) -> DataFrame:
-    """Compact a landed day directory and return the rows a raw table now reads."""
-    landing.compact_directory(spark, directory, work_root)
-    return landing.read_drifting(spark, directory)
+def compact_landing_day(spark: SparkSession, directory: str, root: str) -> DataFrame:
+    """Expose a landed day of the dump as its raw table, compact it and return the rows it reads."""
+    landing.register_raw_table(spark, directory, TABLE)
+    return landing.compact_day(spark, directory, root, TABLE)

@@ -284,27 +284,31 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def compact_directory(spark: SparkSession, directory: str, work_root: str,
-                      target_bytes: int = TARGET_FILE_BYTES) -> int:
-    """Rewrite a landed day directory into ``ceil(bytes / target)`` Snappy files (at least one).
+def _files(spark: SparkSession, directory: str) -> dict[str, int]:
+    """Path and size of each landed file of a directory."""
+    fs, path = _fs(spark, f"{directory}/*.parquet")
+    return {f.getPath().toString(): f.getLen() for f in fs.globStatus(path) or []}
 
-    The rows are rewritten into a staging directory first; then the old
-    directory is moved aside under ``work_root`` and the staging directory is
-    renamed into its place, two metadata renames. Returns the new file count.
+
+def compact_day(spark: SparkSession, directory: str, root: str, table: str, database: str = "raw",
+                target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Let ``<database>.<table>``, registered over a landed day, read fewer and larger files.
+
+    The day's rows are written to a fresh folder under ``<root>/compacted`` as
+    ``ceil(bytes / target)`` Snappy files (at least one). One catalog step then
+    points the table there, so readers see all old files or all new ones. The
+    landed files stay, for readers still at work and for registering the day
+    anew after later appends; files that land meanwhile make it start over.
     """
-    fs, path = _fs(spark, directory)
-    summary = fs.getContentSummary(path)
-    total = int(summary.getLength())
-    files = max(1, -(-total // target_bytes))
-    df = read_drifting(spark, directory)
-    stage = f"{work_root.rstrip('/')}/_staging/{uuid.uuid4().hex}"
-    df.repartition(files).write.option("compression", "snappy").parquet(stage)
-    aside = f"{work_root.rstrip('/')}/_replaced/{uuid.uuid4().hex}"
-    jvm = spark.sparkContext._jvm
-    fs.mkdirs(jvm.org.apache.hadoop.fs.Path(aside).getParent())
-    if not fs.rename(path, jvm.org.apache.hadoop.fs.Path(aside)):
-        raise RuntimeError(f"could not move {directory} aside")
-    if not fs.rename(jvm.org.apache.hadoop.fs.Path(stage), path):
-        fs.rename(jvm.org.apache.hadoop.fs.Path(aside), path)
-        raise RuntimeError(f"could not move compacted files into {directory}")
-    return files
+    name = f"{_ident(database)}.{_ident(table)}"
+    read: dict[str, int] = {}
+    while (landed := _files(spark, directory)) != read:
+        compacted = f"{root.rstrip('/')}/compacted/{database}/{table}/{uuid.uuid4().hex}"
+        files = max(1, -(-sum(landed.values()) // target_bytes))
+        read_drifting(spark, directory).repartition(files).write.option("compression", "snappy").parquet(compacted)
+        if spark.catalog.getTable(f"{database}.{table}").tableType == "VIEW":
+            spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{compacted}`")
+        else:
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{compacted}'")
+        read = landed
+    return spark.table(name)

@@ -76,15 +76,30 @@ def test_history_rerun_replaces_one_partition(spark, root):
     assert sorted(r.id for r in spark.read.parquet(d).collect()) == [1, 9]
 
 
-def test_compaction_keeps_rows(spark, root):
-    d = None
-    for i in range(4):
-        d = landing.land_batch(spark.createDataFrame([(i, "x")], "id bigint, v string"), root, "geo", "c", "2025-03-01")
-    before = sorted(r.id for r in spark.read.parquet(d).collect())
-    n = landing.compact_directory(spark, d, root)
-    assert n == 1
-    assert sorted(r.id for r in spark.read.parquet(d).collect()) == before
-    assert len(spark.read.parquet(d).inputFiles()) == 1
+@pytest.mark.parametrize("drifting", [False, True])
+def test_compaction_keeps_rows_and_files_that_land_meanwhile(spark, root, monkeypatch, drifting):
+    def land(i):
+        value = float(i) if drifting and i % 2 else i
+        kind = "double" if isinstance(value, float) else "bigint"
+        return landing.land_batch(spark.createDataFrame([(i, value)], f"id bigint, v {kind}").coalesce(1),
+                                  root, "geo", "c", "2025-03-01")
+
+    d = [land(i) for i in range(4)][0]
+    reader = landing.register_raw_table(spark, d, "c")
+    read, late = landing.read_drifting, [4]
+
+    def read_while_a_file_lands(*args):
+        rows = read(*args)
+        if late:
+            land(late.pop())
+        return rows
+
+    monkeypatch.setattr(landing, "read_drifting", read_while_a_file_lands)
+    table = landing.compact_day(spark, d, root, "c")
+    assert sorted((r.id, r.v) for r in table.collect()) == [(i, i) for i in range(5)]
+    assert len(table.inputFiles()) == 1
+    # a reader that began before still finds every old file once, perhaps with the late one
+    assert sorted(r.id for r in reader.collect()) in ([0, 1, 2, 3], [0, 1, 2, 3, 4])
 
 
 def test_dotted_names_rejected_and_named(spark, root):
