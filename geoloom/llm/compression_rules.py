@@ -25,24 +25,39 @@ SYMBOLS = "#*$%&|<>"
 
 @dataclass(frozen=True)
 class Band:
-    """Limits of bytes before to bytes after compression, for texts of at least ``min_bytes``."""
+    """Limits of bytes before to bytes after compression, for texts of at least ``min_bytes``.
+
+    ``least`` holds for texts mostly of ASCII, ``least_other`` for other scripts.
+    """
 
     min_bytes: int
     least: float
+    least_other: float
     most: float
 
 
-#: Below 200 bytes a compressed frame says little, so such texts always pass.
-BANDS = (Band(200, 0.95, 2.8), Band(1000, 1.15, 3.0), Band(4000, 1.3, 3.3), Band(16000, 1.4, 3.8))
+#: Below 200 bytes a compressed frame says little, so such texts always pass. ``least`` lies between random letters
+#: and digits at a band's end and prose at its start: the ratio of both grows with length, so short bands are narrow.
+#: Chinese prose shrinks no better than random ASCII letters, hence the lower limits for other scripts.
+BANDS = (
+    Band(200, 1.14, 0.95, 2.8), Band(300, 1.2, 0.95, 2.8), Band(400, 1.27, 0.95, 2.8), Band(500, 1.32, 0.95, 2.8),
+    Band(700, 1.46, 0.95, 2.8), Band(1000, 1.52, 1.15, 3.0), Band(1500, 1.64, 1.15, 3.0), Band(2000, 1.71, 1.15, 3.0),
+    Band(4000, 1.75, 1.3, 3.3), Band(16000, 1.8, 1.4, 3.8))
+#: Share of bytes outside ASCII from which a text counts as one of another script.
+OTHER_SCRIPT = 0.25
+_ASCII = bytes(range(128))
 #: Bytes of a fixed chunk, and the share of a document's chunks that may lie outside their band.
 CHUNK_BYTES = 4096
 BAD_CHUNKS = 0.5
 
 
-def within_band(size: int, packed: int, bands: tuple[Band, ...] = BANDS) -> bool:
-    """Whether a compression ratio is usual for a text of that length."""
-    band = next((b for b in reversed(bands) if size >= b.min_bytes), None)
-    return band is None or band.least <= size / packed <= band.most
+def within_band(data: bytes, packed: int, bands: tuple[Band, ...] = BANDS) -> bool:
+    """Whether shrinking to ``packed`` bytes is usual for a text of that length and script."""
+    band = next((b for b in reversed(bands) if len(data) >= b.min_bytes), None)
+    if band is None:
+        return True
+    other = len(data.translate(None, _ASCII)) >= OTHER_SCRIPT * len(data)
+    return (band.least_other if other else band.least) <= len(data) / packed <= band.most
 
 
 def repeated_words(words: list[bytes], width: int = 5) -> int:
@@ -79,10 +94,10 @@ def measure(text: str, compressor: zstandard.ZstdCompressor) -> tuple:
     words = data.split()
     packed = len(compressor.compress(data))
     pieces = range(0, len(data), CHUNK_BYTES) if len(data) > CHUNK_BYTES else ()
-    bad = sum(not within_band(len(part := data[i:i + CHUNK_BYTES]), len(compressor.compress(part))) for i in pieces)
+    bad = sum(not within_band(part := data[i:i + CHUNK_BYTES], len(compressor.compress(part))) for i in pieces)
     spaces = sum(text.count(c) for c in " \t\n\x0b\x0c\r")
     return (len(words), len(text) - spaces, sum(text.count(c) for c in SYMBOLS), repeated_lines(text),
-            repeated_words(words), len(data) / packed, bad / max(len(pieces), 1), within_band(len(data), packed))
+            repeated_words(words), len(data) / packed, bad / max(len(pieces), 1), within_band(data, packed))
 
 
 FIELDS = {"n_words": "long", "word_chars": "long", "n_symbols": "long", "n_dup_lines": "long",

@@ -1,7 +1,10 @@
 """Licence scan, compression rules and page text on small texts with known results."""
 
+import random
 import re
+import string
 from collections import Counter
+from pydoc_data.topics import topics
 
 import pytest
 from pyspark.sql import functions as F
@@ -63,6 +66,29 @@ def test_counts_of_the_compression_rules(spark, prose):
     assert compression_rules(df.limit(0)).count() == 0
 
 
+LENGTHS = (200, 299, 399, 499, 699, 999, 1499, 1999, 3999, 4096, 9000, 15_999, 40_000)
+
+
+@pytest.mark.parametrize("letters", [string.ascii_letters + string.digits + "+/", string.ascii_letters + string.digits])
+def test_random_text_of_any_length_is_rejected(spark, letters):
+    # Random strings, made up for the test.
+    rng = random.Random(5)
+    text = " ".join("".join(rng.choices(letters, k=rng.randint(8, 29))) for _ in range(3000))
+    df = spark.createDataFrame([(n, text[:n]) for n in LENGTHS], "size long, text string")
+    got = compression_rules(df).collect()
+    assert [r["size"] for r in got if r.usual_ratio or r.kept] == []
+    assert {r.bad_chunks for r in got if r["size"] > 8192} == {1.0}
+
+
+def test_prose_of_any_length_compresses_as_usual(spark):
+    english = re.sub(r"\s+", " ", topics["specialnames"])
+    chinese = ("人人生而自由,在尊严和权利上一律平等。他们赋有理性和良心,并应以兄弟关系的精神相对待。人人有资格享有本宣言所载的一切权利和自由,"
+               "不分种族、肤色、性别、语言、宗教、政治或其他见解、国籍或社会出身、财产、出生或其他身分等任何区别。")
+    texts = [english[:n] for n in LENGTHS] + [chinese]
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert [(r.n_words, r.ratio) for r in compression_rules(df).collect() if not r.usual_ratio or r.bad_chunks] == []
+
+
 PAGE = """<html><head><title>Title</title><style>p {color: red}</style></head><body>
 <nav><a href="/">Home</a> <a href="/about">About</a></nav>
 <div class="cookie-notice">We use cookies to make this site work for you.</div>
