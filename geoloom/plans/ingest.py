@@ -402,8 +402,9 @@ def catch_up(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     """Refresh every valid run date, oldest first; bronze keeps only each table's last date.
 
     All pending dates of a table land in one append job, one day directory
-    each. A table's existing day directories are its finished dates, so a rerun
-    after a stop lands only the others, publishes bronze and reports every date.
+    each, in a folder of this run; once the job is done, each directory moves to
+    its place whole. A table's days with landed files are thus its finished dates,
+    and a rerun after a stop lands only the others, publishes bronze and reports every date.
     Per-date counts come from one aggregation over the landing root and never
     depend on other dates. Returns table_name, run_date, landed_batches,
     raw_rows, bronze_rows.
@@ -417,7 +418,14 @@ def catch_up(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     pending = landed.join(spark.createDataFrame(finished, "table_name string, run_day date"), ["table_name", "run_day"], "left_anti")
     for ns in ("raw", "bronze"):
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {ns}")
-    failed = land_accepted(b, pending, root)
+    staged = f"{root.rstrip('/')}/unfinished/{uuid.uuid4().hex}"
+    failed = land_accepted(b, pending, staged)
+    for table in [t for t, error in failed.items() if not error]:
+        try:
+            landing.move_days(spark, staged, root, SYSTEM, table)
+        except Exception as error:
+            log.exception("landing %s failed", table)
+            failed[table] = error
 
     batches = landed.groupBy("table_name", "run_day").agg(F.count(F.lit(1)).alias("landed_batches"))
     stats = []

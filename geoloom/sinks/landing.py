@@ -47,10 +47,30 @@ def table_root(root: str, system: str, table: str) -> str:
 
 
 def landed_days(spark: SparkSession, root: str, system: str, table: str) -> list[_dt.date]:
-    """Days that have a landing directory, from a listing of the directories alone."""
-    fs, pattern = _fs(spark, f"{table_root(root, system, table)}/year=*/month=*/day=*")
-    found = [re.findall(r"=(\d+)", status.getPath().toString())[-3:] for status in fs.globStatus(pattern) or []]
-    return sorted(_dt.date(*map(int, parts)) for parts in found)
+    """Days that have landed files, from a listing alone; a stopped write can leave a directory without any."""
+    fs, pattern = _fs(spark, f"{table_root(root, system, table)}/year=*/month=*/day=*/*.parquet")
+    found = {status.getPath().getParent().toString() for status in fs.globStatus(pattern) or []}
+    return sorted(_dt.date(*map(int, re.findall(r"=(\d+)", directory)[-3:])) for directory in found)
+
+
+def move_days(spark: SparkSession, staged: str, root: str, system: str, table: str) -> None:
+    """Move the days of a table that landed under ``staged`` to ``root``, each directory in one step.
+
+    A day thus shows with all its files or not at all. A directory without
+    landed files that is in the way is put aside under ``staged``.
+    """
+    landed = {*landed_days(spark, root, system, table)}
+    for day in landed_days(spark, staged, system, table):
+        if day in landed:
+            raise FileExistsError(f"{table} has landed files for {day} already")
+        fs, source = _fs(spark, day_directory(staged, system, table, day))
+        _, target = _fs(spark, day_directory(root, system, table, day))
+        _, aside = _fs(spark, day_directory(f"{staged}/aside", system, table, day))
+        for old, new in ((target, aside), (source, target)):
+            if fs.exists(old):
+                fs.mkdirs(new.getParent())
+                if not fs.rename(old, new):
+                    raise OSError(f"could not move {old} to {new}")
 
 
 def land_batch(df: DataFrame, root: str, system: str, table: str,

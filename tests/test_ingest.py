@@ -70,6 +70,24 @@ def test_catch_up_again_reports_all_dates_and_lands_only_new_ones(spark, small_l
     assert str(spark.table("bronze.small_places").first()["ingestion_date"]) == "2025-01-03"
 
 
+def test_catch_up_lands_dates_that_a_stopped_run_left_unfinished(spark, small_log, monkeypatch):
+    d = small_log(("2025-01-01", '[{"id": 1, "year": 7}, {"id": 2, "year": 8}]'), ("2025-01-02", '{"id": 3, "year": 9}'))
+    root = new_run_root(spark, "t-stopped")
+    os.makedirs(f"{root.removeprefix('file:')}/geo/small_places/year=2025/month=01/day=02/_temporary")
+    land = ingest.landing.land_by_day
+
+    def stopped(rows, *where):
+        land(rows.where("id = 1"), *where)
+        raise OSError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(ingest.landing, "land_by_day", stopped)
+        with pytest.raises(ExceptionGroup):
+            ingest.catch_up(spark, d, root)
+    found = {(str(r.run_date), r.raw_rows) for r in ingest.catch_up(spark, d, root).collect()}
+    assert found == {("2025-01-01", 2), ("2025-01-02", 1)}
+
+
 def test_live_responses_are_landed(spark, tmp_path):
     # scripted server responses standing in for HTTP; no network is used
     script = {"https://h.test/v1/places": (200, '[{"id": 1, "in": {"id": 7}}, {"id": 2}]', 2),
