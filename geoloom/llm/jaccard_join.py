@@ -5,7 +5,8 @@ set stands in for it during the search. All texts start in one bucket, which is
 split again and again: a text joins one child bucket for each of a few tokens
 sampled from its sketch, and since the sampling is shared, similar texts sample
 the same tokens. Small buckets are compared by brute force. Several runs with
-other samples make up for pairs that a run parts.
+other samples make up for pairs that a run parts; texts whose buckets had to be
+split more often get more runs, since each split can part a pair.
 
 The search only has to bring similar texts into one candidate group. Every pair
 within a group is then compared exactly, on the whole sets, and counted once.
@@ -16,6 +17,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -149,18 +151,52 @@ def _near_in_leaves(least: float):
     return near
 
 
+def _least_alike(threshold: float) -> float:
+    """Sketches scatter around the true similarity; three deviations below it lose almost no pair."""
+    return threshold - 3 * math.sqrt(threshold * (1 - threshold) / SKETCH)
+
+
+def runs_needed(depth: int, threshold: float, recall: float) -> int:
+    """Runs after which a pair at the threshold has shared a bucket ``depth`` splits down with probability ``recall``.
+
+    This is the mean over the number of tokens that the sketches of such a pair have in common.
+    """
+    common = np.arange(math.ceil(_least_alike(threshold) * SKETCH), SKETCH + 1)
+    weight = np.array([math.comb(SKETCH, int(n)) * threshold**n * (1 - threshold)**(SKETCH - n) for n in common])
+    found = np.ones(len(common))
+    for _ in range(depth):
+        found = 1 - (1 - found * min(1.0, 1 / (threshold * SKETCH)))**common
+    runs = 1
+    while np.average((1 - found)**runs, weights=weight) > 1 - recall:
+        runs += 1
+    return runs
+
+
 def candidate_groups(sketches: DataFrame, root: str, threshold: float, recall: float) -> DataFrame:
-    """Groups of items that may be similar: (item, component), from (item, sketch)."""
+    """Groups of items that may be similar: (item, component), from (item, sketch).
+
+    The first runs take all items and suffice for buckets two splits down. Items
+    that got further join more runs together, as many as the greatest depth needs.
+    """
+    memberships, deepest = _search(sketches, range(runs := runs_needed(2, threshold, recall)), f"{root}/first", threshold)
+    if deepest:
+        depth = max(deepest)
+        further = sketches.join(reduce(DataFrame.unionByName, deepest.values()).distinct(), "item", "left_semi")
+        while (needed := runs_needed(depth, threshold, recall)) > runs:
+            found, deeper = _search(further, range(runs, needed), f"{root}/from{runs}", threshold)
+            memberships += found
+            runs, depth = needed, max(depth, *deeper, 0)
+    return connected_components(reduce(DataFrame.unionByName, memberships))
+
+
+def _search(sketches: DataFrame, runs: range, root: str, threshold: float) -> tuple[list[DataFrame], dict[int, DataFrame]]:
+    """Memberships (item, group) that some runs find, and by depth the items that got more than two splits down."""
     spark = sketches.sparkSession
-    # A pair at the threshold shares a child with probability 1 - 1/e, and a child of that with the one below.
-    once = 1 - math.exp(-(1 - math.exp(-1)))
-    runs = math.ceil(math.log(1 - recall) / math.log(1 - once))
     children = _child_buckets(threshold)
-    # Sketches scatter around the true similarity; three deviations below it lose almost no pair.
-    near = _near_in_leaves(threshold - 3 * math.sqrt(threshold * (1 - threshold) / SKETCH))
-    frontier = sketches.withColumn("paths", F.array(*[F.lit(r).cast("long") for r in range(runs)])).withColumn(
+    near = _near_in_leaves(_least_alike(threshold))
+    frontier = sketches.withColumn("paths", F.array(*[F.lit(r).cast("long") for r in runs])).withColumn(
         "parent", F.lit(None).cast("long"))
-    memberships, level = None, 0
+    memberships, deep, level = [], {}, 0
     while True:
         stored = f"{root}/level{level}"
         frontier.select("item", "parent", F.explode(children("sketch", "paths")).alias("path")).write.parquet(f"{stored}/buckets")
@@ -170,16 +206,17 @@ def candidate_groups(sketches: DataFrame, root: str, threshold: float, recall: f
         shared = spark.read.parquet(f"{stored}/shared")
         small = shared.where(F.col("size") <= LEAF)
         cells = max(1, small.count() // 4000)
-        leaves = small.select("item", "path").join(sketches, "item").groupBy(F.pmod("path", F.lit(cells))).applyInArrow(
-            near, "item long, group string")
+        memberships.append(small.select("item", "path").join(sketches, "item").groupBy(F.pmod("path", F.lit(cells))).applyInArrow(
+            near, "item long, group string"))
         dense = (F.col("size") > LEAF) & F.coalesce(F.col("size") > DENSE * F.col("whole"), F.lit(False))
-        found = leaves.unionByName(shared.where(dense).select("item", F.col("path").cast("string").alias("group")))
-        memberships = found if memberships is None else memberships.unionByName(found)
+        memberships.append(shared.where(dense).select("item", F.col("path").cast("string").alias("group")))
         large = shared.where((F.col("size") > LEAF) & ~dense)
         if large.isEmpty():
-            return connected_components(memberships)
+            return memberships, deep
         frontier = large.select("item", F.array("path").alias("paths"), F.col("size").alias("parent")).join(sketches, "item")
         level += 1
+        if level > 1:
+            deep[level + 1] = large.select("item")
 
 
 def _compare(threshold: float):

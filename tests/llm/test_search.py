@@ -6,8 +6,9 @@ import math
 import numpy as np
 import pytest
 
+from geoloom.llm import jaccard_join
 from geoloom.llm.ball_tree import top_k
-from geoloom.llm.jaccard_join import drop_similar, shingles, similar_groups
+from geoloom.llm.jaccard_join import SKETCH, candidate_groups, drop_similar, shingles, similar_groups
 
 VECTORS = "vec_id long, embedding array<float>"
 
@@ -88,6 +89,27 @@ def test_large_group_of_near_copies_stays_whole(spark, prose):
     assert {r.doc_id: r.n_links for r in got if r.doc_id in exact} == exact
 
 
+def test_items_of_deeply_split_buckets_get_the_runs_that_their_depth_needs(spark, monkeypatch):
+    # A pair at the threshold shares one child bucket on average, so this is how often a run finds it five splits down.
+    once = 1.0
+    for _ in range(5):
+        once = 1 - math.exp(-once)
+    df = spark.createDataFrame([(i, [i] * SKETCH) for i in range(4)], "item long, sketch array<int>")
+    searched = []
+
+    def search(sketches, runs, *_):
+        searched.append((runs, sorted(r["item"] for r in sketches.collect())))
+        deep = {3: df.where("item < 3").select("item"), 5: df.where("item < 2").select("item")} if len(searched) == 1 else {}
+        return [df.select("item", df["item"].cast("string").alias("group"))], deep
+
+    monkeypatch.setattr(jaccard_join, "_search", search)
+    candidate_groups(df, "unused", 0.8, 0.99)
+    (first, everything), (more, deep) = searched
+    assert (everything, deep) == ([0, 1, 2, 3], [0, 1, 2])
+    assert (first.start, first.stop) == (0, more.start)
+    assert 1 - (1 - once)**more.stop >= 0.99 > 1 - (1 - once)**first.stop
+
+
 def test_drop_similar_keeps_one_row_of_each_class_with_all_columns(spark, prose):
     a, b = prose(1), prose(2)
     rows = [(1, a, 10, "x"), (1, a, 10, "x"), (2, a, 11, "y"), (3, b, 12, None), (None, None, 13, "z"), (4, "", 14, "z")]
