@@ -69,10 +69,8 @@ def first(scores: np.ndarray, k: int) -> np.ndarray:
     return np.argsort(-scores, kind="stable")
 
 
-def compared(rows: DataFrame, anchors: DataFrame, keys: tuple[str, ...], choose, schema: str, block_numbers: int) -> DataFrame:
-    """Rows that ``choose`` returns for every block of anchors with every block of rows that agree in ``keys``."""
-    size = lambda df: max(1, -(-(df.agg(F.sum("dim")).first()[0] or 0) // block_numbers))
-    shards, blocks = size(rows), size(anchors)
+def compared(rows: DataFrame, anchors: DataFrame, keys: tuple[str, ...], choose, schema: str, shards: int, blocks: int) -> DataFrame:
+    """Rows that ``choose`` returns for every block of anchors with every shard of rows that agree in ``keys``."""
     number = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     part = lambda column, n: F.pmod(F.xxhash64(column), F.lit(n)).cast("int")
     rows = rows.withColumn("shard", part("row", shards)).withColumn("block", number(blocks))
@@ -139,13 +137,14 @@ def mine_hard_negatives(vectors: DataFrame, anchors: DataFrame, positives: int =
             own = own[first(scores[own], negatives)]
             yield (*(np.full(len(own), x) for x in (anchor["vec_id"], positive["positive_id"], score)), ids[own], scores[own])
 
-    near = compared(vectors, anchors, ("label",), nearest, "anchor_id long, positive_id long, score long", block_numbers)
+    parts = [max(1, -(-(df.agg(F.sum("dim")).first()[0] or 0) // block_numbers)) for df in (vectors, anchors)]
+    near = compared(vectors, anchors, ("label",), nearest, "anchor_id long, positive_id long, score long", *parts)
     best = Window.partitionBy("anchor_id").orderBy(F.desc("score"), "positive_id")
     near = near.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= positives).groupBy("anchor_id").agg(
         F.collect_list(F.struct("positive_id", "score")).alias("positives"))
     taught = anchors.join(near, anchors["vec_id"] == near["anchor_id"]).drop("anchor_id")
     hard = compared(vectors, taught, (), hardest,
-                    "anchor_id long, positive_id long, positive_score long, negative_id long, negative_score long", block_numbers)
+                    "anchor_id long, positive_id long, positive_score long, negative_id long, negative_score long", *parts)
     best = Window.partitionBy("anchor_id", "positive_id", "positive_score").orderBy(F.desc("negative_score"), "negative_id")
     return hard.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= negatives).select(
         "anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score")

@@ -31,13 +31,16 @@ war wie wir zu zum
 como con de del el ella esta este fue las lo los más no para pero por sin sobre su sus una y
 """.split())
 
-#: Elements whose content is never text of the page.
-SILENT = "script|style|title|noscript|template|textarea|select|button|iframe|svg|object"
+#: Elements whose content is never text of the page: those that hold anything up to their end tag, and the others.
+RAW = "script|style|title|noscript|textarea|iframe"
+SILENT = "template|select|button|svg|object"
 #: Elements that hold a page's furniture, and words in class or id that mark it.
 FURNITURE = frozenset(("nav", "footer", "aside", "form", "menu", "dialog", "header"))
 MARKS = re.compile(
     r"(?:^|[\s_-])(?:ad|ads|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|popup|modal|newsletter|subscribe|"
     r"sidebar|menu|navbar|nav|navigation|breadcrumbs?|footer|share|social|related|comments?|replies|disqus)(?:$|[\s_-])", re.I)
+#: Marks of elements in which even an <article> is none of the page's own.
+STRANGE = re.compile(r"(?:^|[\s_-])(?:ad|ads|advert\w*|sponsor\w*|promo\w*|related|comments?|replies|disqus)(?:$|[\s_-])", re.I)
 ARTICLE = frozenset(("article", "main"))
 #: Elements that begin and end a block of text.
 BLOCK = FURNITURE | ARTICLE | frozenset("""
@@ -46,9 +49,12 @@ section summary table tbody td tfoot th thead tr ul
 """.split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
+ATTRIBUTES = r"(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+"
+# An element of the second kind that never ends, or ends in its own tag, is passed over like any other tag.
 TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({SILENT})\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>", re.S | re.I)
+    rf"<!--.*?(?:-->|\Z)|<({RAW})(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
+    rf"|<({SILENT})(?=[\s/>])(?!{ATTRIBUTES}(?<=/)>)[^>]*>.*?</\2\s*>"
+    rf"|<(/?)([a-zA-Z][^\s/>]*)({ATTRIBUTES})>", re.S | re.I)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
@@ -63,8 +69,12 @@ class Block:
     good: bool | None = None
 
 
-def blocks(page: str) -> Iterator[Block]:
-    """Non-empty blocks of a page in order; character references are decoded."""
+def blocks(page: str, wrapped: bool = False) -> Iterator[Block]:
+    """Non-empty blocks of a page in order; character references are decoded.
+
+    An article inside a marked element is furniture too, unless ``wrapped`` is set
+    and the mark may be that of a wrapper around the page's own article.
+    """
     open_: list[tuple[str, str, int]] = []
     pieces: list[tuple[str, bool]] = []
     sections = links = at = 0
@@ -81,12 +91,13 @@ def blocks(page: str) -> Iterator[Block]:
         if token.start() > at:
             pieces.append((page[at:token.start()], links > 0))
         at = token.end()
-        closing, name = token[2], (token[3] or "").lower()
+        closing, name, attributes = token[3], (token[4] or "").lower(), token[5]
         if name == "a":
             links = 0 if closing else 1
         elif name == "br":
             pieces.append((" ", False))
-        marked = not closing and name not in VOID and token[4] and any(MARKS.search("".join(x)) for x in NAMES.findall(token[4]))
+        names = ["".join(x) for x in NAMES.findall(attributes)] if attributes and not closing and name not in VOID else []
+        marked = any(map(MARKS.search, names))
         if name not in BLOCK and not marked and not (closing and any(name == x[0] for x in open_)):
             continue
         yield from flush()
@@ -100,9 +111,15 @@ def blocks(page: str) -> Iterator[Block]:
         if name in VOID:
             continue
         _, place, section = open_[-1] if open_ else ("", "page", 0)
-        if place != "furniture":
+        if place == "wrapper" and name in ARTICLE and not marked:
+            place, sections = "article", sections + 1
+            section = sections
+        elif place == "wrapper" and (name in FURNITURE or any(map(STRANGE.search, names))):
+            place = "furniture"
+        elif place not in ("furniture", "wrapper"):
             if marked and name not in ("html", "body") or name in FURNITURE and not (name == "header" and place == "article"):
-                place, sections = "furniture", sections + 1
+                strange = not wrapped or place == "article" or name in FURNITURE or any(map(STRANGE.search, names))
+                place, sections = "furniture" if strange else "wrapper", sections + 1
                 section = sections
             elif name in ARTICLE and place != "article":
                 place, sections = "article", sections + 1
@@ -112,25 +129,46 @@ def blocks(page: str) -> Iterator[Block]:
     yield from flush()
 
 
+def share_of_stop_words(words: list[str]) -> float:
+    return sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) / max(1, len(words))
+
+
 def decide(block: Block, short: int, stop_share: float, link_share: float) -> bool | None:
     """First pass: the label of a clear case, else None."""
-    if block.place == "furniture":
+    if block.place in ("furniture", "wrapper"):
         return False
     if block.linked > link_share * len(block.text) and block.place != "article":
         return False
     words = block.text.lower().split()
     if len(words) < short:
         return None
-    stops = sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words)
-    if stops >= stop_share * len(words):
+    if share_of_stop_words(words) >= stop_share:
         return True
     # Long text without stop words is a list or a table outside an article, and unusual prose inside one.
     return block.place == "article"
 
 
 def main_blocks(page: str, *, short: int = 10, stop_share: float = 0.15, link_share: float = 0.5) -> list[Block]:
-    """Blocks of the article, in page order."""
+    """Blocks of the article, in page order.
+
+    Where a page has no article outside marked elements, one inside a wrapper counts
+    if it adds more text than the page has without it.
+    """
     found = list(blocks(page))
+    kept = chosen(found, short, stop_share, link_share)
+    if any(b.place == "article" for b in found):
+        return kept
+    wrapped = chosen(list(blocks(page, wrapped=True)), short, stop_share, link_share)
+    size = lambda part: sum(len(b.text) for b in part)
+    return wrapped if size(wrapped) > 2 * size(kept) else kept
+
+
+def chosen(found: list[Block], short: int, stop_share: float, link_share: float) -> list[Block]:
+    """Blocks that both passes take for the article's."""
+    if not any(b.place == "article" for b in found):
+        # Hardly any known stop word in the long blocks: another language, in which length and links must do.
+        words = [w for b in found if b.place == "page" for w in b.text.lower().split() if len(b.text.split()) >= short]
+        stop_share = stop_share if share_of_stop_words(words) >= 0.6 * stop_share else 0
     for b in found:
         b.good = decide(b, short, stop_share, link_share)
     before: list[tuple[int, bool] | None] = []

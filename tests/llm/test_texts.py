@@ -124,3 +124,25 @@ def test_extra_columns_of_the_same_name_are_replaced(spark):
     assert scan_licenses(df).select("n_words").first()[0] == 2
     df = df.withColumn("ratio", F.lit("old")).withColumn("kept", F.lit("old"))
     assert compression_rules(df).select("n_words", "kept").first() == (2, False)
+
+
+PROSE = "The house stood at the end of the road and it was empty for years, as they say. " * 2
+POLISH = "Dom stał przy końcu drogi i przez wiele lat nikt tam nie mieszkał, jak mówią sąsiedzi ze wsi. " * 2
+
+
+@pytest.mark.parametrize("body, want", [
+    # An empty svg ends in its own tag.
+    (f"<article><p>{PROSE}</p><svg class='a>b'/><p>The end.</p></article>", PROSE + "The end."),
+    # Only the whole name of an element counts.
+    (f"<article><template-card>Card</template-card><p>{PROSE}</p></article>", "Card " + PROSE),
+    (f"<article><p>{PROSE}</p><button>More<p>The end.</p></article>", PROSE + "More The end."),
+    # A mark of what stands beside the article doesn't make the wrapper around both furniture.
+    (f"<h1>Site</h1><div class='with-sidebar'><article>{PROSE}</article><div class='sidebar'>{PROSE}</div></div>", PROSE),
+    (f"<div class='article-share-wrapper'><article>{PROSE}<ul class='share'><li>Post</li></ul></article></div>", PROSE),
+    (f"<div>{PROSE}</div><div class='comments'><article>{PROSE * 9}</article></div>", PROSE),
+    # Without known stop words, length and links decide.
+    (f"<nav><a>Menu</a></nav><div>{POLISH}</div><div>{POLISH}</div><div><a>{POLISH}</a></div>", POLISH + POLISH),
+])
+def test_text_that_markup_could_hide(body, want):
+    """Made-up pages whose markup is easily taken for the end of the article."""
+    assert " ".join(b.text for b in main_blocks(f"<html><body>{body}</body></html>")) == want.strip()
