@@ -2,8 +2,7 @@
 
 Bodies are parsed with ``try_parse_json`` (strict JSON: single quotes, bare
 ``NaN``, truncated documents and text after the document are invalid) into
-``VARIANT`` values, so parsing, shape checks and the walk over nested objects
-all run in the JVM.
+``VARIANT`` values, so parsing and shape checks run in the JVM.
 
 Shapes of a body, first match wins:
 
@@ -17,7 +16,7 @@ Shapes of a body, first match wins:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SHAPES = ("invalid_json", "empty", "scalar", "mixed_array", "object", "array")
@@ -104,21 +103,6 @@ def records_array(v: Column, shape: Column) -> Column:
     )
 
 
-def explode_records(df: DataFrame, body_col: str = "body") -> DataFrame:
-    """One row per record: ``record_index`` (0-based) and ``record`` (variant).
-
-    Bodies that give no records (empty, malformed, scalar, mixed arrays) give
-    no rows. Other columns of ``df`` are kept; ``body`` itself is dropped.
-    """
-    v = parse_body(F.col(body_col))
-    parsed = df.withColumn("_v", v).withColumn("_shape", body_shape(F.col("_v"), F.col(body_col)))
-    keep = [c for c in df.columns if c != body_col]
-    return parsed.select(
-        *keep,
-        F.posexplode(records_array(F.col("_v"), F.col("_shape"))).alias("record_index", "record"),
-    )
-
-
 def top_level_keys(record: Column) -> Column:
     """Map of a record's top-level keys to their variant values (null values kept)."""
     return F.try_variant_get(record, "$", "map<string,variant>")
@@ -137,159 +121,3 @@ def json_path(parts: list[str]) -> str:
     for p in parts:
         out += "[" + "'" + p.replace("\\", "\\\\").replace("'", "\\'") + "'" + "]"
     return out
-
-
-def object_depth(schema: str | None) -> int:
-    """Deepest nesting of objects in a ``schema_of_variant`` type string.
-
-    Arrays are not entered, since flattening keeps them whole.
-    """
-    if not schema:
-        return 0
-    stack: list[str] = []
-    best = 0
-    i = 0
-    while i < len(schema):
-        if schema.startswith("OBJECT<", i):
-            stack.append("object")
-            if "array" not in stack:
-                best = max(best, len(stack))
-            i += len("OBJECT<")
-            continue
-        if schema.startswith("ARRAY<", i):
-            stack.append("array")
-            i += len("ARRAY<")
-            continue
-        if schema[i] == "`":
-            # quoted key: skip it, a doubled backquote stands for one
-            i += 1
-            while i < len(schema):
-                if schema[i] == "`" and schema.startswith("``", i):
-                    i += 2
-                    continue
-                if schema[i] == "`":
-                    break
-                i += 1
-        elif schema[i] == ">" and stack:
-            stack.pop()
-        i += 1
-    return best
-
-
-def leaf_kind(value: Column, t: Column | None = None) -> Column:
-    """Kind of a leaf value: null, int, big, frac, bool, str, array or other.
-
-    ``big`` is an integer beyond 64 bits. A shorter decimal without a fraction
-    was written with one, such as 1.0.
-
-    ``t`` may carry ``schema_of_variant(value)`` computed once beforehand, so
-    the branches below do not each rebuild it.
-    """
-    t = F.schema_of_variant(value) if t is None else t
-    return (
-        F.when(value.isNull() | F.is_variant_null(value), F.lit("null"))
-        .when(t == "BIGINT", F.lit("int"))
-        .when(t.rlike(r"^DECIMAL\((19|[23][0-9]),0\)$"), F.lit("big"))
-        .when(t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT"), F.lit("frac"))
-        .when(t == "BOOLEAN", F.lit("bool"))
-        .when(t == "STRING", F.lit("str"))
-        .when(t.startswith("ARRAY<"), F.lit("array"))
-        .otherwise(F.lit("other"))
-    )
-
-
-def explode_leaves(records: DataFrame, depth: int, record_col: str = "record") -> DataFrame:
-    """Long form of records: one row per leaf with its key ``path`` and variant ``value``.
-
-    Objects are entered ``depth`` times (use :func:`object_depth` over
-    ``schema_of_variant_agg`` to size it); arrays stay whole; empty objects
-    yield nothing; a null value is a leaf.
-    """
-    keep = [c for c in records.columns if c != record_col]
-    cur = records.select(
-        *keep,
-        F.array().cast("array<string>").alias("path"),
-        F.col(record_col).alias("value"),
-    )
-    for _ in range(max(depth, 1)):
-        # the object test is computed once per row and level, then reused
-        cur = cur.select(*keep, "path", "value", top_level_keys(F.col("value")).alias("_m"))
-        children = F.transform(
-            F.map_entries(F.col("_m")),
-            lambda e: F.struct(
-                F.concat(F.col("path"), F.array(e["key"])).alias("path"),
-                e["value"].alias("value"),
-            ),
-        )
-        same = F.array(F.struct(F.col("path").alias("path"), F.col("value").alias("value")))
-        cur = cur.select(*keep, F.explode(F.when(F.col("_m").isNotNull(), children).otherwise(same)).alias("_e"))
-        cur = cur.select(*keep, F.col("_e.path").alias("path"), F.col("_e.value").alias("value"))
-    # a record that is itself not an object has no leaves
-    return cur.where(F.size("path") > 0)
-
-
-def schema_depth(schema: Column) -> Column:
-    """Object nesting depth of a ``schema_of_variant`` type string, computed in the JVM.
-
-    Quoted keys are dropped, type brackets are reduced to ``{`` (object),
-    ``[`` (array) and ``>`` (close), and a fold over those few characters
-    keeps a stack of open brackets; the depth counts open objects outside any
-    array.
-    """
-    s = F.regexp_replace(schema, r"`(?:[^`]|``)*`", "")
-    s = F.regexp_replace(s, "OBJECT<", "{")
-    s = F.regexp_replace(s, "ARRAY<", "[")
-    s = F.regexp_replace(s, "[^{\\[>]", "")
-    chars = F.split(s, "")
-    init = F.struct(F.lit("").alias("st"), F.lit(0).alias("best"))
-
-    def step(acc, c):
-        opened = F.concat(acc["st"], F.lit("o"))
-        return (F.when(c == "{", F.struct(
-                    opened.alias("st"),
-                    F.when(F.instr(opened, "a") == 0, F.greatest(acc["best"], F.length(opened)))
-                    .otherwise(acc["best"]).alias("best")))
-                .when(c == "[", F.struct(F.concat(acc["st"], F.lit("a")).alias("st"), acc["best"].alias("best")))
-                .when(c == ">", F.struct(F.regexp_replace(acc["st"], ".$", "").alias("st"),
-                                         acc["best"].alias("best")))
-                .otherwise(acc))
-
-    return F.aggregate(chars, init, step, lambda acc: acc["best"])
-
-
-def object_depth_col(record: Column) -> Column:
-    """Per-record object nesting depth (see :func:`schema_depth`)."""
-    return schema_depth(F.schema_of_variant(record))
-
-
-def explode_leaves_until_flat(records: DataFrame, record_col: str = "record") -> DataFrame:
-    """Long form of records (like :func:`explode_leaves`) without knowing the depth beforehand.
-
-    Each round explodes only the values that are still objects (the
-    frontier); children that are not objects are leaves and are set aside.
-    Rounds stop when the frontier is empty, so the work is one pass per level
-    over the objects at that level, and each round's children are persisted
-    so no level is recomputed.
-    """
-    from pyspark import StorageLevel
-
-    keep = [c for c in records.columns if c != record_col]
-    frontier = records.select(*keep, F.array().cast("array<string>").alias("path"),
-                              F.col(record_col).alias("value"))
-    parts = []
-    while True:
-        children = frontier.select(*keep, F.explode(F.transform(
-            F.map_entries(top_level_keys(F.col("value"))),
-            lambda e: F.struct(F.concat(F.col("path"), F.array(e["key"])).alias("path"),
-                               e["value"].alias("value")))).alias("_e"))
-        children = children.select(*keep, F.col("_e.path").alias("path"), F.col("_e.value").alias("value"),
-                                   top_level_keys(F.col("_e.value")).isNotNull().alias("_obj"))
-        children = children.persist(StorageLevel.MEMORY_AND_DISK)
-        parts.append(children.where(~F.col("_obj")).drop("_obj"))
-        frontier = children.where(F.col("_obj")).drop("_obj")
-        if frontier.isEmpty():
-            break
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out

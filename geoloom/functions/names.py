@@ -3,9 +3,7 @@
 Cleaning keeps a name usable as a Parquet and SQL identifier: trim, lower
 case, delete every character that is not a Unicode letter, a decimal digit or
 ``_`` (spaces, hyphens and dots are deleted, not replaced; accents stay), and
-keep the first 300 characters. Names are metadata, so they are cleaned on the
-driver with Python's ``re``; the same rule is available as a JVM column
-expression for key paths held in data.
+keep the first 300 characters.
 """
 
 from __future__ import annotations
@@ -13,14 +11,12 @@ from __future__ import annotations
 import unicodedata
 
 import regex
-from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 MAX_NAME_LENGTH = 300
 # Characters that survive cleaning: Unicode letters, decimal digits and underscore.
 _DROP = regex.compile(r"[^\p{L}\p{Nd}_]")
-_JVM_DROP = r"[^\p{L}\p{Nd}_]"
 
 
 def clean_name(name: str) -> str:
@@ -28,12 +24,6 @@ def clean_name(name: str) -> str:
     return _DROP.sub("", name.strip().lower())[:MAX_NAME_LENGTH]
 
 
-def clean_name_col(col: Column) -> Column:
-    """The same cleaning rule as a column expression over name strings."""
-    cleaned = F.regexp_replace(F.lower(F.trim(col)), _JVM_DROP, "")
-    return F.substring(cleaned, 1, MAX_NAME_LENGTH)
-
-
 class NameCollisionError(ValueError):
     """Two source names clean to one name, or a name cleans to nothing."""
 

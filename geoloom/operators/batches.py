@@ -1,35 +1,36 @@
-"""Fetched bodies as batches: records, leaves, verdicts and typed landing columns.
-
-A batch is one response body, identified by ``fetch_id``. Its records are the
-objects of an array body, or the object body itself. Each record is flattened
-into leaves: key paths through nested objects (arrays are not entered), joined
-with ``_`` and cleaned into column names. Everything is computed on variants
-in the JVM; the only driver-side step is reading the small per-table schema
-(column name, key paths, value kinds) used to build the landing projection.
+"""Response bodies as batches of records: parsed once, described by signatures, landed with types.
+
+A batch is one response body. :func:`parse_batches` parses it and gives one row per
+record, each with its signature: the record's keys and value types as one line of
+text. Records of one feed share a handful of signatures, so what a batch holds (its
+columns, their types, names that collide) is worked out per signature and never by
+walking through every record again.
+
+Columns are leaves: key paths through nested objects (arrays are not entered), joined
+with ``_`` and cleaned. The only driver-side step is reading the small per-table
+schemas that the landing projections are built from.
 """
 
 from __future__ import annotations
 
+import datetime as _dt
+import functools
+import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
-from geoloom.functions.json import (
-    allow_repeated_keys,
-    body_shape,
-    explode_leaves,
-    explode_leaves_until_flat,
-    json_path,
-    leaf_kind,
-    object_depth_col,
-    schema_depth,
-    parse_body,
-    records_array,
-)
-from geoloom.functions.names import clean_name_col
+from geoloom.functions.json import allow_repeated_keys, body_shape, json_path, parse_body, records_array
+from geoloom.functions.names import clean_name
 
 MALFORMED_SHAPES = ("invalid_json", "scalar", "mixed_array")
+#: Kinds of values that decide a column's type; null values decide nothing.
+KINDS = ("int", "big", "frac", "bool", "array", "str")
 
 
 def parse_bodies(df: DataFrame, body_col: str = "body") -> DataFrame:
@@ -39,187 +40,183 @@ def parse_bodies(df: DataFrame, body_col: str = "body") -> DataFrame:
             .withColumn("shape", body_shape(F.col("_v"), F.col(body_col))))
 
 
-def batch_records(parsed: DataFrame, keys: list[str]) -> DataFrame:
-    """(keys..., record_index, record) for every record of every parsed body."""
-    return parsed.select(
-        *keys,
-        F.posexplode(records_array(F.col("_v"), F.col("shape"))).alias("record_index", "record"),
-    )
+def signature(record: Column) -> Column:
+    """Keys and types of a record; the type of a number with a fraction is left out, so its digits don't matter."""
+    return F.regexp_replace(F.schema_of_variant(record),
+                            r"(`(?:[^`]|``)*+`)|(?:DECIMAL\((?!(?:19|[23]\d),0\))[^)]*\)|DOUBLE|FLOAT)(?=[,>])", "$1")
 
 
-def leaf_depth(records: DataFrame, keys: list[str]) -> int:
-    """Deepest object nesting among the records.
+def parse_batches(bodies: DataFrame) -> DataFrame:
+    """One row per record of every body, or one row with null record columns for a body that gives none.
 
-    Each batch's records are merged into one union schema (a combining
-    aggregation), whose depth is read in the JVM. A key that is an object in
-    some records and a scalar in others shows as ``VARIANT`` in a union
-    schema and could hide deeper objects, so the records of batches with a
-    ``VARIANT`` are measured one by one as well.
+    Adds shape, record_index (from 0), record (a variant) and signature. The body
+    itself stays in its first row only.
     """
-    per = records.groupBy(*keys).agg(F.schema_of_variant_agg("record").alias("_s"))
-    per = per.select(*keys, schema_depth(F.col("_s")).alias("_d"),
-                     F.col("_s").contains("VARIANT").alias("_mixed")).persist()
-    agg = per.agg(F.max("_d").alias("d"), F.max("_mixed").alias("mixed")).first()
-    depth = agg["d"] or 0
-    if agg["mixed"]:
-        mixed = per.where("_mixed").select(*keys)
-        d2 = (records.join(mixed, keys, "left_semi")
-              .agg(F.max(object_depth_col(F.col("record")))).first()[0])
-        depth = max(depth, d2 or 0)
-    per.unpersist()
-    return max(depth, 1)
-
-
-def record_leaves(records: DataFrame, keys: list[str], depth: int | None = None) -> DataFrame:
-    """(keys..., record_index, path, value, column, kind) for every leaf of every record.
-
-    Without ``depth`` the records are exploded level by level until no
-    object is left (:func:`explode_leaves_until_flat`).
-    """
-    base = records.select(*keys, "record_index", "record")
-    leaves = explode_leaves(base, depth) if depth else explode_leaves_until_flat(base)
-    typed = leaves.select(*keys, "record_index", "path", "value",
-                          F.schema_of_variant("value").alias("_t"))
-    return typed.select(
-        *keys, "record_index", "path", "value",
-        clean_name_col(F.concat_ws("_", "path")).alias("column"),
-        leaf_kind(F.col("value"), F.col("_t")).alias("kind"),
-    )
+    others = [F.col(c) for c in bodies.columns if c != "body"]
+    rows = parse_bodies(bodies).select(*others, "body", "shape", F.posexplode_outer(
+        records_array(F.col("_v"), F.col("shape"))).alias("record_index", "record"))
+    first = F.coalesce("record_index", F.lit(0)) == 0
+    return rows.select(*others, F.when(first, F.col("body")).alias("body"), "shape", "record_index", "record",
+                       signature(F.col("record")).alias("signature"))
+
+
+# --- what a signature says ------------------------------------------------------------
+
+_NAME = re.compile(r"(?:`((?:[^`]|``)*)`|([^`:]+)): ")
+_BRACKET = re.compile(r"`(?:[^`]|``)*`|[<>]")
+_TYPE = re.compile(r"DECIMAL\(\d+,\d+\)|\w*")
+_KIND_OF_TYPE = {"BIGINT": "int", "": "frac", "BOOLEAN": "bool", "STRING": "str", "VOID": "null"}
+#: Arrays that hold no numbers whose spelling could get lost.
+_PLAIN_ARRAY = re.compile(r"(?:ARRAY<)+(?:BIGINT|STRING|BOOLEAN|VOID)>+")
+
+
+def signature_leaves(text: str | None) -> Iterator[tuple[tuple[str, ...], str, bool]]:
+    """Key path and kind of every leaf of a record, and whether the value may be spelled in several ways."""
+    path: list[str] = []
+    at = len("OBJECT<") if (text or "").startswith("OBJECT<") else len(text or "")
+    while at < len(text or ""):
+        if text[at] == ">":
+            path, at = path[:-1], at + 1
+        elif text.startswith(", ", at):
+            at += 2
+        else:
+            name = _NAME.match(text, at)
+            own, at = name[2] if name[1] is None else name[1].replace("``", "`"), name.end()
+            if text.startswith("OBJECT<", at):
+                path, at = [*path, own], at + len("OBJECT<")
+                continue
+            end = _TYPE.match(text, at).end()
+            if text[at:end] == "ARRAY":
+                depth = 0
+                for mark in _BRACKET.finditer(text, end):
+                    depth += {"<": 1, ">": -1}.get(mark[0], 0)
+                    if not depth:
+                        break
+                kind, spelled, end = "array", not _PLAIN_ARRAY.fullmatch(text, at, mark.end()), mark.end()
+            else:
+                kind = _KIND_OF_TYPE.get(text[at:end], "big")
+                spelled = kind in ("big", "frac")
+            yield (*path, own), kind, spelled
+            at = end
+
+
+@functools.lru_cache(4096)
+def signature_columns(text: str | None) -> list[dict]:
+    """Each column of a record: its key paths, their kinds and whether the spelling of a value matters."""
+    found: dict[str, dict] = {}
+    for path, kind, spelled in signature_leaves(text):
+        name = clean_name("_".join(path))
+        own = found.setdefault(name, {"column": name, "paths": [], "kinds": [], "spelled": False})
+        own["paths"].append(path)
+        own["kinds"].append(kind)
+        own["spelled"] |= spelled
+    return [*found.values()]
+
 
+_PATHS = T.ArrayType(T.ArrayType(T.StringType()))
+_COLUMNS = T.ArrayType(T.StructType([
+    T.StructField("column", T.StringType()), T.StructField("paths", _PATHS), T.StructField("kinds", T.ArrayType(T.StringType())),
+    T.StructField("spelled", T.BooleanType())]))
 
-def collisions(leaves: DataFrame, keys: list[str]) -> DataFrame:
+
+@F.arrow_udf(_COLUMNS)
+def columns_of(signatures: pa.Array) -> pa.Array:
+    """:func:`signature_columns` of a column of signatures."""
+    return pa.array(map(signature_columns, signatures.to_pylist()), to_arrow_type(_COLUMNS))
+
+
+def profile(parsed: DataFrame, keys: list[str]) -> DataFrame:
+    """(keys..., shape, records, columns) for every signature among the records of a batch or a group of batches."""
+    counts = parsed.groupBy(*keys, "shape", "signature").agg(F.count("record_index").alias("records"))
+    return counts.withColumn("columns", columns_of("signature")).drop("signature")
+
+
+def collisions(parsed: DataFrame, keys: list[str]) -> DataFrame:
     """(keys..., record_index, column, key_paths) where two or more key paths clean to one column."""
-    g = leaves.groupBy(*keys, "record_index", "column").agg(
-        F.array_sort(F.collect_set(F.concat_ws(".", "path"))).alias("key_paths"))
-    return g.where(F.size("key_paths") > 1)
+    named = parsed.where("record_index is not null").select(*keys, "record_index", columns_of("signature").alias("columns"))
+    named = named.select(*keys, "record_index", F.explode(F.filter("columns", lambda c: F.size(c["paths"]) > 1)).alias("c"))
+    return named.select(*keys, "record_index", "c.column", F.array_sort(
+        F.array_distinct(F.transform("c.paths", lambda p: F.array_join(p, ".")))).alias("key_paths"))
 
 
-def batch_verdicts(parsed: DataFrame, records: DataFrame, leaves: DataFrame,
-                   keys: list[str]) -> DataFrame:
-    """Per batch: shape, n_rows, n_columns, n_leaves, collision, dotted and verdict.
+def batch_verdicts(parsed: DataFrame, keys: list[str]) -> DataFrame:
+    """Per batch: shape, n_rows, n_columns, n_leaves, verdict and the offending columns.
 
     Verdicts, first failing check: ``rejected_malformed`` (invalid JSON, a
     top-level scalar or a non-object array element), ``rejected_empty`` (no
     records or no columns), ``rejected_collision`` (two key paths of a record
     clean to one name), ``rejected_dotted`` (a column name holds '.'), else
-    ``accepted``. All counts come from combining aggregations.
+    ``accepted``. ``offending`` names the columns that collide or hold a dot.
     """
-    n_rows = records.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows"))
-    per_record_col = leaves.groupBy(*keys, "record_index", "column").agg(
-        F.count(F.lit(1)).alias("_paths"))
-    per_col = per_record_col.groupBy(*keys, "column").agg(
-        F.max("_paths").alias("_max_paths"), F.sum("_paths").alias("_leaves"))
-    cols = per_col.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n_columns"),
-        F.sum("_leaves").alias("n_leaves"),
-        F.max(F.col("_max_paths") > 1).alias("collision"),
-        F.max(F.col("column").contains(".")).alias("dotted"),
-    )
-    return _verdicts(parsed, n_rows, cols, keys)
-
-
-def _verdicts(parsed: DataFrame, n_rows: DataFrame, cols: DataFrame, keys: list[str]) -> DataFrame:
-    base = parsed.drop("_v")
-    out = base.join(n_rows, keys, "left").join(cols, keys, "left")
-    malformed = F.col("shape").isin(*MALFORMED_SHAPES)
-    n_rows_c = F.when(malformed, F.lit(0)).otherwise(F.coalesce("n_rows", F.lit(0))).cast("long")
-    n_cols_c = F.when(malformed, F.lit(0)).otherwise(F.coalesce("n_columns", F.lit(0))).cast("int")
+    columns = F.flatten(F.collect_list("columns"))
+    leaves = F.aggregate("columns", F.lit(0), lambda n, c: n + F.size(c["paths"]))
+    found = profile(parsed, keys).withColumn("leaves", F.col("records") * leaves).groupBy(*keys).agg(
+        F.first("shape").alias("shape"), F.sum("records").alias("n_rows"), columns.alias("columns"),
+        F.sum("leaves").alias("n_leaves"))
+    names = lambda test: F.array_sort(F.array_distinct(F.transform(F.filter("columns", test), lambda c: c["column"])))
+    found = found.select(*keys, "shape", "n_rows", F.size(names(lambda c: F.lit(True))).alias("n_columns"), "n_leaves",
+                         names(lambda c: F.size(c["paths"]) > 1).alias("collided"),
+                         names(lambda c: c["column"].contains(".")).alias("dotted"))
     verdict = (
-        F.when(malformed, F.lit("rejected_malformed"))
-        .when((n_rows_c == 0) | (n_cols_c == 0), F.lit("rejected_empty"))
-        .when(F.coalesce("collision", F.lit(False)), F.lit("rejected_collision"))
-        .when(F.coalesce("dotted", F.lit(False)), F.lit("rejected_dotted"))
+        F.when(F.col("shape").isin(*MALFORMED_SHAPES), F.lit("rejected_malformed"))
+        .when((F.col("n_rows") == 0) | (F.col("n_columns") == 0), F.lit("rejected_empty"))
+        .when(F.size("collided") > 0, F.lit("rejected_collision"))
+        .when(F.size("dotted") > 0, F.lit("rejected_dotted"))
         .otherwise(F.lit("accepted"))
     )
-    return out.select(*[c for c in base.columns], n_rows_c.alias("n_rows"), n_cols_c.alias("n_columns"),
-                      F.coalesce("n_leaves", F.lit(0)).cast("long").alias("n_leaves"),
-                      F.coalesce("collision", F.lit(False)).alias("collision"),
-                      F.coalesce("dotted", F.lit(False)).alias("dotted"),
-                      verdict.alias("verdict"))
+    return found.select(*keys, "shape", "n_rows", "n_columns", "n_leaves", verdict.alias("verdict"),
+                        F.when(F.size("collided") > 0, F.col("collided")).otherwise(F.col("dotted")).alias("offending"))
+
 
+# --- column types ----------------------------------------------------------------------
 
-def column_stats(leaves: DataFrame, keys: list[str]) -> DataFrame:
-    """Per batch and column: leaf counts, value kinds and key paths (two combining aggregations).
+def column_stats(parsed: DataFrame, keys: list[str]) -> DataFrame:
+    """(keys..., column, non_null, one flag per kind, spelled, paths): what types are chosen from.
 
-    ``max_paths`` above 1 means some record has two key paths cleaning to the
-    column. The result is small (batches x columns) and feeds both
-    :func:`verdicts_from_stats` and :func:`types_from_stats`, so the leaves
-    are exploded once.
+    Statistics of several groups combine into those of all: see :func:`merged_stats`.
+    Records in which two key paths clean to one name are left out.
     """
-    per_record = leaves.groupBy(*keys, "record_index", "column").agg(
-        F.count(F.lit(1)).alias("_paths"),
-        F.sum((F.col("kind") != "null").cast("long")).alias("_non_null"),
-        *[F.max(F.col("kind") == k).alias(f"_{k}") for k in ("int", "big", "frac", "bool", "array")],
-        F.max(F.col("kind").isin("str", "other")).alias("_str"),
-        F.collect_set(F.col("path")).alias("_pathset"),
-    )
-    return per_record.groupBy(*keys, "column").agg(
-        F.max("_paths").alias("max_paths"),
-        F.sum("_paths").alias("n_leaves"),
-        F.sum("_non_null").alias("non_null"),
-        *[F.max(f"_{k}").alias(f"_{k}") for k in ("int", "big", "frac", "bool", "array", "str")],
-        F.array_distinct(F.flatten(F.collect_set("_pathset"))).alias("_paths_all"),
-    )
+    clean = F.forall("columns", lambda c: F.size(c["paths"]) == 1)
+    rows = profile(parsed, keys).where(clean).select(*keys, "records", F.explode("columns").alias("c"))
+    kind = F.col("c.kinds")[0]
+    return rows.groupBy(*keys, "c.column").agg(
+        F.sum(F.when(kind != "null", F.col("records")).otherwise(0)).alias("non_null"),
+        *[F.max(kind == k).alias(k) for k in KINDS], F.max("c.spelled").alias("spelled"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("c.paths")))).alias("paths"))
 
 
-def verdicts_from_stats(parsed: DataFrame, records: DataFrame, stats: DataFrame,
-                        keys: list[str]) -> DataFrame:
-    """Batch verdicts (see :func:`batch_verdicts`) from :func:`column_stats` output."""
-    n_rows = records.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows"))
-    cols = stats.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n_columns"),
-        F.sum("n_leaves").alias("n_leaves"),
-        F.max(F.col("max_paths") > 1).alias("collision"),
-        F.max(F.col("column").contains(".")).alias("dotted"),
-    )
-    return _verdicts(parsed, n_rows, cols, keys)
+def merged_stats(stats: DataFrame, keys: list[str]) -> DataFrame:
+    """Statistics of coarser groups from those of their parts."""
+    return stats.groupBy(*keys, "column").agg(
+        F.sum("non_null").alias("non_null"), *[F.max(k).alias(k) for k in (*KINDS, "spelled")],
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("paths")))).alias("paths"))
 
 
-def types_from_stats(stats: DataFrame, group: list[str]) -> DataFrame:
-    """Widened column types (see :func:`column_types`) from :func:`column_stats` output."""
-    g = stats.groupBy(*group, "column").agg(
-        F.sum("non_null").alias("non_null"),
-        *[F.max(f"_{k}").alias(f"_{k}") for k in ("int", "big", "frac", "bool", "array", "str")],
-        F.array_sort(F.array_distinct(F.flatten(F.collect_set("_paths_all")))).alias("paths"),
-    )
-    return _typed(g, group)
+def data_type() -> Column:
+    """Widened type of a column from its statistics.
 
+    bigint if every non-null value is an integer, double if the numbers include
+    a fraction, boolean, array, else string (text, numbers mixed with text, or
+    null everywhere).
+    """
+    number = F.col("int") | F.col("big") | F.col("frac")
+    others = lambda *kinds: functools.reduce(lambda a, b: a | b, [F.col(k) for k in kinds])
+    return (F.when(number & ~others("bool", "array", "str"), F.when(F.col("frac"), F.lit("double")).otherwise(F.lit("bigint")))
+            .when(F.col("bool") & ~number & ~others("array", "str"), F.lit("boolean"))
+            .when(F.col("array") & ~number & ~others("bool", "str"), F.lit("array"))
+            .otherwise(F.lit("string")))
 
-def column_types(leaves: DataFrame, group: list[str]) -> DataFrame:
-    """Widened type and fill count of every column per group.
 
-    ``data_type``: bigint if every non-null value is an integer, double if the
-    numbers include a fraction, boolean, array, else string (text, numbers
-    mixed with text, or null everywhere). ``non_null``: values that are not null.
-    """
-    g = leaves.groupBy(*group, "column").agg(
-        F.sum((F.col("kind") != "null").cast("long")).alias("non_null"),
-        F.max(F.col("kind") == "int").alias("_int"),
-        F.max(F.col("kind") == "big").alias("_big"),
-        F.max(F.col("kind") == "frac").alias("_frac"),
-        F.max(F.col("kind") == "bool").alias("_bool"),
-        F.max(F.col("kind") == "array").alias("_array"),
-        F.max(F.col("kind").isin("str", "other")).alias("_str"),
-        F.array_sort(F.collect_set(F.col("path"))).alias("paths"),
-    )
-    return _typed(g, group)
-
-
-def _typed(g: DataFrame, group: list[str]) -> DataFrame:
-    number = F.col("_int") | F.col("_big") | F.col("_frac")
-    numeric = number & ~F.col("_bool") & ~F.col("_array") & ~F.col("_str")
-    data_type = (
-        F.when(F.col("non_null") == 0, F.lit("string"))
-        .when(numeric & ~F.col("_frac"), F.lit("bigint"))
-        .when(numeric, F.lit("double"))
-        .when(F.col("_bool") & ~number & ~F.col("_array") & ~F.col("_str"),
-              F.lit("boolean"))
-        .when(F.col("_array") & ~number & ~F.col("_bool") & ~F.col("_str"),
-              F.lit("array"))
-        .otherwise(F.lit("string"))
-    )
-    return g.select(*group, "column", data_type.alias("data_type"), "non_null", "paths",
-                    F.col("_big").alias("beyond_bigint"))
+# --- landing ---------------------------------------------------------------------------
+
+#: Stands before a number that was put in quotes to keep its spelling; private use, so no text holds it.
+NUMBER = "\ue000"
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+
+
+def spelled_body(body: Column) -> Column:
+    """A JSON text with every number outside strings turned into a marked string of the same characters."""
+    return F.regexp_replace(body, rf'\G((?:[^"0-9-]++|{_STRING})*+)(-?[0-9][0-9.eE+-]*)', f'$1"{NUMBER}$2"')
 
 
 @dataclass(frozen=True)
@@ -228,53 +225,78 @@ class LandingColumn:
 
     ``sometimes_object`` marks a key that is an object in some records (other
     columns come from paths below it); only then must the extraction skip
-    records where the value is an object. ``beyond_bigint`` marks integers that
-    need more than 64 bits.
+    records where the value is an object. ``spelled`` marks text with numbers
+    that are kept as they were written, from the record's second reading.
     """
 
     name: str
-    data_type: str
+    spark_type: str
     paths: tuple[tuple[str, ...], ...]
     sometimes_object: bool = False
-    beyond_bigint: bool = False
-
-    @property
-    def spark_type(self) -> str:
-        return {"bigint": "decimal(38,0)" if self.beyond_bigint else "bigint", "double": "double", "boolean": "boolean",
-                "array": "array<string>"}.get(self.data_type, "string")
+    spelled: bool = False
 
-    def expr(self, record: str = "record"):
+    def expr(self, record: str = "record", respelled: str = "respelled") -> Column:
         """Value of this column for a record: the first of its key paths that is present."""
-        vals = []
-        for p in self.paths:
-            if self.sometimes_object:
-                raw = F.try_variant_get(F.col(record), json_path(list(p)), "variant")
-                # a key that is an object in this record feeds its leaves, not this column
-                v = F.when(~F.schema_of_variant(raw).startswith("OBJECT<"),
-                           F.try_variant_get(raw, "$", self.spark_type))
-            else:
-                v = F.try_variant_get(F.col(record), json_path(list(p)), self.spark_type)
-            vals.append(v)
-        return (vals[0] if len(vals) == 1 else F.coalesce(*vals)).alias(self.name)
+        found = []
+        if self.spelled:
+            for path in self.paths:
+                text = self.value(respelled, path)
+                unmark = lambda x: F.regexp_replace(F.regexp_replace(x, f'"{NUMBER}([^"]*)"', "$1"), f"^{NUMBER}", "")
+                found.append(F.transform(text, unmark) if self.spark_type.startswith("array") else unmark(text))
+        found += [self.value(record, path) for path in self.paths]
+        return F.coalesce(*found).alias(self.name)
+
+    def value(self, record: str, path: tuple[str, ...]) -> Column:
+        if not self.sometimes_object:
+            return F.try_variant_get(F.col(record), json_path(list(path)), self.spark_type)
+        raw = F.try_variant_get(F.col(record), json_path(list(path)), "variant")
+        # a key that is an object in this record feeds its leaves, not this column
+        return F.when(~F.schema_of_variant(raw).startswith("OBJECT<"), F.try_variant_get(raw, "$", self.spark_type))
 
 
-def landing_columns(types: DataFrame, keep_all_null: bool = False) -> dict[str, list[LandingColumn]]:
-    """Collect per-table landing schemas from :func:`column_types` output (grouped by table_name).
+@dataclass(frozen=True)
+class LandingSchema:
+    """Columns of a table's records on the days that share them, or on all days if none is named."""
 
-    This is schema metadata, one row per (table, column), never row data.
-    Columns null in every record are dropped unless ``keep_all_null``.
+    table: str
+    days: tuple[_dt.date, ...]
+    columns: tuple[LandingColumn, ...]
+
+
+def landing_schemas(stats: DataFrame) -> list[LandingSchema]:
+    """Landing schemas from :func:`column_stats` grouped by table_name and, if wanted, run_day.
+
+    With run_day each day's types come from its own records alone, else a table's
+    from all of them. A column null in every record is dropped. Only schemas reach
+    the driver, one per table and variety, with the days that have it.
+    """
+    if "run_day" not in stats.columns:
+        stats = stats.withColumn("run_day", F.lit(None).cast("date"))
+    kind = data_type()
+    spark_type = (F.when((kind == "bigint") & F.col("big"), "decimal(38,0)").when(kind == "array", "array<string>").otherwise(kind))
+    own = F.struct("column", spark_type.alias("type"), "paths", (F.col("spelled") & kind.isin("string", "array")).alias("spelled"),
+                   (F.col("non_null") > 0).alias("filled"))
+    days = stats.where("table_name is not null").groupBy("table_name", "run_day").agg(F.array_sort(F.collect_list(own)).alias("all"))
+    below = lambda p: F.exists(F.flatten("all.paths"), lambda q: (F.size(q) > F.size(p)) & (F.slice(q, 1, F.size(p)) == p))
+    columns = F.transform(F.filter("all", lambda c: c["filled"]), lambda c: F.struct(
+        c["column"], c["type"], c["paths"], F.exists(c["paths"], below), c["spelled"]))
+    days = days.select("table_name", "run_day", columns.alias("columns")).where(F.size("columns") > 0)
+    found = []
+    for row in days.groupBy("table_name", "columns").agg(F.sort_array(F.collect_list("run_day")).alias("days")).collect():
+        columns = [LandingColumn(name, kind, tuple(map(tuple, paths)), *flags) for name, kind, paths, *flags in row["columns"]]
+        found.append(LandingSchema(row["table_name"], tuple(row["days"]), tuple(columns)))
+    return sorted(found, key=lambda s: (s.table, s.days))
+
+
+def with_spelling(records: DataFrame, keys: list[str], columns: tuple[LandingColumn, ...]) -> DataFrame:
+    """Add ``respelled``: records with numbers in text columns once more, from bodies whose numbers are kept as text.
+
+    Only batches with a number that can be written in several ways are parsed again.
     """
-    rows = types.select("table_name", "column", "data_type", "non_null", "paths", "beyond_bigint").collect()
-    all_paths: dict[str, set[tuple[str, ...]]] = {}
-    for r in rows:
-        all_paths.setdefault(r["table_name"], set()).update(tuple(p) for p in r["paths"])
-    out: dict[str, list[LandingColumn]] = {}
-    for r in sorted(rows, key=lambda r: (r["table_name"] or "", r["column"])):
-        if r["non_null"] == 0 and not keep_all_null:
-            continue
-        paths = tuple(tuple(p) for p in r["paths"])
-        deeper = any(len(q) > len(p) and q[:len(p)] == p
-                     for p in paths for q in all_paths[r["table_name"]])
-        out.setdefault(r["table_name"], []).append(
-            LandingColumn(r["column"], r["data_type"], paths, deeper, r["beyond_bigint"]))
-    return out
+    paths = [json_path(list(path)) for c in columns if c.spelled for path in c.paths]
+    kinds = F.concat_ws(" ", *[F.schema_of_variant(F.try_variant_get(F.col("record"), p, "variant")) for p in paths])
+    odd = records.where(kinds.rlike("DECIMAL|DOUBLE|FLOAT|ARRAY")).select(*keys).distinct()
+    bodies = records.where("record_index = 0").join(odd, keys, "left_semi")
+    again = parse_batches(bodies.select(*keys, spelled_body(F.col("body")).alias("body"))).select(
+        *keys, "record_index", F.col("record").alias("respelled"))
+    return records.join(again, [*keys, "record_index"], "left")

@@ -52,11 +52,11 @@ def flat_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return flat_clean(df).drop(*DELIVERY_COLUMNS)
 
 
-def land_dump(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+def land_dump(spark: SparkSession, data_dir: str, root: str) -> list[landing.LandedFile]:
     """Land every valid run date's flat records in one append-only write job.
 
     Rows whose run date names no real date are rejected before the write.
-    Returns (day, directory) for each day directory written.
+    Returns the files written.
     """
     return landing.land_by_day(flat_batches(spark, data_dir), "run_day", root, SYSTEM, TABLE)
 

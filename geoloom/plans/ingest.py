@@ -13,6 +13,8 @@ import datetime as _dt
 import logging
 import uuid
 from collections.abc import Callable
+from dataclasses import dataclass
+from multiprocessing.pool import ThreadPool
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,20 +23,16 @@ from geoloom.functions.dates import parse_run_date, spellings, to_run_date
 from geoloom.functions.json import integer_field, top_level_keys
 from geoloom.operators.batches import (
     MALFORMED_SHAPES,
-    batch_records,
+    LandingSchema,
     batch_verdicts,
     collisions,
-    leaf_depth,
     column_stats,
-    column_types,
-    landing_columns,
-    parse_bodies,
-    record_leaves,
-    types_from_stats,
-    verdicts_from_stats,
+    data_type,
+    landing_schemas,
+    parse_batches,
+    with_spelling,
 )
-from geoloom.operators.columns import distinct_rows
-from geoloom.session import new_run_root, shared_dir
+from geoloom.session import new_run_root, path_exists, shared_dir
 from geoloom.sinks import landing
 from geoloom.sources.rest import (
     DEFAULT_POLICY,
@@ -50,9 +48,9 @@ from geoloom.sources.tables import endpoints, fetches
 log = logging.getLogger(__name__)
 
 SYSTEM = "geo"
-#: Name of the day column beside a record's own columns, which clean names never equal.
-LANDING_DAY = "run day"
 KEYS = ["fetch_id"]
+#: Landing jobs that run side by side; each writes the days of a table that share a schema.
+WRITES_AT_ONCE = 4
 
 
 # --- bodies of single fetches -------------------------------------------------
@@ -82,46 +80,11 @@ def ok_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("fetch_id", "endpoint_id", "run_date", "body"))
 
 
-class Batches:
-    """Parsed bodies with their records, leaves and verdicts, computed lazily once."""
-
-    def __init__(self, bodies: DataFrame, extra: list[str] | None = None):
-        self.keys = KEYS
-        self.extra = extra or []
-        # nothing is cached: parsing again is cheaper than caching variants, and
-        # branches of one plan share the spread exchange
-        self.bodies = spread(bodies)
-        self.parsed = parse_bodies(self.bodies)
-        self.records = batch_records(self.parsed, self.keys + self.extra)
-        self._leaves: DataFrame | None = None
-        self._stats: DataFrame | None = None
-
-    @property
-    def leaves(self) -> DataFrame:
-        """Leaves of every record; sizing their depth runs one job, on first use only."""
-        if self._leaves is None:
-            depth = leaf_depth(self.records, self.keys)
-            self._leaves = record_leaves(self.records, self.keys + self.extra, depth)
-        return self._leaves
-
-    @property
-    def leaf_meta(self) -> DataFrame:
-        """Leaf metadata without the variant values."""
-        return self.leaves.drop("value")
-
-    @property
-    def stats(self) -> DataFrame:
-        """Per batch and column statistics, checkpointed once; feeds verdicts and landing schemas."""
-        if self._stats is None:
-            self._stats = column_stats(self.leaf_meta, self.keys + self.extra).checkpoint(eager=True)
-        return self._stats
-
-    def verdicts_via_stats(self) -> DataFrame:
-        return verdicts_from_stats(self.parsed, self.records.drop(*self.extra), self.stats, self.keys)
-
-    def verdicts(self) -> DataFrame:
-        return batch_verdicts(self.parsed, self.records.drop(*self.extra),
-                              self.leaf_meta.drop(*self.extra), self.keys)
+def checked_bodies(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    """Verdict of every fetched ok batch, stored under ``root`` with the names of offending columns."""
+    bodies = ok_bodies(spark, data_dir).select("fetch_id", "body")
+    batch_verdicts(parse_batches(spread(bodies)), KEYS).write.parquet(f"{root}/verdicts")
+    return spark.read.parquet(f"{root}/verdicts")
 
 
 def json_records_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,31 +95,29 @@ def json_records_query(spark: SparkSession, data_dir: str) -> DataFrame:
     fetch_id and reason under the run's ``rejected`` folder.
     """
     root = new_run_root(spark, "records")
-    rejected_bodies(spark, data_dir).write.mode("errorifexists").parquet(f"{root}/rejected")
-    b = Batches(ok_bodies(spark, data_dir))
-    return b.records.select(
-        "fetch_id", F.col("record_index").cast("int"),
-        integer_field(F.col("record"), "id").alias("record_id"),
-        F.size(top_level_keys(F.col("record"))).alias("n_keys"))
-
-
-def rejected_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bodies that give no records because they are not records: fetch_id and reason."""
-    p = parse_bodies(ok_bodies(spark, data_dir))
-    return p.where(F.col("shape").isin(*MALFORMED_SHAPES)).select("fetch_id", F.col("shape").alias("reason"))
+    parsed = parse_batches(spread(ok_bodies(spark, data_dir).select("fetch_id", "body")))
+    parsed.select("fetch_id", "shape", F.col("record_index").cast("int"),
+                  integer_field(F.col("record"), "id").alias("record_id"),
+                  F.size(top_level_keys(F.col("record"))).alias("n_keys")).write.parquet(f"{root}/records")
+    stored = spark.read.parquet(f"{root}/records")
+    stored.where(F.col("shape").isin(*MALFORMED_SHAPES)).select("fetch_id", F.col("shape").alias("reason")).write.parquet(
+        f"{root}/rejected")
+    return stored.where("record_index is not null").drop("shape")
 
 
 def validate_batch_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Verdict, record count and column count of every fetched ok batch."""
-    v = Batches(ok_bodies(spark, data_dir)).verdicts()
-    return v.select("fetch_id", "verdict", "n_rows", "n_columns")
+    """Verdict, record count and column count of every fetched ok batch.
+
+    The run's ``verdicts`` folder also names the colliding or dotted columns of each rejected batch.
+    """
+    checked = checked_bodies(spark, data_dir, new_run_root(spark, "checked"))
+    return checked.select("fetch_id", "verdict", "n_rows", "n_columns")
 
 
 def column_name_collisions_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records whose key paths collide after flattening and cleaning."""
-    b = Batches(ok_bodies(spark, data_dir))
-    c = collisions(b.leaf_meta, b.keys)
-    return c.select("fetch_id", F.col("record_index").cast("int"), "column", "key_paths")
+    parsed = parse_batches(spread(ok_bodies(spark, data_dir).select("fetch_id", "body")))
+    return collisions(parsed, KEYS).withColumn("record_index", F.col("record_index").cast("int"))
 
 
 def _with_tables(spark: SparkSession, data_dir: str, df: DataFrame) -> DataFrame:
@@ -167,11 +128,8 @@ def _with_tables(spark: SparkSession, data_dir: str, df: DataFrame) -> DataFrame
 
 def infer_records_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Union schema of every landing table over all fetched records: type and fill per column."""
-    b = Batches(_with_tables(spark, data_dir, ok_bodies(spark, data_dir)), extra=["table_name"])
-    bad = collisions(b.leaf_meta.drop("table_name"), b.keys).select(*b.keys, "record_index").distinct()
-    leaves = b.leaf_meta.join(bad, b.keys + ["record_index"], "left_anti")
-    t = column_types(leaves, ["table_name"])
-    return t.select("table_name", "column", "data_type", "non_null")
+    parsed = parse_batches(_with_tables(spark, data_dir, spread(ok_bodies(spark, data_dir))).select("table_name", "body"))
+    return column_stats(parsed, ["table_name"]).select("table_name", "column", data_type().alias("data_type"), "non_null")
 
 
 def quarantine_bad_payloads(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
@@ -180,11 +138,9 @@ def quarantine_bad_payloads(spark: SparkSession, data_dir: str, root: str) -> Da
     Returns one row per quarantined body. Accepted bodies are not touched here;
     :func:`ingest` lands them.
     """
-    bodies = ok_bodies(spark, data_dir)
-    v = Batches(bodies).verdicts()
-    bad = (v.where(F.col("verdict") != "accepted")
-           .select("fetch_id", F.regexp_replace("verdict", "^rejected_", "").alias("reason")))
-    out = bodies.join(bad, "fetch_id")
+    bad = checked_bodies(spark, data_dir, f"{root}/{uuid.uuid4().hex}").where(F.col("verdict") != "accepted").select(
+        "fetch_id", F.regexp_replace("verdict", "^rejected_", "").alias("reason"))
+    out = ok_bodies(spark, data_dir).join(bad, "fetch_id")
     out.write.mode("append").partitionBy("reason").parquet(f"{root}/quarantine")
     q = spark.read.parquet(f"{root}/quarantine")
     return q.select("fetch_id", "endpoint_id", "run_date", "reason",
@@ -204,69 +160,93 @@ def endpoint_runs(spark: SparkSession, data_dir: str, *days: str | _dt.date) ->
     """Every endpoint run, or those of some days, with its table name, run day and final body.
 
     Runs never cross run dates, so the choice of days reaches the scan.
-
-    The replayed runs are stored in the shared folder, one directory per landing
-    table: they stand for the responses of the GETs, which are made once however
-    often they are read, and landing a table reads its own responses only.
     """
     attempts = fetches(spark, data_dir)
     if days:
         attempts = attempts.where(F.col("run_date").isin([s for d in days for s in spellings(to_run_date(d))]))
-    runs = replay_runs(attempts)
-    runs = _with_tables(spark, data_dir, runs).withColumn("run_day", parse_run_date(F.col("run_date")))
-    stored = new_run_root(spark, "responses")
-    runs.write.partitionBy("table_name").parquet(stored)
-    return spark.read.schema(runs.schema).parquet(stored)
-
-
-def run_outcomes(runs: DataFrame) -> tuple[DataFrame, Batches]:
-    """Outcome of every run, first match: invalid_run_date, http_error, empty, malformed,
-    name_collision, landed. Returns (outcomes, batches of the ok runs)."""
-    ok = runs.where(F.col("ok") & F.col("run_day").isNotNull()).select(
-        "fetch_id", "endpoint_id", "run_date", "run_no", "table_name", "run_day", "body")
-    b = Batches(ok, extra=["table_name", "run_day"])
-    v = b.verdicts_via_stats().select("fetch_id", "shape", "n_rows", "n_leaves", "verdict")
-    j = runs.join(v, "fetch_id", "left")
+    return _with_tables(spark, data_dir, replay_runs(attempts)).withColumn("run_day", parse_run_date(F.col("run_date")))
+
+
+@dataclass
+class Batches:
+    """Endpoint runs whose bodies were parsed once and stored.
+
+    ``records`` has one row per record, or one for a run without records, and lies in
+    one directory per landing table, so landing a table reads its own records only.
+    ``outcomes`` has one row per run.
+    """
+
+    records: DataFrame
+    outcomes: DataFrame
+
+    def on(self, outcomes: DataFrame) -> Batches:
+        """The same records with only some of the runs to land."""
+        return Batches(self.records, outcomes)
+
+
+def parse_runs(runs: DataFrame) -> Batches:
+    """Parse and store the responses of endpoint runs, and work out each run's outcome.
+
+    Outcomes, first match: invalid_run_date, http_error, empty, malformed,
+    name_collision, landed. The stored records stand for the responses of the GETs,
+    which are thus made once however often they are read.
+    """
+    spark, stored = runs.sparkSession, new_run_root(runs.sparkSession, "responses")
+    usable = F.col("ok") & F.col("run_day").isNotNull()
+    parsed = parse_batches(spread(runs.withColumn("body", F.when(usable, F.col("body")))))
+    parsed.write.partitionBy("table_name").parquet(stored)
+    records = spark.read.schema(parsed.schema).parquet(stored)
+    keys = ["fetch_id", "endpoint_id", "run_date", "run_no", "table_name", "run_day", "attempts", "ok"]
     outcome = (
         F.when(F.col("run_day").isNull(), F.lit("invalid_run_date"))
         .when(~F.col("ok"), F.lit("http_error"))
-        .when((F.col("shape") == "empty") | (~F.col("shape").isin(*MALFORMED_SHAPES)
-                                             & (F.col("n_leaves") == 0)), F.lit("empty"))
         .when(F.col("shape").isin(*MALFORMED_SHAPES), F.lit("malformed"))
+        .when(F.col("n_leaves") == 0, F.lit("empty"))
         .when(F.col("verdict") == "rejected_collision", F.lit("name_collision"))
         .when(F.col("verdict") == "accepted", F.lit("landed"))
         .otherwise(F.lit("empty"))
     )
-    out = j.select(
-        "endpoint_id", "run_date", "run_no", "table_name", outcome.alias("outcome"),
-        "attempts", F.when(outcome == "landed", F.col("n_rows")).otherwise(F.lit(0)).cast("long")
-        .alias("rows_landed"), "fetch_id", "run_day")
-    return out, b
+    outcomes = batch_verdicts(records, keys).select(
+        "endpoint_id", "run_date", "run_no", "table_name", outcome.alias("outcome"), "attempts",
+        F.when(outcome == "landed", F.col("n_rows")).otherwise(F.lit(0)).cast("long").alias("rows_landed"),
+        "fetch_id", "run_day", F.when(outcome == "name_collision", F.col("offending")).alias("offending"))
+    return Batches(records, outcomes.checkpoint(eager=True))
 
 
-def land_accepted(b: Batches, outcomes: DataFrame, root: str) -> dict[str, Exception | None]:
-    """Land the records of every landed run, one append job per landing table.
+def land_accepted(batches: Batches, root: str, each_day: bool = True) -> dict[str, Exception | None]:
+    """Land the records of every landed run.
 
-    Each table's columns are the union of its landed leaves, typed by the
-    widening rules; a column null in every record is not written. A table that
-    fails does not stop the others. Returns each table with its error, if any.
+    With ``each_day`` each day has the column types of its own records, and days of
+    a table that share a schema are written together; else a table is written in one
+    job under the types of all its records. A column null in every record is not
+    written. A table that fails does not stop the others. Returns each table with its
+    error, if any.
     """
-    landed = outcomes.where(F.col("outcome") == "landed").select("fetch_id")
-    stats = b.stats.join(landed, "fetch_id", "left_semi")
-    schemas = landing_columns(types_from_stats(stats, ["table_name"]))
-    records = b.records.join(landed, "fetch_id", "left_semi")
-    done: dict[str, Exception | None] = {}
-    for table, cols in schemas.items():
-        if table is None:
-            continue
+    landed = batches.outcomes.where(F.col("outcome") == "landed").select("fetch_id")
+    records = batches.records.where("record_index is not null").join(landed, "fetch_id", "left_semi")
+
+    def land(schema: LandingSchema) -> None:
+        rows = records.where(F.col("table_name") == schema.table)
+        if schema.days:
+            rows = rows.where(F.col("run_day").isin(*schema.days))
+        if any(c.spelled for c in schema.columns):
+            rows = with_spelling(rows, KEYS, schema.columns)
+        columns = [c.expr() for c in schema.columns]
+        landing.land_by_day(rows.select(*columns, F.col("run_day").alias(landing.DAY)), landing.DAY, root, SYSTEM, schema.table)
+
+    def attempt(schema: LandingSchema) -> Exception | None:
         try:
-            rows = records.where(F.col("table_name") == table).select(
-                *[c.expr() for c in cols], F.col("run_day").alias(LANDING_DAY))
-            landing.land_by_day(rows, LANDING_DAY, root, SYSTEM, table)
-            done[table] = None
+            land(schema)
         except Exception as error:
-            log.exception("landing %s failed", table)
-            done[table] = error
+            log.exception("landing %s failed", schema.table)
+            return error
+        return None
+
+    done: dict[str, Exception | None] = {}
+    schemas = landing_schemas(column_stats(records, ["table_name", "run_day"] if each_day else ["table_name"]))
+    with ThreadPool(WRITES_AT_ONCE) as pool:
+        for schema, error in zip(schemas, pool.map(attempt, schemas), strict=True):
+            done[schema.table] = done.get(schema.table) or error
     return done
 
 
@@ -287,10 +267,9 @@ def ingest(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
 
 def land_runs(runs: DataFrame, root: str) -> DataFrame:
     """Land the accepted bodies of endpoint runs; one row per run with its outcome."""
-    outcomes, b = run_outcomes(runs)
-    outcomes = outcomes.checkpoint(eager=True)
-    raise_failures(land_accepted(b, outcomes, root))
-    return outcomes
+    batches = parse_runs(runs)
+    raise_failures(land_accepted(batches, root, each_day=False))
+    return batches.outcomes
 
 
 def ingest_live(targets: DataFrame, run_date: str | _dt.date, root: str,
@@ -330,36 +309,35 @@ def ingest_endpoints_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- daily refresh ---------------------------------------------------------------
 
-def refresh_day(spark: SparkSession, runs: DataFrame, outcomes: DataFrame, b: Batches,
-                root: str, day: str | _dt.date, publish: bool = True) -> DataFrame:
+def refresh_day(batches: Batches, root: str, day: str | _dt.date) -> DataFrame:
     """Take one run date's landed batches through landing, raw and bronze, per table.
 
     Returns table_name, ingestion_date, landed_batches, raw_rows, bronze_rows
     and bronze_columns. Each table is refreshed on its own, so one table's
     failure does not stop the others: it is logged, and its counts are null.
     """
-    d = to_run_date(day)
-    day_out = outcomes.where((F.col("outcome") == "landed") & (F.col("run_day") == F.lit(d)))
-    done = land_accepted(b, day_out, root)
-    batches = {r["table_name"]: r["n"] for r in
-               day_out.groupBy("table_name").agg(F.count(F.lit(1)).alias("n")).collect()}
+    spark, d = batches.records.sparkSession, to_run_date(day)
+    for namespace in ("raw", "bronze"):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
+    day_out = batches.outcomes.where((F.col("outcome") == "landed") & (F.col("run_day") == F.lit(d)))
+    done = land_accepted(batches.on(day_out), root)
+    counts = {r["table_name"]: r["n"] for r in
+              day_out.groupBy("table_name").agg(F.count(F.lit(1)).alias("n")).collect()}
     rows = []
     for table in sorted(done):
         if done[table]:
-            rows.append((table, d, int(batches.get(table, 0)), None, None, None))
+            rows.append((table, d, int(counts.get(table, 0)), None, None, None))
             continue
         try:
             directory = landing.day_directory(root, SYSTEM, table, d)
             raw = landing.register_raw_table(spark, directory, table)
             bronze = landing.bronze_snapshot(raw, d)
-            if publish:
-                version = landing.replace_snapshot(bronze, root, table)
-                bronze = spark.read.parquet(version)
-            rows.append((table, d, int(batches.get(table, 0)), raw.count(), bronze.count(),
+            bronze = spark.read.parquet(landing.replace_snapshot(bronze, root, table))
+            rows.append((table, d, int(counts.get(table, 0)), raw.count(), bronze.count(),
                          sorted(bronze.columns)))
         except Exception:
             log.exception("refreshing %s failed", table)
-            rows.append((table, d, int(batches.get(table, 0)), None, None, None))
+            rows.append((table, d, int(counts.get(table, 0)), None, None, None))
     schema = ("table_name string, ingestion_date date, landed_batches bigint, raw_rows bigint, "
               "bronze_rows bigint, bronze_columns array<string>")
     return spark.createDataFrame(rows, schema)
@@ -367,12 +345,8 @@ def refresh_day(spark: SparkSession, runs: DataFrame, outcomes: DataFrame, b: Ba
 
 def refresh_tables(spark: SparkSession, data_dir: str, root: str,
                    day: str | _dt.date = "2025-10-15") -> DataFrame:
-    runs = endpoint_runs(spark, data_dir, day)
-    outcomes, b = run_outcomes(runs)
-    outcomes = outcomes.checkpoint(eager=True)
-    for ns in ("raw", "bronze"):
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {ns}")
-    return refresh_day(spark, runs, outcomes, b, root, day)
+    """Refresh every landing table for one run date (see :func:`refresh_day`)."""
+    return refresh_day(parse_runs(endpoint_runs(spark, data_dir, day)), root, day)
 
 
 def refresh_tables_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -398,60 +372,63 @@ def states_bronze_frame(spark: SparkSession) -> DataFrame:
                     *[c for c in t.columns if c not in STATE_COLUMNS])
 
 
+PROGRESS = "table_name string, run_date date, landed_batches bigint, raw_rows bigint, bronze_rows bigint"
+
+
 def catch_up(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     """Refresh every valid run date, oldest first; bronze keeps only each table's last date.
 
-    All pending dates of a table land in one append job, one day directory
-    each, in a folder of this run; once the job is done, each directory moves to
-    its place whole. A table's days with landed files are thus its finished dates,
-    and a rerun after a stop lands only the others, publishes bronze and reports every date.
-    Per-date counts come from one aggregation over the landing root and never
-    depend on other dates. Returns table_name, run_date, landed_batches,
-    raw_rows, bronze_rows.
+    ``<root>/progress`` logs each finished date: one row per refreshed table, and one
+    without a table that closes the date. Finished dates are taken out before any
+    body is read, so a run with nothing new only reads the log. Days land in a folder
+    of this run and move to their place whole, so after a stop the landed days of
+    unfinished dates are kept and the others land. Every date has the column types of
+    its own records, and counts that don't depend on other dates. Returns
+    table_name, run_date, landed_batches, raw_rows and bronze_rows.
     """
-    runs = endpoint_runs(spark, data_dir)
-    outcomes, b = run_outcomes(runs)
-    outcomes = outcomes.checkpoint(eager=True)
-    landed = outcomes.where(F.col("outcome") == "landed")
-    tables = sorted(r[0] for r in landed.where("table_name is not null").select("table_name").distinct().collect())
-    finished = [(t, d) for t in tables for d in landing.landed_days(spark, root, SYSTEM, t)]
-    pending = landed.join(spark.createDataFrame(finished, "table_name string, run_day date"), ["table_name", "run_day"], "left_anti")
-    for ns in ("raw", "bronze"):
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {ns}")
+    log_dir = f"{root.rstrip('/')}/progress"
+    progress = lambda: spark.read.schema(PROGRESS).parquet(log_dir).dropDuplicates(["table_name", "run_date"])
+    days = fetches(spark, data_dir).select(parse_run_date(F.col("run_date")).alias("run_date")).where("run_date is not null").distinct()
+    if path_exists(spark, log_dir):
+        days = days.join(progress().where("table_name is null"), "run_date", "left_anti")
+    if pending := sorted(r["run_date"] for r in days.collect()):
+        refreshed, failed = refresh_days(parse_runs(endpoint_runs(spark, data_dir, *pending)), root)
+        closed = [] if failed else [(None, day, None, None, None) for day in pending]
+        spark.createDataFrame(refreshed + closed, PROGRESS).coalesce(1).write.mode("append").parquet(log_dir)
+        raise_failures(failed)
+    return progress().where("table_name is not null")
+
+
+def refresh_days(batches: Batches, root: str) -> tuple[list[tuple], dict[str, Exception | None]]:
+    """Land all days of the batches and publish each table's last one; progress rows, and tables with errors."""
+    spark = batches.records.sparkSession
+    for namespace in ("raw", "bronze"):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
+    landed = batches.outcomes.where((F.col("outcome") == "landed") & F.col("table_name").isNotNull())
+    # one row per table and day, never a row of data
+    counts = {(r["table_name"], r["run_day"]): r["count"] for r in landed.groupBy("table_name", "run_day").count().collect()}
+    tables = sorted({table for table, _ in counts})
+    there = [(t, day) for t in tables for day in landing.landed_days(spark, root, SYSTEM, t)]
     staged = f"{root.rstrip('/')}/unfinished/{uuid.uuid4().hex}"
-    failed = land_accepted(b, pending, staged)
-    for table in [t for t, error in failed.items() if not error]:
+    new = landed.join(spark.createDataFrame(there, "table_name string, run_day date"), ["table_name", "run_day"], "left_anti")
+    failed = {t: error for t, error in land_accepted(batches.on(new), staged).items() if error}
+    refreshed = []
+    for table in [t for t in tables if t not in failed]:
         try:
             landing.move_days(spark, staged, root, SYSTEM, table)
+            days = sorted(day for t, day in counts if t == table)
+            for rows in landing.read_days(spark, root, SYSTEM, table, days):
+                day = F.col(f"`{landing.DAY}`").alias("run_date")
+                copies = rows.groupBy(*[F.col(f"`{c}`") for c in rows.columns]).agg(F.count(F.lit(1)).alias("copies in raw"))
+                for r in copies.groupBy(day).agg(F.sum("copies in raw").alias("raw"), F.count(F.lit(1)).alias("bronze")).collect():
+                    refreshed.append((table, r["run_date"], counts[table, r["run_date"]], r["raw"], r["bronze"]))
+            last = landing.landed_days(spark, root, SYSTEM, table)[-1]
+            raw = landing.register_raw_table(spark, landing.day_directory(root, SYSTEM, table, last), table)
+            landing.replace_snapshot(landing.bronze_snapshot(raw, last), root, table)
         except Exception as error:
-            log.exception("landing %s failed", table)
+            log.exception("refreshing %s failed", table)
             failed[table] = error
-
-    batches = landed.groupBy("table_name", "run_day").agg(F.count(F.lit(1)).alias("landed_batches"))
-    stats = []
-    for table in tables:
-        if not (days := landing.landed_days(spark, root, SYSTEM, table)):
-            continue
-        rows = landing.read_drifting(spark, landing.table_root(root, SYSTEM, table), LANDING_DAY)
-        day = F.col(f"`{LANDING_DAY}`").alias("run_date")
-        raw = rows.groupBy(day).agg(F.count(F.lit(1)).alias("raw_rows"))
-        bronze = distinct_rows(rows).groupBy(day).agg(F.count(F.lit(1)).alias("bronze_rows"))
-        stats.append(raw.join(bronze, "run_date").withColumn("table_name", F.lit(table)))
-        last = days[-1]
-        last_dir = landing.day_directory(root, SYSTEM, table, last)
-        raw_last = landing.register_raw_table(spark, last_dir, table)
-        landing.replace_snapshot(landing.bronze_snapshot(raw_last, last), root, table)
-    raise_failures(failed)
-    if not stats:
-        return spark.createDataFrame([], "table_name string, run_date date, landed_batches bigint, "
-                                         "raw_rows bigint, bronze_rows bigint")
-    from functools import reduce
-
-    allstats = reduce(lambda x, y: x.unionByName(y), stats)
-    return allstats.join(batches.withColumnRenamed("run_day", "run_date"),
-                         ["table_name", "run_date"], "left").select(
-        "table_name", "run_date", F.coalesce("landed_batches", F.lit(0)).alias("landed_batches"),
-        "raw_rows", "bronze_rows")
+    return refreshed, failed
 
 
 def daily_refresh_all_dates_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,10 +18,11 @@ write leaves the old snapshot readable.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import re
 import time
 import uuid
-from functools import reduce
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,10 @@ from pyspark.sql import types as T
 from geoloom.functions.dates import day_parts, to_run_date
 
 PARTS = ("year", "month", "day")
+#: Name of the day column on the way to the files, which clean names never equal.
+DAY = "run day"
+#: Rows of a landed file; flat feed records take 50 to 100 bytes each when compressed.
+ROWS_PER_FILE = 1_500_000
 
 
 def _ident(name: str) -> str:
@@ -73,6 +78,19 @@ def move_days(spark: SparkSession, staged: str, root: str, system: str, table: s
                     raise OSError(f"could not move {old} to {new}")
 
 
+@dataclass(frozen=True)
+class LandedFile:
+    """A file that one landing call wrote, and the day it holds."""
+
+    day: _dt.date
+    path: str
+
+
+def schema_tag(schema: T.StructType) -> str:
+    """Short name of a schema's columns and types, which is part of the names of landed files."""
+    return hashlib.sha1("\n".join(f"{f.name} {f.dataType.simpleString()}" for f in schema).encode()).hexdigest()[:12]
+
+
 def land_batch(df: DataFrame, root: str, system: str, table: str,
                run_date: str | _dt.date) -> str:
     """Append one validated batch under its zero-padded day directory; return the directory.
@@ -84,38 +102,42 @@ def land_batch(df: DataFrame, root: str, system: str, table: str,
 
     day = to_run_date(run_date)
     check_batch(df)
-    directory = day_directory(root, system, table, day)
-    df.write.mode("append").option("compression", "snappy").parquet(directory)
-    return directory
+    land_by_day(df.withColumn(DAY, F.lit(day)), DAY, root, system, table)
+    return day_directory(root, system, table, day)
 
 
-def land_by_day(df: DataFrame, day_col: str, root: str, system: str, table: str) -> DataFrame:
+def land_by_day(df: DataFrame, day_col: str, root: str, system: str, table: str, *,
+                rows_per_file: int = ROWS_PER_FILE) -> list[LandedFile]:
     """Append many batches in one write job, one batch per value of ``day_col`` (DATE).
 
     Rows whose day is null (no real run date) are rejected and not written.
-    Each day lands in its own zero-padded ``year=/month=/day=`` directory via
-    ``partitionBy``; the day column itself is not stored in the files. Payload
-    columns of the same names would be lost that way, so their days are written
-    one after another. Returns the (day, directory) pairs that are landed.
+    Rows are counted per day first, so each day gets as many files as its rows
+    need, however many tasks read them. The job writes to a folder of its own;
+    its files then move to their day directories, each in one step, under names
+    that tell their schema. The day column itself is not stored in the files.
+    Returns the files that this call landed.
     """
-    payload = [c for c in df.columns if c != day_col]
-    valid = df.where(F.col(day_col).isNotNull())
-    base = table_root(root, system, table)
     spark = df.sparkSession
-    if {c.lower() for c in payload} & {*PARTS}:
-        for (day,) in valid.select(day_col).distinct().collect():
-            rows = valid.where(F.col(day_col) == F.lit(day)).drop(day_col)
-            rows.write.mode("append").option("compression", "snappy").parquet(day_directory(root, system, table, day))
-    else:
-        out = valid.select(
-            *[F.col(_ident(c)) for c in payload],
-            F.date_format(day_col, "yyyy").alias("year"),
-            F.date_format(day_col, "MM").alias("month"),
-            F.date_format(day_col, "dd").alias("day"),
-        )
-        out.write.mode("append").option("compression", "snappy").partitionBy(*PARTS).parquet(base)
-    days = [(d, day_directory(root, system, table, d)) for d in landed_days(spark, root, system, table)]
-    return spark.createDataFrame(days, "day date, directory string")
+    rows = df.where(F.col(_ident(day_col)).isNotNull()).withColumnRenamed(day_col, DAY)
+    payload = [F.col(_ident(c)) for c in rows.columns if c != DAY]
+    # one row per day: bounded by the calendar, not by the data
+    files = F.broadcast(rows.groupBy(DAY).agg(F.ceil(F.count(F.lit(1)) / rows_per_file).alias("files of day")))
+    part = F.pmod(F.xxhash64(*payload), F.col("files of day"))
+    staged = f"{root.rstrip('/')}/unfinished/{uuid.uuid4().hex}"
+    (rows.join(files, DAY).repartition(DAY, part).select(*payload, DAY)
+     .write.option("compression", "snappy").partitionBy(DAY).parquet(staged))
+    tag = schema_tag(rows.drop(DAY).schema)
+    fs, pattern = _fs(spark, f"{staged}/*/*.parquet")
+    landed = []
+    for status in fs.globStatus(pattern) or []:
+        source = status.getPath()
+        day = _dt.date.fromisoformat(source.getParent().getName()[-10:])
+        _, target = _fs(spark, f"{day_directory(root, system, table, day)}/{source.getName().split('.')[0]}.{tag}.snappy.parquet")
+        fs.mkdirs(target.getParent())
+        if not fs.rename(source, target):
+            raise OSError(f"could not move {source} to {target}")
+        landed.append(LandedFile(day, target.toString()))
+    return landed
 
 
 # --- reading landed days with schema drift ---------------------------------
@@ -144,55 +166,85 @@ def widen(a: T.DataType, b: T.DataType) -> T.DataType:
     return T.StringType()
 
 
-def _merged(schemas: list[T.StructType]) -> T.StructType:
-    fields: dict[str, T.DataType] = {}
-    for s in schemas:
-        for f in s.fields:
-            fields[f.name] = widen(fields[f.name], f.dataType) if f.name in fields else f.dataType
-    return T.StructType([T.StructField(n, t, True) for n, t in fields.items()])
+def schema_groups(spark: SparkSession, directory: str) -> list[tuple[str, T.StructType]]:
+    """Landed files of a directory in groups that agree on types: a path pattern and the schema of each.
 
+    Landed names tell which files share a schema; files of other writers are groups of
+    their own. Footers are read by executors, one job per group.
+    """
+    fs, pattern = _fs(spark, f"{directory}/*.parquet")
+    found = {}
+    for status in fs.globStatus(pattern) or []:
+        path = status.getPath()
+        tag = re.fullmatch(r"[^.]+\.([0-9a-f]{12})\.snappy\.parquet", path.getName())
+        found[f"{directory}/*.{tag[1]}.snappy.parquet" if tag else path.toString()] = None
+    return [(group, spark.read.parquet(group).schema) for group in found]
 
-def _day_of_file() -> Column:
-    """The day that a landed file's directory names."""
-    part = lambda name: F.regexp_extract("_metadata.file_path", rf"/{name}=(\d+)/", 1).cast("int")
-    return F.make_date(*map(part, PARTS))
 
+def _conflict(error: Exception) -> bool:
+    return "MERGE" in str(error).upper()
 
-def read_drifting(spark: SparkSession, directory: str, day_col: str | None = None) -> DataFrame:
-    """All rows of all Parquet files in a directory, read by column name.
 
-    ``day_col`` names a column for the day of each row's landing directory,
-    which takes the place of the directory's own year, month and day.
+def _common_types(groups: list[tuple[str, T.StructType]]) -> T.StructType:
+    """Every column of the groups, with a type that holds the values of all of them."""
+    types: dict[str, T.DataType] = {}
+    for _, schema in groups:
+        for f in schema:
+            types[f.name] = widen(types[f.name], f.dataType) if f.name in types else f.dataType
+    return T.StructType([T.StructField(n, t) for n, t in types.items()])
+
+
+def _casts(schema: T.StructType, common: T.StructType) -> str:
+    """SQL that brings rows of one schema to the common one."""
+    value = lambda name: _ident(name) if name in schema.names else "NULL"
+    return ", ".join(f"CAST({value(t.name)} AS {t.dataType.simpleString()}) AS {_ident(t.name)}" for t in common)
+
+
+def _union(groups: list[tuple[str, T.StructType]]) -> str:
+    """Query over the files of all groups under their common types."""
+    common = _common_types(groups)
+    return " UNION ALL ".join(f"SELECT {_casts(schema, common)} FROM parquet.`{path}`" for path, schema in groups)
+
+
+def read_drifting(spark: SparkSession, directory: str) -> DataFrame:
+    """All rows of all Parquet files in a directory, read by column name.
 
     Files may differ in columns: absent columns read as null, and a column that
     is bigint in one file and double in another reads as double. The fast path
-    is Spark's ``mergeSchema``; when types conflict, files are grouped by
-    schema, each group is read with its own schema, cast to the widened
-    schema and unioned, so every file is still read by executors.
+    is Spark's ``mergeSchema``; when types conflict, the files of each schema are
+    read together, cast to the widened schema and unioned.
     """
-    day = [_day_of_file().alias(day_col)] if day_col else []
-    options = {"recursiveFileLookup": str(day_col is not None).lower()}
     try:
-        df = spark.read.options(mergeSchema="true", **options).parquet(directory)
-        return df.select("*", *day) if day else df
-    except Exception as exc:
-        if "MERGE" not in str(exc).upper():
+        return spark.read.option("mergeSchema", "true").parquet(directory)
+    except Exception as error:
+        if not _conflict(error):
             raise
-    files = spark.read.options(**options).parquet(directory).inputFiles()
-    groups: dict[str, tuple[T.StructType, list[str]]] = {}
-    for f in files:
-        s = spark.read.parquet(f).schema
-        groups.setdefault(s.json(), (s, []))[1].append(f)
-    target = _merged([s for s, _ in groups.values()])
-    parts = []
-    for s, paths in groups.values():
-        part = spark.read.schema(s).parquet(*paths)
-        parts.append(part.select(*[
-            (F.col(_ident(f.name)) if f.name in s.fieldNames() else F.lit(None))
-            .cast(f.dataType).alias(f.name)
-            for f in target.fields
-        ], *day))
-    return reduce(lambda a, b: a.unionByName(b), parts)
+    return spark.sql(_union(schema_groups(spark, directory)))
+
+
+def _day_of_file() -> Column:
+    """The day that a landed file's directory names."""
+    part = lambda name: F.regexp_extract("_metadata.file_path", rf"/{name}=(\d+)/", 1).cast("int")
+    return F.make_date(*map(part, PARTS))
+
+
+def read_days(spark: SparkSession, root: str, system: str, table: str, days: list[_dt.date]) -> list[DataFrame]:
+    """Rows of landed days with their day in the column ``DAY``, one DataFrame for all days that share a schema.
+
+    A day's values thus keep its own types, whatever other days hold.
+    """
+    alike: dict[tuple[str, ...], list[_dt.date]] = {}
+    for day in days:
+        names = _files(spark, day_directory(root, system, table, day))
+        alike.setdefault(tuple(sorted({n.split(".")[-3] for n in names})), []).append(day)
+    found = []
+    for tags, own in alike.items():
+        directories = [day_directory(root, system, table, day) for day in own]
+        if len(tags) == 1:
+            found.append(spark.read.parquet(*directories).select("*", _day_of_file().alias(DAY)))
+        else:
+            found += [read_drifting(spark, d).withColumn(DAY, F.lit(day)) for d, day in zip(directories, own, strict=True)]
+    return found
 
 
 def _drop_any(spark: SparkSession, database: str, table: str) -> None:
@@ -213,7 +265,9 @@ def register_raw_table(spark: SparkSession, directory: str, table: str,
     the files agree on types the table is an external Parquet table read with
     ``mergeSchema``, so ``REFRESH TABLE`` picks up files appended after
     registration. When a column's type differs between files, the table is a
-    view that reads each file by name and casts it to the widened type.
+    view that reads the files of each schema by a pattern and casts them to the
+    widened types, so it shows files that are appended with any of those schemas;
+    one with yet another schema shows once the day is registered anew.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_ident(database)}")
     name = f"{_ident(database)}.{_ident(table)}"
@@ -223,22 +277,12 @@ def register_raw_table(spark: SparkSession, directory: str, table: str,
         spark.catalog.createTable(f"{database}.{table}", path=directory, source="parquet",
                                   schema=schema, mergeSchema="true")
         return spark.table(name)
-    except Exception as exc:
-        if "MERGE" not in str(exc).upper():
+    except Exception as error:
+        if not _conflict(error):
             raise
-    files = spark.read.parquet(directory).inputFiles()
-    schemas = {f: spark.read.parquet(f).schema for f in files}
-    target = _merged(list(schemas.values()))
-    selects = []
-    for f, s in schemas.items():
-        cols = ", ".join(
-            (f"CAST({_ident(t.name)} AS {t.dataType.simpleString()})" if t.name in s.fieldNames()
-             else f"CAST(NULL AS {t.dataType.simpleString()})") + f" AS {_ident(t.name)}"
-            for t in target.fields
-        )
-        selects.append(f"SELECT {cols} FROM parquet.`{f}`")
+    query = _union(schema_groups(spark, directory))
     _drop_any(spark, database, table)
-    spark.sql(f"CREATE VIEW {name} AS " + " UNION ALL ".join(selects))
+    spark.sql(f"CREATE VIEW {name} AS {query}")
     return spark.table(name)
 
 

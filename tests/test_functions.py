@@ -9,10 +9,6 @@ from geoloom.functions.dates import parse_date_parts, parse_run_date, spellings,
 from geoloom.functions.json import (
     allow_repeated_keys,
     body_shape,
-    explode_leaves,
-    explode_records,
-    leaf_kind,
-    object_depth,
     parse_body,
 )
 from geoloom.functions.mentions import letters_key, split_mention
@@ -88,22 +84,6 @@ def test_shapes(spark):
     assert got == SHAPES
 
 
-def test_records_and_leaves(spark):
-    bodies = ['[{"a":{"b":{"c":1}},"z":2}]', '{"id":1,"t":[{"K-1":1}],"e":{},"n":null}', "[{}]"]
-    df = spark.createDataFrame(list(enumerate(bodies)), "i int, body string")
-    recs = explode_records(df)
-    assert recs.count() == 3
-    leaves = explode_leaves(recs, 3).select("i", F.concat_ws(".", "path").alias("p")).collect()
-    got = sorted((r.i, r.p) for r in leaves)
-    assert got == [(0, "a.b.c"), (0, "z"), (1, "id"), (1, "n"), (1, "t")]
-
-
-def test_object_depth():
-    assert object_depth("OBJECT<a: OBJECT<b: BIGINT>, t: ARRAY<OBJECT<c: OBJECT<d: BIGINT>>>>") == 2
-    assert object_depth("OBJECT<`a>b`: OBJECT<c: OBJECT<d: BIGINT>>>") == 3
-    assert object_depth(None) == 0
-
-
 def test_body_must_be_one_document(spark):
     bodies = {'{"id":1}{"id":2}': False, '[{"id":1}] garbage': False, '[{"id":1}]]': False, "1, 2": False, '1}, {"a": 1': False,
               '1,"b":2': False, "": False, ' {"a": 1, "a": 2}\n': True, "null": True, "[]": True}
@@ -111,9 +91,3 @@ def test_body_must_be_one_document(spark):
     df = spark.createDataFrame([(b,) for b in bodies], "body string")
     got = {r.body: r.v is not None for r in df.select("body", parse_body(F.col("body")).alias("v")).collect()}
     assert got == bodies
-
-
-def test_kinds_of_numbers(spark):
-    kinds = {"1": "int", "1.0": "frac", "1.5": "frac", "1e3": "frac", "12345678901234567890": "big", "-9223372036854775808": "int"}
-    df = spark.createDataFrame([(b,) for b in kinds], "body string")
-    assert {r.body: r.k for r in df.select("body", leaf_kind(parse_body(F.col("body"))).alias("k")).collect()} == kinds

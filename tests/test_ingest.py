@@ -88,6 +88,24 @@ def test_catch_up_lands_dates_that_a_stopped_run_left_unfinished(spark, small_lo
     assert found == {("2025-01-01", 2), ("2025-01-02", 1)}
 
 
+def test_each_date_has_the_types_of_its_own_records(spark, small_log):
+    """Made-up bodies: a text on one date doesn't part equal numbers of another."""
+    d = small_log(("2025-01-01", '[{"v": 1}, {"v": 1.0}]'), ("2025-01-02", '[{"v": 1}, {"v": 1.0}, {"v": "x"}]'), ("2025-01-03", "[]"))
+    both = {str(r.run_date): (r.raw_rows, r.bronze_rows) for r in ingest.catch_up(spark, d, new_run_root(spark, "t-types")).collect()}
+    assert both == {"2025-01-01": (2, 1), "2025-01-02": (3, 3)}
+    for day, counts in both.items():
+        own = ingest.refresh_tables(spark, d, new_run_root(spark, "t-types"), day).first()
+        assert (own.raw_rows, own.bronze_rows) == counts
+
+
+def test_idle_catch_up_reads_no_body(spark, small_log, monkeypatch):
+    d = small_log(("2025-01-01", '[{"id": 1}]'), ("2025-01-02", "not json"))
+    root = new_run_root(spark, "t-idle")
+    first = ingest.catch_up(spark, d, root).collect()
+    monkeypatch.setattr(ingest, "parse_runs", lambda runs: pytest.fail("a body was parsed"))
+    assert ingest.catch_up(spark, d, root).collect() == first
+
+
 def test_live_responses_are_landed(spark, tmp_path):
     # scripted server responses standing in for HTTP; no network is used
     script = {"https://h.test/v1/places": (200, '[{"id": 1, "in": {"id": 7}}, {"id": 2}]', 2),
