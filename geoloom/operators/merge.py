@@ -5,8 +5,9 @@ holds the state after merging the first ``n`` dates, and a commit log
 ``<table>/_merged`` lists every merged date with its version. Merging a date:
 
 1. reads the latest committed version (the previous state),
-2. upserts the date's chosen row per id, marks ids absent from the date as
-   deleted, and widens first_seen / last_seen,
+2. upserts the date's chosen row per id where it is newer than the stored one,
+   widens first_seen / last_seen, and marks ids absent from the latest merged
+   date as deleted, so dates may arrive in any order,
 3. writes the new state to a fresh version folder (readers keep using the
    previous version until it is complete), then appends the date to the log.
 
@@ -63,23 +64,20 @@ def merge_day(spark: SparkSession, table_dir: str, day: _dt.date, chosen: DataFr
     log = merged_dates(spark, table_dir)
     if log is not None and log.where(F.col("day") == F.lit(day)).limit(1).count() > 0:
         return False
-    version = 1 if log is None else log.agg(F.max("version")).first()[0] + 1
-    cols = [c for c in chosen.columns]
+    version, latest = (1, day) if log is None else log.agg(F.max("version") + 1, F.greatest(F.max("day"), F.lit(day))).first()
+    cols, d = chosen.columns, F.lit(day)
     new = chosen.select(*[F.col(c).alias(f"n_{c}") for c in cols])
     prev = current_version(spark, table_dir)
-    d = F.lit(day)
     if prev is None:
-        state = new.select(*[F.col(f"n_{c}").alias(c) for c in cols],
-                           d.alias("first_seen"), d.alias("last_seen"), F.lit(False).alias("is_deleted"))
-    else:
-        j = prev.join(new, prev["id"] == new["n_id"], "full_outer")
-        present = F.col("n_id").isNotNull()
-        state = j.select(
-            *[F.when(present, F.col(f"n_{c}")).otherwise(F.col(c)).alias(c) for c in cols],
-            F.when(F.col("first_seen").isNull(), d).otherwise(F.col("first_seen")).alias("first_seen"),
-            F.when(present, d).otherwise(F.col("last_seen")).alias("last_seen"),
-            (~present).alias("is_deleted"),
-        )
+        prev = chosen.limit(0).select("*", *[F.lit(None).cast("date").alias(c) for c in ("first_seen", "last_seen")])
+    j = prev.join(new, prev["id"] == new["n_id"], "full_outer")
+    present = F.col("n_id").isNotNull()
+    newer = present & (F.col("last_seen").isNull() | (F.col("last_seen") < d))
+    last_seen = F.when(present, F.greatest("last_seen", d)).otherwise(F.col("last_seen"))
+    state = j.select(
+        *[F.when(newer, F.col(f"n_{c}")).otherwise(F.col(c)).alias(c) for c in cols],
+        F.when(present, F.least("first_seen", d)).otherwise(F.col("first_seen")).alias("first_seen"),
+        last_seen.alias("last_seen"), (last_seen < F.lit(latest)).alias("is_deleted"))
     state.write.mode("overwrite").parquet(f"{table_dir}/v={version}")
     _commit(spark, table_dir, [day], version)
     return True

@@ -136,6 +136,6 @@ def bronze_history_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compact_landing_day(spark: SparkSession, directory: str, root: str) -> DataFrame:
-    """Expose a landed day of the dump as its raw table, compact it and return the rows it reads."""
+    """Expose a landed day of the dump as its raw table, rewrite the day into fewer files and return its rows."""
     landing.register_raw_table(spark, directory, TABLE)
-    return landing.compact_day(spark, directory, root, TABLE)
+    return landing.compact_day(spark, directory, root, TABLE, in_place=True)

@@ -14,6 +14,7 @@ import logging
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 from multiprocessing.pool import ThreadPool
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,7 @@ from geoloom.operators.batches import (
     column_stats,
     data_type,
     landing_schemas,
+    merged_stats,
     parse_batches,
     with_spelling,
 )
@@ -38,6 +40,7 @@ from geoloom.sources.rest import (
     DEFAULT_POLICY,
     RetryPolicy,
     Transport,
+    answers_of,
     fetch_and_store,
     replay_runs,
     request_url,
@@ -213,49 +216,58 @@ def parse_runs(runs: DataFrame) -> Batches:
     return Batches(records, outcomes.checkpoint(eager=True))
 
 
-def land_accepted(batches: Batches, root: str, each_day: bool = True) -> dict[str, Exception | None]:
+@dataclass
+class Landing:
+    """Files that a call landed and the errors of tables that failed, by landing table."""
+
+    files: dict[str, list[landing.LandedFile]]
+    errors: dict[str, Exception]
+
+    def check(self) -> Landing:
+        """Raise the errors of all failed tables together, once the others are done."""
+        if self.errors:
+            raise ExceptionGroup("some tables were not landed", [*self.errors.values()])
+        return self
+
+
+def land_accepted(batches: Batches, root: str, each_day: bool = True) -> Landing:
     """Land the records of every landed run.
 
     With ``each_day`` each day has the column types of its own records, and days of
     a table that share a schema are written together; else a table is written in one
     job under the types of all its records. A column null in every record is not
-    written. A table that fails does not stop the others. Returns each table with its
-    error, if any.
+    written. A table that fails does not stop the others.
     """
     landed = batches.outcomes.where(F.col("outcome") == "landed").select("fetch_id")
     records = batches.records.where("record_index is not null").join(landed, "fetch_id", "left_semi")
 
-    def land(schema: LandingSchema) -> None:
+    def land(schema: LandingSchema) -> list[landing.LandedFile]:
         rows = records.where(F.col("table_name") == schema.table)
         if schema.days:
             rows = rows.where(F.col("run_day").isin(*schema.days))
         if any(c.spelled for c in schema.columns):
             rows = with_spelling(rows, KEYS, schema.columns)
         columns = [c.expr() for c in schema.columns]
-        landing.land_by_day(rows.select(*columns, F.col("run_day").alias(landing.DAY)), landing.DAY, root, SYSTEM, schema.table)
+        return landing.land_by_day(rows.select(*columns, F.col("run_day").alias(landing.DAY)), landing.DAY, root, SYSTEM, schema.table)
 
-    def attempt(schema: LandingSchema) -> Exception | None:
+    def attempt(schema: LandingSchema) -> list[landing.LandedFile] | Exception:
         try:
-            land(schema)
+            return land(schema)
         except Exception as error:
             log.exception("landing %s failed", schema.table)
             return error
-        return None
 
-    done: dict[str, Exception | None] = {}
+    done = Landing({}, {})
     schemas = landing_schemas(column_stats(records, ["table_name", "run_day"] if each_day else ["table_name"]))
     with ThreadPool(WRITES_AT_ONCE) as pool:
-        for schema, error in zip(schemas, pool.map(attempt, schemas), strict=True):
-            done[schema.table] = done.get(schema.table) or error
+        for schema, found in zip(schemas, pool.map(attempt, schemas), strict=True):
+            if isinstance(found, Exception):
+                done.errors[schema.table] = found
+            else:
+                done.files.setdefault(schema.table, []).extend(found)
     return done
 
 
-def raise_failures(done: dict[str, Exception | None]) -> None:
-    """Raise the errors of all failed tables together, once the others are done."""
-    if errors := [error for error in done.values() if error]:
-        raise ExceptionGroup("some tables were not landed", errors)
-
-
 def ingest(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     """Fetch, parse, flatten, clean, validate and land every endpoint run.
 
@@ -268,37 +280,94 @@ def ingest(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
 def land_runs(runs: DataFrame, root: str) -> DataFrame:
     """Land the accepted bodies of endpoint runs; one row per run with its outcome."""
     batches = parse_runs(runs)
-    raise_failures(land_accepted(batches, root, each_day=False))
+    land_accepted(batches, root, each_day=False).check()
     return batches.outcomes
 
 
-def ingest_live(targets: DataFrame, run_date: str | _dt.date, root: str,
-                transport_factory: Callable[[], Transport] | None = None,
-                policy: RetryPolicy = DEFAULT_POLICY, max_concurrency: int = 4) -> DataFrame:
-    """GET endpoints now, land their records under ``run_date`` and say where they went.
+def live_runs(targets: DataFrame, run_date: str | _dt.date, root: str, transport_factory: Callable[[], Transport] | None = None,
+              policy: RetryPolicy = DEFAULT_POLICY, max_concurrency: int = 4) -> DataFrame:
+    """GET endpoints now, each in one run for ``run_date``; the responses are kept under ``<root>/responses``.
 
-    ``targets`` holds one row per endpoint: endpoint_id, base_url and path. Each
-    is requested once and its response kept under ``<root>/responses``; bodies
-    then pass the same checks as logged ones. Returns endpoint_id, url,
-    table_name, outcome, attempts, rows_landed and directory, which is null
-    unless the endpoint's records landed. A run date that names no real date
-    raises ``ValueError`` before any request.
+    ``targets`` holds one row per endpoint: endpoint_id, base_url and path, and
+    ``answers`` if a log stands in for the servers. A run date that names no real
+    date raises ``ValueError`` before any request.
     """
-    spark, day = targets.sparkSession, to_run_date(run_date)
-    shared_dir(spark)
+    day = to_run_date(run_date)
+    shared_dir(targets.sparkSession)
+    others = [c for c in targets.columns if c == "answers"]
     requests = targets.select("endpoint_id", request_url(F.col("base_url"), F.col("path")).alias("url"),
-                              table_name_of(F.col("path")).alias("table_name"))
+                              table_name_of(F.col("path")).alias("table_name"), *others)
     responses = fetch_and_store(requests, f"{root}/responses/{uuid.uuid4().hex}", transport_factory, policy,
                                 max_concurrency)
-    runs = responses.select("*", F.col("endpoint_id").alias("fetch_id"), F.lit(day.isoformat()).alias("run_date"),
+    return responses.select("*", F.col("endpoint_id").alias("fetch_id"), F.lit(day.isoformat()).alias("run_date"),
                             F.lit(1).alias("run_no"), F.lit(day).alias("run_day"))
-    directory = F.format_string(landing.day_directory(root.replace("%", "%%"), SYSTEM, "%s", day), "table_name")
+
+
+def ingest_live(targets: DataFrame, run_date: str | _dt.date, root: str,
+                transport_factory: Callable[[], Transport] | None = None,
+                policy: RetryPolicy = DEFAULT_POLICY, max_concurrency: int = 4) -> DataFrame:
+    """GET endpoints now (see :func:`live_runs`), land their records under ``run_date`` and say where they went.
+
+    Bodies pass the same checks as logged ones. Returns endpoint_id, url,
+    table_name, outcome, attempts, rows_landed and directory, which is null
+    unless the endpoint's records landed.
+    """
+    runs = live_runs(targets, run_date, root, transport_factory, policy, max_concurrency)
+    directory = F.format_string(landing.day_directory(root.replace("%", "%%"), SYSTEM, "%s", to_run_date(run_date)), "table_name")
     landed = (F.col("outcome") == "landed") & F.col("table_name").isNotNull()
-    return land_runs(runs, root).join(responses.select("endpoint_id", "url"), "endpoint_id").select(
+    return land_runs(runs, root).join(runs.select("endpoint_id", "url"), "endpoint_id").select(
         "endpoint_id", "url", "table_name", "outcome", "attempts", "rows_landed",
         F.when(landed, directory).alias("directory"))
 
 
+def logged_targets(spark: SparkSession, data_dir: str, day: _dt.date, chosen: DataFrame) -> DataFrame:
+    """Endpoints to request for ``day``, with the fetch log's responses of that day as their servers' answers."""
+    log = fetches(spark, data_dir).where(F.col("run_date").isin(spellings(day)))
+    return chosen.select("endpoint_id", "base_url", "path").join(answers_of(log, ["endpoint_id"]), "endpoint_id", "left")
+
+
+def fetch_live_to_landing_query(spark: SparkSession, data_dir: str, day: str = "2025-11-05") -> DataFrame:
+    """Request every active endpoint for one run date, land accepted responses and report where they landed."""
+    root, d = new_run_root(spark, "live"), to_run_date(day)
+    active = endpoints(spark, data_dir).where("active")
+    out = ingest_live(logged_targets(spark, data_dir, d, active), d, root)
+    return out.select("endpoint_id", "url", "table_name", "attempts", "outcome", "rows_landed",
+                      F.expr(f"substring(directory, {len(root) + 2})").alias("location"))
+
+
+def ingest_endpoint_day(targets: DataFrame, run_date: str | _dt.date, root: str,
+                        transport_factory: Callable[[], Transport] | None = None) -> DataFrame | None:
+    """Ingest one endpoint for one run date; the records that this call landed, with their day directory.
+
+    Each call lands its own copy and returns only that. ``location`` is relative to
+    ``root``. A rejected batch lands nothing: its reason is logged, and the result is None.
+    """
+    spark = targets.sparkSession
+    batches = parse_runs(live_runs(targets, run_date, root, transport_factory))
+    files = [f.path for own in land_accepted(batches, root).check().files.values() for f in own]
+    for run in batches.outcomes.where("outcome != 'landed'").limit(10).collect():
+        log.warning("endpoint %s landed nothing for %s: %s %s", run.endpoint_id, run_date, run.outcome, run.offending or "")
+    if not files:
+        return None
+    location = F.regexp_extract(F.col("_metadata.file_path"), rf"({SYSTEM}/[^/]+/year=[^/]+/month=[^/]+/day=[^/]+)/[^/]+$", 1)
+    return spark.read.parquet(*files).select("*", location.alias("location"))
+
+
+def ingest_endpoint_day_query(spark: SparkSession, data_dir: str, path: str = "locais/estados",
+                              day: str = "2025-10-05") -> DataFrame:
+    """Ingest the endpoint with a given path for one run date; the state records that landed, and where."""
+    d = to_run_date(day)
+    chosen = endpoints(spark, data_dir).where(F.col("path") == path).orderBy("endpoint_id").limit(1)
+    landed = ingest_endpoint_day(logged_targets(spark, data_dir, d, chosen), d, new_run_root(spark, "endpoint"))
+    return state_columns(landed if landed is not None else spark.createDataFrame([], "location string"), "location string")
+
+
+def state_columns(df: DataFrame, last: str) -> DataFrame:
+    """The columns of a state record, null where ``df`` lacks them, then one column more."""
+    wanted = [*zip(STATE_COLUMNS, ("bigint", "string", "string", "bigint", "string", "string"), strict=False), tuple(last.split())]
+    return df.select(*[(F.col(name) if name in df.columns else F.lit(None)).cast(kind).alias(name) for name, kind in wanted])
+
+
 def ingest_endpoints_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outcome, attempts and landed rows of every endpoint run, landing accepted batches."""
     root = new_run_root(spark, "ingest")
@@ -324,8 +393,8 @@ def refresh_day(batches: Batches, root: str, day: str | _dt.date) -> DataFrame:
     counts = {r["table_name"]: r["n"] for r in
               day_out.groupBy("table_name").agg(F.count(F.lit(1)).alias("n")).collect()}
     rows = []
-    for table in sorted(done):
-        if done[table]:
+    for table in sorted({*done.files, *done.errors}):
+        if table in done.errors:
             rows.append((table, d, int(counts.get(table, 0)), None, None, None))
             continue
         try:
@@ -372,6 +441,44 @@ def states_bronze_frame(spark: SparkSession) -> DataFrame:
                     *[c for c in t.columns if c not in STATE_COLUMNS])
 
 
+def bronze_states_history_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze history of the states: each run date's distinct records, one partition per ingestion_date."""
+    root = new_run_root(spark, "states-history")
+    runs = endpoint_runs(spark, data_dir).where(F.col("table_name") == "estados")
+    files = land_accepted(parse_runs(runs), root).check().files.get("estados", [])
+    history = f"{root}/bronze_history/estados"
+    found = [state_columns(rows.withColumnRenamed(landing.DAY, "ingestion_date"), "ingestion_date date").distinct()
+             for rows in landing.read_days(spark, root, SYSTEM, "estados", sorted({f.day for f in files}))]
+    empty = state_columns(spark.createDataFrame([], "id bigint"), "ingestion_date date")
+    landing.write_history(reduce(DataFrame.unionAll, found, empty), history)
+    return spark.read.schema(empty.schema).parquet(history)
+
+
+def add_to_registry(spark: SparkSession, data_dir: str, registry: str, *days: str | _dt.date) -> None:
+    """Store the column statistics of some run dates, or all; a date that is there already is replaced."""
+    batches = parse_runs(endpoint_runs(spark, data_dir, *days))
+    landed = batches.outcomes.where("outcome = 'landed'").select("fetch_id")
+    stats = column_stats(batches.records.join(landed, "fetch_id", "left_semi"), ["table_name", "run_day"])
+    stats.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_day").parquet(registry)
+
+
+def read_registry(spark: SparkSession, registry: str) -> DataFrame:
+    """Columns that held data on any stored date: type over all dates, first and last date, and number of values."""
+    stats = spark.read.parquet(registry).where("non_null > 0").withColumn("run_day", F.col("run_day").cast("date"))
+    dates = stats.groupBy("table_name", "column").agg(
+        F.min("run_day").alias("first_date"), F.max("run_day").alias("last_date"), F.count(F.lit(1)).alias("dates"))
+    types = merged_stats(stats, ["table_name"]).select("table_name", "column", data_type().alias("data_type"), "non_null")
+    same = types["table_name"].eqNullSafe(dates["table_name"]) & (types["column"] == dates["column"])
+    return types.join(dates, same).select(types["table_name"], types["column"], "data_type", "first_date", "last_date", "dates", "non_null")
+
+
+def column_registry_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every column the API delivered: when it first and last held data, and its type over all dates."""
+    registry = f"{new_run_root(spark, 'registry')}/columns"
+    add_to_registry(spark, data_dir, registry)
+    return read_registry(spark, registry)
+
+
 PROGRESS = "table_name string, run_date date, landed_batches bigint, raw_rows bigint, bronze_rows bigint"
 
 
@@ -395,11 +502,11 @@ def catch_up(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
         refreshed, failed = refresh_days(parse_runs(endpoint_runs(spark, data_dir, *pending)), root)
         closed = [] if failed else [(None, day, None, None, None) for day in pending]
         spark.createDataFrame(refreshed + closed, PROGRESS).coalesce(1).write.mode("append").parquet(log_dir)
-        raise_failures(failed)
+        Landing({}, failed).check()
     return progress().where("table_name is not null")
 
 
-def refresh_days(batches: Batches, root: str) -> tuple[list[tuple], dict[str, Exception | None]]:
+def refresh_days(batches: Batches, root: str) -> tuple[list[tuple], dict[str, Exception]]:
     """Land all days of the batches and publish each table's last one; progress rows, and tables with errors."""
     spark = batches.records.sparkSession
     for namespace in ("raw", "bronze"):
@@ -411,7 +518,7 @@ def refresh_days(batches: Batches, root: str) -> tuple[list[tuple], dict[str, Ex
     there = [(t, day) for t in tables for day in landing.landed_days(spark, root, SYSTEM, t)]
     staged = f"{root.rstrip('/')}/unfinished/{uuid.uuid4().hex}"
     new = landed.join(spark.createDataFrame(there, "table_name string, run_day date"), ["table_name", "run_day"], "left_anti")
-    failed = {t: error for t, error in land_accepted(batches.on(new), staged).items() if error}
+    failed = land_accepted(batches.on(new), staged).errors
     refreshed = []
     for table in [t for t in tables if t not in failed]:
         try:

@@ -125,7 +125,7 @@ def land_by_day(df: DataFrame, day_col: str, root: str, system: str, table: str,
     part = F.pmod(F.xxhash64(*payload), F.col("files of day"))
     staged = f"{root.rstrip('/')}/unfinished/{uuid.uuid4().hex}"
     (rows.join(files, DAY).repartition(DAY, part).select(*payload, DAY)
-     .write.option("compression", "snappy").partitionBy(DAY).parquet(staged))
+     .write.option("compression", "snappy").option("maxRecordsPerFile", 2 * rows_per_file).partitionBy(DAY).parquet(staged))
     tag = schema_tag(rows.drop(DAY).schema)
     fs, pattern = _fs(spark, f"{staged}/*/*.parquet")
     landed = []
@@ -355,7 +355,7 @@ def _files(spark: SparkSession, directory: str) -> dict[str, int]:
 
 
 def compact_day(spark: SparkSession, directory: str, root: str, table: str, database: str = "raw",
-                target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+                target_bytes: int = TARGET_FILE_BYTES, in_place: bool = False) -> DataFrame:
     """Let ``<database>.<table>``, registered over a landed day, read fewer and larger files.
 
     The day's rows are written to a fresh folder under ``<root>/compacted`` as
@@ -363,6 +363,11 @@ def compact_day(spark: SparkSession, directory: str, root: str, table: str, data
     points the table there, so readers see all old files or all new ones. The
     landed files stay, for readers still at work and for registering the day
     anew after later appends; files that land meanwhile make it start over.
+
+    With ``in_place`` the day directory itself then gets the larger files, while the
+    table still reads the folder from before, and the table returns to it. Readers
+    that began before this call may then miss their files, so use it when none are
+    left. The small files are kept under ``<root>/replaced``.
     """
     name = f"{_ident(database)}.{_ident(table)}"
     read: dict[str, int] = {}
@@ -375,4 +380,17 @@ def compact_day(spark: SparkSession, directory: str, root: str, table: str, data
         else:
             spark.sql(f"ALTER TABLE {name} SET LOCATION '{compacted}'")
         read = landed
+    if in_place:
+        replaced = f"{root.rstrip('/')}/replaced/{uuid.uuid4().hex}"
+        spark.read.parquet(compacted).repartition(files).write.option("compression", "snappy").parquet(f"{replaced}/new")
+        fs, day = _fs(spark, directory)
+        (_, new), (_, old) = _fs(spark, f"{replaced}/new"), _fs(spark, f"{replaced}/old")
+        if not (fs.rename(day, old) and fs.rename(new, day)):
+            raise OSError(f"could not replace {directory}; its files are in {replaced}")
+        names = {path.rsplit("/", 1)[1] for path in read}
+        for path in _files(spark, f"{replaced}/old"):
+            if path.rsplit("/", 1)[1] not in names:
+                # It landed after the last look at the directory.
+                fs.rename(_fs(spark, path)[1], day)
+        return register_raw_table(spark, directory, table, database)
     return spark.table(name)

@@ -120,7 +120,9 @@ def replay_runs(log: DataFrame, policy: RetryPolicy = DEFAULT_POLICY) -> DataFra
 #: Responses that a task holds before it passes them on.
 HELD = 32
 
-Transport = Callable[[str, RetryPolicy], tuple[int | None, str | None, int]]
+#: Final status (None for a connection error), body as received, and requests made for a URL.
+Response = tuple[int | None, bytes | None, int]
+Transport = Callable[[str, RetryPolicy], Response]
 
 
 def urllib3_transport() -> Callable[[], Transport]:
@@ -132,7 +134,7 @@ def urllib3_transport() -> Callable[[], Transport]:
 
         pool = urllib3.PoolManager()
 
-        def get(url: str, policy: RetryPolicy) -> tuple[int | None, str | None, int]:
+        def get(url: str, policy: RetryPolicy) -> Response:
             retry = Retry(total=policy.retries, connect=policy.retries, read=policy.retries,
                           status=policy.retries, backoff_factor=policy.backoff_factor,
                           status_forcelist=policy.statuses, allowed_methods=["GET"],
@@ -145,20 +147,42 @@ def urllib3_transport() -> Callable[[], Transport]:
             except urllib3.exceptions.HTTPError:
                 return None, None, policy.max_attempts
             history = len(r.retries.history) if r.retries is not None else 0
-            return r.status, r.data.decode("utf-8", errors="replace"), history + 1
+            return r.status, r.data, history + 1
 
         return get
 
     return make
 
 
+def answers_of(log: DataFrame, keys: list[str], policy: RetryPolicy = DEFAULT_POLICY) -> DataFrame:
+    """(keys..., answers): logged responses in the order of their requests, as many as a run can ask for."""
+    order = Window.partitionBy(*keys).orderBy("requested_at", "fetch_id")
+    rows = log.withColumn("n", F.row_number().over(order)).where(F.col("n") <= policy.max_attempts)
+    answers = F.array_sort(F.collect_list(F.struct("n", "status_code", "body")))
+    return rows.groupBy(*keys).agg(F.transform(answers, lambda a: F.struct(a["status_code"], a["body"])).alias("answers"))
+
+
+def answered(answers: list | None, policy: RetryPolicy, log_is_whole: bool = False) -> Response:
+    """What a run gets from a server that gives these answers in turn, then only connection errors.
+
+    A run with a whole log ends with its last answer instead.
+    """
+    answers = [(a["status_code"], a["body"]) for a in answers] if answers is not None else []
+    limit = min(policy.max_attempts, len(answers)) if log_is_whole else policy.max_attempts
+    answers += [(None, None)] * limit
+    made = next((n for n, (status, _) in enumerate(answers[:limit], 1) if status not in (None, *policy.statuses)), limit)
+    status, body = answers[made - 1]
+    return status, body.encode() if body is not None else None, made
+
+
 def fetch_live(requests: DataFrame, transport_factory: Callable[[], Transport] | None = None,
-               policy: RetryPolicy = DEFAULT_POLICY, max_concurrency: int = 4) -> DataFrame:
+               policy: RetryPolicy = DEFAULT_POLICY, max_concurrency: int = 4, log_is_whole: bool = False) -> DataFrame:
     """GET every ``url`` of ``requests`` from the executors.
 
-    ``requests`` needs a ``url`` column; its other columns are kept. Adds
-    ``attempts``, ``final_status``, ``ok`` and ``body`` (the 200 body exactly as
-    received). Requests to one host are spread over at most
+    ``requests`` needs a ``url`` column; its other columns are kept. With a column
+    ``answers`` (see :func:`answers_of`) nothing is sent: a stand-in for the server
+    gives those answers, and the column is dropped. Adds ``attempts``,
+    ``final_status``, ``ok`` and ``body`` (the 200 body, byte for byte as received). Requests to one host are spread over at most
     ``max_concurrency`` slots and each task works through its requests one at
     a time, so no host sees more than that many requests at once, while
     different hosts are fetched in parallel. The result is lazy: use
@@ -166,14 +190,14 @@ def fetch_live(requests: DataFrame, transport_factory: Callable[[], Transport] |
     responses are read.
     """
     factory = transport_factory or urllib3_transport()
-    cols = list(requests.columns)
-    out_schema = (requests.schema.simpleString()[len("struct<"):-1]
-                  + ",attempts:int,final_status:int,ok:boolean,body:string")
+    logged = "answers" in requests.columns
+    kept = requests.drop("answers").schema.simpleString()[len("struct<"):-1]
+    cols = requests.drop("answers").columns
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        get = factory()
+        get = None if logged else factory()
         for pdf in (batch.iloc[at:at + HELD].copy() for batch in batches for at in range(0, len(batch), HELD)):
-            res = [get(u, policy) for u in pdf["url"]]
+            res = [answered(a, policy, log_is_whole) for a in pdf["answers"]] if logged else [get(u, policy) for u in pdf["url"]]
             pdf["final_status"] = pd.array([r[0] for r in res], dtype="Int32")
             pdf["attempts"] = pd.array([r[2] for r in res], dtype="Int32")
             pdf["ok"] = pdf["final_status"].eq(200).fillna(False).astype(bool)
@@ -184,18 +208,19 @@ def fetch_live(requests: DataFrame, transport_factory: Callable[[], Transport] |
         "*", F.coalesce(F.expr("parse_url(url, 'HOST')"), F.lit("")).alias("_host"),
         F.pmod(F.xxhash64("url"), F.lit(max_concurrency)).alias("_slot"))
     spread = slots.repartition("_host", "_slot").drop("_host", "_slot")
-    return spread.mapInPandas(run, schema="struct<" + out_schema + ">")
+    fetched = spread.mapInPandas(run, schema=f"struct<{kept},attempts:int,final_status:int,ok:boolean,body:binary>")
+    return fetched.withColumn("body", F.col("body").cast("string"))
 
 
 def fetch_and_store(requests: DataFrame, path: str,
                     transport_factory: Callable[[], Transport] | None = None,
-                    policy: RetryPolicy = DEFAULT_POLICY, max_concurrency: int = 4) -> DataFrame:
+                    policy: RetryPolicy = DEFAULT_POLICY, max_concurrency: int = 4, log_is_whole: bool = False) -> DataFrame:
     """Fetch every request once, write the responses to ``path`` and read them back.
 
     Later steps (inference, validation, landing) read the stored responses,
     so a GET is never repeated when results are read again; a task retried
     after a lost executor refetches only its own requests.
     """
-    fetch_live(requests, transport_factory, policy, max_concurrency) \
+    fetch_live(requests, transport_factory, policy, max_concurrency, log_is_whole) \
         .write.mode("errorifexists").parquet(path)
     return requests.sparkSession.read.parquet(path)

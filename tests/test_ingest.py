@@ -2,12 +2,15 @@
 
 import datetime as dt
 import os
+import time
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
 from geoloom.plans import ingest
 from geoloom.session import new_run_root
+from geoloom.sources.rest import fetch_live
 
 
 def test_ingest_lands_only_accepted(spark):
@@ -108,8 +111,8 @@ def test_idle_catch_up_reads_no_body(spark, small_log, monkeypatch):
 
 def test_live_responses_are_landed(spark, tmp_path):
     # scripted server responses standing in for HTTP; no network is used
-    script = {"https://h.test/v1/places": (200, '[{"id": 1, "in": {"id": 7}}, {"id": 2}]', 2),
-              "https://h.test/v1/broken?view=flat": (200, '[{"id": 1', 1),
+    script = {"https://h.test/v1/places": (200, b'[{"id": 1, "in": {"id": 7}}, {"id": 2}]', 2),
+              "https://h.test/v1/broken?view=flat": (200, b'[{"id": 1', 1),
               "https://h.test/v1/gone": (404, None, 1)}
     targets = spark.createDataFrame([(1, "https://h.test/v1/", "/places"), (2, "https://h.test/v1", "broken?view=flat"),
                                      (3, "https://h.test/v1", "gone")], "endpoint_id long, base_url string, path string")
@@ -125,6 +128,33 @@ def test_live_responses_are_landed(spark, tmp_path):
     assert sorted(tuple(r) for r in spark.read.parquet(out[1].directory).select("id", "in_id").collect()) == [(1, 7), (2, None)]
 
 
+def test_one_endpoint_again_gives_its_own_copy(spark, tmp_path):
+    # scripted server responses standing in for HTTP; no network is used
+    targets = spark.createDataFrame([(1, "https://h.test", "v1/places")], "endpoint_id long, base_url string, path string")
+    load = lambda body: ingest.ingest_endpoint_day(targets, "2025-1-5", str(tmp_path), lambda: lambda url, policy: (200, body, 1))
+    for _ in range(2):
+        assert sorted(map(tuple, load(b'[{"id": 1}, {"id": 1}]').collect())) == [(1, "geo/places/year=2025/month=01/day=05")] * 2
+    assert load(b'[{"id": 1}, 7]') is None
+    assert spark.read.parquet(f"{tmp_path}/geo/places/year=2025/month=01/day=05").count() == 4
+
+
+def test_no_host_gets_more_requests_at_once_than_allowed(spark, tmp_path):
+    def slow_server():
+        def get(url, policy):
+            host, start = url.split("/")[2], time.monotonic()
+            time.sleep(0.05)
+            (tmp_path / uuid.uuid4().hex).write_text(f"{host} {start} {time.monotonic()}")
+            return 200, b"\xff not UTF-8", 1
+        return get
+
+    urls = [(f"https://h{i % 3}.test/{i}",) for i in range(60)]
+    got = fetch_live(spark.createDataFrame(urls, "url string").repartition(8), slow_server, max_concurrency=2)
+    assert {bytes(r.b) for r in got.select(F.col("body").cast("binary").alias("b")).collect()} == {b"\xff not UTF-8"}
+    calls = [(h, float(a), float(b)) for h, a, b in (f.read_text().split() for f in tmp_path.iterdir())]
+    assert len(calls) == 60
+    assert max(sum(h == host and a <= start < b for h, a, b in calls) for host, start, _ in calls) <= 2
+
+
 def test_quarantined_bodies_are_kept_byte_for_byte(spark, small_log):
     good, broken, empty = '[{"id": 1}]', '[{"id": 1}] é\ttrailing \n', "  [ ] "
     d = small_log(("2025-01-01", good), ("2025-01-01", broken), ("2025-01-02", empty))

@@ -115,3 +115,32 @@ def test_raw_table_sees_appends_after_refresh(spark, root):
     landing.land_batch(spark.createDataFrame([(2,)], "id bigint"), root, "geo", "r", "2025-04-01")
     spark.catalog.refreshTable("raw.r")
     assert spark.table("raw.r").count() == 2
+
+
+def test_raw_view_shows_appends_after_a_type_conflict(spark, root):
+    land = lambda value, kind: landing.land_batch(spark.createDataFrame([(value,)], f"v {kind}"), root, "geo", "w", "2025-04-02")
+    land(1, "bigint")
+    landing.register_raw_table(spark, land(2.5, "double"), "w")
+    assert dict(spark.table("raw.w").dtypes) == {"v": "double"}
+    land(3, "bigint")
+    assert sorted(r.v for r in spark.table("raw.w").collect()) == [1, 2.5, 3]
+    landing.register_raw_table(spark, land("x", "string"), "w")
+    assert sorted(r.v for r in spark.table("raw.w").collect()) == ["1", "2.5", "3", "x"]
+
+
+def test_files_follow_rows_not_tasks(spark, root):
+    days = [dt.date(2025, 5, d) for d in (1, 2)]
+    rows = spark.createDataFrame([(i, days[i % 10 == 0]) for i in range(1000)], "id long, d date").repartition(8)
+    landed = landing.land_by_day(rows, "d", root, "geo", "f", rows_per_file=300)
+    assert sum(f.day == days[1] for f in landed) == 1 and 2 <= sum(f.day == days[0] for f in landed) <= 3
+    assert spark.read.parquet(*[f.path for f in landed]).count() == 1000
+
+
+def test_compaction_in_place_replaces_the_small_files(spark, root):
+    for i in range(4):
+        d = landing.land_batch(spark.createDataFrame([(i,)], "id bigint"), root, "geo", "p", "2025-04-03")
+    landing.register_raw_table(spark, d, "p")
+    table = landing.compact_day(spark, d, root, "p", in_place=True)
+    again = landing.register_raw_table(spark, d, "p")
+    for rows in (table, again, spark.read.parquet(d)):
+        assert sorted(r.id for r in rows.collect()) == [0, 1, 2, 3] and len(rows.inputFiles()) == 1

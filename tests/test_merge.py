@@ -1,5 +1,7 @@
 """The kept current table equals the one-pass table, skips merged dates and goes on with new ones."""
 
+import datetime as dt
+import itertools
 import os
 
 import pytest
@@ -49,3 +51,15 @@ def test_first_load_then_new_dates(spark, first_days, tmp_path):
         state = history.update_current_table(spark, str(tmp_path), table)
         assert rows(state, want.columns) == rows(want, want.columns)
         assert sorted(r.version for r in merge.merged_dates(spark, table).collect()) == [1, 1, 1, 1, 2, 3]
+
+
+@pytest.mark.parametrize("order", [*itertools.permutations([1, 2, 3])])
+def test_dates_may_arrive_in_any_order(spark, tmp_path, order):
+    """Made-up records: one id is new on the second date, one missing there, one gone on the third."""
+    held = {1: {1: "a1", 2: "b1", 3: "c1"}, 2: {1: "a2", 3: "c2", 4: "d2"}, 3: {1: "a3", 2: "b3"}}
+    day = lambda n: dt.date(2025, 10, n)
+    for n in order:
+        merge.merge_day(spark, str(tmp_path), day(n), spark.createDataFrame([*held[n].items()], "id long, nome string"))
+    got = sorted(tuple(r) for r in merge.current_version(spark, str(tmp_path)).collect())
+    assert got == [(1, "a3", day(1), day(3), False), (2, "b3", day(1), day(3), False),
+                   (3, "c2", day(1), day(2), True), (4, "d2", day(2), day(2), True)]
