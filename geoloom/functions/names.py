@@ -80,3 +80,9 @@ def name_key(texts):  # pandas Series -> Series, Arrow-batched
 def nfc_name(texts):
     """Vectorised :func:`nfc_text` over a column."""
     return texts.map(nfc_text, na_action="ignore")
+
+
+@F.pandas_udf(StringType())
+def nfc_trimmed(texts):
+    """NFC form without surrounding white space, inner spaces kept; null if nothing is left."""
+    return texts.map(lambda t: unicodedata.normalize("NFC", t).strip() or None, na_action="ignore").astype(object)

@@ -132,7 +132,8 @@ def land_by_day(df: DataFrame, day_col: str, root: str, system: str, table: str,
     for status in fs.globStatus(pattern) or []:
         source = status.getPath()
         day = _dt.date.fromisoformat(source.getParent().getName()[-10:])
-        _, target = _fs(spark, f"{day_directory(root, system, table, day)}/{source.getName().split('.')[0]}.{tag}.snappy.parquet")
+        name = source.getName().removesuffix(".snappy.parquet").replace(".", "-")
+        _, target = _fs(spark, f"{day_directory(root, system, table, day)}/{name}.{tag}.snappy.parquet")
         fs.mkdirs(target.getParent())
         if not fs.rename(source, target):
             raise OSError(f"could not move {source} to {target}")
