@@ -146,10 +146,15 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, *, shard_rows: int
     @F.arrow_udf("long")
     def floor(ids: pa.Array, embeddings: pa.Array) -> pa.Array:
         """A score that at least ``k`` candidates reach."""
+        known = {}
+        for dim in {*sample["dim"].to_pylist()}:
+            same = sample.filter(sample["dim"].to_numpy() == dim)
+            known[dim] = same["vec_id"].to_numpy(), _matrix(same["embedding"])
         found = []
         for query, vector in zip(ids.to_pylist(), embeddings, strict=True):
-            same = sample.filter((sample["dim"].to_numpy() == len(vector)) & (sample["vec_id"].to_numpy() != query))
-            scores = _matrix(same["embedding"]) @ np.floor(256 * np.array(vector.as_py(), np.float64)) if len(same) >= k else ()
+            others, rows = known.get(len(vector), (np.zeros(0), None))
+            others = others != query
+            scores = (rows @ np.floor(256 * np.array(vector.as_py(), np.float64)))[others] if others.sum() >= k else ()
             found.append(int(np.partition(scores, -k)[-k]) if len(scores) else LOWEST)
         return pa.array(found, pa.int64())
 
@@ -163,7 +168,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, *, shard_rows: int
                          "vec_id": found.ids[row, place], "score": found.scores[row, place]})
 
     # Rows are dealt by their place in the table, as one id or vector may hold many of them.
-    dealt = vectors.withColumn("shard", F.monotonically_increasing_id() % shards).withColumn(
+    dealt = vectors.withColumn("shard", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(shards))).withColumn(
         "block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     asked = queries.withColumn("floor", floor("vec_id", "embedding")).withColumn("query", F.xxhash64("embedding"))
     asked = asked.withColumn("block", F.pmod(F.xxhash64("vec_id", "query"), F.lit(blocks)).cast("int")).withColumn(

@@ -164,7 +164,7 @@ def pack(pieces: DataFrame, capacity: Capacity | None = None, *, shard_rows: int
         ids = pa.array((key[0].as_py() << 32) + bins)
         return shard.drop_columns("__shard").append_column("sequence_id", ids).append_column("offset", pa.array(offsets))
 
-    return kept.withColumn("__shard", F.monotonically_increasing_id() % shards).groupBy("__shard").applyInArrow(
+    return kept.withColumn("__shard", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(shards))).groupBy("__shard").applyInArrow(
         assign, f"{schema}, sequence_id long, offset long")
 
 
