@@ -48,19 +48,18 @@ def cleaned_mapping(names: list[str]) -> dict[str, str]:
     return out
 
 
+def base_letters(text: str) -> str:
+    """Lower case, each letter reduced to its base letter by decomposing it and dropping the combining marks."""
+    plain = "".join(ch for ch in unicodedata.normalize("NFD", text.lower()) if not unicodedata.combining(ch))
+    return unicodedata.normalize("NFC", plain)
+
+
 def name_key_text(text: str | None) -> str | None:
     """Place-name key: NFC, trimmed, inner white space collapsed, lower case, accents removed.
 
-    Apostrophes are kept. Letters are reduced to their base letter by
-    decomposing them and dropping the combining marks.
+    Apostrophes are kept.
     """
-    if text is None:
-        return None
-    s = unicodedata.normalize("NFC", text)
-    s = " ".join(s.split())
-    s = s.lower()
-    s = "".join(ch for ch in unicodedata.normalize("NFD", s) if not unicodedata.combining(ch))
-    return unicodedata.normalize("NFC", s)
+    return None if text is None else base_letters(" ".join(unicodedata.normalize("NFC", text).split()))
 
 
 def nfc_text(text: str | None) -> str | None:
@@ -86,3 +85,9 @@ def nfc_name(texts):
 def nfc_trimmed(texts):
     """NFC form without surrounding white space, inner spaces kept; null if nothing is left."""
     return texts.map(lambda t: unicodedata.normalize("NFC", t).strip() or None, na_action="ignore").astype(object)
+
+
+@F.pandas_udf(StringType())
+def alphabetical(texts):
+    """Vectorised :func:`base_letters`: what names are sorted by when case and accents don't count."""
+    return texts.map(base_letters, na_action="ignore").astype(object)

@@ -10,13 +10,14 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from geoloom.functions.names import nfc_trimmed
+from geoloom.functions.names import alphabetical, nfc_trimmed
 from geoloom.operators.history import ascending_nulls_last
 from geoloom.plans.history import chosen_per_day
+from geoloom.plans.mentions import place_mention_exact_match_query
 from geoloom.plans.records import DELIVERY_COLUMNS, flat_clean, valid_dated
 from geoloom.session import new_run_root
 from geoloom.sinks import landing
-from geoloom.sources.tables import municipality_records, state_records
+from geoloom.sources.tables import municipality_records, place_mentions, state_records
 
 TABLE = "municipios"
 
@@ -62,6 +63,55 @@ def state_population_daily_query(spark: SparkSession, data_dir: str) -> DataFram
         F.when(area != 0, F.sum(F.when(both, F.col("populacao"))) / area).alias("density"))
 
 
+def municipality_lookup(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    """Write one JSON document per state under ``root``: its current municipalities in alphabetical order.
+
+    Current are those of the last run date. One whose name is blank there keeps the
+    last name it had. A document grows with the municipalities of a state, not with
+    the deliveries. Returns the documents: uf and municipalities (id, nome).
+    """
+    dump = valid_dated(municipality_records(spark, data_dir))
+    uf = F.coalesce("microrregiao_mesorregiao_uf_sigla", "regiao_imediata_regiao_intermediaria_uf_sigla")
+    # A municipality has few names, so they are cleaned once each and not once a day.
+    named = chosen_per_day(flat_clean(dump)).groupBy("id", "nome").agg(
+        F.max("run_day").alias("day"), F.max_by(uf, "run_day").alias("uf"))
+    named = named.withColumn("nome", nfc_trimmed("nome"))
+    places = named.groupBy("id").agg(
+        F.max("day").alias("day"), F.max_by("uf", "day").alias("uf"),
+        F.max_by("nome", F.when(F.col("nome").isNotNull(), F.col("day"))).alias("nome"))
+    last = F.broadcast(dump.agg(F.max("run_day").alias("day")))  # one row
+    entry = F.struct(F.col("nome").isNull(), alphabetical("nome").alias("order"), "nome", "id")
+    documents = places.join(last, "day").groupBy("uf").agg(F.transform(
+        F.array_sort(F.collect_list(entry)), lambda x: F.struct(x["id"].alias("id"), x["nome"].alias("nome"))).alias("municipalities"))
+    stored = f"{root.rstrip('/')}/municipality_lookup"
+    documents.withColumn("state", F.col("uf")).write.partitionBy("state").json(stored)
+    return spark.read.schema(documents.schema).json(stored).select("uf", "municipalities")
+
+
+def municipality_lookup_by_state_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One document per state with its current municipalities, for address forms and similar lookups."""
+    return municipality_lookup(spark, data_dir, new_run_root(spark, "lookup"))
+
+
+def enrich_partner_places_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every place that partner systems name, with its municipality as it stood on the day of the mention.
+
+    A municipality absent on that day is taken as it last was; before its first run date nothing is known of it.
+    """
+    official = ["nome", "uf_sigla", "regiao_nome", "populacao", "area_km2"]
+    mentions = place_mentions(spark, data_dir).select("mention_id", "source", F.to_date("observed_at").alias("day")).join(
+        place_mention_exact_match_query(spark, data_dir), "mention_id")
+    until = F.lead("run_date").over(Window.partitionBy("id").orderBy("run_date"))
+    periods = silver_municipalities_query(spark, data_dir).select("id", "run_date", until.alias("until"), *official)
+    # Dates are looked up once for each municipality and day, however often it is mentioned.
+    asked = mentions.select(F.col("municipio_id").alias("id"), "day").where("id is not null").distinct()
+    holds = (F.col("run_date") <= F.col("day")) & (F.col("until").isNull() | (F.col("day") < F.col("until")))
+    known = asked.join(periods, "id").where(holds).select(
+        F.col("id").alias("municipio_id"), "day", *official, F.col("run_date").alias("as_of"))
+    return mentions.join(known, ["municipio_id", "day"], "left").select(
+        "mention_id", "source", "status", "municipio_id", *official, "as_of")
+
+
 def on_time() -> Column:
     """Whether a row landed by the end of its run date."""
     return F.to_date("landed_at") <= F.col("run_day")

@@ -1,6 +1,7 @@
-"""Publishing by completeness against a loop over sets of ids."""
+"""Publishing by completeness against a loop over sets of ids, and lookup documents with gaps in their names."""
 
 import datetime as dt
+import json
 import os
 
 from geoloom.plans import silver
@@ -23,3 +24,20 @@ def test_snapshots_are_held_until_complete(spark, tmp_path):
         (day(4), 0, 95, 0, False, day(3)), (day(5), 80, 95, 80, False, day(3)), (day(6), 91, 95, 91, True, day(6))]
     bronze = spark.table("bronze.municipios")
     assert bronze.count() == 91 and {r[0] for r in bronze.select("ingestion_date").distinct().collect()} == {day(6)}
+
+
+def test_lookup_documents_keep_the_last_name_and_every_municipality(spark, tmp_path):
+    """Made-up municipalities: blank and accented names, one without a state and one that is gone."""
+    source = municipality_records(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    rows = [(1, "Zé", "QA", 1), (1, "Za", "QA", 2), (1, " \u00a0", "QA", 3), (2, "ábaco", "QA", 3), (3, "Abaco", "QA", 3),
+            (4, None, "QA", 3), (5, "Lone", None, 3), (6, "Gone", "QA", 2)]
+    region = "named_struct('id', 1L, 'nome', 'r', 'mesorregiao', named_struct('id', 1L, 'nome', 'm', 'uf', named_struct(" \
+             "'id', 61L, 'sigla', sigla, 'nome', 'u', 'regiao', named_struct('id', 1L, 'sigla', 's', 'nome', 'n'))))"
+    days = spark.createDataFrame(rows, "id long, nome string, sigla string, day int").selectExpr(
+        "id", "nome", f"{region} AS microrregiao", "'2025-10-0' || day AS run_date")
+    source.limit(0).unionByName(days, allowMissingColumns=True).write.parquet(str(tmp_path / "municipality_records.parquet"))
+    root = tmp_path / "published"
+    got = {r.uf: [tuple(m) for m in r.municipalities] for r in silver.municipality_lookup(spark, str(tmp_path), str(root)).collect()}
+    assert got == {"QA": [(3, "Abaco"), (2, "ábaco"), (1, "Za"), (4, None)], None: [(5, "Lone")]}
+    written = [json.loads(line) for path in root.rglob("*.json") for line in path.read_text().splitlines()]
+    assert len(written) == len([*root.rglob("*.json")]) == 2
