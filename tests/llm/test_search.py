@@ -6,7 +6,7 @@ import math
 import numpy as np
 import pytest
 
-from geoloom.llm import jaccard_join
+from geoloom.llm import ball_tree, jaccard_join
 from geoloom.llm.ball_tree import top_k
 from geoloom.llm.jaccard_join import SKETCH, candidate_groups, drop_similar, shingles, similar_groups
 
@@ -128,3 +128,15 @@ def test_shingles_of_short_texts():
     assert shingles(b"One, two three").tolist() == shingles(b"one two THREE").tolist()
     assert len(shingles(b"a b c d e f")) == 2
     assert not {*itertools.chain(shingles(b""))} & {*shingles(b"!")}
+
+
+def test_top_k_searches_few_cells_of_clustered_vectors(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ball_tree, "new_run_root", lambda *_: str(tmp_path))
+    rng = np.random.default_rng(3)
+    middles = rng.normal(size=(20, 8)) * 10
+    rows = [(i, [float(x) for x in middles[i % 20] + rng.normal(size=8) / 10]) for i in range(2000)]
+    df = spark.createDataFrame(rows, VECTORS)
+    got = top_k(df, df.where("vec_id % 50 = 7"), shard_rows=100).collect()
+    assert {tuple(r) for r in got} == brute_force(rows, [i for i, _ in rows if i % 50 == 7], 5)
+    searched = spark.read.parquet(*map(str, tmp_path.glob("asked*"))).selectExpr("sum(size(cells))").first()[0]
+    assert 40 <= searched <= 40 * 3
