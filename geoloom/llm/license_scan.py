@@ -1,35 +1,48 @@
 """Licence detection with a positional index of rare words, in native Spark expressions.
 
-Every template is a short licence text. The index holds its rarest word, by
-inverse document frequency among the templates, and that word's place in it. In
-a document, each indexed word proposes a place where its template would start;
-the template's other rare words must then stand at their own distances from
-there, and its key phrases must be complete. All of this happens within a row,
-so a scan is a single pass without a shuffle.
+Every template is a licence's name, a phrase from it or its whole text. The index
+holds the template's rarest words, by inverse document frequency among the
+templates, and their places in it. In a document, each indexed word proposes a
+place where its template would start. Enough of the template's other rare words
+must then agree with that place, and its key phrases must be complete. In whole
+texts they may stand some words off and one key phrase will do, so that small
+insertions and cuts do no harm. All of this happens within a row: a scan is a single pass without a shuffle.
 """
 
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geoloom.llm.license_texts import LICENSE_TEXTS
 from geoloom.sources.tables import read_table
 
 #: Everything in ASCII that is neither a lower-case letter nor a digit parts words.
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: How many rare words of a template must agree on its place.
+AGREEING = 3
+#: Rare words of a whole text that are indexed, and how many words they may be off in a document.
+INDEXED, SLACK = 6, 12
 
 
 @dataclass(frozen=True)
 class Template:
-    """A licence text; ``[...]`` marks key phrases that must be complete, or all of it is one."""
+    """A licence text; ``[...]`` marks key phrases that must be complete, or all of it is one.
+
+    ``indexed`` rare words propose where it starts; ``slack`` is how many words a part may be off.
+    With slack one complete key phrase is enough, as an edit may have hit another.
+    """
 
     label: str
     text: str
     base: bool = False
+    indexed: int = 1
+    slack: int = 0
 
 
 TEMPLATES = (
@@ -56,6 +69,7 @@ TEMPLATES = (
                     "[gnu general public license as published by] the free software foundation"),
     Template("apache", "[licensed under the apache license version 2 0] the license you may not use this file "
                        "[except in compliance with the license]"),
+    *[Template(label, text, indexed=INDEXED, slack=SLACK) for label, text in LICENSE_TEXTS.items()],
 )
 
 
@@ -64,17 +78,18 @@ def _parsed(template: Template) -> tuple[list[str], list[tuple[int, list[str]]]]
     words: list[str] = []
     phrases: list[tuple[int, list[str]]] = []
     for part in template.text.replace("[", "|[").replace("]", "|").split("|"):
-        own = part.lstrip("[").split()
+        own = re.sub(BETWEEN_WORDS, " ", part.lower()).split()
         if own and part.startswith("["):
             phrases.append((len(words), own))
         words += own
     return words, phrases or [(0, words)]
 
 
-def rare_words(words: list[str], frequency: Counter, templates: int, count: int = 3) -> list[int]:
-    """Places of the words with the highest inverse document frequency, the highest first."""
+def rare_words(words: list[str], frequency: Counter, templates: int, count: int = AGREEING) -> list[int]:
+    """Places of the words with the highest inverse document frequency, the highest first; of equal ones the longest."""
     idf = {w: math.log(templates / frequency[w]) for w in words}
-    return sorted(range(len(words)), key=lambda i: (-idf[words[i]], i))[:count]
+    first = {w: i for i, w in reversed([*enumerate(words)])}
+    return sorted(first.values(), key=lambda i: (-idf[words[i]], -len(words[i]), i))[:count]
 
 
 def _index(templates: tuple[Template, ...]) -> tuple[Column, Column, list[str]]:
@@ -82,14 +97,17 @@ def _index(templates: tuple[Template, ...]) -> tuple[Column, Column, list[str]]:
     parsed = [_parsed(t) for t in templates]
     frequency = Counter(w for words, _ in parsed for w in set(words))
     text = lambda words: F.array(*map(F.lit, words))
+    parts = lambda found: F.array(*[F.struct(F.lit(at).alias("at"), text(own).alias("words")) for at, own in found])
     described, postings = [], {}
     for number, (template, (words, phrases)) in enumerate(zip(templates, parsed, strict=True)):
-        rare = rare_words(words, frequency, len(templates))
-        postings.setdefault(words[rare[0]], []).append((number, rare[0]))
-        must = phrases + [(i, [words[i]]) for i in rare[1:]]
+        rare = rare_words(words, frequency, len(templates), max(AGREEING, template.indexed))
+        for at in rare[:template.indexed]:
+            postings.setdefault(words[at], []).append((number, at))
         described.append(F.struct(
-            F.lit(template.label).alias("label"), F.lit(template.base).alias("base"), text(words).alias("words"),
-            F.array(*[F.struct(F.lit(at).alias("at"), text(own).alias("words")) for at, own in must]).alias("must")))
+            F.lit(template.label).alias("label"), F.lit(template.base).alias("base"), F.lit(template.slack).alias("slack"),
+            text(dict.fromkeys(words)).alias("words"), F.lit(len(words)).alias("size"), parts(phrases).alias("phrases"),
+            F.lit(1 if template.slack else len(phrases)).alias("complete"),
+            parts([(i, [words[i]]) for i in rare]).alias("rare"), F.lit(min(AGREEING, len(rare))).alias("agreeing")))
     by_word = F.create_map(*[x for word, places in postings.items() for x in (
         F.lit(word), F.array(*[F.struct(F.lit(n).alias("template"), F.lit(at).alias("at")) for n, at in places]))])
     return F.array(*described), by_word, list(postings)
@@ -109,28 +127,45 @@ def scan_licenses(df: DataFrame, text: str = "text", templates: tuple[Template,
 
     ``licenses`` is an array of (label, base, start, score): each place of each
     template, counted in words from 0, with the share of its words found there.
+    A null text has no words. A text with both a licence's name and its wording
+    has an entry for each.
     """
     described, postings, rare = _index(templates)
     words = F.col("__words")
 
-    def matches(at: Column) -> Column:
-        def match(posting: Column) -> Column:
-            template = described[posting["template"]]
-            start = at - posting["at"]
-            complete = (start >= 0) & F.forall(
-                template["must"], lambda m: F.slice(words, start + m["at"] + 1, F.size(m["words"])) == m["words"])
-            found = F.size(F.filter(template["words"], lambda w, i: F.get(words, start + i) == w))
-            return F.when(complete, F.struct(
-                template["label"].alias("label"), template["base"].alias("base"), start.cast("long").alias("start"),
-                (found / F.size(template["words"])).alias("score")))
-        return F.transform(F.element_at(postings, F.get(words, at)), match)
+    def place(part: Column, start: Column, slack: Column) -> Column:
+        """Where a part of a template stands, if it does so at most ``slack`` words off; else null."""
+        at = start + part["at"]
+        nearby = F.sequence(F.greatest(at - slack, F.lit(0)), F.greatest(at + slack, F.lit(0)))
+        return F.get(F.filter(nearby, lambda i: (i >= at - slack) & (i <= at + slack) & (
+            F.slice(words, i + 1, F.size(part["words"])) == part["words"])), F.lit(0))
+
+    def starts(at: Column) -> Column:
+        """Each template that a rare word belongs to and the place where it starts, as one number; null if it isn't there."""
+        def start(posting: Column) -> Column:
+            template, proposed = described[posting["template"]], at - posting["at"]
+            stands = lambda part: place(part, proposed, template["slack"]).isNotNull()
+            complete = F.filter(template["phrases"], stands)
+            found = ((proposed >= -template["slack"]) & (F.size(complete) >= template["complete"])
+                     & (F.size(F.filter(template["rare"], stands)) >= template["agreeing"]))
+            # The rare words of one copy lead to the same key phrase, so they give the same start.
+            key = F.get(complete, F.lit(0))
+            own = F.greatest(place(key, proposed, template["slack"]) - key["at"], F.lit(0)).cast("long")
+            return F.when(found, F.shiftleft(posting["template"].cast("long"), 40) + own)
+        return F.transform(F.element_at(postings, F.get(words, at)), start)
+
+    def described_match(match: Column) -> Column:
+        template, start = described[F.shiftright(match, 40).cast("int")], match.bitwiseAND(F.lit((1 << 40) - 1))
+        own = F.slice(words, start.cast("int") + 1, template["size"] + template["slack"])
+        return F.struct(template["label"].alias("label"), template["base"].alias("base"), start.alias("start"),
+                        (F.size(F.array_intersect(template["words"], own)) / F.size(template["words"])).alias("score"))
 
     kept = [F.col(f"`{c}`") for c in df.columns if c.lower() not in ("n_words", "licenses")]
     places = F.array_compact(F.transform(words, lambda w, i: F.when(w.isin(rare), i)))
     return (df.select(*kept, words_of(F.col(text)).alias("__words"))
             .select(*kept, "__words", places.alias("__places"))
-            .select(*kept, F.size(words).cast("long").alias("n_words"),
-                    F.array_compact(F.flatten(F.transform("__places", matches))).alias("licenses")))
+            .select(*kept, "__words", F.array_distinct(F.array_compact(F.flatten(F.transform("__places", starts)))).alias("__found"))
+            .select(*kept, F.size(words).cast("long").alias("n_words"), F.transform("__found", described_match).alias("licenses")))
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

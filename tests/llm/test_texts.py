@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from geoloom.llm.compression_rules import compression_rules
 from geoloom.llm.html_text import extract_text, main_blocks
 from geoloom.llm.license_scan import scan_licenses
+from geoloom.llm.license_texts import LICENSE_TEXTS
 
 BASE = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
 TEXTS = [
@@ -36,6 +37,21 @@ def test_base_licences_equal_a_search_word_by_word(spark):
     assert scan_licenses(df.limit(0)).count() == 0
 
 
+def test_whole_licence_texts_are_found_despite_small_changes(spark, prose):
+    rows = []
+    for label, text in LICENSE_TEXTS.items():
+        words = re.sub(r"[\[\]]", "", text).split()
+        # made-up edits: words put in near the start and later on, and one word left out
+        edited = [*words[:2], "very", *words[2:27], "own", "odd", *words[27:-3], *words[-2:]]
+        rows += [(label, 0, " ".join(words)), (label, 50, f"{prose(4, 50)} {' '.join(edited)} {prose(5, 50)}")]
+    rows.append(("", 0, prose(6, 500) + " this software is provided as is and permission is granted to copy it"))
+    for r in scan_licenses(spark.createDataFrame(rows, "label string, at int, text string")).collect():
+        assert {x["label"] for x in r.licenses} == {r.label} - {""}, r.text
+        whole = [x for x in r.licenses if x["score"] > 0.9]
+        assert all(abs(x["start"] - r.at) <= 30 for x in whole) and bool(whole) == bool(r.label)
+        assert len({(x["label"], x["start"]) for x in whole}) <= 2
+
+
 def test_licence_scan_stays_in_native_expressions(spark):
     plan = scan_licenses(spark.createDataFrame([("x",)], "text string"))._jdf.queryExecution().toString()
     assert "Python" not in plan.replace("PythonRDD", "")
