@@ -98,6 +98,9 @@ def conflicting_versions_query(spark: SparkSession, data_dir: str) -> DataFrame:
     cols = _record_cols(flat)
     others = [c for c in cols if c != "id"]
     versions = flat.select("run_day", *cols).distinct()
+    # Few ids have several versions, so only theirs are compared column by column.
+    several = versions.groupBy("run_day", "id").count().where("count > 1").drop("count")
+    versions = versions.join(several, ["run_day", "id"], "left_semi")
     # struct(c) keeps a null as a value of its own in the set
     agg = versions.groupBy("run_day", "id").agg(
         F.count(F.lit(1)).alias("versions"),
@@ -106,7 +109,7 @@ def conflicting_versions_query(spark: SparkSession, data_dir: str) -> DataFrame:
     differing = F.array_compact(F.array(*[
         F.when(F.col(f"_n_{c}") > 1, F.lit(c)) for c in others
     ]))
-    return agg.where(F.col("versions") >= 2).select(
+    return agg.select(
         F.col("run_day").alias("run_date"), "id",
         F.col("versions").cast("int").alias("versions"),
         F.array_sort(differing).alias("differing_columns"),
