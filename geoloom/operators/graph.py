@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Items up to which the optimizer may send all labels to every task; more would not fit beside other work.
+MOST_BROADCAST = 200_000
+
 
 def connected_components(memberships: DataFrame) -> DataFrame:
     """Components of a bipartite graph of items and groups.
@@ -24,20 +27,25 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     it to them and to the items that their old labels name; then each item takes
     its label's own label. Labels thus travel twice as far each round, so even a
     long chain needs few. Aggregations combine before the shuffle, and no pairs
-    of items are ever emitted.
+    of items are ever emitted. Many items are joined by sorting: the size that the
+    optimizer assumes for checkpointed rows is that of the compressed files they
+    came from, and by it would broadcast millions of labels.
     """
     m = memberships.select(F.col("item").cast("long"), F.col("group")).distinct().checkpoint()
     labels = m.select("item").distinct().withColumn("label", F.col("item")).checkpoint()
+    large = labels.count() > MOST_BROADCAST
+    side = lambda df: df.hint("merge") if large else df
     changed = True
     while changed:
-        known = m.join(labels, "item")
+        known = m.join(side(labels), "item")
         smallest = known.groupBy("group").agg(F.min("label").alias("new"))
-        offers = known.join(smallest, "group").where(F.col("new") < F.col("label")).select(
+        offers = known.join(side(smallest), "group").where(F.col("new") < F.col("label")).select(
             F.explode(F.array("item", "label")).alias("item"), "new")
-        nearest = labels.join(offers.groupBy("item").agg(F.min("new").alias("new")), "item", "left").select(
+        best = offers.groupBy("item").agg(F.min("new").alias("new"))
+        nearest = labels.join(side(best), "item", "left").select(
             "item", F.col("label").alias("old"), F.least("label", "new").alias("label")).checkpoint()
         further = nearest.select(F.col("item").alias("label"), F.col("label").alias("next"))
-        labels = nearest.join(further, "label").select("item", "old", F.col("next").alias("label")).checkpoint()
+        labels = nearest.join(side(further), "label").select("item", "old", F.col("next").alias("label")).checkpoint()
         changed = not labels.where("label <> old").isEmpty()
         labels = labels.drop("old")
     return labels.withColumnRenamed("label", "component")

@@ -79,7 +79,8 @@ def mention_clusters_query(spark: SparkSession, data_dir: str) -> DataFrame:
     memberships = groups.select("item", F.explode("_g").alias("group"))
     comp = connected_components(memberships)
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return comp.join(sizes, "component").select(
+    # Clusters are as many as places, too many to broadcast.
+    return comp.join(sizes.hint("merge"), "component").select(
         F.col("item").alias("mention_id"), F.col("component").alias("cluster_id"), "cluster_size")
 
 

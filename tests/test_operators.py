@@ -6,6 +6,7 @@ import random
 import pytest
 
 from geoloom.operators.columns import clean_columns, flatten, stamp_ingestion_date
+from geoloom.operators import graph
 from geoloom.operators.graph import connected_components, transitive_closure
 from geoloom.operators.history import (
     changes_between_days,
@@ -52,6 +53,21 @@ def test_latest_per_key_matches_sort(spark):
     assert got == want
 
 
+def test_components_of_many_items_broadcast_nothing(spark, monkeypatch, capsys):
+    monkeypatch.setattr(graph, "MOST_BROADCAST", 2, raising=False)
+    df = spark.createDataFrame([(1, "a"), (2, "a"), (2, "b"), (3, "b"), (4, "c")], "item long, group string")
+    checkpoint = type(df).checkpoint
+
+    def explained(self, *args, **kwargs):
+        self.explain()
+        return checkpoint(self, *args, **kwargs)
+
+    monkeypatch.setattr(type(df), "checkpoint", explained)
+    assert {(r.item, r.component) for r in connected_components(df).collect()} == {(1, 1), (2, 1), (3, 1), (4, 4)}
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans and "Broadcast" not in plans
+
+
 def test_intervals_and_changes(spark):
     d = [dt.date(2025, 1, i) for i in range(1, 6)]
     rows = [(1, d[0], "a"), (1, d[1], "a"), (1, d[2], "b"), (1, d[4], "b"),
