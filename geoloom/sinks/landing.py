@@ -107,7 +107,7 @@ def land_batch(df: DataFrame, root: str, system: str, table: str,
 
 
 def land_by_day(df: DataFrame, day_col: str, root: str, system: str, table: str, *,
-                rows_per_file: int = ROWS_PER_FILE) -> list[LandedFile]:
+                rows_per_file: int = ROWS_PER_FILE, apart: str | None = None) -> list[LandedFile]:
     """Append many batches in one write job, one batch per value of ``day_col`` (DATE).
 
     Rows whose day is null (no real run date) are rejected and not written.
@@ -115,24 +115,31 @@ def land_by_day(df: DataFrame, day_col: str, root: str, system: str, table: str,
     need, however many tasks read them. The job writes to a folder of its own;
     its files then move to their day directories, each in one step, under names
     that tell their schema. The day column itself is not stored in the files.
+    With ``apart``, a column that is not stored either, the rows of each of its values
+    get files of their own, as if every value had been appended by itself.
     Returns the files that this call landed.
     """
     spark = df.sparkSession
     rows = df.where(F.col(_ident(day_col)).isNotNull()).withColumnRenamed(day_col, DAY)
-    payload = [F.col(_ident(c)) for c in rows.columns if c != DAY]
+    own = [apart] if apart else []
+    payload = [F.col(_ident(c)) for c in rows.columns if c not in (DAY, *own)]
     # one row per day: bounded by the calendar, not by the data
     files = F.broadcast(rows.groupBy(DAY).agg(F.ceil(F.count(F.lit(1)) / rows_per_file).alias("files of day")))
     part = F.pmod(F.xxhash64(*payload), F.col("files of day"))
     staged = f"{root.rstrip('/')}/unfinished/{uuid.uuid4().hex}"
-    (rows.join(files, DAY).repartition(DAY, part).select(*payload, DAY)
-     .write.option("compression", "snappy").option("maxRecordsPerFile", 2 * rows_per_file).partitionBy(DAY).parquet(staged))
-    tag = schema_tag(rows.drop(DAY).schema)
-    fs, pattern = _fs(spark, f"{staged}/*/*.parquet")
+    (rows.join(files, DAY).repartition(DAY, *(own or [part])).select(*payload, DAY, *own)
+     .write.option("compression", "snappy").option("maxRecordsPerFile", 2 * rows_per_file).partitionBy(DAY, *own).parquet(staged))
+    tag = schema_tag(rows.drop(DAY, *own).schema)
+    fs, pattern = _fs(spark, f"{staged}/*/{'*/' * len(own)}*.parquet")
     landed = []
-    for status in fs.globStatus(pattern) or []:
+    for n, status in enumerate(fs.globStatus(pattern) or []):
         source = status.getPath()
-        day = _dt.date.fromisoformat(source.getParent().getName()[-10:])
+        directory = source.getParent().getParent() if apart else source.getParent()
+        day = _dt.date.fromisoformat(directory.getName()[-10:])
         name = source.getName().removesuffix(".snappy.parquet").replace(".", "-")
+        if apart:
+            # A task gives its files for several values one name.
+            name = f"{name}-{n}"
         _, target = _fs(spark, f"{day_directory(root, system, table, day)}/{name}.{tag}.snappy.parquet")
         fs.mkdirs(target.getParent())
         if not fs.rename(source, target):

@@ -144,3 +144,12 @@ def test_compaction_in_place_replaces_the_small_files(spark, root):
     again = landing.register_raw_table(spark, d, "p")
     for rows in (table, again, spark.read.parquet(d)):
         assert sorted(r.id for r in rows.collect()) == [0, 1, 2, 3] and len(rows.inputFiles()) == 1
+
+
+def test_values_kept_apart_get_files_of_their_own(spark, root):
+    rows = spark.createDataFrame([(i, f"dump/{i % 5}.json", dt.date(2025, 4, 5 + i % 2)) for i in range(40)], "id long, source string, d date")
+    landed = landing.land_by_day(rows, "d", root, "geo", "apart", apart="source")
+    assert len(landed) == len({f.path for f in landed}) == 10
+    found = [{r.id for r in spark.read.parquet(f.path).collect()} for f in landed]
+    assert sorted(map(min, found)) == list(range(10)) and all(len({i % 10 for i in ids}) == 1 and len(ids) == 4 for ids in found)
+    assert spark.read.parquet(landed[0].path).columns == ["id"]
