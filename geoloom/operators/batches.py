@@ -125,6 +125,16 @@ def columns_of(signatures: pa.Array) -> pa.Array:
     return pa.array(map(signature_columns, signatures.to_pylist()), to_arrow_type(_COLUMNS))
 
 
+_CLASHES = T.ArrayType(T.StructType([T.StructField("column", T.StringType()), T.StructField("paths", _PATHS)]))
+
+
+@F.arrow_udf(_CLASHES)
+def clashes_of(signatures: pa.Array) -> pa.Array:
+    """Only the columns that several key paths of a record clean to, so usual records return nothing."""
+    clashes = functools.lru_cache(4096)(lambda text: [c for c in signature_columns(text) if len(c["paths"]) > 1])
+    return pa.array(map(clashes, signatures.to_pylist()), to_arrow_type(_CLASHES))
+
+
 def profile(parsed: DataFrame, keys: list[str]) -> DataFrame:
     """(keys..., shape, records, columns) for every signature among the records of a batch or a group of batches."""
     counts = parsed.groupBy(*keys, "shape", "signature").agg(F.count("record_index").alias("records"))
@@ -133,8 +143,7 @@ def profile(parsed: DataFrame, keys: list[str]) -> DataFrame:
 
 def collisions(parsed: DataFrame, keys: list[str]) -> DataFrame:
     """(keys..., record_index, column, key_paths) where two or more key paths clean to one column."""
-    named = parsed.where("record_index is not null").select(*keys, "record_index", columns_of("signature").alias("columns"))
-    named = named.select(*keys, "record_index", F.explode(F.filter("columns", lambda c: F.size(c["paths"]) > 1)).alias("c"))
+    named = parsed.where("record_index is not null").select(*keys, "record_index", F.explode(clashes_of("signature")).alias("c"))
     return named.select(*keys, "record_index", "c.column", F.array_sort(
         F.array_distinct(F.transform("c.paths", lambda p: F.array_join(p, ".")))).alias("key_paths"))
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from geoloom.operators.batches import (
     batch_verdicts,
+    clashes_of,
     column_stats,
     data_type,
     landing_schemas,
@@ -84,3 +85,11 @@ def test_numbers_in_text_columns_keep_their_spelling(spark):
         ["text", "1.50", "1e3", '[1,"1",2.50]', '["1",1]', "12345678901234567890.0", 'a " 7.10', None, "-7", "true"]))
     assert {r.fetch_id: r.in_t for r in rows} == {i: [f"{i}.0"] for i in range(len(values))}
     assert {r.in_n for r in rows} == {1.5}
+
+
+def test_only_clashing_columns_leave_the_parser(spark):
+    usual, clashing = "OBJECT<a: BIGINT, b: OBJECT<c: STRING>>", "OBJECT<a: BIGINT, b: OBJECT<c: STRING>, b_c: STRING>"
+    df = spark.createDataFrame([(usual,), (clashing,), (None,)], "signature string")
+    found = df.select("signature", clashes_of("signature").alias("c")).collect()
+    assert {r.signature: [(c.column, sorted(c.paths)) for c in r.c] for r in found} == {
+        usual: [], None: [], clashing: [("b_c", [["b", "c"], ["b_c"]])]}
