@@ -44,6 +44,7 @@ from geoloom.sources.rest import (
     fetch_and_store,
     replay_runs,
     request_url,
+    spread,
     table_name_of,
 )
 from geoloom.sources.tables import endpoints, fetches
@@ -58,25 +59,6 @@ WRITES_AT_ONCE = 4
 
 # --- bodies of single fetches -------------------------------------------------
 
-def spread(df: DataFrame, key: str = "fetch_id", per_core: int = 3) -> DataFrame:
-    """Hash-partition bodies by their batch key before the CPU-heavy JSON work.
-
-    Every later step groups or joins by the batch key (records per batch,
-    columns per batch, verdicts), and exploding records and leaves keeps the
-    partitioning, so this one shuffle of the bodies replaces a shuffle of the
-    much larger leaf table at each of those steps. The partition count is at
-    least ``per_core`` tasks per core, the configured shuffle partitions and
-    the scan's own partitions, so a log stored in a few large files is still
-    parsed by all cores. A batch is one body, so no key can hold more than one
-    response.
-    """
-    spark = df.sparkSession
-    n = max(spark.sparkContext.defaultParallelism * per_core,
-            int(spark.conf.get("spark.sql.shuffle.partitions", "200")),
-            df.rdd.getNumPartitions())
-    return df.repartition(n, key)
-
-
 def ok_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fetch with status 200: fetch_id, endpoint_id, run_date, body."""
     return (fetches(spark, data_dir).where(F.col("status_code") == 200)
@@ -86,7 +68,7 @@ def ok_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
 def checked_bodies(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     """Verdict of every fetched ok batch, stored under ``root`` with the names of offending columns."""
     bodies = ok_bodies(spark, data_dir).select("fetch_id", "body")
-    batch_verdicts(parse_batches(spread(bodies)), KEYS).write.parquet(f"{root}/verdicts")
+    batch_verdicts(parse_batches(spread(bodies, "fetch_id")), KEYS).write.parquet(f"{root}/verdicts")
     return spark.read.parquet(f"{root}/verdicts")
 
 
@@ -98,7 +80,7 @@ def json_records_query(spark: SparkSession, data_dir: str) -> DataFrame:
     fetch_id and reason under the run's ``rejected`` folder.
     """
     root = new_run_root(spark, "records")
-    parsed = parse_batches(spread(ok_bodies(spark, data_dir).select("fetch_id", "body")))
+    parsed = parse_batches(spread(ok_bodies(spark, data_dir).select("fetch_id", "body"), "fetch_id"))
     parsed.select("fetch_id", "shape", F.col("record_index").cast("int"),
                   integer_field(F.col("record"), "id").alias("record_id"),
                   F.size(top_level_keys(F.col("record"))).alias("n_keys")).write.parquet(f"{root}/records")
@@ -119,7 +101,7 @@ def validate_batch_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_name_collisions_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records whose key paths collide after flattening and cleaning."""
-    parsed = parse_batches(spread(ok_bodies(spark, data_dir).select("fetch_id", "body")))
+    parsed = parse_batches(spread(ok_bodies(spark, data_dir).select("fetch_id", "body"), "fetch_id"))
     return collisions(parsed, KEYS).withColumn("record_index", F.col("record_index").cast("int"))
 
 
@@ -131,7 +113,7 @@ def _with_tables(spark: SparkSession, data_dir: str, df: DataFrame) -> DataFrame
 
 def infer_records_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Union schema of every landing table over all fetched records: type and fill per column."""
-    parsed = parse_batches(_with_tables(spark, data_dir, spread(ok_bodies(spark, data_dir))).select("table_name", "body"))
+    parsed = parse_batches(_with_tables(spark, data_dir, spread(ok_bodies(spark, data_dir), "fetch_id")).select("table_name", "body"))
     return column_stats(parsed, ["table_name"]).select("table_name", "column", data_type().alias("data_type"), "non_null")
 
 
@@ -167,7 +149,7 @@ def endpoint_runs(spark: SparkSession, data_dir: str, *days: str | _dt.date) ->
     attempts = fetches(spark, data_dir)
     if days:
         attempts = attempts.where(F.col("run_date").isin([s for d in days for s in spellings(to_run_date(d))]))
-    return _with_tables(spark, data_dir, replay_runs(attempts)).withColumn("run_day", parse_run_date(F.col("run_date")))
+    return _with_tables(spark, data_dir, replay_runs(spread(attempts, "endpoint_id", "run_date"))).withColumn("run_day", parse_run_date(F.col("run_date")))
 
 
 @dataclass
@@ -196,7 +178,7 @@ def parse_runs(runs: DataFrame) -> Batches:
     """
     spark, stored = runs.sparkSession, new_run_root(runs.sparkSession, "responses")
     usable = F.col("ok") & F.col("run_day").isNotNull()
-    parsed = parse_batches(spread(runs.withColumn("body", F.when(usable, F.col("body")))))
+    parsed = parse_batches(runs.withColumn("body", F.when(usable, F.col("body"))))
     parsed.write.partitionBy("table_name").parquet(stored)
     records = spark.read.schema(parsed.schema).parquet(stored)
     keys = ["fetch_id", "endpoint_id", "run_date", "run_no", "table_name", "run_day", "attempts", "ok"]
@@ -299,7 +281,7 @@ def live_runs(targets: DataFrame, run_date: str | _dt.date, root: str, transport
                               table_name_of(F.col("path")).alias("table_name"), *others)
     responses = fetch_and_store(requests, f"{root}/responses/{uuid.uuid4().hex}", transport_factory, policy,
                                 max_concurrency)
-    return responses.select("*", F.col("endpoint_id").alias("fetch_id"), F.lit(day.isoformat()).alias("run_date"),
+    return spread(responses, "endpoint_id").select("*", F.col("endpoint_id").alias("fetch_id"), F.lit(day.isoformat()).alias("run_date"),
                             F.lit(1).alias("run_no"), F.lit(day).alias("run_day"))
 
 

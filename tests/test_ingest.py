@@ -163,3 +163,15 @@ def test_quarantined_bodies_are_kept_byte_for_byte(spark, small_log):
     assert listed == {1: ("malformed", len(broken.encode())), 2: ("empty", len(empty.encode()))}
     kept = {r.fetch_id: r.body for r in spark.read.parquet(f"{root}/quarantine").collect()}
     assert kept == {1: broken, 2: empty}
+
+
+def test_responses_stay_in_many_parts_while_runs_are_numbered(spark, tmp_path):
+    # made-up responses, far too small for Spark to keep their shuffle partitions apart by itself
+    log = [(n, n % 40, "2025-10-05", 1, dt.datetime(2025, 10, 5, 3, n % 60), 200, "[]") for n in range(200)]
+    spark.createDataFrame(log, "fetch_id long, endpoint_id long, run_date string, attempt int, requested_at timestamp, "
+                               "status_code int, body string").write.parquet(f"{tmp_path}/fetches.parquet")
+    spark.createDataFrame([(n, f"locais/t{n}") for n in range(40)], "endpoint_id long, path string").write.parquet(
+        f"{tmp_path}/endpoints.parquet")
+    runs = ingest.endpoint_runs(spark, str(tmp_path))
+    assert runs.count() == 200
+    assert runs.rdd.getNumPartitions() >= 3 * spark.sparkContext.defaultParallelism
