@@ -9,7 +9,7 @@ task, and only the tiny per-day tables are ordered globally.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geoloom.operators.history import (
@@ -285,7 +285,7 @@ def approx_heavy_states_query(spark: SparkSession, data_dir: str,
 def chosen_per_day(flat: DataFrame) -> DataFrame:
     """Each date's chosen row per id (latest landed_at, then delivery_file, then columns)."""
     cols = _record_cols(flat)
-    keyed = flat.withColumn("_key", F.struct("id", "run_day"))
-    best = latest_per_key(keyed, "_key", ["landed_at", "delivery_file"],
-                          [c for c in cols])
-    return best.select(*cols, F.col("_key.run_day").alias("run_day"))
+    # An id has few rows on a date, so a window shuffles wide rows once and keeps no group long.
+    order = Window.partitionBy("id", "run_day").orderBy(
+        F.desc("landed_at"), F.desc("delivery_file"), *[F.asc_nulls_last(f"`{c}`") for c in cols if c != "id"])
+    return flat.withColumn("_place", F.row_number().over(order)).where("_place = 1").select(*cols, "run_day")

@@ -5,6 +5,7 @@ import json
 import os
 
 from geoloom.plans import silver
+from geoloom.plans.history import chosen_per_day
 from geoloom.session import new_run_root
 from geoloom.sources.tables import municipality_records
 
@@ -41,3 +42,12 @@ def test_lookup_documents_keep_the_last_name_and_every_municipality(spark, tmp_p
     assert got == {"QA": [(3, "Abaco"), (2, "ábaco"), (1, "Za"), (4, None)], None: [(5, "Lone")]}
     written = [json.loads(line) for path in root.rglob("*.json") for line in path.read_text().splitlines()]
     assert len(written) == len([*root.rglob("*.json")]) == 2
+
+
+def test_the_last_delivery_of_a_day_is_chosen_in_one_shuffle(spark):
+    """Made-up deliveries: later ones win, then later files, then smaller values with nulls last."""
+    rows = [(1, 1, 1, "b", "x"), (1, 1, 2, "a", "y"), (1, 1, 2, "b", None), (1, 1, 2, "b", "z"), (1, 2, None, "b", "x"), (None, 1, 1, "a", "n")]
+    flat = spark.createDataFrame(rows, "id long, run_day int, landed_at int, delivery_file string, nome string")
+    chosen = chosen_per_day(flat)
+    assert chosen._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert {tuple(r) for r in chosen.collect()} == {(1, "z", 1), (1, "x", 2), (None, "n", 1)}
