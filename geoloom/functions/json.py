@@ -39,6 +39,11 @@ def allow_repeated_keys(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
+def store_whole_variants(spark: SparkSession) -> None:
+    """Write variants to Parquet as they are; records are read whole, and putting them together from columns is slow."""
+    spark.conf.set("spark.sql.variant.inferShreddingSchema", "false")
+
+
 def _is_object(v: Column) -> Column:
     return F.schema_of_variant(v).startswith("OBJECT<")
 
@@ -56,7 +61,7 @@ def body_shape(v: Column, body: Column | None = None) -> Column:
     text = F.regexp_replace(body, r"^[ \t\n\r]+", "")
     first = F.substring(text, 1, 1)
     elements = F.try_variant_get(v, "$", "array<variant>")
-    non_object = F.exists(elements, lambda x: F.try_variant_get(x, "$", "map<string,variant>").isNull())
+    non_object = F.exists(elements, lambda x: F.try_variant_get(x, "$", "struct<>").isNull())
     return (
         F.when(v.isNull(), F.lit("invalid_json"))
         .when(F.is_variant_null(v), F.lit("empty"))

@@ -40,24 +40,32 @@ def parse_bodies(df: DataFrame, body_col: str = "body") -> DataFrame:
             .withColumn("shape", body_shape(F.col("_v"), F.col(body_col))))
 
 
-def signature(record: Column) -> Column:
-    """Keys and types of a record; the type of a number with a fraction is left out, so its digits don't matter."""
-    return F.regexp_replace(F.schema_of_variant(record),
-                            r"(`(?:[^`]|``)*+`)|(?:DECIMAL\((?!(?:19|[23]\d),0\))[^)]*\)|DOUBLE|FLOAT)(?=[,>])", "$1")
+def signature(types: Column) -> Column:
+    """A record's schema without the types of numbers with a fraction, so their digits don't matter."""
+    short = F.regexp_replace(types, r"(`(?:[^`]|``)*+`)|(?:DECIMAL\((?!(?:19|[23]\d),0\))[^)]*\)|DOUBLE|FLOAT)(?=[,>])", "$1")
+    return F.when(_holds(types, "DECIMAL", "DOUBLE", "FLOAT"), short).otherwise(types)
+
+
+def _holds(text: Column, *words: str) -> Column:
+    return functools.reduce(lambda a, b: a | b, [text.contains(w) for w in words])
 
 
 def parse_batches(bodies: DataFrame) -> DataFrame:
     """One row per record of every body, or one row with null record columns for a body that gives none.
 
     Adds shape, record_index (from 0), record (a variant) and signature. The body
-    itself stays in its first row only.
+    itself stays in its first row only, and only if it holds fractions, long integers
+    or arrays, whose spelling the records do not keep.
     """
     others = [F.col(c) for c in bodies.columns if c != "body"]
-    rows = parse_bodies(bodies).select(*others, "body", "shape", F.posexplode_outer(
-        records_array(F.col("_v"), F.col("shape"))).alias("record_index", "record"))
-    first = F.coalesce("record_index", F.lit(0)) == 0
-    return rows.select(*others, F.when(first, F.col("body")).alias("body"), "shape", "record_index", "record",
-                       signature(F.col("record")).alias("signature"))
+    typed = F.transform(records_array(F.col("_v"), F.col("shape")), lambda r: F.struct(
+        r.alias("record"), F.schema_of_variant(r).alias("types")))
+    batches = parse_bodies(bodies).select(*others, "body", "shape", typed.alias("_records"))
+    spelled = F.exists("_records", lambda r: _holds(r["types"], "DECIMAL", "DOUBLE", "FLOAT", "ARRAY"))
+    rows = batches.select(*others, F.when(spelled, F.col("body")).alias("body"), "shape",
+                          F.posexplode_outer("_records").alias("record_index", "_r"))
+    return rows.select(*others, F.when(F.col("record_index") == 0, F.col("body")).alias("body"), "shape", "record_index",
+                       F.col("_r.record").alias("record"), signature(F.col("_r.types")).alias("signature"))
 
 
 # --- what a signature says ------------------------------------------------------------
@@ -125,6 +133,10 @@ def columns_of(signatures: pa.Array) -> pa.Array:
     return pa.array(map(signature_columns, signatures.to_pylist()), to_arrow_type(_COLUMNS))
 
 
+# Spark would move filters on the columns below the aggregation, and so describe every record instead of every signature.
+columns_of = columns_of.asNondeterministic()
+
+
 _CLASHES = T.ArrayType(T.StructType([T.StructField("column", T.StringType()), T.StructField("paths", _PATHS)]))
 
 
@@ -300,12 +312,16 @@ def landing_schemas(stats: DataFrame) -> list[LandingSchema]:
 def with_spelling(records: DataFrame, keys: list[str], columns: tuple[LandingColumn, ...]) -> DataFrame:
     """Add ``respelled``: records with numbers in text columns once more, from bodies whose numbers are kept as text.
 
-    Only batches with a number that can be written in several ways are parsed again.
+    Only batches with a number that can be written in several ways are parsed again,
+    and only records with such a number are joined with their second reading.
     """
     paths = [json_path(list(path)) for c in columns if c.spelled for path in c.paths]
     kinds = F.concat_ws(" ", *[F.schema_of_variant(F.try_variant_get(F.col("record"), p, "variant")) for p in paths])
-    odd = records.where(kinds.rlike("DECIMAL|DOUBLE|FLOAT|ARRAY")).select(*keys).distinct()
-    bodies = records.where("record_index = 0").join(odd, keys, "left_semi")
+    # Most signatures rule such a number out, so few records are looked into.
+    odd = F.when(F.col("signature").rlike("DECIMAL|ARRAY|: [,>]"), kinds.rlike("DECIMAL|DOUBLE|FLOAT|ARRAY")).otherwise(False)
+    several = records.where(odd)
+    bodies = records.where("record_index = 0 and body is not null").join(several.select(*keys).distinct(), keys, "left_semi")
     again = parse_batches(bodies.select(*keys, spelled_body(F.col("body")).alias("body"))).select(
         *keys, "record_index", F.col("record").alias("respelled"))
-    return records.join(again, [*keys, "record_index"], "left")
+    plain = records.where(~odd).withColumn("respelled", F.lit(None).cast("variant"))
+    return plain.unionByName(several.join(again, [*keys, "record_index"], "left"))

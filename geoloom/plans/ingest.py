@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoloom.functions.dates import parse_run_date, spellings, to_run_date
-from geoloom.functions.json import integer_field, top_level_keys
+from geoloom.functions.json import integer_field, store_whole_variants, top_level_keys
 from geoloom.operators.batches import (
     MALFORMED_SHAPES,
     LandingSchema,
@@ -177,6 +177,7 @@ def parse_runs(runs: DataFrame) -> Batches:
     which are thus made once however often they are read.
     """
     spark, stored = runs.sparkSession, new_run_root(runs.sparkSession, "responses")
+    store_whole_variants(spark)
     usable = F.col("ok") & F.col("run_day").isNotNull()
     parsed = parse_batches(runs.withColumn("body", F.when(usable, F.col("body"))))
     parsed.write.partitionBy("table_name").parquet(stored)
@@ -227,10 +228,12 @@ def land_accepted(batches: Batches, root: str, each_day: bool = True) -> Landing
         rows = records.where(F.col("table_name") == schema.table)
         if schema.days:
             rows = rows.where(F.col("run_day").isin(*schema.days))
+        counted = rows.select(F.col("run_day").alias(landing.DAY))
         if any(c.spelled for c in schema.columns):
             rows = with_spelling(rows, KEYS, schema.columns)
         columns = [c.expr() for c in schema.columns]
-        return landing.land_by_day(rows.select(*columns, F.col("run_day").alias(landing.DAY)), landing.DAY, root, SYSTEM, schema.table)
+        return landing.land_by_day(rows.select(*columns, F.col("run_day").alias(landing.DAY)), landing.DAY, root, SYSTEM, schema.table,
+                                   counted=counted)
 
     def attempt(schema: LandingSchema) -> list[landing.LandedFile] | Exception:
         try:

@@ -107,7 +107,7 @@ def land_batch(df: DataFrame, root: str, system: str, table: str,
 
 
 def land_by_day(df: DataFrame, day_col: str, root: str, system: str, table: str, *,
-                rows_per_file: int = ROWS_PER_FILE, apart: str | None = None) -> list[LandedFile]:
+                rows_per_file: int = ROWS_PER_FILE, apart: str | None = None, counted: DataFrame | None = None) -> list[LandedFile]:
     """Append many batches in one write job, one batch per value of ``day_col`` (DATE).
 
     Rows whose day is null (no real run date) are rejected and not written.
@@ -117,6 +117,7 @@ def land_by_day(df: DataFrame, day_col: str, root: str, system: str, table: str,
     that tell their schema. The day column itself is not stored in the files.
     With ``apart``, a column that is not stored either, the rows of each of its values
     get files of their own, as if every value had been appended by itself.
+    ``counted`` holds the same rows before costly columns were added, to count them there.
     Returns the files that this call landed.
     """
     spark = df.sparkSession
@@ -124,7 +125,7 @@ def land_by_day(df: DataFrame, day_col: str, root: str, system: str, table: str,
     own = [apart] if apart else []
     payload = [F.col(_ident(c)) for c in rows.columns if c not in (DAY, *own)]
     # one row per day: bounded by the calendar, not by the data
-    files = F.broadcast(rows.groupBy(DAY).agg(F.ceil(F.count(F.lit(1)) / rows_per_file).alias("files of day")))
+    files = F.broadcast((rows if counted is None else counted.withColumnRenamed(day_col, DAY)).groupBy(DAY).agg(F.ceil(F.count(F.lit(1)) / rows_per_file).alias("files of day")))
     part = F.pmod(F.xxhash64(*payload), F.col("files of day"))
     staged = f"{root.rstrip('/')}/unfinished/{uuid.uuid4().hex}"
     (rows.join(files, DAY).repartition(DAY, *(own or [part])).select(*payload, DAY, *own)

@@ -93,3 +93,14 @@ def test_only_clashing_columns_leave_the_parser(spark):
     found = df.select("signature", clashes_of("signature").alias("c")).collect()
     assert {r.signature: [(c.column, sorted(c.paths)) for c in r.c] for r in found} == {
         usual: [], None: [], clashing: [("b_c", [["b", "c"], ["b_c"]])]}
+
+
+def test_columns_are_described_once_for_each_signature(parsed):
+    plan = column_stats(parsed, ["table_name"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
+def test_only_bodies_whose_spelling_matters_are_kept(spark):
+    bodies = ['[{"id":1,"n":"1.50"},{"id":2}]', '[{"id":1},{"id":1.50}]', '[{"id":[1]}]', "[]", "[1.5]"]
+    df = parse_batches(spark.createDataFrame([*enumerate(bodies)], "i int, body string"))
+    assert {(r.i, r.record_index): r.body for r in df.where("body is not null").collect()} == {(1, 0): bodies[1], (2, 0): bodies[2]}
