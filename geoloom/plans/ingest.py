@@ -65,10 +65,10 @@ def ok_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("fetch_id", "endpoint_id", "run_date", "body"))
 
 
-def checked_bodies(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
-    """Verdict of every fetched ok batch, stored under ``root`` with the names of offending columns."""
-    bodies = ok_bodies(spark, data_dir).select("fetch_id", "body")
-    batch_verdicts(parse_batches(spread(bodies, "fetch_id")), KEYS).write.parquet(f"{root}/verdicts")
+def checked_bodies(bodies: DataFrame, root: str) -> DataFrame:
+    """Verdict of every fetched batch, stored under ``root`` with the names of offending columns."""
+    spark = bodies.sparkSession
+    batch_verdicts(parse_batches(spread(bodies.select("fetch_id", "body"), "fetch_id")), KEYS).write.parquet(f"{root}/verdicts")
     return spark.read.parquet(f"{root}/verdicts")
 
 
@@ -95,7 +95,7 @@ def validate_batch_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The run's ``verdicts`` folder also names the colliding or dotted columns of each rejected batch.
     """
-    checked = checked_bodies(spark, data_dir, new_run_root(spark, "checked"))
+    checked = checked_bodies(ok_bodies(spark, data_dir), new_run_root(spark, "checked"))
     return checked.select("fetch_id", "verdict", "n_rows", "n_columns")
 
 
@@ -117,15 +117,26 @@ def infer_records_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return column_stats(parsed, ["table_name"]).select("table_name", "column", data_type().alias("data_type"), "non_null")
 
 
-def quarantine_bad_payloads(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+def quarantine_bad_payloads(spark: SparkSession, data_dir: str, root: str, ingested: DataFrame | None = None) -> DataFrame:
     """Write every rejected ok body, unchanged, with its reason to ``<root>/quarantine``.
 
     Returns one row per quarantined body. Accepted bodies are not touched here;
-    :func:`ingest` lands them.
+    :func:`ingest` lands them. With its result as ``ingested``, bodies that it has
+    checked are not parsed again, only those that no run with a real date ended with.
     """
-    bad = checked_bodies(spark, data_dir, f"{root}/{uuid.uuid4().hex}").where(F.col("verdict") != "accepted").select(
-        "fetch_id", F.regexp_replace("verdict", "^rejected_", "").alias("reason"))
-    out = ok_bodies(spark, data_dir).join(bad, "fetch_id")
+    own = f"{root}/{uuid.uuid4().hex}"
+    bodies = ok_bodies(spark, data_dir)
+    if ingested is None:
+        verdicts = checked_bodies(bodies, own).select("fetch_id", "verdict")
+    else:
+        known = ingested.where("verdict is not null").select("fetch_id", "verdict")
+        # Stored lists of ids have a known size, so Spark need not shuffle the bodies to join them.
+        bodies.select("fetch_id").join(known, "fetch_id", "left_anti").distinct().write.parquet(f"{own}/unchecked")
+        unchecked = bodies.join(spark.read.parquet(f"{own}/unchecked"), "fetch_id", "left_semi")
+        verdicts = checked_bodies(unchecked, own).select("fetch_id", "verdict").union(known).dropDuplicates(["fetch_id"])
+    verdicts.where("verdict != 'accepted'").select(
+        "fetch_id", F.regexp_replace("verdict", "^rejected_", "").alias("reason")).write.parquet(f"{own}/rejected")
+    out = bodies.join(spark.read.parquet(f"{own}/rejected"), "fetch_id")
     out.write.mode("append").partitionBy("reason").parquet(f"{root}/quarantine")
     q = spark.read.parquet(f"{root}/quarantine")
     return q.select("fetch_id", "endpoint_id", "run_date", "reason",
@@ -135,8 +146,7 @@ def quarantine_bad_payloads(spark: SparkSession, data_dir: str, root: str) -> Da
 def quarantine_bad_payloads_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route unusable bodies to a quarantine folder, land the accepted ones, list the rejects."""
     root = new_run_root(spark, "quarantine")
-    ingest(spark, data_dir, root)
-    return quarantine_bad_payloads(spark, data_dir, root)
+    return quarantine_bad_payloads(spark, data_dir, root, ingest(spark, data_dir, root))
 
 
 # --- endpoint runs --------------------------------------------------------------
@@ -158,7 +168,7 @@ class Batches:
 
     ``records`` has one row per record, or one for a run without records, and lies in
     one directory per landing table, so landing a table reads its own records only.
-    ``outcomes`` has one row per run.
+    ``outcomes`` has one row per run, with the verdict on its body if that was read.
     """
 
     records: DataFrame
@@ -195,7 +205,8 @@ def parse_runs(runs: DataFrame) -> Batches:
     outcomes = batch_verdicts(records, keys).select(
         "endpoint_id", "run_date", "run_no", "table_name", outcome.alias("outcome"), "attempts",
         F.when(outcome == "landed", F.col("n_rows")).otherwise(F.lit(0)).cast("long").alias("rows_landed"),
-        "fetch_id", "run_day", F.when(outcome == "name_collision", F.col("offending")).alias("offending"))
+        "fetch_id", "run_day", F.when(outcome == "name_collision", F.col("offending")).alias("offending"),
+        F.when(usable, F.col("verdict")).alias("verdict"))
     return Batches(records, outcomes.checkpoint(eager=True))
 
 

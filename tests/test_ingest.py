@@ -165,6 +165,16 @@ def test_quarantined_bodies_are_kept_byte_for_byte(spark, small_log):
     assert kept == {1: broken, 2: empty}
 
 
+def test_ingested_bodies_are_not_checked_again(spark, small_log):
+    good, broken = '[{"id": 1}]', '[{"id": 1}] trailing'
+    # made-up log: the last two bodies come on a date that does not exist, so no ingest reads them
+    d = small_log(("2025-01-01", good), ("2025-01-01", broken), ("2025-02-30", broken), ("2025-02-30", good))
+    root = new_run_root(spark, "t-quarantine")
+    found = ingest.quarantine_bad_payloads(spark, d, root, ingest.ingest(spark, d, root))
+    assert {r.fetch_id: r.reason for r in found.collect()} == {1: "malformed", 2: "malformed"}
+    assert {r.fetch_id for r in spark.read.parquet(f"{root}/*/verdicts").collect()} == {2, 3}
+
+
 def test_responses_stay_in_many_parts_while_runs_are_numbered(spark, tmp_path):
     # made-up responses, far too small for Spark to keep their shuffle partitions apart by itself
     log = [(n, n % 40, "2025-10-05", 1, dt.datetime(2025, 10, 5, 3, n % 60), 200, "[]") for n in range(200)]
