@@ -147,10 +147,40 @@ def clashes_of(signatures: pa.Array) -> pa.Array:
     return pa.array(map(clashes, signatures.to_pylist()), to_arrow_type(_CLASHES))
 
 
+@functools.lru_cache(4096)
+def signature_names(signatures: frozenset[str | None]) -> dict:
+    """Number of columns that records with these signatures have together, and the names that collide or hold a dot."""
+    columns = [c for text in signatures for c in signature_columns(text)]
+    names = {c["column"] for c in columns}
+    return {"n_columns": len(names), "collided": sorted({c["column"] for c in columns if len(c["paths"]) > 1}),
+            "dotted": sorted(name for name in names if "." in name)}
+
+
+_NAMES = T.StructType([
+    T.StructField("n_columns", T.IntegerType()), T.StructField("n_leaves", T.LongType()),
+    T.StructField("collided", T.ArrayType(T.StringType())), T.StructField("dotted", T.ArrayType(T.StringType()))])
+
+
+@F.arrow_udf(_NAMES)
+def names_of(batches: pa.Array) -> pa.Array:
+    """:func:`signature_names` of batches, given as lists of signatures with their number of records, and the leaves of all records."""
+    leaves = functools.lru_cache(4096)(lambda text: sum(len(c["paths"]) for c in signature_columns(text)))
+    return pa.array([signature_names(frozenset(s["signature"] for s in batch)) | {
+        "n_leaves": sum(s["records"] * leaves(s["signature"]) for s in batch)} for batch in batches.to_pylist()], to_arrow_type(_NAMES))
+
+
+# Spark would otherwise call it once for each of its fields.
+names_of = names_of.asNondeterministic()
+
+
+def signature_counts(parsed: DataFrame, keys: list[str]) -> DataFrame:
+    """(keys..., shape, signature, records): how many records of a batch or a group of batches have each signature."""
+    return parsed.groupBy(*keys, "shape", "signature").agg(F.count("record_index").alias("records"))
+
+
 def profile(parsed: DataFrame, keys: list[str]) -> DataFrame:
     """(keys..., shape, records, columns) for every signature among the records of a batch or a group of batches."""
-    counts = parsed.groupBy(*keys, "shape", "signature").agg(F.count("record_index").alias("records"))
-    return counts.withColumn("columns", columns_of("signature")).drop("signature")
+    return signature_counts(parsed, keys).withColumn("columns", columns_of("signature")).drop("signature")
 
 
 def collisions(parsed: DataFrame, keys: list[str]) -> DataFrame:
@@ -169,15 +199,11 @@ def batch_verdicts(parsed: DataFrame, keys: list[str]) -> DataFrame:
     clean to one name), ``rejected_dotted`` (a column name holds '.'), else
     ``accepted``. ``offending`` names the columns that collide or hold a dot.
     """
-    columns = F.flatten(F.collect_list("columns"))
-    leaves = F.aggregate("columns", F.lit(0), lambda n, c: n + F.size(c["paths"]))
-    found = profile(parsed, keys).withColumn("leaves", F.col("records") * leaves).groupBy(*keys).agg(
-        F.first("shape").alias("shape"), F.sum("records").alias("n_rows"), columns.alias("columns"),
-        F.sum("leaves").alias("n_leaves"))
-    names = lambda test: F.array_sort(F.array_distinct(F.transform(F.filter("columns", test), lambda c: c["column"])))
-    found = found.select(*keys, "shape", "n_rows", F.size(names(lambda c: F.lit(True))).alias("n_columns"), "n_leaves",
-                         names(lambda c: F.size(c["paths"]) > 1).alias("collided"),
-                         names(lambda c: c["column"].contains(".")).alias("dotted"))
+    # Only signatures are collected: the columns they stand for take many times their memory in every batch.
+    batches = signature_counts(parsed, keys).groupBy(*keys).agg(
+        F.first("shape").alias("shape"), F.sum("records").alias("n_rows"),
+        F.collect_list(F.struct("signature", "records")).alias("signatures"))
+    found = batches.withColumn("names", names_of("signatures")).select(*keys, "shape", "n_rows", "names.*")
     verdict = (
         F.when(F.col("shape").isin(*MALFORMED_SHAPES), F.lit("rejected_malformed"))
         .when((F.col("n_rows") == 0) | (F.col("n_columns") == 0), F.lit("rejected_empty"))

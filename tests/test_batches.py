@@ -42,6 +42,22 @@ def test_verdicts(parsed):
     }
 
 
+def test_batches_with_several_signatures(spark):
+    # made-up response bodies for the test
+    bodies = [(1, '[{"a":1,"b.c":2},{"a":"x","d":{"e":1}},{"a":2,"b.c":3}]'), (2, '[{"f":1},{"f_g":1,"f":{"g":2}}]')]
+    df = parse_batches(spark.createDataFrame(bodies, "fetch_id long, body string"))
+    found = batch_verdicts(df, ["fetch_id"]).drop("shape").collect()
+    assert sorted(map(tuple, found)) == [
+        (1, 3, 3, 6, "accepted", []), (2, 2, 2, 3, "rejected_collision", ["f_g"])]
+
+
+def test_batches_collect_no_column_descriptions(parsed):
+    # Descriptions would fill a task that checks many batches, so they are looked up after the last aggregation.
+    plan = batch_verdicts(parsed, ["fetch_id"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+    assert plan.index("ArrowEvalPython") < plan.index("Aggregate")
+
+
 def test_types_and_landing(parsed):
     ok = parsed.where(F.col("fetch_id").isin(1, 7, 8))
     stats = column_stats(ok, ["table_name"])
