@@ -112,7 +112,8 @@ def land_by_day(df: DataFrame, day_col: str, root: str, system: str, table: str,
 
     Rows whose day is null (no real run date) are rejected and not written.
     Rows are counted per day first, so each day gets as many files as its rows
-    need, however many tasks read them. The job writes to a folder of its own;
+    need, however many tasks read them. Each file has a task of its own, so no task
+    sorts several large days. The job writes to a folder of its own;
     its files then move to their day directories, each in one step, under names
     that tell their schema. The day column itself is not stored in the files.
     With ``apart``, a column that is not stored either, the rows of each of its values
@@ -125,10 +126,17 @@ def land_by_day(df: DataFrame, day_col: str, root: str, system: str, table: str,
     own = [apart] if apart else []
     payload = [F.col(_ident(c)) for c in rows.columns if c not in (DAY, *own)]
     # one row per day: bounded by the calendar, not by the data
-    files = F.broadcast((rows if counted is None else counted.withColumnRenamed(day_col, DAY)).groupBy(DAY).agg(F.ceil(F.count(F.lit(1)) / rows_per_file).alias("files of day")))
-    part = F.pmod(F.xxhash64(*payload), F.col("files of day"))
+    counts = (rows if counted is None else counted.withColumnRenamed(day_col, DAY)).groupBy(DAY).count().where(F.col(DAY).isNotNull()).collect()
+    days, n_files = [], 0
+    for day, n in sorted(counts):
+        days.append((day, n_files, -(-n // rows_per_file)))
+        n_files += days[-1][-1]
+    if not days:
+        return []
+    files = F.broadcast(spark.createDataFrame(days, f"{_ident(DAY)} date, `first file` long, `files of day` long"))
+    part = F.col("first file") + F.pmod(F.xxhash64(*(own or payload)), F.col("files of day"))
     staged = f"{root.rstrip('/')}/unfinished/{uuid.uuid4().hex}"
-    (rows.join(files, DAY).repartition(DAY, *(own or [part])).select(*payload, DAY, *own)
+    (rows.join(files, DAY).repartitionById(n_files, part.cast("int")).select(*payload, DAY, *own)
      .write.option("compression", "snappy").option("maxRecordsPerFile", 2 * rows_per_file).partitionBy(DAY, *own).parquet(staged))
     tag = schema_tag(rows.drop(DAY, *own).schema)
     fs, pattern = _fs(spark, f"{staged}/*/{'*/' * len(own)}*.parquet")

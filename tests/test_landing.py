@@ -153,3 +153,12 @@ def test_values_kept_apart_get_files_of_their_own(spark, root):
     found = [{r.id for r in spark.read.parquet(f.path).collect()} for f in landed]
     assert sorted(map(min, found)) == list(range(10)) and all(len({i % 10 for i in ids}) == 1 and len(ids) == 4 for ids in found)
     assert spark.read.parquet(landed[0].path).columns == ["id"]
+
+
+def test_each_landed_file_has_a_task_of_its_own(spark, root):
+    rows = spark.createDataFrame([(i, dt.date(2025, 6, 1 + i % 6)) for i in range(600)], "id long, d date")
+    landed = landing.land_by_day(rows, "d", root, "geo", "tasks", rows_per_file=60)
+    # Spark begins a file's name with the number of the task that wrote it.
+    tasks = {f.path.rsplit("/", 1)[1][:len("part-00000")] for f in landed}
+    assert len(tasks) == len(landed) == 12
+    assert spark.read.parquet(*[f.path for f in landed]).count() == 600
