@@ -44,6 +44,7 @@ from geoloom.sources.rest import (
     fetch_and_store,
     replay_runs,
     request_url,
+    small_shuffle_reads,
     spread,
     table_name_of,
 )
@@ -207,7 +208,8 @@ def parse_runs(runs: DataFrame) -> Batches:
         F.when(outcome == "landed", F.col("n_rows")).otherwise(F.lit(0)).cast("long").alias("rows_landed"),
         "fetch_id", "run_day", F.when(outcome == "name_collision", F.col("offending")).alias("offending"),
         F.when(usable, F.col("verdict")).alias("verdict"))
-    return Batches(records, outcomes.checkpoint(eager=True))
+    with small_shuffle_reads(records):
+        return Batches(records, outcomes.checkpoint(eager=True))
 
 
 @dataclass
@@ -254,8 +256,8 @@ def land_accepted(batches: Batches, root: str, each_day: bool = True) -> Landing
             return error
 
     done = Landing({}, {})
-    schemas = landing_schemas(column_stats(records, ["table_name", "run_day"] if each_day else ["table_name"]))
-    with ThreadPool(WRITES_AT_ONCE) as pool:
+    with small_shuffle_reads(batches.records), ThreadPool(WRITES_AT_ONCE) as pool:
+        schemas = landing_schemas(column_stats(records, ["table_name", "run_day"] if each_day else ["table_name"]))
         for schema, found in zip(schemas, pool.map(attempt, schemas), strict=True):
             if isinstance(found, Exception):
                 done.errors[schema.table] = found
@@ -455,7 +457,8 @@ def add_to_registry(spark: SparkSession, data_dir: str, registry: str, *days: st
     batches = parse_runs(endpoint_runs(spark, data_dir, *days))
     landed = batches.outcomes.where("outcome = 'landed'").select("fetch_id")
     stats = column_stats(batches.records.join(landed, "fetch_id", "left_semi"), ["table_name", "run_day"])
-    stats.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_day").parquet(registry)
+    with small_shuffle_reads(batches.records):
+        stats.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_day").parquet(registry)
 
 
 def read_registry(spark: SparkSession, registry: str) -> DataFrame:

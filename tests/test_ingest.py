@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from geoloom.plans import ingest
 from geoloom.session import new_run_root
-from geoloom.sources.rest import fetch_live
+from geoloom.sources.rest import fetch_live, small_shuffle_reads
 
 
 def test_ingest_lands_only_accepted(spark):
@@ -185,3 +185,14 @@ def test_responses_stay_in_many_parts_while_runs_are_numbered(spark, tmp_path):
     runs = ingest.endpoint_runs(spark, str(tmp_path))
     assert runs.count() == 200
     assert runs.rdd.getNumPartitions() >= 3 * spark.sparkContext.defaultParallelism
+
+
+def test_records_are_joined_in_small_tasks_while_they_land(spark, tmp_path):
+    spark.range(400_000).select(F.sha2(F.col("id").cast("string"), 512).alias("text")).write.parquet(str(tmp_path / "records"))
+    records = spark.read.parquet(str(tmp_path / "records"))
+    tasks = lambda: records.groupBy("text").count().rdd.getNumPartitions()
+    before = tasks()
+    with pytest.raises(ZeroDivisionError), small_shuffle_reads(records):
+        assert tasks() >= 2 * before
+        raise ZeroDivisionError
+    assert tasks() == before
